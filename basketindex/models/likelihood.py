@@ -1,9 +1,10 @@
 """The seasonal model fitted by state-space maximum likelihood, without bounds on coefficients.
 
-With neither stationarity nor invertibility enforced, all 27 states start diffuse and the first
-27 months only pin them down. Given those, ``w = (1 - phi B) z`` is a plain moving average of
-order 13. Its exact likelihood comes from a Kalman filter whose gains follow the Chandrasekhar
-recursions (Morf, Sidhu and Kailath, 1974), which need vectors where the usual filter has matrices.
+With neither stationarity nor invertibility enforced, all 27 states start diffuse, and the
+likelihood is that of the months after the first 27. From the 15th month on, ``w = (1 - phi B) z``
+no longer depends on the starting states and is a plain moving average of order 13. It is run
+through a Kalman filter whose gains follow the Chandrasekhar recursions (Morf, Sidhu and Kailath,
+1974), which need vectors where the usual filter has matrices.
 """
 
 import numpy as np
@@ -12,9 +13,9 @@ from basketindex.models import sarima
 from basketindex.models.least_squares import column_sums, minimise
 
 _ORDER = sarima.LOST_MONTHS
-_DIFFUSE_POINTS = _ORDER + 1
+_UNCOUNTED_POINTS = _ORDER + 1
 
-MIN_MONTHS = sarima.MIN_MONTHS + _DIFFUSE_POINTS
+MIN_MONTHS = sarima.MIN_MONTHS + _UNCOUNTED_POINTS
 
 
 def _advance(vector: np.ndarray) -> np.ndarray:
@@ -40,27 +41,28 @@ class _Filter:
         self.variance = self.variance * (1 - reflection * reflection)
 
 
-def _run(z: np.ndarray, counted: np.ndarray, coefficients: np.ndarray):
-    """Filter the last ``counted`` values: standardised errors, mean log variance, final filter."""
-    w = sarima.add_lag(z, -coefficients[0], 1)[-counted.max() :]
+def _run(z: np.ndarray, points: np.ndarray, coefficients: np.ndarray):
+    """The counted months' standardised errors and mean log variance, and the final filter."""
+    w = sarima.add_lag(z, -coefficients[0], 1)[1 - points.max() :]
+    counted = points - _UNCOUNTED_POINTS
     kalman, errors, log_variance = _Filter(coefficients), [], 0.0
     for remaining, value in zip(range(len(w), 0, -1), w):
-        started = remaining <= counted
+        started, counts = remaining < points, remaining <= counted
         surprise = started * (value - kalman.state[0])
-        errors.append(surprise / np.sqrt(kalman.variance))
-        log_variance = log_variance + started * np.log(kalman.variance)
+        errors.append(counts * surprise / np.sqrt(kalman.variance))
+        log_variance = log_variance + counts * np.log(kalman.variance)
         kalman.update(surprise, started)
     return np.array(errors), log_variance / counted, kalman
 
 
 def forecast(panel: sarima.Panel, steps: int, given: tuple | None = None) -> dict[str, np.ndarray]:
     """Maximise each series' likelihood from its least-squares fit, and predict from the filter."""
-    counted = panel.points - _DIFFUSE_POINTS
+    counted = panel.points - _UNCOUNTED_POINTS
 
     # With the shock variance concentrated out, the likelihood is a sum of squares again.
     def residuals_of(columns):
         def scaled(coefficients):
-            errors, log_variance, _ = _run(z, counted[columns], coefficients)
+            errors, log_variance, _ = _run(z, panel.points[columns], coefficients)
             return errors * np.exp(log_variance / 2)
 
         z = panel.z.take(columns, axis=1)
@@ -71,7 +73,7 @@ def forecast(panel: sarima.Panel, steps: int, given: tuple | None = None) -> dic
     else:
         coefficients = np.outer(given, np.ones(len(counted)))
     phi, theta, seasonal_theta = coefficients
-    errors, log_variance, kalman = _run(panel.z, counted, coefficients)
+    errors, log_variance, kalman = _run(panel.z, panel.points, coefficients)
     variance = column_sums(errors * errors) / counted
 
     nothing = np.zeros((steps, len(counted)))

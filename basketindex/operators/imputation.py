@@ -65,7 +65,7 @@ def impute_categories(lines: DataFrame) -> DataFrame:
         lines.where("amt > 0").select(
             "line_id", "merchant", look_up("category", FINE_CATEGORY_OF_CODE).alias("label")
         )
-    ).withColumn("name", F.expr("coalesce(lower(upper(lower(merchant))), '')"))
+    ).withColumn("name", F.expr("upper(coalesce(lower(merchant), ''))"))
     categories = constant_array(FINE_CATEGORIES)
     merchants = materialize(
         bought.withColumn("slot", F.array_position(categories, F.col("label")) - 1)

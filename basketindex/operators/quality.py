@@ -143,15 +143,20 @@ def heavy_cards(transactions: DataFrame, share: float = 0.002) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     tracked, reported = math.ceil(10 / share), math.ceil(2 / share)
-    return (
+    lanes = (
         transactions.select("cc_num", merge_lane())
         .groupBy("lane")
         .agg(
             F.expr(f"approx_top_k_accumulate(cc_num, {tracked}) AS sketch"),
             F.expr("count(*) AS lane_rows"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(lane_rows) AS total_rows"
+    )
+    # Grouping by a constant skips empty partitions, on which approx_top_k_combine fails.
+    return (
+        lanes.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(lane_rows) AS total_rows"),
         )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")
         .toDF("cc_num", "row_estimate", "total_rows")

@@ -16,9 +16,13 @@ _RESULTS = f"struct<series: array<struct<seriesID: string, data: array<{_ENTRY}>
 
 # Spark's JSON readers stop after the first value and ignore what follows it. So a body is parsed
 # inside an array, followed by a seal: the seal comes second only if the body is exactly one value.
-_SEAL = ', {"end_of_body": true}]'
-_SEALED_BODY = f"array<struct<Results: {_RESULTS}, end_of_body: boolean>>"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPENING, _SEAL = '{"parts": [', ', {"end_of_body": true}]}'
+_PARTS = f"array<struct<Results: {_RESULTS}, end_of_body: boolean>>"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def judge(responses: DataFrame) -> DataFrame:
@@ -26,25 +30,30 @@ def judge(responses: DataFrame) -> DataFrame:
 
     The other verdicts are ``http_error``, ``bad_json`` and ``no_results``.
     """
-    sealed = F.when(F.col("http_status") < 400, F.concat(F.lit("["), "body_text", F.lit(_SEAL)))
-    parsed = responses.withColumn("parsed", F.from_json(sealed, _SEALED_BODY, _STANDARD_JSON))
-
-    # from_json gives up on a whole array if one element has the wrong type. The slower variant
-    # reader loses only that element, and sees only the few bodies that need it.
-    misfit = F.expr("exists(get(parsed, 0).Results.series, one -> one.data IS NULL) IS NOT FALSE")
-    salvaged = F.try_variant_get(F.try_parse_json(sealed), "$", _SEALED_BODY)
-    parsed = parsed.withColumn("parsed", F.coalesce(F.when(misfit, salvaged), "parsed"))
-
-    complete = "array_size(parsed) = 2 AND get(parsed, 1).end_of_body"
+    sealed = F.when(F.col("http_status") < 400, F.concat(F.lit(_OPENING), "body_text", F.lit(_SEAL)))
+    parsed = F.from_json(sealed, f"parts {_PARTS}, misfit string", _STANDARD_JSON)
+
+    # from_json does not tell bad syntax from a value of the wrong type, and drops a whole array
+    # for one bad element. The few bodies it stumbles over go to the slower variant reader, which
+    # is exact, except that it refuses repeated keys.
+    parts = f"""
+        if(parsed.misfit IS NULL, parsed.parts, coalesce(
+            try_variant_get(try_parse_json(parsed.misfit), '$.parts', '{_PARTS}'),
+            if(json_object_keys(parsed.misfit) IS NULL, NULL, parsed.parts)))"""
+    complete = "array_size(parts) = 2 AND get(parts, 1).end_of_body"
     verdict = f"""
         CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
              WHEN ({complete}) IS NOT TRUE THEN 'bad_json'
-             WHEN get(parsed, 0).Results.series IS NULL THEN 'no_results'
+             WHEN get(parts, 0).Results.series IS NULL THEN 'no_results'
              ELSE 'ok' END"""
-    series = f"if({verdict} = 'ok', get(parsed, 0).Results.series, NULL)"
+    series = f"if({verdict} = 'ok', get(parts, 0).Results.series, NULL)"
+
     # The one-row generator keeps later filters from being pushed down and parsing again.
-    return parsed.selectExpr(
-        *responses.columns, f"inline(array(struct({verdict} AS verdict, {series} AS series)))"
+    result = f"inline(array(struct({verdict} AS verdict, {series} AS series)))"
+    return (
+        responses.withColumn("parsed", parsed)
+        .withColumn("parts", F.expr(parts))
+        .selectExpr(*responses.columns, result)
     )
 
 

@@ -42,7 +42,7 @@ class _FileStore:
         known = self.loaded_files()
         new = materialize(offered if known is None else offered.join(known, "file_name", "anti"))
         count = new.count()
-        if count:
+        if count or known is None:
             label = f"load-{uuid.uuid4().hex}"
             self.files.append(new, label)
             self._store(join_lookup(lines, new.select("file_name"), ["file_name"], "line_id"), label)

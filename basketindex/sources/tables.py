@@ -7,12 +7,12 @@ once an empty marker file says so::
     <table>/table_version=1/*.parquet
     <table>/table_version=2/*.parquet
     <table>/_commits/0000000001.full.
-    <table>/_commits/0000000002.change.load-2024-07-01
+    <table>/_commits/0000000002.append.load-2024-07-01
 
-A ``full`` version replaces all earlier ones. A ``change`` version holds only new or changed
-rows, so a batch costs a write of its own size. A write may carry a label, and is skipped if the
-table already has that label: this is what makes retries harmless. A table has one writer at a
-time and any number of readers. Nothing is ever renamed or deleted.
+A ``full`` version replaces all earlier ones. An ``append`` or ``upsert`` holds only new or
+changed rows, so a batch costs a write of its own size. A write may carry a label, and is skipped
+if the table already has that label: this is what makes retries harmless. A table has one writer
+at a time and any number of readers. Nothing is ever renamed or deleted.
 """
 
 import re
@@ -21,14 +21,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from basketindex.sources.folders import Folder
 
 VERSION = "table_version"
 _DELETED = "row_deleted"
 _COMMITS = "_commits"
-_FULL, _CHANGE = "full", "change"
+_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 
 
 class Commit(NamedTuple):
@@ -50,7 +50,7 @@ class Table:
         self.key = list(key)
         self.compact_after = compact_after
         self._folder = Folder(spark, self.path)
-        self._fields: list[StructField] | None = None
+        self._schemas: dict[int, StructType] = {}
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
@@ -80,11 +80,13 @@ class Table:
         live = _live([c for c in self.commits() if version is None or c.version <= version])
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        changes = [commit for commit in live if commit.kind == _CHANGE]
-        if not (self.key and changes):
-            return self.scan(live).drop(VERSION, _DELETED)
+        upserts = [commit for commit in live if commit.kind == _UPSERT]
+        if upserts and not self.key:
+            raise ValueError(f"{self.path} has upserts, and can only be read with its key")
+        if not upserts or len(live) == 1:
+            return self.scan(live).where(f"{_DELETED} IS NOT TRUE").drop(VERSION, _DELETED)
 
-        changed = self.scan(changes)
+        changed = self.scan(upserts)
         newest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*self.key))
         rows = changed.withColumn(_DELETED, F.col(_DELETED) | ~newest).where(~F.col(_DELETED))
         if live[0].kind == _FULL:
@@ -98,15 +100,16 @@ class Table:
     def changes_after(self, version: int) -> DataFrame:
         """The rows appended or upserted after a version, each with its ``table_version``."""
         commits = self.commits()
-        later = [c for c in commits if c.version > version and c.kind == _CHANGE]
+        later = [c for c in commits if c.version > version and c.kind != _FULL]
         return self.scan(later) if later else self.scan(commits[-1:]).limit(0)
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """What the given writes wrote, each row with its ``table_version``."""
         folders = [self.location(commit.version) for commit in commits]
-        if self._fields is None:
-            self._fields = self.spark.read.parquet(folders[-1]).schema.fields
-        columns = [field for field in self._fields if field.name != _DELETED]
+        newest = commits[-1].version
+        if newest not in self._schemas:
+            self._schemas[newest] = self.spark.read.parquet(folders[-1]).schema
+        columns = [field for field in self._schemas[newest] if field.name != _DELETED]
         schema = StructType(columns).add(_DELETED, BooleanType()).add(VERSION, LongType())
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
@@ -119,7 +122,7 @@ class Table:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
-        self._write(rows, _CHANGE, label)
+        self._write(rows, _APPEND, label)
         return self
 
     def upsert(self, rows: DataFrame, label: str = "", delete: Column | None = None) -> "Table":
@@ -131,7 +134,7 @@ class Table:
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        commits = self._write(rows.withColumn(_DELETED, deleted), _CHANGE, label)
+        commits = self._write(rows.withColumn(_DELETED, deleted), _UPSERT, label)
         if len(_live(commits)) > self.compact_after:
             self.replace(self.read().sortWithinPartitions(*self.key))
         return self
@@ -150,7 +153,7 @@ class Table:
         if self.commits() != commits:
             raise RuntimeError(f"another job wrote to {self.path} in the meantime")
         self._folder.touch(f"{_COMMITS}/{version:010d}.{kind}.{label}")
-        self._fields = rows.schema.fields
+        self._schemas[version] = rows.schema
         return [*commits, Commit(version, kind, label)]
 
 

@@ -7,10 +7,17 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from basketindex.queries.sql import standalone
 from basketindex.sources.inputs import SCHEMAS, input_path
 
+INDEX = "cc_num string, month date, personal_cpi double"
+
 _DUCKDB_TYPES = {
     "array<string>": "VARCHAR[]",
     "bigint": "BIGINT",
@@ -23,6 +30,10 @@ _DUCKDB_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
 def data_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -39,6 +50,36 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows under a schema, given as DDL or by the name of an input table."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. Columns that a row leaves out are null."""
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Make a data folder. Tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), input_path(str(folder), name))
+    return str(folder)
+
+
+def index_of(spark: SparkSession, series: dict[str, Iterable[float]]) -> DataFrame:
+    """An index with each card's values from January 2019 on; None leaves a month out."""
+    rows = [
+        (card, month("2019-01", step), float(value))
+        for card, values in series.items()
+        for step, value in enumerate(values)
+        if value is not None
+    ]
+    return frame(spark, INDEX, rows)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables of a data folder as views."""
     connection = duckdb.connect()
@@ -49,6 +90,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask_duckdb(folder: str, select: str) -> list[tuple]:
+    """The rows of a SELECT over a data folder, which may read the SQL definitions."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(standalone(select)).fetchall()
+
+
 def rows_of(rows: DataFrame | Iterable) -> list[tuple]:
     """Plain tuples, in an order that floating-point noise does not disturb."""
     if isinstance(rows, DataFrame):
