@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from basketindex.taxonomy import COLUMN_OF_BUCKET
 
 
-def _each(template: str) -> list[str]:
+def each_bucket(template: str) -> list[str]:
+    """The template's SQL text for each bucket."""
     return [
         template.format(b=field, bucket=f"'{bucket}'") for bucket, field in COLUMN_OF_BUCKET.items()
     ]
@@ -24,27 +25,32 @@ def _each(template: str) -> list[str]:
 
 def per_bucket(template: str) -> Column:
     """A struct with one field per bucket."""
-    fields = ", ".join(_each(f"{template} AS {{b}}"))
+    fields = ", ".join(each_bucket(f"{template} AS {{b}}"))
     return F.expr(f"struct({fields})")
 
 
 def bucket_columns(template: str) -> list[Column]:
     """One top-level column per bucket, named after it."""
-    return [F.expr(column) for column in _each(f"{template} AS {{b}}")]
+    return [F.expr(column) for column in each_bucket(f"{template} AS {{b}}")]
 
 
 def bucket_sum(template: str) -> Column:
     """The sum over the buckets, in which a null term counts as 0."""
-    return F.expr(" + ".join(_each(f"coalesce({template}, 0D)")))
+    return F.expr(bucket_sum_sql(template))
+
+
+def bucket_sum_sql(template: str) -> str:
+    """The SQL text of :func:`bucket_sum`."""
+    return " + ".join(each_bucket(f"coalesce({template}, 0D)"))
 
 
 def bucket_count(condition: str) -> Column:
     """The number of buckets for which the condition holds."""
-    return F.expr(" + ".join(_each(f"if({condition}, 1L, 0L)")))
+    return F.expr(" + ".join(each_bucket(f"if({condition}, 1L, 0L)")))
 
 
 def bucket_rows(**templates: str) -> Column:
     """A generator of five rows: ``category`` and one column per keyword."""
     fields = ", ".join(f"{template} AS {name}" for name, template in templates.items())
-    rows = ", ".join(_each(f"struct({{bucket}} AS category, {fields})"))
+    rows = ", ".join(each_bucket(f"struct({{bucket}} AS category, {fields})"))
     return F.expr(f"inline(array({rows}))")

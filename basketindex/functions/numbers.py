@@ -20,12 +20,12 @@ def is_positive(column: str) -> Column:
 
 def round_cents(column: str) -> Column:
     """Round to two decimals; halves go away from zero and the result is never -0.0."""
-    return F.expr(round_cents_sql(column))
+    return F.expr(f"signum({column}) * {round_cents_sql(f'abs({column})')} + 0D")
 
 
 def round_cents_sql(value: str) -> str:
-    """The SQL text of :func:`round_cents`, for use inside bucket templates."""
-    return f"(rint((({value}) + signum({value}) * {HALF_TOLERANCE}) * 100) / 100 + 0D)"
+    """SQL text that rounds to two decimals with halves going up, and evaluates ``value`` once."""
+    return f"(rint((({value}) + {HALF_TOLERANCE}) * 100) / 100)"
 
 
 def two_decimals(column: str, signed: bool = False) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketindex.functions.evaluation import computed_once
 from basketindex.functions.lookups import look_up
 from basketindex.functions.text import (
     field_named,
@@ -44,19 +45,18 @@ def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
     typed = picked.withColumns(
         {"trans_date": parse_time(F.trim(_TIME_FIELD)), "amt": parse_decimal(F.trim("amt"))}
     )
-    results = [
-        "trans_date",
-        f"if(cc_num = '', '{MISSING_TEXT}', cc_num) AS cc_num",
-        f"if(category = '', '{MISSING_TEXT}', category) AS category",
-        "amt",
-        *(f"nullif(`{name}`, '') AS `{name}`" for name in extra_fields),
-        """CASE WHEN malformed THEN 'malformed'
-                WHEN trans_date IS NULL THEN 'bad_date'
-                WHEN amt IS NULL THEN 'bad_amount' END AS reason""",
-    ]
-    # The one-row generator keeps later filters above the parsing. Pushed below it, each
-    # condition would split the line again.
-    return typed.selectExpr(*_ORIGIN, "line_text", f"inline(array(struct({', '.join(results)})))")
+    reason = """CASE WHEN malformed THEN 'malformed'
+                     WHEN trans_date IS NULL THEN 'bad_date'
+                     WHEN amt IS NULL THEN 'bad_amount' END"""
+    results = computed_once(
+        trans_date=F.col("trans_date"),
+        cc_num=F.expr(f"if(cc_num = '', '{MISSING_TEXT}', cc_num)"),
+        category=F.expr(f"if(category = '', '{MISSING_TEXT}', category)"),
+        amt=F.col("amt"),
+        **{name: F.nullif(F.col(name), F.lit("")) for name in extra_fields},
+        reason=F.expr(reason),
+    )
+    return typed.select(*_ORIGIN, line, results)
 
 
 def good_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
@@ -95,10 +95,10 @@ def transaction_versions(lines: DataFrame) -> DataFrame:
     """Each good line as one version of the transaction that ``transaction_key`` names.
 
     Lines that share a trans_num are versions of one transaction. A line without one stands alone,
-    and is keyed by its line_id so that such lines do not pile up under a null key.
+    and is keyed by its own place so that such lines do not pile up under a null key.
     """
     return good_lines(lines, ["trans_num"]).selectExpr(
-        "coalesce('num:' || trans_num, 'line:' || line_id) AS transaction_key",
+        "coalesce('num:' || trans_num, 'line:' || line_id || ':' || file_name) AS transaction_key",
         "received_at",
         "line_id",
         "trans_num",

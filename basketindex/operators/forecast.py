@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from basketindex.functions.buckets import bucket_count, bucket_sum
+from basketindex.functions.buckets import bucket_sum
 from basketindex.models import batches, likelihood, sarima
-from basketindex.operators.index import with_basket
+from basketindex.operators.baskets import basket_state
 from basketindex.operators.prices import with_prices
 from basketindex.operators.series import filled_series, forward_fill, history_summary
-from basketindex.operators.spending import card_months
+from basketindex.skew import shuffle_partitions
 
 HORIZON = 12
 LEVEL = 0.95
@@ -156,10 +156,9 @@ def likelihood_forecast(index: DataFrame, steps: int = HORIZON, level: float = L
         (*shown, *_PATHS),
         _series_of_at_least(sarima.MIN_MONTHS),
     )
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cards = (
         filled_series(index)
-        .repartition(tasks, "cc_num")
+        .repartition(shuffle_partitions(index.sparkSession), "cc_num")
         .withColumns({"exact": exact, "rough": rough})
         .withColumn("model", F.coalesce(F.col("exact").dropFields("log_likelihood"), "rough"))
     )
@@ -245,14 +244,16 @@ def basket_forecast(spending: DataFrame, future_prices: DataFrame) -> DataFrame:
     ``coverage`` is the share of the basket that has such a price.
     """
     horizon = future_prices.select(F.collect_set("month")).scalar()
-    baskets = with_basket(card_months(spending)).where("month = base_month")
+    months = basket_state(spending).withColumn("month", F.explode(horizon))
+    base_spend = bucket_sum("base_buckets.{b}")
+    priced_spend = bucket_sum("if(price.{b} IS NOT NULL, base_buckets.{b}, NULL)")
     return (
-        with_prices(baskets.withColumn("month", F.explode(horizon)), future_prices)
-        .where(bucket_count("basket.{b} * price.{b} IS NOT NULL") > 0)
+        with_prices(months, future_prices)
+        .where(priced_spend > 0)
         .select(
             "cc_num",
             "month",
-            bucket_sum("if(price.{b} IS NOT NULL, basket.{b}, NULL)").alias("coverage"),
-            bucket_sum("basket.{b} * price.{b}").alias("forecast"),
+            (priced_spend / base_spend).alias("coverage"),
+            (bucket_sum("base_buckets.{b} * price.{b}") / base_spend).alias("forecast"),
         )
     )

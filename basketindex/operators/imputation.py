@@ -33,7 +33,7 @@ def _category_chances(merchants: DataFrame, prior: list[float]) -> DataFrame:
     merchants = merchants.withColumn("prior", constant_array(prior, "double"))
 
     # A merchant has one vote per word, so a large chain does not decide what its words mean.
-    words = (
+    words = materialize(
         merchants.where("examples > 0")
         .withColumn("word", F.explode(_words()))
         .groupBy("word")
@@ -80,7 +80,7 @@ def impute_categories(lines: DataFrame) -> DataFrame:
     prior = [(total + 1) / (sum(totals) + len(totals)) for total in totals]
 
     likeliest = F.expr("int(array_position(chances, array_max(chances)))")
-    proposals = _category_chances(merchants, prior).select(
+    proposals = materialize(_category_chances(merchants, prior)).select(
         "name",
         F.element_at(categories, likeliest).alias("predicted"),
         F.array_max("chances").alias("confidence"),

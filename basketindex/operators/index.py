@@ -7,11 +7,11 @@ Three rules shape it, and each can look like a mistake:
 - A card has an index only in months in which it bought something.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketindex.functions.buckets import bucket_count, bucket_sum
-from basketindex.functions.numbers import round_cents
+from basketindex.functions.buckets import bucket_count, bucket_sum_sql, each_bucket, per_bucket
+from basketindex.functions.numbers import round_cents_sql
 from basketindex.operators.prices import bucket_prices, with_prices
 from basketindex.operators.spending import card_months
 
@@ -24,23 +24,25 @@ def with_basket(months: DataFrame, key: str = "cc_num") -> DataFrame:
     )
 
 
+def index_value(basket: str = "basket", price: str = "price") -> Column:
+    """A struct of spend or shares valued at a struct of prices; null if none of it is priced."""
+    part = f"{basket}.{{b}}"
+    line = f"{part} * {price}.{{b}}"
+    value = f"({bucket_sum_sql(line)}) / ({bucket_sum_sql(part)})"
+    is_priced = " OR ".join(each_bucket(f"{line} IS NOT NULL"))
+    return F.expr(f"if({is_priced}, {round_cents_sql(value)}, NULL)")
+
+
 def valued_months(months: DataFrame, prices: DataFrame, key: str = "cc_num") -> DataFrame:
     """Value the basket in every month, keeping the months that cannot be priced.
 
-    Adds ``base_month``, ``basket``, ``price``, ``priced_buckets``, the unrounded
-    ``basket_value``, and ``personal_cpi``, which is null if no basket bucket has a price.
+    Adds ``base_month``, ``basket``, ``price``, ``priced_buckets`` and ``personal_cpi``.
     """
-    return (
-        with_prices(with_basket(months, key), prices)
-        .withColumns(
-            {
-                "priced_buckets": bucket_count("basket.{b} * price.{b} IS NOT NULL"),
-                "basket_value": bucket_sum("basket.{b} * price.{b}"),
-            }
-        )
-        .withColumn(
-            "personal_cpi", F.when(F.expr("priced_buckets > 0"), round_cents("basket_value"))
-        )
+    return with_prices(with_basket(months, key), prices).withColumns(
+        {
+            "priced_buckets": bucket_count("basket.{b} * price.{b} IS NOT NULL"),
+            "personal_cpi": index_value(),
+        }
     )
 
 
@@ -58,6 +60,25 @@ def personal_index(spending: DataFrame, prices: DataFrame) -> DataFrame:
     return indexed_months(card_months(spending), prices).select("cc_num", "month", "personal_cpi")
 
 
+def cards_with_index(spending: DataFrame, prices: DataFrame) -> DataFrame:
+    """The cards that have an index, found without building it, in one shuffle of a row per card.
+
+    A bucket is in the basket if it was first bought in the card's first month, and gives an index
+    if it has a price in any month in which the card bought something.
+    """
+    return (
+        with_prices(spending, prices)
+        .groupBy("cc_num")
+        .agg(
+            F.min("month").alias("base_month"),
+            per_bucket("min(if(category = {bucket}, month, NULL))").alias("first_bought"),
+            per_bucket("bool_or(price.{b} IS NOT NULL)").alias("priced"),
+        )
+        .where(bucket_count("first_bought.{b} = base_month AND priced.{b}") > 0)
+        .select("cc_num")
+    )
+
+
 def basket_by_month(lines: DataFrame, *labels: str) -> DataFrame:
     """Repeat each card's first-month lines, with their shares ``w0``, in all its active months.
 
@@ -94,13 +115,6 @@ def priced_basket(weights: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The cards and months in which two indexes differ, with ``old_cpi`` and ``new_cpi``."""
-    before = old.selectExpr("cc_num", "month", "personal_cpi AS old_cpi")
-    after = new.selectExpr("cc_num", "month", "personal_cpi AS new_cpi")
-    return classify_changes(before.join(after, ["cc_num", "month"], "full"))
-
-
 def classify_changes(pairs: DataFrame) -> DataFrame:
     """Keep the pairs of ``old_cpi`` and ``new_cpi`` that differ, and name the kind of change."""
     return pairs.where("NOT old_cpi <=> new_cpi").selectExpr(

@@ -41,7 +41,7 @@ def index_coverage(spending: DataFrame, prices: DataFrame) -> DataFrame:
         bucket_count("basket.{b} IS NOT NULL").alias("basket_buckets"),
         "priced_buckets",
         coverage.alias("coverage"),
-        F.try_divide("basket_value", coverage).alias("rescaled_cpi"),
+        F.try_divide(bucket_sum("basket.{b} * price.{b}"), coverage).alias("rescaled_cpi"),
     )
 
 

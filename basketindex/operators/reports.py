@@ -1,6 +1,6 @@
 """The tables behind the dashboard and its charts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketindex.functions.buckets import bucket_columns, per_bucket
@@ -21,16 +21,22 @@ def versus_headline(index: DataFrame, prices: DataFrame) -> DataFrame:
     return with_headline(calendar, prices).where("coalesce(personal_cpi, cpi_index) IS NOT NULL")
 
 
-def weights_pivot(weights: DataFrame, combine: str = "mean", fill: float | None = None) -> DataFrame:
+def weight_cells(combine: str = "mean") -> list[Column]:
+    """One aggregate per bucket over the weight rows of a card's month."""
+    if combine not in ("mean", "sum"):
+        raise ValueError(f"combine must be 'mean' or 'sum', not {combine!r}")
+    return bucket_columns(f"{combine}(if(category = {{bucket}}, weight, NULL))")
+
+
+def weights_pivot(
+    weights: DataFrame, combine: str = "mean", fill: float | None = None
+) -> DataFrame:
     """Each card's month-by-bucket matrix of weights, with ``fill`` in the empty cells.
 
     The dashboard shows the ``mean`` over a bucket's fine categories, so its rows can add up to
     less than 1. With ``sum`` they add up to 1.
     """
-    if combine not in ("mean", "sum"):
-        raise ValueError(f"combine must be 'mean' or 'sum', not {combine!r}")
-    cells = bucket_columns(f"{combine}(if(category = {{bucket}}, weight, NULL))")
-    matrix = weights.groupBy("cc_num", "month").agg(*cells)
+    matrix = weights.groupBy("cc_num", "month").agg(*weight_cells(combine))
     return matrix if fill is None else matrix.fillna(fill)
 
 
@@ -45,26 +51,22 @@ def card_buckets(spending: DataFrame) -> DataFrame:
     )
 
 
-def indexed_cards(index: DataFrame) -> DataFrame:
-    """The cards that have an index, and so can be selected."""
-    return index.select("cc_num").distinct()
-
-
-def card_ordinals(index: DataFrame) -> DataFrame:
-    """Number the cards from 0 in text order, to label output without showing card numbers."""
-    return with_position(indexed_cards(index), ["cc_num"], "user_id")
+def card_ordinals(cards: DataFrame) -> DataFrame:
+    """Number the distinct cards from 0 in text order, to label output without card numbers."""
+    return with_position(cards.select("cc_num").distinct(), ["cc_num"], "user_id")
 
 
-def default_card(index: DataFrame) -> str | None:
-    """The card selected at first: the smallest as text, or None if no card has an index."""
-    return index.agg(F.min("cc_num")).first()[0]
+def default_card(cards: DataFrame) -> str | None:
+    """The card selected at first: the smallest as text, or None if there is none."""
+    return cards.agg(F.min("cc_num")).first()[0]
 
 
-def pick_card(index: DataFrame, seed: int = 42) -> DataFrame:
-    """The number of cards, the default one, and one drawn evenly and repeatably by ``seed``."""
+def pick_card(cards: DataFrame, seed: int = 42) -> DataFrame:
+    """The number of distinct cards, the default one, and one drawn evenly by ``seed``."""
     ticket = F.struct(F.xxhash64(F.lit(seed).cast("bigint"), "cc_num"), "cc_num")
     return (
-        indexed_cards(index)
+        cards.select("cc_num")
+        .distinct()
         .agg(
             F.count("*").alias("cards"),
             F.min("cc_num").alias("default_card"),

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketindex.functions.evaluation import computed_once
 from basketindex.functions.lookups import look_up
 from basketindex.functions.text import parse_decimal
+from basketindex.sources.workspace import materialize
 from basketindex.taxonomy import BUCKET_OF_SERIES, DEFAULT_BUCKET, NATIONAL_SERIES
 
 FIRST_YEAR, LAST_YEAR = 2018, 2030
@@ -47,13 +49,10 @@ def judge(responses: DataFrame) -> DataFrame:
              WHEN get(parts, 0).Results.series IS NULL THEN 'no_results'
              ELSE 'ok' END"""
     series = f"if({verdict} = 'ok', get(parts, 0).Results.series, NULL)"
-
-    # The one-row generator keeps later filters from being pushed down and parsing again.
-    result = f"inline(array(struct({verdict} AS verdict, {series} AS series)))"
     return (
         responses.withColumn("parsed", parsed)
         .withColumn("parts", F.expr(parts))
-        .selectExpr(*responses.columns, result)
+        .select(*responses.columns, computed_once(verdict=F.expr(verdict), series=F.expr(series)))
     )
 
 
@@ -66,9 +65,9 @@ def _entry_month(year: Column, period: Column) -> Column:
 
 def _monthly_entries(responses: DataFrame) -> DataFrame:
     """The monthly entries of usable responses; obs_value is null where it is no number."""
-    entry = F.struct(
-        _entry_month(F.col("year"), F.col("period")).alias("obs_month"),
-        parse_decimal(F.col("value")).alias("obs_value"),
+    entry = computed_once(
+        obs_month=_entry_month(F.col("year"), F.col("period")),
+        obs_value=parse_decimal(F.col("value")),
     )
     origin = ("response_id", "fetched_at", "series_id", "category")
     return (
@@ -76,7 +75,7 @@ def _monthly_entries(responses: DataFrame) -> DataFrame:
         .select("response_id", "fetched_at", F.inline("series").alias("series_id", "data"))
         .withColumn("category", look_up("series_id", BUCKET_OF_SERIES, DEFAULT_BUCKET))
         .select(*origin, F.inline("data"))
-        .select(*origin, F.inline(F.array(entry)))
+        .select(*origin, entry)
         .where("series_id IS NOT NULL AND obs_month IS NOT NULL")
     )
 
@@ -161,28 +160,29 @@ def revisions(observed: DataFrame) -> DataFrame:
     """The history of every price: one row per run of fetches that gave the same value.
 
     The archive grows by fetches while the number of prices stands still, so a window per price
-    would grow without limit. Runs are found within each day of fetching instead, and the days are
-    then stitched together from one summary row each.
+    would grow without limit. Runs are found within each week of fetching instead, and the weeks
+    are then stitched together from one summary row each.
     """
     price = ["series_id", "obs_month"]
-    price_day = [*price, "day"]
-    in_day = Window.partitionBy(*price_day).orderBy("valid_from")
-    runs = (
+    price_week = [*price, "week"]
+    in_week = Window.partitionBy(*price_week).orderBy("valid_from")
+    runs = materialize(
         observed.groupBy(*price, F.col("fetched_at").alias("valid_from"))
         .agg(F.expr("max(struct(response_id, obs_value)).obs_value AS obs_value"))
-        .withColumn("day", F.col("valid_from").cast("date"))
-        .withColumn("previous", F.lag("obs_value").over(in_day))
+        .withColumn("week", F.expr("trunc(date(valid_from), 'week')"))
+        .withColumn("previous", F.lag("obs_value").over(in_week))
         .where("NOT obs_value <=> previous")
         .withColumns(
-            {"run": F.row_number().over(in_day), "valid_to": F.lead("valid_from").over(in_day)}
+            {"run": F.row_number().over(in_week), "valid_to": F.lead("valid_from").over(in_week)}
         )
     )
 
-    by_day = Window.partitionBy(*price).orderBy("day")
-    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    later_days = earlier_days.orderBy(F.desc("day"))
-    days = (
-        runs.groupBy(*price_day)
+    # A week's first run is "carried" if it only goes on from the week before.
+    by_week = Window.partitionBy(*price).orderBy("week")
+    earlier = by_week.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("week"))
+    weeks = (
+        runs.groupBy(*price_week)
         .agg(
             F.expr("count(*) AS runs"),
             F.expr("min_by(obs_value, run) AS opening"),
@@ -190,22 +190,22 @@ def revisions(observed: DataFrame) -> DataFrame:
             F.expr("min(valid_from) AS first_start"),
             F.expr("min(valid_to) AS second_start"),
         )
-        .withColumn("carried", F.col("opening").eqNullSafe(F.lag("closing").over(by_day)))
+        .withColumn("carried", F.col("opening").eqNullSafe(F.lag("closing").over(by_week)))
         .select(
-            *price_day,
+            *price_week,
             "carried",
-            F.sum(F.expr("runs - int(carried)")).over(earlier_days).alias("earlier_runs"),
-            F.min(F.expr("if(carried, second_start, first_start)")).over(later_days).alias("ends"),
+            F.sum(F.expr("runs - int(carried)")).over(earlier).alias("earlier_runs"),
+            F.min(F.expr("if(carried, second_start, first_start)")).over(later).alias("next_start"),
         )
     )
     return (
-        runs.join(days, price_day)
+        runs.join(weeks, price_week)
         .where("run > 1 OR NOT carried")
         .selectExpr(
             *price,
             "coalesce(earlier_runs, 0) + run - int(carried) AS revision",
             "obs_value",
             "valid_from",
-            "coalesce(valid_to, ends) AS valid_to",
+            "coalesce(valid_to, next_start) AS valid_to",
         )
     )

@@ -12,7 +12,7 @@ from basketindex.functions.months import month_of
 from basketindex.functions.numbers import two_decimals
 from basketindex.operators.index import indexed_months
 from basketindex.operators.spending import card_months
-from basketindex.skew import salted_join, with_salt
+from basketindex.skew import join_lookup, with_salt
 from basketindex.taxonomy import BUCKETS
 
 MAX_SHOCK_PCT = 50
@@ -160,9 +160,12 @@ def answer_as_of(requests: DataFrame, exposed: DataFrame) -> DataFrame:
 
 
 def answer_latest(requests: DataFrame, exposed: DataFrame) -> DataFrame:
-    """Answer the requests that can be answered, each from its card's last index month."""
+    """Answer the requests that can be answered, each once, from its card's last index month.
+
+    ``exposed`` comes from :func:`exposures`, and should be stored or checkpointed.
+    """
     latest = exposed.where("next_month IS NULL")
-    matched = salted_join(requests.where(_is_active()), latest, ["cc_num"], "request_id")
+    matched = join_lookup(requests.where(_is_active()).distinct(), latest, ["cc_num"], "request_id")
     return _with_answer(matched).select(
         "request_id", "cc_num", "month", "personal_cpi", "weight", "scenario_cpi"
     )

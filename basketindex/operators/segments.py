@@ -5,12 +5,19 @@ per segment. MLlib's version starts from a sample that depends on the partitioni
 from each card's largest bucket, so reruns agree and the result is never worse than that grouping.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketindex.functions.buckets import bucket_columns, bucket_sum
+from basketindex.functions.buckets import (
+    bucket_columns,
+    bucket_sum,
+    bucket_sum_sql,
+    each_bucket,
+    per_bucket,
+)
 from basketindex.sources.workspace import materialize
 from basketindex.taxonomy import BUCKET_COLUMNS
 
@@ -27,11 +34,13 @@ def bucket_profiles(spending: DataFrame) -> DataFrame:
 
 
 def _squared_distances(centres: Centres) -> Column:
-    def squared_distance(centre: Sequence[float]) -> str:
-        gaps = (f"({name} - {value:.14f}D)" for name, value in zip(BUCKET_COLUMNS, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"array({', '.join(map(squared_distance, centres))})")
+    """An array with one entry per centre. Centres are data, so all passes share compiled code."""
+    named = [{name: round(x, 14) for name, x in zip(BUCKET_COLUMNS, one)} for one in centres]
+    fields = ", ".join(each_bucket("{b}: double"))
+    square = bucket_sum_sql("({b} - centre.{b}) * ({b} - centre.{b})")
+    return F.expr(
+        f"transform(from_json('{json.dumps(named)}', 'array<struct<{fields}>>'), centre -> {square})"
+    )
 
 
 def _assign(profiles: DataFrame, centres: Centres, name: str = "segment") -> DataFrame:
@@ -49,7 +58,7 @@ def _summarise(profiles: DataFrame, centres: Centres, earlier: Centres) -> list[
         .groupBy("segment")
         .agg(
             F.expr("count(*) AS cards"),
-            F.array(*bucket_columns("avg({b})")).alias("mean"),
+            per_bucket("avg({b})").alias("mean"),
             bucket_sum("var_pop({b})").alias("variance"),
             F.expr("count_if(segment != earlier) AS moved"),
         )

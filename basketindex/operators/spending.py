@@ -103,9 +103,8 @@ def base_weights(weights: DataFrame) -> DataFrame:
 
 
 def _with_shares(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("total_month", bucket_sum("spend.{b}")).withColumn(
-        "share", per_bucket("try_divide(spend.{b}, total_month)")
-    )
+    share = per_bucket("spend.{b} / total_month")
+    return totals.withColumn("total_month", bucket_sum("spend.{b}")).withColumn("share", share)
 
 
 def card_months(spending: DataFrame, *also: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from basketindex.operators.prices import price_board, rebase, with_prices
 from basketindex.operators.responses import in_years, latest_values
 from basketindex.operators.spending import bucket_of_code, card_months, pool_months
 from basketindex.skew import join_lookup
+from basketindex.sources.workspace import materialize
 from basketindex.taxonomy import BUCKET_OF_SERIES, NATIONAL_AREA, SERIES_PREFIX
 
 
@@ -143,7 +144,7 @@ def remapped_index(transactions: DataFrame, prices: DataFrame, overrides: DataFr
         "w0",
         "stack(2, false, old_bucket, true, coalesce(new_bucket, old_bucket)) AS (is_new, category)",
     )
-    series = prices.select("category", "month", "cpi_index")
+    series = materialize(prices.select("category", "month", "cpi_index"))
     return (
         join_lookup(both_ways, series, ["category", "month"], spread_by="cc_num")
         .groupBy("cc_num", "month")

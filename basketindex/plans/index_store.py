@@ -1,26 +1,30 @@
 """A stored personal index that follows new loads and price releases without a rebuild."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketindex.operators.index import classify_changes, index_changes, indexed_months
-from basketindex.operators.spending import bucketize, card_months, categorize, pool_months
+from basketindex.operators import baskets
+from basketindex.operators.index import classify_changes
+from basketindex.operators.spending import bucketize, categorize
 from basketindex.sources.tables import VERSION, Table
-
-_SPEND_LABEL = "spend-"
+from basketindex.sources.workspace import materialize
 
 
 class IndexStore:
-    """Two tables under one path.
+    """Three tables under one path: ``prices``, ``baskets`` and ``personal_index``.
 
-    ``card_month_spend`` takes each batch's spend per card, month and bucket. It is all that an
-    index needs, so no transaction is ever read twice. ``personal_index`` takes only the values
-    that change, each with the value before it, and is labelled with the spend it has seen.
+    A load or a release is first committed to ``baskets`` (one row per card) or ``prices``. The
+    index then takes the values that this changes, each with the value before it, under a label
+    naming the versions it has seen. A stop between the two is made good by the next call. No
+    transaction is read twice, and an update never reads the stored index.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.spend = Table(spark, f"{path}/card_month_spend")
+        self.prices = Table(spark, f"{path}/prices")
+        self.baskets = Table(spark, f"{path}/baskets", key=["cc_num"])
         self.index = Table(spark, f"{path}/personal_index", key=["cc_num", "month"])
 
     def version(self) -> int:
@@ -32,22 +36,30 @@ class IndexStore:
         """The current index, or an earlier version."""
         return self.index.read(version).select("cc_num", "month", "personal_cpi")
 
-    def add_transactions(self, transactions: DataFrame, prices: DataFrame, batch: str) -> None:
-        """Take in a batch of transactions, once per ``batch`` name, and update its cards.
+    def set_prices(self, prices: DataFrame) -> None:
+        """Use these rebased prices from now on, and restate what is already stored."""
+        self._catch_up()
+        self.prices.replace(prices.select("category", "month", "cpi_index"))
+        self._catch_up()
+
+    def add_transactions(self, transactions: DataFrame, batch: str) -> None:
+        """Take in a batch of transactions, once per ``batch`` name. Other cards stay as they are.
 
-        A late purchase can replace a card's basket, so the whole history of each card in the
-        batch is valued again. Other cards are left as they are.
+        A late purchase can replace a card's basket, and so change its whole history.
         """
         if not batch:
             raise ValueError("a batch needs a name, by which a retry is recognised")
-        months = card_months(bucketize(categorize(transactions)))
-        self.spend.append(months.select("cc_num", "month", "spend"), batch)
-        self._catch_up(prices)
-
-    def restate(self, prices: DataFrame) -> None:
-        """Value all stored baskets at newly released prices, and store the values that change."""
-        self._catch_up(prices)
-        self._store_changes(self.read(), self._value(self.spend.read(), prices))
+        if not self.prices.commits():
+            raise RuntimeError("set the prices before adding transactions")
+        self._catch_up()
+        known = self.baskets.labels()
+        if batch in known:
+            return
+        arrived = baskets.basket_state(bucketize(categorize(transactions)))
+        if known:
+            arrived = materialize(arrived)
+        self.baskets.upsert(baskets.merge_baskets(arrived, self.baskets.matching(arrived)), batch)
+        self._catch_up()
 
     def changes(self, since: int, until: int | None = None) -> DataFrame:
         """The net changes after version ``since``, read from the changed rows alone."""
@@ -61,29 +73,24 @@ class IndexStore:
             )
         )
 
-    def _catch_up(self, prices: DataFrame) -> None:
-        """Work in all stored spend that the index has not seen, including a stopped run's."""
-        labels = [label for label in self.index.labels() if label.startswith(_SPEND_LABEL)]
-        seen = int(labels[-1].removeprefix(_SPEND_LABEL)) if labels else 0
-        spend = self.spend.read()
-        newest = self.spend.latest().version
-        label = f"{_SPEND_LABEL}{newest}"
-        if not seen:
-            first = self._value(spend, prices).withColumn("previous_cpi", F.lit(None).cast("double"))
-            self.index.replace(first, label)
-        elif seen < newest:
-            cards = self.spend.changes_after(seen).select("cc_num").distinct()
-            old = self.read().join(cards, "cc_num", "left_semi")
-            new = self._value(spend.join(cards, "cc_num", "left_semi"), prices)
-            self._store_changes(old, new, label)
-
-    @staticmethod
-    def _value(spend: DataFrame, prices: DataFrame) -> DataFrame:
-        months = pool_months(spend.repartition("cc_num"), "cc_num")
-        return indexed_months(months, prices).select("cc_num", "month", "personal_cpi")
-
-    def _store_changes(self, old: DataFrame, new: DataFrame, label: str = "") -> None:
-        changed = index_changes(old, new).selectExpr(
+    def _catch_up(self) -> None:
+        """Pass on the one commit, at most, by which the baskets or prices are ahead."""
+        batches = [commit for commit in self.baskets.commits() if commit.label]
+        if not batches:
+            return
+        batch, release = batches[-1], self.prices.latest()
+        label = f"baskets-{batch.version}-prices-{release.version}"
+        done = list(self.index.labels())
+        if label in done:
+            return
+
+        seen_release = int(re.search(r"\d+$", done[-1])[0]) if done else release.version
+        if seen_release == release.version:
+            changes = baskets.merge_changes(self.baskets.scan([batch]), self.prices.read())
+        else:
+            old_prices = self.prices.read(seen_release)
+            changes = baskets.price_changes(self.baskets.read(), old_prices, self.prices.read())
+        rows = changes.selectExpr(
             "cc_num", "month", "new_cpi AS personal_cpi", "old_cpi AS previous_cpi"
         )
-        self.index.upsert(changed, label, delete=F.col("personal_cpi").isNull())
+        self.index.upsert(rows, label, delete=F.col("personal_cpi").isNull())

@@ -9,22 +9,29 @@ from pyspark.sql import functions as F
 
 from basketindex.operators import reports
 from basketindex.operators.forecast import seasonal_forecast
-from basketindex.operators.index import personal_index
-from basketindex.operators.spending import monthly_weights
+from basketindex.operators.index import personal_index, valued_months
+from basketindex.operators.spending import card_months, monthly_weights
 from basketindex.plans.together import run_together
-from basketindex.skew import in_order
+from basketindex.skew import shuffle_partitions
 from basketindex.sources.tables import Table
 from basketindex.sources.workspace import materialize
+from basketindex.taxonomy import BUCKET_COLUMNS
+
+# Spark numbers its output files with five digits; more would not sort by name.
+_MAX_ORDERED_FILES = 100_000
 
 
 class _Publication:
     """Tables that belong together. Readers see the last edition that reached all of them."""
 
     names: tuple[str, ...]
+    options: dict[str, str] | None = None
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.tables = {name: Table(spark, f"{path}/{name}") for name in self.names}
+        self.tables = {
+            name: Table(spark, f"{path}/{name}", options=self.options) for name in self.names
+        }
 
     def read(self) -> dict[str, DataFrame]:
         """Every table of the last complete edition, by name."""
@@ -47,30 +54,33 @@ class CardView(NamedTuple):
 class Dashboard(_Publication):
     """The five relations that the dashboard reads.
 
-    Their files are sorted by card, so a lookup skips nearly all of them by their statistics.
+    Their files carry Bloom filters of the card numbers. A lookup skips nearly all row groups by
+    them, and publishing has no need to shuffle or sort the purchases.
     """
 
     names = ("personal_index", "cpi_norm", "monthly_weights", "personal_forecast", "transactions")
+    options = {
+        "parquet.bloom.filter.enabled#cc_num": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
 
     def publish(self, purchases: DataFrame, prices: DataFrame) -> "Dashboard":
-        """Write a new edition. Each relation is computed from the stored one before it."""
+        """Write a new edition. The index and forecast come from the stored table before each."""
         edition = uuid.uuid4().hex
 
         def store(name: str, rows: DataFrame) -> DataFrame:
             return self.tables[name].replace(rows, edition).read()
 
         def store_derived() -> None:
-            by_card = ("cc_num", "month")
-            weights = monthly_weights(purchases).sortWithinPartitions(*by_card)
-            index = personal_index(store("monthly_weights", weights), prices)
-            forecast = seasonal_forecast(store("personal_index", index.sortWithinPartitions(*by_card)))
-            store("personal_forecast", forecast.sortWithinPartitions(*by_card))
+            weights = store("monthly_weights", monthly_weights(purchases))
+            index = store("personal_index", personal_index(weights, prices))
+            store("personal_forecast", seasonal_forecast(index))
 
         run_together(
             self.spark,
             store_derived,
             partial(store, "cpi_norm", prices),
-            partial(store, "transactions", in_order(purchases, ["cc_num", "trans_date"])),
+            partial(store, "transactions", purchases),
         )
         return self
 
@@ -101,12 +111,15 @@ class Charts(_Publication):
     def publish(self, purchases: DataFrame, prices: DataFrame) -> "Charts":
         """Write a new edition for every card that has an index."""
         edition = uuid.uuid4().hex
-        weights = materialize(monthly_weights(purchases).drop("fine_category", "total_month"))
-        index = materialize(personal_index(weights, prices))
+        months = card_months(monthly_weights(purchases), *reports.weight_cells())
+        points = materialize(
+            valued_months(months, prices).select("cc_num", "month", "personal_cpi", *BUCKET_COLUMNS)
+        )
+        index = points.where("personal_cpi IS NOT NULL").drop(*BUCKET_COLUMNS)
         ordinals = reports.card_ordinals(index)
         charts = {
             "comparison": reports.versus_headline(index, prices),
-            "weights": reports.weights_pivot(weights, fill=0.0),
+            "weights": points.drop("personal_cpi").fillna(0.0),
             "forecast": seasonal_forecast(index).drop("method", "n_months", "last_cpi"),
         }
 
@@ -128,4 +141,7 @@ class Charts(_Publication):
 
 def export_ordered_index(index: DataFrame, output_path: str) -> DataFrame:
     """Write the index so that its files, read in name order, run by card and month."""
-    return Table(index.sparkSession, output_path).replace(reports.ordered_index(index)).read()
+    spark = index.sparkSession
+    if shuffle_partitions(spark) > _MAX_ORDERED_FILES:
+        raise ValueError(f"an ordered export takes at most {_MAX_ORDERED_FILES} shuffle partitions")
+    return Table(spark, output_path).replace(reports.ordered_index(index)).read()

@@ -45,7 +45,8 @@ class _FileStore:
         if count or known is None:
             label = f"load-{uuid.uuid4().hex}"
             self.files.append(new, label)
-            self._store(join_lookup(lines, new.select("file_name"), ["file_name"], "line_id"), label)
+            names = new.select("file_name")
+            self._store(join_lookup(lines, names, ["file_name"], spread_by="line_text"), label)
         return count
 
     def _store(self, lines: DataFrame, label: str) -> None:

@@ -46,13 +46,13 @@ def user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """A number for each card that has an index, to label output without card numbers."""
-    return reports.card_ordinals(Dataset(spark, data_dir).index)
+    return reports.card_ordinals(Dataset(spark, data_dir).indexed_cards)
 
 
 def user_slice(spark: SparkSession, data_dir: str, card: str | None = None) -> DataFrame:
     """One card's purchases in time order with weights and index; by default the first card's."""
     data = Dataset(spark, data_dir)
-    selected = reports.default_card(data.index) if card is None else card
+    selected = reports.default_card(data.indexed_cards) if card is None else card
     return reports.card_statement(data.purchases, data.prices, selected)
 
 
@@ -63,4 +63,4 @@ def first_transactions(spark: SparkSession, data_dir: str, count: int = 50) -> D
 
 def sample_user(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """One card picked at random, repeatably, beside the default pick."""
-    return reports.pick_card(Dataset(spark, data_dir).index, seed)
+    return reports.pick_card(Dataset(spark, data_dir).indexed_cards, seed)

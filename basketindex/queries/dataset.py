@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketindex.operators.index import personal_index
+from basketindex.operators.index import cards_with_index, personal_index
 from basketindex.operators.prices import rebase
 from basketindex.operators.spending import bucketize, categorize, monthly_weights
 from basketindex.sources.inputs import input_path, read_input
@@ -55,3 +55,8 @@ class Dataset:
     def index(self) -> DataFrame:
         """The personal index."""
         return personal_index(self.spending, self.prices)
+
+    @cached_property
+    def indexed_cards(self) -> DataFrame:
+        """The cards that have an index."""
+        return cards_with_index(self.spending, self.prices)

@@ -29,15 +29,16 @@ def _loaded_before(day: date, plus_months: int = 0) -> Column:
 
 def _index_until(data: Dataset, cutoff: date) -> IndexStore:
     store = IndexStore(data.spark, new_work_folder(data.spark, "index_store"))
-    store.add_transactions(data.transactions.where(_loaded_before(cutoff)), data.prices, "history")
+    store.set_prices(data.prices)
+    store.add_transactions(data.transactions.where(_loaded_before(cutoff)), "history")
     return store
 
 
 def _add_later_loads(store: IndexStore, data: Dataset, cutoff: date) -> None:
     later = data.transactions.where(~_loaded_before(cutoff))
     first_quarter = _loaded_before(cutoff, plus_months=3)
-    store.add_transactions(later.where(first_quarter), data.prices, "next-quarter")
-    store.add_transactions(later.where(~first_quarter), data.prices, "remaining-loads")
+    store.add_transactions(later.where(first_quarter), "next-quarter")
+    store.add_transactions(later.where(~first_quarter), "remaining-loads")
 
 
 def append_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,9 @@ def restated_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index, restate it at the newly fetched prices, and report what they changed."""
     data = Dataset(spark, data_dir)
     store = IndexStore(spark, new_work_folder(spark, "index_store"))
-    store.add_transactions(data.transactions, data.prices, "history")
+    store.set_prices(data.prices)
+    store.add_transactions(data.transactions, "history")
     before = store.version()
     release = responses.price_series(data.table("price_responses"))
-    store.restate(prices.rebase(prices.merge_prices(data.table("cpi_series"), release)))
+    store.set_prices(prices.rebase(prices.merge_prices(data.table("cpi_series"), release)))
     return store.changes(since=before)

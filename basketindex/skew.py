@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketindex.functions.lookups import constant_array
@@ -17,13 +17,18 @@ _ROW_BITS = 33
 _MERGE_LANES = 256
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_salt(rows: DataFrame, spread_by: Column | str) -> DataFrame:
     """Add a ``salt`` that spreads one key over all shuffle partitions.
 
     It is a hash and not a random number, so a retried task sends each row the same way.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * lanes)))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
 
 
 def salted_join(
@@ -43,6 +48,13 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows against the broadcast limit. They should be stored or checkpointed."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= limit
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -51,10 +63,7 @@ def join_lookup(
     how: str = "inner",
 ) -> DataFrame:
     """Join to a lookup that is usually small: broadcast if it measures so, salted otherwise."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    lookup = materialize(lookup)
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketindex.skew import join_lookup
+from basketindex.sources.workspace import materialize
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all CSV files under ``path``, in the shape of ``export_lines``.
 
     Large files are split between tasks. ``file_name`` is the file's full path, ``received_at``
-    its modification time, and ``line_id`` is unique within this read. Lines end as the file's
-    header does, with LF or CRLF.
+    its modification time, and ``line_id`` is unique within one read. Lines end as the file's
+    header does, with LF or CRLF. The header, and any repeat of it, is not among the lines.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "monotonically_increasing_id() AS line_id",
@@ -24,16 +25,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         "convert_timezone('UTC', _metadata.file_modification_time) AS received_at",
         "value AS line_text",
     )
-    headers = (
-        text.where("split_start = 0")
-        .groupBy("file_name")
-        .agg(
-            F.min("line_id").alias("header_id"),
-            F.min_by("line_text", "line_id").alias("header_text"),
-        )
-    )
-    lines = join_lookup(text, headers, ["file_name"], spread_by="split_start")
-    return lines.where("line_id != header_id").select(
+    first_line = F.min_by("line_text", "line_id").alias("header_text")
+    headers = materialize(text.where("split_start = 0").groupBy("file_name").agg(first_line))
+    lines = join_lookup(text, headers, ["file_name"], spread_by="line_text")
+    return lines.where("line_text != header_text").select(
         "line_id",
         "file_name",
         "received_at",
@@ -43,8 +38,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _without_carriage_return(column: str) -> Column:
-    crlf = F.col("header_text").endswith("\r")
-    return F.when(crlf, F.regexp_replace(column, r"\r\z", "")).otherwise(F.col(column)).alias(column)
+    trimmed = F.when(F.col("header_text").endswith("\r"), F.regexp_replace(column, r"\r\z", ""))
+    return trimmed.otherwise(F.col(column)).alias(column)
 
 
 def write_export_files(lines: DataFrame, path: str) -> None:

@@ -16,13 +16,14 @@ at a time and any number of readers. Nothing is ever renamed or deleted.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from basketindex.skew import fits_broadcast
 from basketindex.sources.folders import Folder
 
 VERSION = "table_version"
@@ -40,15 +41,24 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A stored table. With a ``key`` of non-null columns it also accepts upserts."""
+    """A stored table. With a ``key`` of non-null columns it also accepts upserts.
+
+    ``options`` go to the Parquet writer.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        compact_after: int = 24,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.compact_after = compact_after
+        self.options = dict(options or {})
         self._folder = Folder(spark, self.path)
         self._schemas: dict[int, StructType] = {}
 
@@ -80,22 +90,28 @@ class Table:
         live = _live([c for c in self.commits() if version is None or c.version <= version])
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        upserts = [commit for commit in live if commit.kind == _UPSERT]
-        if upserts and not self.key:
+        if all(commit.kind != _UPSERT for commit in live):
+            return self.scan(live).drop(VERSION, _DELETED)
+        if not self.key:
             raise ValueError(f"{self.path} has upserts, and can only be read with its key")
-        if not upserts or len(live) == 1:
-            return self.scan(live).where(f"{_DELETED} IS NOT TRUE").drop(VERSION, _DELETED)
 
-        changed = self.scan(upserts)
+        # Only the changes are shuffled to find their newest rows; the base is just filtered.
+        base, changed = self.scan(live[:1]), self.scan(live[1:])
         newest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*self.key))
-        rows = changed.withColumn(_DELETED, F.col(_DELETED) | ~newest).where(~F.col(_DELETED))
-        if live[0].kind == _FULL:
-            rows = rows.unionByName(self.scan(live[:1]).join(changed, self.key, "left_anti"))
-        return rows.drop(VERSION, _DELETED)
+        current = changed.withColumn(_DELETED, F.col(_DELETED) | ~newest)
+        rows = current.unionByName(base.join(changed, self.key, "left_anti"))
+        return rows.where(f"{_DELETED} IS NOT TRUE").drop(VERSION, _DELETED)
 
-    def matching(self, rows: DataFrame) -> DataFrame | None:
-        """The stored rows that share a key with ``rows``; None before the first write."""
-        return self.read().join(rows, self.key, "left_semi") if self.commits() else None
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with the checkpointed ``rows``.
+
+        A small batch is broadcast, so the table is scanned but not shuffled. Before the first
+        write the result is empty and has the columns of ``rows``.
+        """
+        if not self.commits():
+            return rows.limit(0)
+        keys = rows.select(*self.key)
+        return self.read().join(F.broadcast(keys) if fits_broadcast(keys) else keys, self.key, "semi")
 
     def changes_after(self, version: int) -> DataFrame:
         """The rows appended or upserted after a version, each with its ``table_version``."""
@@ -119,42 +135,44 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, label: str = "") -> "Table":
-        """Add rows to a table without a key."""
-        if self.key:
-            raise ValueError("a table with a key takes upserts, not appends")
+        """Add rows. If the table has a key, the caller sees to it that theirs are new."""
         self._write(rows, _APPEND, label)
-        return self
+        return self._compact_if_due()
 
     def upsert(self, rows: DataFrame, label: str = "", delete: Column | None = None) -> "Table":
         """Replace all stored rows of the keys in ``rows``.
 
-        A row for which ``delete`` holds only removes its key. Once ``compact_after`` upserts have
-        piled up they are folded into a full version, which keeps reads cheap.
+        A row for which ``delete`` holds only removes its key.
         """
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        commits = self._write(rows.withColumn(_DELETED, deleted), _UPSERT, label)
-        if len(_live(commits)) > self.compact_after:
-            self.replace(self.read().sortWithinPartitions(*self.key))
+        if not self.commits():
+            return self.replace(rows.where(~deleted), label)
+        self._write(rows.withColumn(_DELETED, deleted), _UPSERT, label)
+        return self._compact_if_due()
+
+    def _compact_if_due(self) -> "Table":
+        """Fold the piled-up changes of a keyed table into a full version, to keep reads cheap."""
+        if self.key and len(_live(self.commits())) > self.compact_after:
+            self.replace(self.read().hint("rebalance").sortWithinPartitions(*self.key))
         return self
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> list[Commit]:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         commits = self.commits()
         if label and any(commit.label == label for commit in commits):
-            return commits
+            return
 
         version = commits[-1].version + 1 if commits else 1
         while self._folder.contains(f"{VERSION}={version}"):
             version += 1
-        rows.write.mode("errorifexists").parquet(self.location(version))
+        rows.write.options(**self.options).mode("errorifexists").parquet(self.location(version))
         if self.commits() != commits:
             raise RuntimeError(f"another job wrote to {self.path} in the meantime")
         self._folder.touch(f"{_COMMITS}/{version:010d}.{kind}.{label}")
         self._schemas[version] = rows.schema
-        return [*commits, Commit(version, kind, label)]
 
 
 def _live(commits: list[Commit]) -> list[Commit]:

@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from basketindex.operators.index import valued_months
+from basketindex.operators.baskets import basket_state, merge_baskets, with_latest_index
 from basketindex.operators.reports import purchase_preview
-from basketindex.operators.spending import (
-    bucket_weights,
-    bucketize,
-    card_months,
-    categorize,
-    pool_months,
-)
+from basketindex.operators.spending import bucket_weights, bucketize, categorize
 from basketindex.sources.tables import Table
+from basketindex.sources.workspace import materialize
 from basketindex.streaming.sinks import merge_batches, upsert_updates
 
 
@@ -39,40 +34,19 @@ def keep_weights(transactions: DataFrame, output_path: str) -> DataStreamWriter:
     return upsert_updates(weights, weights_table(transactions.sparkSession, output_path))
 
 
-def _advance_cards(prices: DataFrame, months: DataFrame, stored: DataFrame | None) -> DataFrame:
-    if stored is not None:
-        earlier = stored.selectExpr(
-            "cc_num", "base_month", "base_buckets", "explode(active_months) AS month"
-        ).selectExpr("cc_num", "month", "if(month = base_month, base_buckets, NULL) AS spend")
-        months = months.unionByName(earlier)
-    indexed = "if(priced_buckets > 0, month, NULL)"
-    return (
-        valued_months(pool_months(months.repartition("cc_num"), "cc_num"), prices)
-        .groupBy("cc_num")
-        .agg(
-            F.expr("min(month) AS base_month"),
-            F.expr("min_by(total_month, month) AS base_spend"),
-            F.expr(f"max({indexed}) AS month"),
-            F.expr(f"max_by(personal_cpi, {indexed}) AS personal_cpi"),
-            F.expr("min_by(spend, month) AS base_buckets"),
-            F.expr("sort_array(collect_list(month)) AS active_months"),
-        )
-    )
-
-
 def keep_index(transactions: DataFrame, prices: DataFrame, output_path: str) -> DataStreamWriter:
     """Keep each card's basket and latest index value current, in one row per card.
 
-    A base month can only move back, so a card needs the spend of that month alone
-    (``base_buckets``) and the list of its ``active_months``.
+    The prices are those of the stream's start.
     """
+    prices = materialize(prices)
 
-    def monthly_spend(batch: DataFrame) -> DataFrame:
-        return card_months(batch).select("cc_num", "month", "spend")
+    def merge(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        return with_latest_index(merge_baskets(arrived, stored), prices)
 
     spending = bucketize(categorize(transactions)).select("cc_num", "month", "category", "spend")
     table = card_table(transactions.sparkSession, output_path)
-    return merge_batches(spending, table, monthly_spend, partial(_advance_cards, prices))
+    return merge_batches(spending, table, basket_state, merge)
 
 
 def keep_recent_purchases(
@@ -81,8 +55,8 @@ def keep_recent_purchases(
     """Keep each card's most recent purchases, by the time of purchase and not of arrival."""
     most_recent = partial(purchase_preview, count=count, latest=True)
 
-    def merge(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
-        return arrived if stored is None else most_recent(arrived.unionByName(stored))
+    def merge(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        return most_recent(arrived.unionByName(stored))
 
     table = card_table(transactions.sparkSession, output_path)
     return merge_batches(categorize(transactions), table, most_recent, merge)

@@ -10,16 +10,16 @@ from basketindex.sources.workspace import new_work_folder
 
 
 def replay(spark: SparkSession, name: str, path: str, batches: int = 3) -> DataFrame:
-    """All rows of the input table ``name`` at ``path``, as a stream of about ``batches`` batches.
+    """All rows of the input table ``name`` at ``path``, as a stream of several batches.
 
-    A table of many files is streamed where it lies. One with too few files to make that many
+    A table of many files is streamed where it lies. One with too few files to make ``batches``
     batches is first cut into smaller ones in the shared folder.
     """
     rows = read_input(spark, name, path)
     files = len(rows.inputFiles())
-    if files < max(batches, 2):
+    if files < max(2 * batches - 1, 2):
         path = new_work_folder(spark, f"{name}-replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / 2)).parquet(path)
         files = len(read_input(spark, name, path).inputFiles())
     return stream_input(spark, name, path, files_per_batch=math.ceil(files / batches))
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from basketindex.operators import scenario
 from basketindex.sources.tables import Table
 from basketindex.sources.workspace import materialize
-from basketindex.streaming.sinks import merge_batches
+from basketindex.streaming.sinks import writer_for
 
 
 def answers_table(spark: SparkSession, output_path: str) -> Table:
@@ -23,10 +23,11 @@ def answer_requests(
     late it comes, and an answer stands even if the stream is restarted on newer data.
     """
     latest = materialize(scenario.exposures(weights, prices).where("next_month IS NULL"))
+    table = answers_table(requests.sparkSession, output_path)
 
-    def answer(asked: DataFrame, answered: DataFrame | None) -> DataFrame:
-        new = asked if answered is None else asked.join(answered, "request_id", "left_anti")
-        return scenario.answer_latest(new, latest)
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        answers = materialize(scenario.answer_latest(batch, latest))
+        new = answers.join(table.matching(answers), "request_id", "left_anti")
+        table.append(new, f"batch-{batch_id}")
 
-    table = answers_table(requests.sparkSession, output_path)
-    return merge_batches(requests, table, lambda batch: batch.distinct(), answer)
+    return writer_for(requests, output_path).foreachBatch(answer)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketindex.sources.tables import Table
+from basketindex.sources.workspace import materialize
 
 
 def writer_for(stream: DataFrame, output_path: str) -> DataStreamWriter:
@@ -29,20 +30,17 @@ def merge_batches(
     stream: DataFrame,
     table: Table,
     summarise: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame | None], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataStreamWriter:
     """Fold each batch into a keyed table exactly once, using the table itself as the state.
 
     ``summarise`` reduces a batch to a few rows per key on the map side, which a stateful Python
     operator could not: it would get all rows of a busy card in one task. ``merge`` then gets the
-    summary and the stored rows of its keys (None at first), and returns the keys' new rows.
+    summary and the stored rows of its keys, and returns the keys' new rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summary = summarise(batch).persist()
-        try:
-            table.upsert(merge(summary, table.matching(summary)), f"batch-{batch_id}")
-        finally:
-            summary.unpersist()
+        summary = materialize(summarise(batch))
+        table.upsert(merge(summary, table.matching(summary)), f"batch-{batch_id}")
 
     return writer_for(stream, table.path).foreachBatch(write)

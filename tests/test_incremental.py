@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketindex.operators.forecast import seasonal_forecast
-from basketindex.operators.index import index_changes, personal_index
+from basketindex.operators.index import classify_changes, personal_index
 from basketindex.operators.spending import bucketize, categorize
 from basketindex.plans.forecasts import refresh_forecast
 from basketindex.plans.index_store import IndexStore
@@ -54,13 +54,14 @@ def test_the_newest_version_wins_in_any_order(spark, tmp_path, stopped_before_co
         assert_same_rows(store.read().select("line_id", "amt", "versions"), [(1, -2.0, 2)])
 
 
-@pytest.mark.parametrize("table", ["card_month_spend", "personal_index"])
+@pytest.mark.parametrize("table", ["baskets", "personal_index"])
 def test_the_stored_index_equals_a_rebuild(spark, odd, tmp_path, stopped_before_commit, table):
     def add(years):
         batch = odd.transactions.where(f"year(trans_date) {years}")
         name = f"batch-{ord(years[0])}"
-        IndexStore(spark, str(tmp_path)).add_transactions(batch, odd.prices, name)
+        IndexStore(spark, str(tmp_path)).add_transactions(batch, name)
 
+    IndexStore(spark, str(tmp_path)).set_prices(odd.prices)
     add("> 2020")
     with stopped_before_commit(table):
         add("= 2020")
@@ -72,7 +73,8 @@ def test_the_stored_index_equals_a_rebuild(spark, odd, tmp_path, stopped_before_
 @pytest.fixture
 def store(spark, odd, tmp_path):
     built = IndexStore(spark, str(tmp_path / "index"))
-    built.add_transactions(odd.transactions, odd.prices, "history")
+    built.set_prices(odd.prices)
+    built.add_transactions(odd.transactions, "history")
     return built
 
 
@@ -82,10 +84,12 @@ def late_purchase(spark, when="2018-03-01"):
 
 def test_a_batch_writes_only_the_cards_it_changes(spark, odd, store):
     before = store.version()
-    store.add_transactions(late_purchase(spark), odd.prices, "late")
+    store.add_transactions(late_purchase(spark), "late")
     assert {row.cc_num for row in store.index.changes_after(before).collect()} == {"200"}
     everything = bucketize(categorize(odd.transactions.union(late_purchase(spark))))
-    expected = index_changes(odd.index, personal_index(everything, odd.prices))
+    old = odd.index.withColumnRenamed("personal_cpi", "old_cpi")
+    new = personal_index(everything, odd.prices).withColumnRenamed("personal_cpi", "new_cpi")
+    expected = classify_changes(old.join(new, ["cc_num", "month"], "full"))
     assert {row.change_kind for row in expected.collect()} == {"inserted", "updated", "deleted"}
     assert_same_rows(store.changes(before), expected)
 
@@ -94,19 +98,28 @@ def test_restating_equals_a_rebuild_and_can_be_undone(odd, store):
     before = store.version()
     store.index.compact_after = 1
     revised = odd.prices.where("month != '2020-03-01'").withColumn("cpi_index", F.expr("month(month)"))
-    store.restate(revised)
+    store.set_prices(revised)
     assert_same_rows(store.read(), personal_index(odd.spending, revised))
     assert not store.changes(before).where("change_kind = 'deleted'").isEmpty()
-    store.restate(odd.prices)
+    store.set_prices(odd.prices)
     assert store.changes(before).isEmpty()
 
 
+def test_a_stopped_restatement_is_finished_first(spark, odd, store, stopped_before_commit):
+    doubled = odd.prices.withColumn("cpi_index", F.expr("2 * cpi_index"))
+    with stopped_before_commit("personal_index"):
+        store.set_prices(doubled)
+    store.add_transactions(late_purchase(spark), "late")
+    everything = bucketize(categorize(odd.transactions.union(late_purchase(spark))))
+    assert_same_rows(store.read(), personal_index(everything, doubled))
+
+
 def test_a_stopped_forecast_refresh_mixes_no_rows(
     spark, odd, store, tmp_path, stopped_before_commit
 ):
     path = str(tmp_path / "forecast")
     old = rows_of(refresh_forecast(store, path))
-    store.add_transactions(late_purchase(spark, "2024-10-01"), odd.prices, "late")
+    store.add_transactions(late_purchase(spark, "2024-10-01"), "late")
     with stopped_before_commit("forecast"):
         refresh_forecast(store, path)
     assert_same_rows(Table(spark, path, key=["cc_num"]).read(), old)

@@ -57,22 +57,22 @@ def test_a_restart_loses_and_repeats_nothing(
 ):
     source, start, table_at = JOBS[result]
     landing, output = tmp_path / "landing", str(tmp_path / "out")
-    upsert = Table.upsert
+    write = Table._write
 
     def run(files_per_batch):
         stream = stream_input(spark, source, str(landing), files_per_batch)
         drain(start(stream, Dataset(spark, odd_dir), output))
 
-    def dying_upsert(table, *arguments):
+    def dying_write(table, *arguments):
         first = not table.commits()
         if first or table_was_written:
-            upsert(table, *arguments)
+            write(table, *arguments)
         if not first:
             raise Stopped
 
     deliver(odd_dir, source, landing, [4, 2, 0])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(Table, "upsert", dying_upsert)
+        patch.setattr(Table, "_write", dying_write)
         run(files_per_batch=1)
     assert not table_at(spark, output).read().isEmpty()
 
