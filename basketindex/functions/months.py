@@ -1,5 +1,7 @@
 """Calendar months. A month is always a date, the first of that month, free of any time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def month_of(timestamp: str) -> Column:
     return F.expr(f"trunc(cast({timestamp} AS date), 'month')")
 
 
+def is_before(timestamp: str, day: date) -> Column:
+    """Whether the named zone-less timestamp lies before the start of a day."""
+    return F.expr(f"{timestamp} < TIMESTAMP_NTZ '{day.isoformat()}'")
+
+
 def months_until_next_row(key: str) -> Column:
     """The months from a row's own up to, but without, that of the key's next row.
 

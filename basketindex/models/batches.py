@@ -10,12 +10,15 @@ import pyarrow as pa
 from basketindex.models import sarima
 from basketindex.models.least_squares import moments
 
-Estimator = Callable[[sarima.Panel], dict[str, np.ndarray]]
+Estimator = Callable[..., dict[str, np.ndarray]]
+
+
+def _values(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False)
 
 
 def _panel(series: pa.Array) -> sarima.Panel:
-    values = series.flatten().to_numpy(zero_copy_only=False)
-    return sarima.difference(values, series.value_lengths().to_numpy())
+    return sarima.difference(_values(series), series.value_lengths().to_numpy())
 
 
 def _to_arrow(values: np.ndarray) -> pa.Array:
@@ -25,27 +28,31 @@ def _to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.T.ravel())
 
 
-def estimate(series: pa.Array, estimator: Estimator, result: pa.StructType) -> pa.Array:
-    """The fields of ``result`` for each series; null for a null series or a failed fit.
+def estimate(cards: pa.StructArray, estimator: Estimator, result: pa.StructType) -> pa.Array:
+    """The fields of ``result`` for each card; null for a null card or a failed fit.
 
-    A fit has failed if its forecast is not finite. If the estimator raises an error, the batch is
-    halved until the series at fault is alone, so it takes no other series with it.
+    A card has its ``series`` and, unless it is to be fitted, ``given`` coefficients. A fit has
+    failed if its forecast is not finite. If the estimator raises an error, the batch is halved
+    until the card at fault is alone, so it takes no other card with it.
     """
-    if series.null_count == len(series):
-        return pa.nulls(len(series), result)
-    if series.null_count:
-        present = series.is_valid().to_numpy(zero_copy_only=False)
+    if cards.null_count == len(cards):
+        return pa.nulls(len(cards), result)
+    if cards.null_count:
+        present = cards.is_valid().to_numpy(zero_copy_only=False)
         places = pa.array(np.cumsum(present) - 1, mask=~present)
-        return estimate(series.drop_null(), estimator, result).take(places)
+        return estimate(cards.drop_null(), estimator, result).take(places)
 
+    given = None
+    if cards.type.get_field_index("given") >= 0:
+        given = _values(cards.field("given")).reshape(len(cards), -1).T
     try:
         with np.errstate(all="ignore"):
-            found = estimator(_panel(series))
+            found = estimator(_panel(cards.field("series")), given=given)
     except (ArithmeticError, ValueError) as error:
-        if len(series) == 1:
+        if len(cards) == 1:
             logging.getLogger("basketindex").warning("a series could not be fitted: %s", error)
             return pa.nulls(1, result)
-        halves = series[: len(series) // 2], series[len(series) // 2 :]
+        halves = cards[: len(cards) // 2], cards[len(cards) // 2 :]
         return pa.concat_arrays([estimate(half, estimator, result) for half in halves])
 
     failed = pa.array(~(np.isfinite(found["mean"]) & np.isfinite(found["error"])).all(axis=0))

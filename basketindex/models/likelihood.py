@@ -7,6 +7,8 @@ through a Kalman filter whose gains follow the Chandrasekhar recursions (Morf, S
 1974), which need vectors where the usual filter has matrices.
 """
 
+from functools import partial
+
 import numpy as np
 
 from basketindex.models import sarima
@@ -55,23 +57,28 @@ def _run(z: np.ndarray, points: np.ndarray, coefficients: np.ndarray):
     return np.array(errors), log_variance / counted, kalman
 
 
-def forecast(panel: sarima.Panel, steps: int, given: tuple | None = None) -> dict[str, np.ndarray]:
-    """Maximise each series' likelihood from its least-squares fit, and predict from the filter."""
-    counted = panel.points - _UNCOUNTED_POINTS
+def fit(panel: sarima.Panel) -> np.ndarray:
+    """Climb each series' likelihood from its least-squares fit.
+
+    With the shock variance concentrated out, the likelihood is a sum of squares again.
+    """
+
+    def scaled_errors(z, points, coefficients):
+        errors, log_variance, _ = _run(z, points, coefficients)
+        return errors * np.exp(log_variance / 2)
 
-    # With the shock variance concentrated out, the likelihood is a sum of squares again.
     def residuals_of(columns):
-        def scaled(coefficients):
-            errors, log_variance, _ = _run(z, panel.points[columns], coefficients)
-            return errors * np.exp(log_variance / 2)
+        return partial(scaled_errors, panel.z.take(columns, axis=1), panel.points[columns])
+
+    return minimise(residuals_of, sarima.fit(panel))
 
-        z = panel.z.take(columns, axis=1)
-        return scaled
 
-    if given is None:
-        coefficients = minimise(residuals_of, sarima.fit(panel))
-    else:
-        coefficients = np.outer(given, np.ones(len(counted)))
+def forecast(
+    panel: sarima.Panel, steps: int, given: np.ndarray | None = None
+) -> dict[str, np.ndarray]:
+    """Fit each series, or take its ``given`` coefficients, and predict from the filter's state."""
+    counted = panel.points - _UNCOUNTED_POINTS
+    coefficients = fit(panel) if given is None else given
     phi, theta, seasonal_theta = coefficients
     errors, log_variance, kalman = _run(panel.z, panel.points, coefficients)
     variance = column_sums(errors * errors) / counted

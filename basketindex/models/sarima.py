@@ -91,10 +91,10 @@ def integrate(right_side: np.ndarray, phi: np.ndarray, panel: Panel | None = Non
     return np.array(y[LOST_MONTHS:])
 
 
-def forecast(panel: Panel, steps: int, given: tuple | None = None) -> dict[str, np.ndarray]:
-    """Fit each series, or take ``given`` coefficients, and predict with future shocks of 0."""
+def forecast(panel: Panel, steps: int, given: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Fit each series, or take its ``given`` coefficients, and predict with future shocks of 0."""
     series = len(panel.points)
-    coefficients = fit(panel) if given is None else np.outer(given, np.ones(series))
+    coefficients = fit(panel) if given is None else given
     phi, theta, seasonal_theta = coefficients
     e = residuals(panel.z, coefficients)
     sse = column_sums(e * e)

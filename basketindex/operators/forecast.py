@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from basketindex.functions.buckets import bucket_sum
-from basketindex.models import batches, likelihood, sarima
+from basketindex.functions.lookups import constant_array
+from basketindex.models import likelihood, sarima
+from basketindex.models.batches import Estimator, estimate
 from basketindex.operators.baskets import basket_state
 from basketindex.operators.prices import with_prices
 from basketindex.operators.series import filled_series, forward_fill, history_summary
@@ -30,22 +32,21 @@ COEFFICIENTS = ("phi", "theta", "seasonal_theta")
 _PATHS = ("mean", "error")
 
 
-def _estimate(estimator: batches.Estimator, fields: Sequence[str], series: Column) -> Column:
-    """A struct of the estimator's ``fields``; null for a null series or a failed fit."""
+def _model(estimator: Estimator, fields: Sequence[str], min_months: int, *inputs: str) -> Column:
+    """A struct of the estimator's ``fields``; null below ``min_months`` or for a failed fit."""
     result = pa.struct(
         {name: pa.list_(pa.float64()) if name in _PATHS else pa.float64() for name in fields}
     )
-    estimate = batches.estimate
 
     @F.arrow_udf(from_arrow_type(result))
-    def seasonal_model(values: pa.Array) -> pa.Array:
-        return estimate(values, estimator, result)
+    def seasonal_model(cards: pa.Array) -> pa.Array:
+        return estimate(cards, estimator, result)
 
-    return seasonal_model(series)
+    return seasonal_model(F.when(F.col("n_months") >= min_months, F.struct("series", *inputs)))
 
 
-def _series_of_at_least(months: int) -> Column:
-    return F.when(F.col("n_months") >= months, F.col("series"))
+def _long_enough(index: DataFrame) -> DataFrame:
+    return filled_series(index).where(F.col("n_months") >= sarima.MIN_MONTHS)
 
 
 def _future_months(cards: DataFrame, steps: int) -> DataFrame:
@@ -63,13 +64,16 @@ def _with_band(cards: DataFrame, steps: int, level: float) -> DataFrame:
     centre = "coalesce(model.mean[horizon - 1], last_cpi)"
     margin = f"coalesce({reach}D * model.error[horizon - 1], 0)"
     return _future_months(cards, steps).selectExpr(
-        "*", f"{centre} AS forecast", f"{centre} - {margin} AS lower", f"{centre} + {margin} AS upper"
+        "*",
+        f"{centre} AS forecast",
+        f"{centre} - {margin} AS lower",
+        f"{centre} + {margin} AS upper",
     )
 
 
 def _forecast_series(cards: DataFrame, steps: int, level: float, min_months: int) -> DataFrame:
-    series = _series_of_at_least(max(min_months, sarima.MIN_MONTHS))
-    model = _estimate(partial(sarima.forecast, steps=steps), _PATHS, series)
+    shortest = max(min_months, sarima.MIN_MONTHS)
+    model = _model(partial(sarima.forecast, steps=steps), _PATHS, shortest)
     method = f"""CASE WHEN n_months < {min_months:d} THEN 'naive'
                       WHEN model IS NULL THEN 'naive_fallback' ELSE 'sarima' END"""
     return _with_band(cards.withColumn("model", model), steps, level).withColumn(
@@ -114,28 +118,45 @@ def fit_models(index: DataFrame) -> DataFrame:
     card whose fit fails keeps its row, with nulls.
     """
     fields = (*COEFFICIENTS, "sse", "sse_zero")
-    model = _estimate(partial(sarima.forecast, steps=1), fields, F.col("series"))
-    return (
-        filled_series(index)
-        .where(F.col("n_months") >= sarima.MIN_MONTHS)
-        .withColumn("model", model)
-        .select("cc_num", "n_months", "model.*")
+    model = _model(partial(sarima.forecast, steps=1), fields, sarima.MIN_MONTHS)
+    return _long_enough(index).withColumn("model", model).select("cc_num", "n_months", "model.*")
+
+
+def _forecast_given(cards: DataFrame, steps: int, level: float, *also: str) -> DataFrame:
+    model = _model(partial(sarima.forecast, steps=steps), _PATHS, sarima.MIN_MONTHS, "given")
+    return _with_band(cards.withColumn("model", model), steps, level).select(
+        "cc_num", "month", "horizon", "forecast", "lower", "upper", *also
     )
 
 
 def forecast_with(
+    index: DataFrame, coefficients: Sequence[float], steps: int = HORIZON, level: float = LEVEL
+) -> DataFrame:
+    """Forecast each card with enough history from one given phi, theta and seasonal_theta."""
+    cards = _long_enough(index).withColumn("given", constant_array(coefficients, "double"))
+    return _forecast_given(cards, steps, level)
+
+
+def forecast_with_models(
     index: DataFrame,
-    coefficients: tuple[float, float, float],
+    models: DataFrame,
+    default: Sequence[float] = (0.0, 0.0, 0.0),
     steps: int = HORIZON,
     level: float = LEVEL,
 ) -> DataFrame:
-    """Forecast each card with enough history from given phi, theta and seasonal_theta."""
-    estimator = partial(sarima.forecast, steps=steps, given=coefficients)
-    cards = filled_series(index).where(F.col("n_months") >= sarima.MIN_MONTHS)
-    modelled = cards.withColumn("model", _estimate(estimator, _PATHS, F.col("series")))
-    return _with_band(modelled, steps, level).select(
-        "cc_num", "month", "horizon", "forecast", "lower", "upper"
-    )
+    """Forecast each card with enough history from its stored coefficients, without refitting.
+
+    ``models`` come from :func:`fit_models`. A card without one uses ``default``, such as the
+    pooled coefficients, and has ``own_model`` false.
+    """
+    fitted = models.dropna(subset=COEFFICIENTS)
+    stored = fitted.select("cc_num", F.array(*COEFFICIENTS).alias("own"))
+    chosen = {
+        "given": F.coalesce("own", constant_array(default, "double")),
+        "own_model": F.col("own").isNotNull(),
+    }
+    cards = _long_enough(index).join(stored, "cc_num", "left").withColumns(chosen)
+    return _forecast_given(cards, steps, level, "own_model")
 
 
 def likelihood_forecast(index: DataFrame, steps: int = HORIZON, level: float = LEVEL) -> DataFrame:
@@ -146,15 +167,12 @@ def likelihood_forecast(index: DataFrame, steps: int = HORIZON, level: float = L
     of :func:`seasonal_forecast`. Fitting dominates the cost, so the cards are spread evenly first.
     """
     shown = (*COEFFICIENTS, "variance")
-    exact = _estimate(
+    fields = (*shown, *_PATHS)
+    rough = _model(partial(sarima.forecast, steps=steps), fields, sarima.MIN_MONTHS)
+    exact = _model(
         partial(likelihood.forecast, steps=steps),
-        (*shown, *_PATHS, "log_likelihood"),
-        _series_of_at_least(likelihood.MIN_MONTHS),
-    )
-    rough = _estimate(
-        partial(sarima.forecast, steps=steps),
-        (*shown, *_PATHS),
-        _series_of_at_least(sarima.MIN_MONTHS),
+        (*fields, "log_likelihood"),
+        likelihood.MIN_MONTHS,
     )
     cards = (
         filled_series(index)
@@ -179,13 +197,12 @@ def likelihood_forecast(index: DataFrame, steps: int = HORIZON, level: float = L
     )
 
 
-def backtest(
-    index: DataFrame, held_out: int = HORIZON, min_months: int = 48, level: float = LEVEL
+def _held_out_forecasts(
+    index: DataFrame, held_out: int, min_months: int, level: float
 ) -> DataFrame:
-    """Forecast each long history's last months from the earlier ones, and score the result.
+    """Each long history's last months, forecast from the earlier ones, with the ``actual`` value.
 
-    Only months with an index of their own are scored. ``flat_mae`` is the error of repeating the
-    value at ``origin``, which the model has to beat.
+    Months that were only filled have no actual value, and no row.
     """
     months = "sort_array(collect_list(struct(month, personal_cpi, is_filled)))"
     training = (
@@ -206,17 +223,38 @@ def backtest(
         _forecast_series(training, held_out, level, MIN_ROUTED_MONTHS)
         .where("NOT unseen[horizon - 1].is_filled")
         .withColumn("actual", F.expr("unseen[horizon - 1].personal_cpi"))
-        .groupBy("cc_num", F.col("last_month").alias("origin"))
-        .agg(
-            F.expr("count(*) AS scored_months"),
-            F.expr("avg(abs(actual - last_cpi)) AS flat_mae"),
-            F.expr("avg(abs(actual - forecast)) AS model_mae"),
-            F.expr("count_if(actual BETWEEN lower AND upper) AS covered"),
-            F.expr("avg(upper - lower) AS mean_width"),
-        )
     )
 
 
+def _scores() -> list[Column]:
+    return [
+        F.expr("count(*) AS scored_months"),
+        F.expr("avg(abs(actual - last_cpi)) AS flat_mae"),
+        F.expr("avg(abs(actual - forecast)) AS model_mae"),
+        F.expr("count_if(actual BETWEEN lower AND upper) AS covered"),
+        F.expr("avg(upper - lower) AS mean_width"),
+    ]
+
+
+def backtest(
+    index: DataFrame, held_out: int = HORIZON, min_months: int = 48, level: float = LEVEL
+) -> DataFrame:
+    """Per card, how well the last ``held_out`` months are forecast from those up to ``origin``.
+
+    ``flat_mae`` is the error of repeating the value at ``origin``, which the model has to beat.
+    """
+    scored = _held_out_forecasts(index, held_out, min_months, level)
+    return scored.groupBy("cc_num", F.col("last_month").alias("origin")).agg(*_scores())
+
+
+def accuracy_by_horizon(
+    index: DataFrame, held_out: int = HORIZON, min_months: int = 48, level: float = LEVEL
+) -> DataFrame:
+    """The scores of :func:`backtest` over all cards, by how many months ahead they forecast."""
+    scored = _held_out_forecasts(index, held_out, min_months, level)
+    return scored.groupBy("horizon").agg(*_scores())
+
+
 def price_forecast(prices: DataFrame, steps: int = HORIZON) -> DataFrame:
     """Forecast every bucket's price for the months after the latest priced one.
 

@@ -28,7 +28,7 @@ def index_value(basket: str = "basket", price: str = "price") -> Column:
     """A struct of spend or shares valued at a struct of prices; null if none of it is priced."""
     part = f"{basket}.{{b}}"
     line = f"{part} * {price}.{{b}}"
-    value = f"({bucket_sum_sql(line)}) / ({bucket_sum_sql(part)})"
+    value = f"try_divide({bucket_sum_sql(line)}, {bucket_sum_sql(part)})"
     is_priced = " OR ".join(each_bucket(f"{line} IS NOT NULL"))
     return F.expr(f"if({is_priced}, {round_cents_sql(value)}, NULL)")
 

@@ -20,6 +20,7 @@ from basketindex.sources.workspace import materialize
 
 _STARTS = np.array(list(product((0.0, -0.5, 0.5), repeat=3)))
 _DAMPINGS = np.array([1e-6, 1e-3, 0.01, 0.1, 0.5, 3.0, 30.0])
+_MOMENTS = "candidate long, gram array<double>"
 _SIDE = len(COEFFICIENTS) + 1
 
 
@@ -33,7 +34,7 @@ def _evaluate(cards: DataFrame, candidates: np.ndarray) -> list[_Evaluation]:
     sums = ", ".join(f"sum(gram[{at}])" for at in range(_SIDE * _SIDE))
     totals = (
         cards.select("series")
-        .mapInArrow(partial(batches.pooled_moments, candidates), "candidate long, gram array<double>")
+        .mapInArrow(partial(batches.pooled_moments, candidates), _MOMENTS)
         .groupBy("candidate")
         .agg(F.expr(f"array({sums})"))
     )

@@ -86,12 +86,13 @@ def inflation_quantiles(
 ) -> DataFrame:
     """Quantiles of yearly inflation per month, each off by at most ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("yoy_pct", [percent / 100 for percent in percents], accuracy)
+    columns = (f"quantiles[{at}] AS p{percent}" for at, percent in enumerate(percents))
     return (
         with_rates(index)
         .where("yoy_pct IS NOT NULL")
         .groupBy("month")
         .agg(F.count("*").alias("cards"), quantiles.alias("quantiles"))
-        .selectExpr("month", "cards", *(f"quantiles[{at}] AS p{p}" for at, p in enumerate(percents)))
+        .selectExpr("month", "cards", *columns)
     )
 
 

@@ -32,7 +32,8 @@ def judge(responses: DataFrame) -> DataFrame:
 
     The other verdicts are ``http_error``, ``bad_json`` and ``no_results``.
     """
-    sealed = F.when(F.col("http_status") < 400, F.concat(F.lit(_OPENING), "body_text", F.lit(_SEAL)))
+    body = F.when(F.col("http_status") < 400, F.col("body_text"))
+    sealed = F.concat(F.lit(_OPENING), body, F.lit(_SEAL))
     parsed = F.from_json(sealed, f"parts {_PARTS}, misfit string", _STANDARD_JSON)
 
     # from_json does not tell bad syntax from a value of the wrong type, and drops a whole array

@@ -12,7 +12,7 @@ from basketindex.functions.months import month_of
 from basketindex.functions.numbers import two_decimals
 from basketindex.operators.index import indexed_months
 from basketindex.operators.spending import card_months
-from basketindex.skew import join_lookup, with_salt
+from basketindex.skew import fits_broadcast, salted_join, with_salt
 from basketindex.taxonomy import BUCKETS
 
 MAX_SHOCK_PCT = 50
@@ -143,8 +143,9 @@ def answer_as_of(requests: DataFrame, exposed: DataFrame) -> DataFrame:
     salt, so a card that is asked about all the time is spread over all tasks.
     """
     question = ["asked_card", "asked_month", "salt"]
+    card = F.when(_is_active(), F.col("cc_num"))
     asked = with_salt(requests.distinct(), "request_id").withColumns(
-        {"asked_card": F.when(_is_active(), F.col("cc_num")), "asked_month": month_of("requested_at")}
+        {"asked_card": card, "asked_month": month_of("requested_at")}
     )
     in_force = F.expr(
         "asked_card = cc_num AND month < asked_month "
@@ -160,12 +161,16 @@ def answer_as_of(requests: DataFrame, exposed: DataFrame) -> DataFrame:
 
 
 def answer_latest(requests: DataFrame, exposed: DataFrame) -> DataFrame:
-    """Answer the requests that can be answered, each once, from its card's last index month.
+    """Answer the requests that can be answered, each from its card's last index month.
 
-    ``exposed`` comes from :func:`exposures`, and should be stored or checkpointed.
+    ``exposed`` comes from :func:`exposures`. The requests should be checkpointed: if they are few,
+    they are broadcast to the cards, which then need no shuffle.
     """
-    latest = exposed.where("next_month IS NULL")
-    matched = join_lookup(requests.where(_is_active()).distinct(), latest, ["cc_num"], "request_id")
+    latest, active = exposed.where("next_month IS NULL"), requests.where(_is_active())
+    if fits_broadcast(active):
+        matched = latest.join(F.broadcast(active), "cc_num")
+    else:
+        matched = salted_join(active, latest, ["cc_num"], spread_by="request_id")
     return _with_answer(matched).select(
         "request_id", "cc_num", "month", "personal_cpi", "weight", "scenario_cpi"
     )

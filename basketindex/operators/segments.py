@@ -38,9 +38,8 @@ def _squared_distances(centres: Centres) -> Column:
     named = [{name: round(x, 14) for name, x in zip(BUCKET_COLUMNS, one)} for one in centres]
     fields = ", ".join(each_bucket("{b}: double"))
     square = bucket_sum_sql("({b} - centre.{b}) * ({b} - centre.{b})")
-    return F.expr(
-        f"transform(from_json('{json.dumps(named)}', 'array<struct<{fields}>>'), centre -> {square})"
-    )
+    constant = f"from_json('{json.dumps(named)}', 'array<struct<{fields}>>')"
+    return F.expr(f"transform({constant}, centre -> {square})")
 
 
 def _assign(profiles: DataFrame, centres: Centres, name: str = "segment") -> DataFrame:

@@ -51,10 +51,10 @@ def fine_spend(purchases: DataFrame, fine_categories: list[str], *by: Column | s
     Slot 0 holds the uncategorised spend, followed by ``fine_categories`` in order. One wide row
     per group shuffles far less than a row per category, and brings the total with it.
     """
-    slot = F.coalesce(F.array_position(constant_array(fine_categories), F.col("category")), F.lit(0))
+    slot = F.array_position(constant_array(fine_categories), F.col("category"))
     sums = ", ".join(f"sum(if(slot = {at}, spend, NULL))" for at in range(len(fine_categories) + 1))
     return (
-        purchases.withColumn("slot", slot)
+        purchases.withColumn("slot", F.coalesce(slot, F.lit(0)))
         .groupBy(*by)
         .agg(F.expr("sum(spend) AS total"), F.expr(f"array({sums}) AS spends"))
     )

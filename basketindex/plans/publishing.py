@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketindex.operators import reports
+from basketindex.operators import reports, scenario, timeline
 from basketindex.operators.forecast import seasonal_forecast
 from basketindex.operators.index import personal_index, valued_months
 from basketindex.operators.spending import card_months, monthly_weights
@@ -102,6 +102,22 @@ class Dashboard(_Publication):
             purchases=own["transactions"].orderBy("trans_date", "category", "spend"),
         )
 
+    def panels(
+        self, cc_num: str, bucket: str | None = None, shock_pct: int = 0
+    ) -> dict[str, DataFrame]:
+        """One card's whole page by panel title, with a what-if shock if one is given."""
+        own, prices = self.card(cc_num), self.read()["cpi_norm"]
+        by_month = {
+            "Index and headline": reports.versus_headline(own.index, prices),
+            "Weights by bucket": reports.weights_pivot(own.weights),
+            "History and forecast": timeline.history_with_forecast(own.index, own.forecast),
+            "What-if, latest month": scenario.latest_shock(own.weights, prices, bucket, shock_pct),
+            "What-if, all months": scenario.shock(own.weights, prices, bucket, shock_pct),
+        }
+        panels = {title: rows.orderBy("month") for title, rows in by_month.items()}
+        panels["First purchases"] = reports.purchase_preview(own.purchases).orderBy("seq")
+        return {title: rows.drop("cc_num") for title, rows in panels.items()}
+
 
 class Charts(_Publication):
     """One data set per chart. Cards appear only as their ``user_id``, never by number."""

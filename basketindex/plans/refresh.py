@@ -19,7 +19,7 @@ _RUNS = "_runs"
 def _open_run(output: Folder, last_stage: Table, arguments: tuple) -> str:
     """Resume the last run if it stopped and had these arguments; otherwise start a new one."""
     fingerprint = hashlib.sha256(repr(arguments).encode()).hexdigest()[:12]
-    runs = output.names_in(_RUNS)
+    runs = output.markers_in(_RUNS)
     if runs and runs[-1].endswith(fingerprint) and runs[-1] not in last_stage.labels():
         return runs[-1]
     run = f"run-{len(runs) + 1:06d}-{fingerprint}"

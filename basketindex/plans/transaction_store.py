@@ -1,12 +1,14 @@
 """Stored transactions that grow by export files, each file exactly once."""
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketindex.functions.months import month_of
+from basketindex.functions.months import is_before, month_of
 from basketindex.functions.numbers import is_positive
 from basketindex.operators import exports
 from basketindex.skew import join_lookup
@@ -14,7 +16,7 @@ from basketindex.sources.tables import Table
 from basketindex.sources.workspace import materialize
 
 
-class _FileStore:
+class _FileStore(ABC):
     """A table of transactions, and the record of the files it was made from.
 
     A load first records its files and then commits its rows under the same label. A recorded
@@ -31,14 +33,17 @@ class _FileStore:
         loads = [commit for commit in self.files.commits() if commit.label in finished]
         return self.files.scan(loads).select("file_name", "received_at", "lines") if loads else None
 
-    def add_files(self, lines: DataFrame) -> int:
+    def add_files(self, lines: DataFrame, arrived_before: date | None = None) -> int:
         """Load those of the files in ``lines`` that are new, and return how many there were.
 
-        A file is known by its name, and all its lines must be offered together.
+        A file is known by its name, and all its lines must be offered together. With
+        ``arrived_before``, later files are left for another run.
         """
         offered = lines.groupBy("file_name").agg(
             F.max("received_at").alias("received_at"), F.count("*").alias("lines")
         )
+        if arrived_before:
+            offered = offered.where(is_before("received_at", arrived_before))
         known = self.loaded_files()
         new = materialize(offered if known is None else offered.join(known, "file_name", "anti"))
         count = new.count()
@@ -49,8 +54,9 @@ class _FileStore:
             self._store(join_lookup(lines, names, ["file_name"], spread_by="line_text"), label)
         return count
 
+    @abstractmethod
     def _store(self, lines: DataFrame, label: str) -> None:
-        raise NotImplementedError
+        """Commit the lines of new files to the table under the label."""
 
 
 class TransactionLog(_FileStore):

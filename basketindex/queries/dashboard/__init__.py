@@ -39,6 +39,16 @@ def weights_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weights_pivot(Dataset(spark, data_dir).weights)
 
 
+def weights_pivot_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix of mean weights with 0 in its empty cells, as a stacked area chart needs it."""
+    return reports.weights_pivot(Dataset(spark, data_dir).weights, fill=0.0)
+
+
+def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that have an index, and so can be selected."""
+    return Dataset(spark, data_dir).indexed_cards
+
+
 def user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets that each card ever spent in."""
     return reports.card_buckets(Dataset(spark, data_dir).spending)
@@ -61,6 +71,11 @@ def first_transactions(spark: SparkSession, data_dir: str, count: int = 50) -> D
     return reports.purchase_preview(Dataset(spark, data_dir).purchases, count)
 
 
+def latest_transactions(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
+    """Each card's most recent purchases, for the preview."""
+    return reports.purchase_preview(Dataset(spark, data_dir).purchases, count, latest=True)
+
+
 def sample_user(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """One card picked at random, repeatably, beside the default pick."""
     return reports.pick_card(Dataset(spark, data_dir).indexed_cards, seed)

@@ -70,6 +70,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(Dataset(spark, data_dir).index)
 
 
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How error and coverage on the held-out year change with each month further ahead."""
+    return forecast.accuracy_by_horizon(Dataset(spark, data_dir).index)
+
+
 def pooled_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of coefficients for all cards together: a stable default for short histories."""
     return pooled.pooled_fit(Dataset(spark, data_dir).index)

@@ -1,61 +1,60 @@
 """Stored tables brought up to date batch by batch, with the batches taken from the load times."""
 
-from collections.abc import Iterator
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketindex.operators import prices, responses
-from basketindex.plans.forecasts import refresh_forecast
+from basketindex.functions.months import is_before
+from basketindex.operators import forecast, prices, responses
+from basketindex.operators.index import personal_index
+from basketindex.operators.spending import bucketize, categorize
+from basketindex.plans.forecasts import refresh_forecast, store_models
 from basketindex.plans.index_store import IndexStore
 from basketindex.plans.transaction_store import CurrentTransactions, TransactionLog
 from basketindex.queries.dataset import Dataset
 from basketindex.sources.workspace import new_work_folder
 
-# The stored index is first built from the loads before this day.
+# A store is first built from what arrived before this day, and then brought up to date.
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
 
-def _deliveries(lines: DataFrame) -> Iterator[DataFrame]:
-    """All export files in two deliveries. The second offers the first one's files again."""
-    yield lines.where(F.xxhash64("file_name") < 0)
-    yield lines
-
-
-def _loaded_before(day: date, plus_months: int = 0) -> Column:
-    return F.col("loaded_at") < F.add_months(F.lit(day), plus_months).cast("timestamp_ntz")
+def _early_loads(data: Dataset, cutoff: date) -> DataFrame:
+    return data.transactions.where(is_before("loaded_at", cutoff))
 
 
 def _index_until(data: Dataset, cutoff: date) -> IndexStore:
     store = IndexStore(data.spark, new_work_folder(data.spark, "index_store"))
     store.set_prices(data.prices)
-    store.add_transactions(data.transactions.where(_loaded_before(cutoff)), "history")
+    store.add_transactions(_early_loads(data, cutoff), "history")
     return store
 
 
 def _add_later_loads(store: IndexStore, data: Dataset, cutoff: date) -> None:
-    later = data.transactions.where(~_loaded_before(cutoff))
-    first_quarter = _loaded_before(cutoff, plus_months=3)
-    store.add_transactions(later.where(first_quarter), "next-quarter")
-    store.add_transactions(later.where(~first_quarter), "remaining-loads")
+    later = data.transactions.where(~is_before("loaded_at", cutoff))
+    next_quarter = is_before("loaded_at", cutoff + timedelta(weeks=13))
+    store.add_transactions(later.where(next_quarter), "next-quarter")
+    store.add_transactions(later.where(~next_quarter), "remaining-loads")
 
 
-def append_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_exports(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Add each export file to the stored transactions exactly once, and sum up by month."""
     data = Dataset(spark, data_dir)
     store = TransactionLog(spark, new_work_folder(spark, "transaction_log"))
     store.start_from(data.transactions)
-    for delivery in _deliveries(data.table("export_lines")):
-        store.add_files(delivery)
+    store.add_files(data.table("export_lines"), arrived_before=cutoff)
+    store.add_files(data.table("export_lines"))
     return store.monthly_summary()
 
 
-def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_transactions(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Merge the export files into a table with one current version of each transaction."""
+    lines = Dataset(spark, data_dir).table("export_lines")
     store = CurrentTransactions(spark, new_work_folder(spark, "current_transactions"))
-    for delivery in _deliveries(Dataset(spark, data_dir).table("export_lines")):
-        store.add_files(delivery)
+    store.add_files(lines, arrived_before=cutoff)
+    store.add_files(lines)
     return store.read()
 
 
@@ -85,6 +84,16 @@ def incremental_forecast(
     )
 
 
+def forecast_from_stored_models(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Store the models as of ``cutoff``, and forecast today's index with them without refitting."""
+    data = Dataset(spark, data_dir)
+    early = bucketize(categorize(_early_loads(data, cutoff)))
+    models = store_models(personal_index(early, data.prices), new_work_folder(spark, "models"))
+    return forecast.forecast_with_models(data.index, models)
+
+
 def restated_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index, restate it at the newly fetched prices, and report what they changed."""
     data = Dataset(spark, data_dir)

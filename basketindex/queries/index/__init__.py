@@ -1,8 +1,11 @@
 """Spending weights, the personal index and its variants."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from basketindex.operators import index, responses, spending, variants
+from basketindex.functions.months import is_before
+from basketindex.operators import index, prices, responses, spending, variants
 from basketindex.plans import views
 from basketindex.queries.dataset import Dataset
 
@@ -18,6 +21,17 @@ def base_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.define_baskets(spark)
 
 
+def base_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view ``base_month``: each card's first month with a purchase."""
+    base_weights(spark, data_dir)
+    return spark.table("base_month")
+
+
+def bucket_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's monthly purchases, spend and share, with exactly one row per price bucket."""
+    return spending.bucket_weights(Dataset(spark, data_dir).spending)
+
+
 def personal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``personal_index``: each card's basket valued at rebased prices, by month."""
     data = Dataset(spark, data_dir)
@@ -32,6 +46,17 @@ def priced_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.priced_basket(data.weights, data.prices)
 
 
+def index_as_known(
+    spark: SparkSession, data_dir: str, known_on: date = date(2025, 3, 1)
+) -> DataFrame:
+    """The index as it stood at the start of a day: later fetches and revisions are ignored."""
+    data = Dataset(spark, data_dir)
+    fetched = data.table("price_responses").where(is_before("fetched_at", known_on))
+    release = responses.price_series(fetched)
+    known = prices.rebase(prices.merge_prices(data.table("cpi_series"), release))
+    return index.personal_index(data.spending, known)
+
+
 def net_spend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bucket weights with refunds netted, beside the usual ones."""
     return spending.net_weights(Dataset(spark, data_dir).transactions)

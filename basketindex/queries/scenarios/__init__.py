@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketindex.operators import scenario
+from basketindex.operators.spending import bucket_weights
 from basketindex.queries.dataset import Dataset
 
 DEFAULT_SHOCKED_BUCKET = "Gas & Transport"
@@ -20,6 +21,17 @@ def scenario_shock(
     return scenario.shock(data.weights, data.prices, bucket, shock_pct)
 
 
+def scenario_whole_bucket(
+    spark: SparkSession,
+    data_dir: str,
+    bucket: str | None = DEFAULT_SHOCKED_BUCKET,
+    shock_pct: int = DEFAULT_SHOCK_PCT,
+) -> DataFrame:
+    """The shock applied to the bucket's whole weight, which gives one value per card and month."""
+    data = Dataset(spark, data_dir)
+    return scenario.shock(bucket_weights(data.spending), data.prices, bucket, shock_pct)
+
+
 def scenario_latest(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketindex.queries.dataset import Dataset
+from basketindex.sources.tables import Table
 from basketindex.sources.workspace import new_work_folder
 from basketindex.streaming import cards, loads, requests
 from basketindex.streaming.replay import drain
@@ -19,21 +20,21 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest published value of every price series as responses arrive."""
     output = new_work_folder(spark, "latest_prices")
     drain(loads.keep_latest_prices(Dataset(spark, data_dir).stream("price_responses"), output))
-    return loads.latest_prices_table(spark, output).read()
+    return Table(spark, output).read()
 
 
 def stream_monthly_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each card's monthly spend and weights per bucket as transactions arrive."""
     output = new_work_folder(spark, "bucket_weights")
     drain(cards.keep_weights(Dataset(spark, data_dir).stream("transactions_raw"), output))
-    return cards.weights_table(spark, output).read()
+    return Table(spark, output).read()
 
 
 def stream_personal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each card's basket and latest index value as transactions arrive."""
     data, output = Dataset(spark, data_dir), new_work_folder(spark, "latest_index")
     drain(cards.keep_index(data.stream("transactions_raw"), data.prices, output))
-    latest = cards.card_table(spark, output).read()
+    latest = Table(spark, output).read()
     return latest.select("cc_num", "base_month", "base_spend", "month", "personal_cpi")
 
 
@@ -41,7 +42,7 @@ def stream_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each card's 50 most recent purchases as transactions arrive."""
     output = new_work_folder(spark, "recent_purchases")
     drain(cards.keep_recent_purchases(Dataset(spark, data_dir).stream("transactions_raw"), output))
-    return cards.card_table(spark, output).read()
+    return Table(spark, output).read()
 
 
 def stream_scenario_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +50,4 @@ def stream_scenario_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = Dataset(spark, data_dir), new_work_folder(spark, "answers")
     asked = data.stream("shock_requests")
     drain(requests.answer_requests(asked, data.weights, data.prices, output))
-    return requests.answers_table(spark, output).read()
+    return Table(spark, output).read()

@@ -1,14 +1,19 @@
-"""The three file-system calls that stored tables need, on any storage Spark is set up for."""
+"""Empty marker files, on any storage that Spark is set up for."""
+
+import re
 
 from pyspark.sql import SparkSession
 
+MARKER_NAME = r"[A-Za-z0-9_.-]+"
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -16,13 +21,16 @@ class Folder:
         """Whether a file or folder of this name lies in the folder."""
         return self._files.exists(self._hadoop_path(self._root, name))
 
-    def names_in(self, subfolder: str) -> list[str]:
-        """The sorted names in a subfolder; none if it is missing."""
+    def markers_in(self, subfolder: str) -> list[str]:
+        """The sorted names of the markers in a subfolder; none if it is missing."""
         if not self.contains(subfolder):
             return []
+        # A long-running stream has many markers, so they leave the JVM as one string.
         entries = self._files.listStatus(self._hadoop_path(self._root, subfolder))
-        return sorted(entries[at].getPath().getName() for at in range(len(entries)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "java.util.Arrays").toString(paths)
+        return sorted(re.findall(rf"/{subfolder}/({MARKER_NAME})(?:, |]$)", listing))
 
     def touch(self, name: str) -> None:
-        """Create an empty file, and fail if it is already there."""
+        """Create a marker, and fail if it is already there."""
         self._files.create(self._hadoop_path(self._root, name), False).close()

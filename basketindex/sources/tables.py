@@ -6,13 +6,14 @@ once an empty marker file says so::
 
     <table>/table_version=1/*.parquet
     <table>/table_version=2/*.parquet
-    <table>/_commits/0000000001.full.
-    <table>/_commits/0000000002.append.load-2024-07-01
-
-A ``full`` version replaces all earlier ones. An ``append`` or ``upsert`` holds only new or
-changed rows, so a batch costs a write of its own size. A write may carry a label, and is skipped
-if the table already has that label: this is what makes retries harmless. A table has one writer
-at a time and any number of readers. Nothing is ever renamed or deleted.
+    <table>/_commits/0000000001.full.cc_num.history
+    <table>/_commits/0000000002.upsert.cc_num.load-2024-07-01
+
+A marker's name gives the version, the kind of write, the table's key and a label. A ``full``
+version replaces all earlier ones. An ``append`` or ``upsert`` holds only new or changed rows, so a
+batch costs a write of its own size. A write is skipped if the table already has its label, which
+makes retries harmless. A table has one writer at a time and any number of readers. Nothing is ever
+renamed or deleted.
 """
 
 import re
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from basketindex.skew import fits_broadcast
-from basketindex.sources.folders import Folder
+from basketindex.sources.folders import MARKER_NAME, Folder
 
 VERSION = "table_version"
 _DELETED = "row_deleted"
@@ -37,6 +38,7 @@ class Commit(NamedTuple):
 
     version: int
     kind: str
+    key: str
     label: str
 
 
@@ -64,8 +66,8 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = (name.split(".", 2) for name in self._folder.names_in(_COMMITS))
-        return [Commit(int(version), kind, label) for version, kind, label in markers]
+        markers = (name.split(".", 3) for name in self._folder.markers_in(_COMMITS))
+        return [Commit(int(version), *rest) for version, *rest in markers]
 
     def latest(self) -> Commit | None:
         """The last finished write, if there is one."""
@@ -92,14 +94,13 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         if all(commit.kind != _UPSERT for commit in live):
             return self.scan(live).drop(VERSION, _DELETED)
-        if not self.key:
-            raise ValueError(f"{self.path} has upserts, and can only be read with its key")
 
         # Only the changes are shuffled to find their newest rows; the base is just filtered.
+        key = next(commit.key for commit in live if commit.kind == _UPSERT).split("-")
         base, changed = self.scan(live[:1]), self.scan(live[1:])
-        newest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*self.key))
+        newest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*key))
         current = changed.withColumn(_DELETED, F.col(_DELETED) | ~newest)
-        rows = current.unionByName(base.join(changed, self.key, "left_anti"))
+        rows = current.unionByName(base.join(changed, key, "left_anti"))
         return rows.where(f"{_DELETED} IS NOT TRUE").drop(VERSION, _DELETED)
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -111,7 +112,9 @@ class Table:
         if not self.commits():
             return rows.limit(0)
         keys = rows.select(*self.key)
-        return self.read().join(F.broadcast(keys) if fits_broadcast(keys) else keys, self.key, "semi")
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)
+        return self.read().join(keys, self.key, "left_semi")
 
     def changes_after(self, version: int) -> DataFrame:
         """The rows appended or upserted after a version, each with its ``table_version``."""
@@ -159,7 +162,8 @@ class Table:
         return self
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
+        marker = f"{kind}.{'-'.join(self.key)}.{label}"
+        if not re.fullmatch(MARKER_NAME, marker):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         commits = self.commits()
         if label and any(commit.label == label for commit in commits):
@@ -171,10 +175,16 @@ class Table:
         rows.write.options(**self.options).mode("errorifexists").parquet(self.location(version))
         if self.commits() != commits:
             raise RuntimeError(f"another job wrote to {self.path} in the meantime")
-        self._folder.touch(f"{_COMMITS}/{version:010d}.{kind}.{label}")
+        self._folder.touch(f"{_COMMITS}/{version:010d}.{marker}")
         self._schemas[version] = rows.schema
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read the :class:`Table` at ``path``, or plain Parquet if that is what lies there."""
+    table = Table(spark, path)
+    return table.read() if table.commits() else spark.read.parquet(path)
+
+
 def _live(commits: list[Commit]) -> list[Commit]:
     """The last full version and the changes since."""
     start = max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)

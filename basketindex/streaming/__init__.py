@@ -2,7 +2,8 @@
 
 Each job takes a streaming DataFrame and an output path, and returns a configured writer for the
 caller to give a trigger and start. The stream's checkpoint lies inside the output path, so the
-two cannot drift apart, and a restart loses and repeats nothing.
+two cannot drift apart, and a restart loses and repeats nothing. Unless a job says otherwise, its
+output is read with :func:`basketindex.sources.tables.read_stored`.
 
 There are no watermarks: a purchase that arrives years late can still replace a card's basket.
 """

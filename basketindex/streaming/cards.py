@@ -2,8 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketindex.operators.baskets import basket_state, merge_baskets, with_latest_index
@@ -14,16 +13,6 @@ from basketindex.sources.workspace import materialize
 from basketindex.streaming.sinks import merge_batches, upsert_updates
 
 
-def weights_table(spark: SparkSession, output_path: str) -> Table:
-    """The table that :func:`keep_weights` maintains."""
-    return Table(spark, output_path, key=["cc_num", "month"])
-
-
-def card_table(spark: SparkSession, output_path: str) -> Table:
-    """The table that :func:`keep_index` or :func:`keep_recent_purchases` maintains."""
-    return Table(spark, output_path, key=["cc_num"])
-
-
 def keep_weights(transactions: DataFrame, output_path: str) -> DataStreamWriter:
     """Keep each card's monthly spend and weights per bucket current.
 
@@ -31,7 +20,8 @@ def keep_weights(transactions: DataFrame, output_path: str) -> DataStreamWriter:
     weights that it changes.
     """
     weights = bucket_weights(bucketize(categorize(transactions)))
-    return upsert_updates(weights, weights_table(transactions.sparkSession, output_path))
+    table = Table(transactions.sparkSession, output_path, key=["cc_num", "month"])
+    return upsert_updates(weights, table)
 
 
 def keep_index(transactions: DataFrame, prices: DataFrame, output_path: str) -> DataStreamWriter:
@@ -45,7 +35,7 @@ def keep_index(transactions: DataFrame, prices: DataFrame, output_path: str) ->
         return with_latest_index(merge_baskets(arrived, stored), prices)
 
     spending = bucketize(categorize(transactions)).select("cc_num", "month", "category", "spend")
-    table = card_table(transactions.sparkSession, output_path)
+    table = Table(transactions.sparkSession, output_path, key=["cc_num"])
     return merge_batches(spending, table, basket_state, merge)
 
 
@@ -58,5 +48,5 @@ def keep_recent_purchases(
     def merge(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         return most_recent(arrived.unionByName(stored))
 
-    table = card_table(transactions.sparkSession, output_path)
+    table = Table(transactions.sparkSession, output_path, key=["cc_num"])
     return merge_batches(categorize(transactions), table, most_recent, merge)

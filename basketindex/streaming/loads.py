@@ -43,12 +43,7 @@ def quarantined_lines(spark: SparkSession, output_path: str) -> DataFrame:
     return dropped.select("line_id", "file_name", "reason", "line_text")
 
 
-def latest_prices_table(spark: SparkSession, output_path: str) -> Table:
-    """The table that :func:`keep_latest_prices` maintains."""
-    return Table(spark, output_path, key=["series_id"])
-
-
 def keep_latest_prices(saved: DataFrame, output_path: str) -> DataStreamWriter:
     """Keep every series' newest value. The state is one observation per series."""
     newest = responses.newest_per_series(responses.observations(saved))
-    return upsert_updates(newest, latest_prices_table(saved.sparkSession, output_path))
+    return upsert_updates(newest, Table(saved.sparkSession, output_path, key=["series_id"]))

@@ -1,6 +1,6 @@
 """Answer what-if questions as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketindex.operators import scenario
@@ -9,11 +9,6 @@ from basketindex.sources.workspace import materialize
 from basketindex.streaming.sinks import writer_for
 
 
-def answers_table(spark: SparkSession, output_path: str) -> Table:
-    """The table that :func:`answer_requests` maintains."""
-    return Table(spark, output_path, key=["request_id"])
-
-
 def answer_requests(
     requests: DataFrame, weights: DataFrame, prices: DataFrame, output_path: str
 ) -> DataStreamWriter:
@@ -23,11 +18,12 @@ def answer_requests(
     late it comes, and an answer stands even if the stream is restarted on newer data.
     """
     latest = materialize(scenario.exposures(weights, prices).where("next_month IS NULL"))
-    table = answers_table(requests.sparkSession, output_path)
+    table = Table(requests.sparkSession, output_path, key=["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        answers = materialize(scenario.answer_latest(batch, latest))
-        new = answers.join(table.matching(answers), "request_id", "left_anti")
+        asked = materialize(batch.distinct())
+        answers = scenario.answer_latest(asked, latest)
+        new = answers.join(table.matching(asked), "request_id", "left_anti")
         table.append(new, f"batch-{batch_id}")
 
     return writer_for(requests, output_path).foreachBatch(answer)

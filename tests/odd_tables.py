@@ -80,7 +80,8 @@ def _prices(rng: random.Random) -> list[tuple]:
     for series, bucket in {**BUCKET_OF_SERIES, "POWER": "Energy", "LOWER": "other"}.items():
         for step in range(82):
             when = month("2018-01", step)
-            value = round(200 + step * len(bucket) / 20 + 3 * math.sin(step / 1.91) + rng.random(), 3)
+            trend, season = 200 + step * len(bucket) / 20, 3 * math.sin(step / 1.91)
+            value = round(trend + season + rng.random(), 3)
             if when != month("2021-10"):
                 rows.append((when, series, bucket, spoiled.get((bucket, f"{when:%Y-%m}"), value)))
     return rows
@@ -116,8 +117,9 @@ def _responses(rng: random.Random) -> list[tuple]:
     entries = [
         ("2023", "M13", "1"), ("2023", "S01", "1"), ("2023", "m01", "1"), ("2023", "M1", "1"),
         ("23", "M01", "1"), ("2023\n", "M01", "1"), ("2023", "M01", "-"), ("2023", "M01", "NaN"),
-        ("2023", "M01", " 1"), ("2023", "M01", "1e999"), ("2023", "M01", None), ("2017", "M12", "5"),
-        ("2031", "M01", "5"), (2022, "M06", 210.5), ("2022", "M07", "-1"), ("2018", "M01", "2e2"),
+        ("2023", "M01", " 1"), ("2023", "M01", "1e999"), ("2023", "M01", None),
+        ("2017", "M12", "5"), ("2031", "M01", "5"), (2022, "M06", 210.5), ("2022", "M07", "-1"),
+        ("2018", "M01", "2e2"),
     ]
     answers = [
         (500, good), (400, good), (None, good), (200, None), (200, ""), (200, "<html></html>"),
@@ -130,11 +132,9 @@ def _responses(rng: random.Random) -> list[tuple]:
               '"data": [3, null, {"year": "2020", "period": "M02", "value": "2"}]}]}}'),
     ]
     names = [*BUCKET_OF_SERIES, "CUURX101SA0", "CUURX101SAM", "CUURSAF11", "CUUR0000SAX"]
+    years, periods = ["2021", "2023"], ["M01", "M04", "M10"]
     for _ in range(80):
-        data = [
-            (rng.choice(["2021", "2023"]), rng.choice(["M01", "M04", "M10"]), rng.choice("1112") * 3)
-            for _ in range(5)
-        ]
+        data = [(rng.choice(years), rng.choice(periods), rng.choice("1112") * 3) for _ in range(5)]
         answers.append((200, body(*((name, data) for name in rng.choices(names, k=6)))))
     numbers = rng.sample(range(1000), len(answers))
     return [
@@ -177,6 +177,9 @@ def build() -> dict[str, list[tuple]]:
         "card_holders": _holders(rng),
         "shock_requests": _requests(rng),
         "bucket_overrides": [
-            ("travel", "Other"), ("HOME", "Groceries"), ("utilities", "Energy"), ("water", "Unpriced")
+            ("travel", "Other"),
+            ("HOME", "Groceries"),
+            ("utilities", "Energy"),
+            ("water", "Unpriced"),
         ],
     }

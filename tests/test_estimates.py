@@ -1,7 +1,6 @@
 """Sketches, peers, segments and imputed categories against brute force and held-out rows."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -41,7 +40,9 @@ def test_small_numbers_of_buyers_are_exact(spark, folder):
 
 def test_large_numbers_of_buyers_are_close_and_ignore_repeats(spark):
     spending = spark.range(14 * 30_000).selectExpr(
-        "string(id) AS cc_num", "add_months('2020-01-01', int(id % 14)) AS month", "'Other' AS category"
+        "string(id) AS cc_num",
+        "add_months('2020-01-01', int(id % 14)) AS month",
+        "'Other' AS category",
     )
     estimates = population.active_cards(spending).drop("purchases")
     for step, row in enumerate(sorted(estimates.where("category = 'All'").collect())):
@@ -123,7 +124,8 @@ def test_few_cards_have_all_others_as_peers(spark, cards):
 
 
 def scatter(points, labels):
-    return sum(points[labels == one].var(axis=0).sum() * (labels == one).sum() for one in set(labels))
+    groups = (points[labels == label] for label in set(labels))
+    return sum(len(group) * group.var(axis=0).sum() for group in groups)
 
 
 def test_segments_are_stable_and_beat_the_largest_bucket(spark, folder):

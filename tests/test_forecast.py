@@ -13,6 +13,7 @@ from basketindex.operators import forecast
 from basketindex.operators.pooled import pooled_fit
 from basketindex.queries import forecasts
 from basketindex.queries.dataset import Dataset
+from basketindex.queries.incremental import forecast_from_stored_models
 from tests.support import ask_duckdb, assert_same_rows, frame, index_of, month, rows_of
 
 TRUE = (0.5, 0.3, -0.6)
@@ -110,9 +111,8 @@ def test_every_card_gets_twelve_sound_months(spark, folder):
 def test_timeline_and_envelope_agree_with_the_forecast(spark, folder):
     band = forecasts.personal_forecast(spark, folder)
     future = [(*row[:2], "forecast", None, *row[2:5]) for row in rows_of(band)]
-    history = ask_duckdb(
-        folder, "SELECT cc_num, month, 'history', personal_cpi, NULL, NULL, NULL FROM personal_index"
-    )
+    select = "SELECT cc_num, month, 'history', personal_cpi, NULL, NULL, NULL FROM personal_index"
+    history = ask_duckdb(folder, select)
     assert_same_rows(forecasts.history_with_forecast(spark, folder), history + future)
 
     values = {}
@@ -136,13 +136,13 @@ def test_other_cards_and_their_failures_change_nothing(spark, method):
 
 
 def test_an_error_in_one_fit_costs_only_that_series():
-    def picky(panel):
+    def picky(panel, given):
         if (panel.points == 7).any():
             raise np.linalg.LinAlgError("singular")
-        return sarima.forecast(panel, steps=1)
+        return sarima.forecast(panel, 1, given)
 
-    series = pa.array([line_and_season(18), None, line_and_season(20), line_and_season(30)])
-    found = batches.estimate(series, picky, pa.struct({"sse": pa.float64()}))
+    cards = pa.array([n and {"series": line_and_season(n)} for n in (18, None, 20, 30)])
+    found = batches.estimate(cards, picky, pa.struct({"sse": pa.float64()}))
     assert found.to_pylist() == [{"sse": 0}, None, None, {"sse": 0}]
 
 
@@ -157,6 +157,32 @@ def test_given_coefficients_follow_the_equations(spark, folder):
     assert_same_rows(forecasts.forecast_from_coefficients(spark, folder).drop("month"), expected)
 
 
+def test_stored_models_reproduce_the_forecast_and_others_use_the_default(spark):
+    index = index_of(spark, simulate(3, 50))
+    known = index.where("cc_num != '0'")
+    found = forecast.forecast_with_models(index, forecast.fit_models(known), default=TRUE)
+    band = ["cc_num", "month", "forecast", "lower", "upper"]
+    own, others = (found.where(test).select(band) for test in ("own_model", "NOT own_model"))
+    assert_same_rows(own, forecast.seasonal_forecast(known).select(band))
+    assert_same_rows(others, forecast.forecast_with(index.where("cc_num = '0'"), TRUE).select(band))
+
+
+def test_cards_that_grew_long_enough_since_the_fit_have_no_model_yet(spark, sample_dir):
+    found = forecast_from_stored_models(spark, sample_dir)
+    select = "SELECT cc_num, month FROM forecast_naive JOIN forecast_route USING (cc_num)"
+    expected = ask_duckdb(sample_dir, f"{select} WHERE n_months >= 17")
+    assert_same_rows(found.select("cc_num", "month"), expected)
+    assert 0.9 < found.selectExpr("avg(int(own_model))").first()[0] < 1
+
+
+def test_scores_by_horizon_add_up_to_the_scores_by_card(spark, sample_dir):
+    totals = ["sum(scored_months)", "sum(covered)", "sum(model_mae * scored_months)"]
+    by_horizon = forecasts.forecast_accuracy_by_horizon(spark, sample_dir)
+    by_card = forecasts.forecast_backtest(spark, sample_dir)
+    assert sorted(row.horizon for row in by_horizon.collect()) == list(range(1, 13))
+    assert_same_rows(by_horizon.selectExpr(totals), by_card.selectExpr(totals))
+
+
 def test_fitted_coefficients_are_local_minima(spark, folder):
     series = {card: y for card, y in filled_values(folder).items() if len(y) >= 17}
     models = forecasts.sarima_coefficients(spark, folder).collect()
@@ -235,7 +261,8 @@ def full_kalman_filter(y, coefficients, variance, steps=0):
         mean, uncertainty = observe @ state, observe @ spread @ observe
         if t < len(y):
             gain = spread @ observe / uncertainty
-            state, spread = state + gain * (y[t] - mean), spread - np.outer(gain, gain) * uncertainty
+            state = state + gain * (y[t] - mean)
+            spread = spread - np.outer(gain, gain) * uncertainty
             if t >= 27:
                 misfit = (y[t] - mean) ** 2 / uncertainty
                 log_likelihood -= (np.log(2 * np.pi * uncertainty) + misfit) / 2
@@ -249,9 +276,10 @@ def full_kalman_filter(y, coefficients, variance, steps=0):
 def test_the_fast_filter_equals_the_full_state_space_model(coefficients):
     series = [simulate(1, length, seed=length)["0"] for length in (31, 70, 45)]
     panel = sarima.difference(np.concatenate(series), np.array([len(y) for y in series]))
-    found = likelihood.forecast(panel, steps=18, given=coefficients)
+    found = likelihood.forecast(panel, steps=18, given=np.outer(coefficients, [1, 1, 1]))
     for card, y in enumerate(series):
-        log_likelihood, predictions = full_kalman_filter(y, coefficients, found["variance"][card], 18)
+        variance = found["variance"][card]
+        log_likelihood, predictions = full_kalman_filter(y, coefficients, variance, steps=18)
         assert found["log_likelihood"][card] == pytest.approx(log_likelihood, abs=1e-3)
         paths = np.column_stack([found["mean"][:, card], found["error"][:, card]])
         assert paths == pytest.approx(np.array(predictions), rel=1e-4)
@@ -282,6 +310,21 @@ def test_baskets_are_valued_at_one_set_of_forecast_prices(spark, folder):
     assert_same_rows(forecasts.basket_forecast(spark, folder), rows)
 
 
+def test_price_forecasts_stay_near_last_year_plus_its_change(spark, sample_dir):
+    prices = Dataset(spark, sample_dir).prices
+    known = sorted((row.month, row.category, row.cpi_index) for row in prices.collect())
+
+    def filled(bucket, when, years_back=0):
+        until = when.replace(year=when.year - years_back)
+        return [value for day, name, value in known if name == bucket and day <= until][-1]
+
+    latest, future = known[-1][0], forecast.price_forecast(prices).collect()
+    assert len(future) == 5 * 12
+    for row in future:
+        change = filled(row.category, latest) - filled(row.category, latest, 1)
+        assert row.cpi_index == pytest.approx(filled(row.category, row.month, 1) + change, rel=0.1)
+
+
 def test_a_price_series_that_ends_early_is_carried_through_the_horizon(spark):
     rows = [
         (bucket, month("2019-01", t), value)

@@ -97,7 +97,8 @@ def test_a_batch_writes_only_the_cards_it_changes(spark, odd, store):
 def test_restating_equals_a_rebuild_and_can_be_undone(odd, store):
     before = store.version()
     store.index.compact_after = 1
-    revised = odd.prices.where("month != '2020-03-01'").withColumn("cpi_index", F.expr("month(month)"))
+    revised = odd.prices.where("month != '2020-03-01'")
+    revised = revised.withColumn("cpi_index", F.expr("month(month)"))
     store.set_prices(revised)
     assert_same_rows(store.read(), personal_index(odd.spending, revised))
     assert not store.changes(before).where("change_kind = 'deleted'").isEmpty()

@@ -36,14 +36,15 @@ def test_lookups_see_only_complete_editions(spark, odd_dir, tmp_path, stopped_be
 
 def test_charts_hold_the_reports_but_no_card_number(spark, sample_dir, tmp_path):
     data = Dataset(spark, sample_dir)
-    points = Charts(spark, str(tmp_path / "new")).publish(data.purchases, data.prices).side_by_side()
+    charts = Charts(spark, str(tmp_path / "new")).publish(data.purchases, data.prices)
+    points = charts.side_by_side()
 
     def chart(*columns):
         return points.select("user_id", "month", *columns).dropna("all", subset=list(columns))
 
     def labelled(columns, definition):
-        select = f"SELECT user_id, month, {columns} FROM {definition} JOIN user_ordinal USING (cc_num)"
-        return ask_duckdb(sample_dir, select)
+        select = f"SELECT user_id, month, {columns} FROM {definition}"
+        return ask_duckdb(sample_dir, f"{select} JOIN user_ordinal USING (cc_num)")
 
     cells = ", ".join(f"coalesce({name}, 0)" for name in BUCKET_COLUMNS)
     assert_same_rows(chart(*BUCKET_COLUMNS), labelled(cells, "weights_pivot"))
@@ -53,7 +54,8 @@ def test_charts_hold_the_reports_but_no_card_number(spark, sample_dir, tmp_path)
     forecast = seasonal_forecast(data.index).join(reports.card_ordinals(data.index), "cc_num")
     assert_same_rows(band, forecast.select(*band.columns))
 
-    kinds = {str(kind) for file in tmp_path.rglob("*.parquet") for kind in pq.read_schema(file).types}
+    schemas = [pq.read_schema(file) for file in tmp_path.rglob("*.parquet")]
+    kinds = {str(kind) for schema in schemas for kind in schema.types}
     assert kinds == {"int64", "date32[day]", "double"}
 
 

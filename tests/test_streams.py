@@ -12,32 +12,27 @@ from basketindex.streaming import cards, loads, requests
 from basketindex.streaming.replay import drain, replay
 from tests.support import Stopped, assert_matches_sql
 
-# Per result: the input table, how to start the job, and where to find its output.
+# Per result: the input table, and how to start the job.
 JOBS = {
     "stream_monthly_weights": (
         "transactions_raw",
         lambda stream, data, out: cards.keep_weights(stream, out),
-        cards.weights_table,
     ),
     "stream_personal_index": (
         "transactions_raw",
         lambda stream, data, out: cards.keep_index(stream, data.prices, out),
-        cards.card_table,
     ),
     "stream_recent_transactions": (
         "transactions_raw",
         lambda stream, data, out: cards.keep_recent_purchases(stream, out),
-        cards.card_table,
     ),
     "stream_latest_prices": (
         "price_responses",
         lambda stream, data, out: loads.keep_latest_prices(stream, out),
-        loads.latest_prices_table,
     ),
     "stream_scenario_requests": (
         "shock_requests",
         lambda stream, data, out: requests.answer_requests(stream, data.weights, data.prices, out),
-        requests.answers_table,
     ),
 }
 
@@ -55,7 +50,7 @@ def deliver(data_dir, name, landing, parts):
 def test_a_restart_loses_and_repeats_nothing(
     spark, odd_dir, tmp_path, monkeypatch, result, table_was_written
 ):
-    source, start, table_at = JOBS[result]
+    source, start = JOBS[result]
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     write = Table._write
 
@@ -74,11 +69,11 @@ def test_a_restart_loses_and_repeats_nothing(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(Table, "_write", dying_write)
         run(files_per_batch=1)
-    assert not table_at(spark, output).read().isEmpty()
+    assert not Table(spark, output).read().isEmpty()
 
     deliver(odd_dir, source, landing, [3, 1])
     run(files_per_batch=3)
-    final = table_at(spark, output).read().drop("base_buckets", "active_months")
+    final = Table(spark, output).read().drop("base_buckets", "active_months")
     assert_matches_sql(final, sql_for(result), odd_dir)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from basketindex.sources.tables import Table
+from basketindex.sources.tables import Table, read_stored
 from basketindex.sources.workspace import new_work_folder
 from tests.support import assert_same_rows, frame
 
@@ -66,10 +66,12 @@ def test_an_upsert_replaces_or_deletes_all_rows_of_a_key(spark, tmp_path, rows,
     assert bool(table.superseded()) == (compact_after == 2)
 
 
-def test_an_upserted_table_is_not_read_without_its_key(spark, tmp_path, rows):
-    Table(spark, str(tmp_path), key=["k"]).upsert(rows(("a", 1))).upsert(rows(("a", 2)))
-    with pytest.raises(ValueError, match="key"):
-        Table(spark, str(tmp_path)).read()
+def test_readers_need_to_know_neither_key_nor_layout(spark, tmp_path, rows):
+    keyed, plain = str(tmp_path / "keyed"), str(tmp_path / "plain")
+    Table(spark, keyed, key=["k"]).upsert(rows(("a", 1))).upsert(rows(("a", 2)))
+    rows(("a", 2)).write.parquet(plain)
+    for path in (keyed, plain):
+        assert_same_rows(read_stored(spark, path), [("a", 2)])
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):

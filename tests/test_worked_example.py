@@ -199,9 +199,10 @@ def test_gaps_take_the_previous_value(index):
 
 
 def test_short_histories_are_forecast_flat(index):
+    endings = [("1000", "2019-04", 109.2, 4), ("200", "2019-03", 61.8, 2)]
     expected = [
         (card, month(last, step), value, value, value, "naive", length, value)
-        for card, last, value, length in [("1000", "2019-04", 109.2, 4), ("200", "2019-03", 61.8, 2)]
+        for card, last, value, length in endings
         for step in range(1, 13)
     ]
     assert_same_rows(forecast.seasonal_forecast(index), expected)
