@@ -28,8 +28,8 @@ class Folder:
         # A long-running stream has many markers, so they leave the JVM as one string.
         entries = self._files.listStatus(self._hadoop_path(self._root, subfolder))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "java.util.Arrays").toString(paths)
-        return sorted(re.findall(rf"/{subfolder}/({MARKER_NAME})(?:, |]$)", listing))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/{subfolder}/({MARKER_NAME})(?:,|}}$)", listing))
 
     def touch(self, name: str) -> None:
         """Create a marker, and fail if it is already there."""
