@@ -164,7 +164,8 @@ def likelihood_forecast(index: DataFrame, steps: int = HORIZON, level: float = L
 
     That likelihood ignores the first 27 months, so ``method`` is ``likelihood`` only from 31
     months on. Shorter histories and failed fits get ``least_squares``, and then the flat methods
-    of :func:`seasonal_forecast`. Fitting dominates the cost, so the cards are spread evenly first.
+    of :func:`seasonal_forecast`. Nothing bounds the coefficients, so where ``is_stationary`` is
+    false the forecast can run away. Fitting dominates the cost, so the cards are spread out first.
     """
     shown = (*COEFFICIENTS, "variance")
     fields = (*shown, *_PATHS)
@@ -194,6 +195,7 @@ def likelihood_forecast(index: DataFrame, steps: int = HORIZON, level: float = L
         "n_months",
         *(f"model.{name}" for name in shown),
         "exact.log_likelihood",
+        "abs(model.phi) < 1 AS is_stationary",
     )
 
 
