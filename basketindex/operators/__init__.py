@@ -4,8 +4,8 @@ Arguments of the same name have the same shape everywhere:
 
 - ``transactions``: trans_date, cc_num, category (raw code), amt.
 - ``purchases``: trans_date, cc_num, category (fine), spend.
-- ``spending``: cc_num, month, category (bucket), spend, at any grain up to the card's month.
-- ``weights``: ``spending`` with one row per fine_category, and its total_month and weight.
+- ``spending``: cc_num, month, category (bucket), fine_category, spend; single purchases or sums.
+- ``weights``: ``spending`` summed per fine_category, with total_month and weight.
 - ``months``: one row per card and month, with per-bucket structs ``spend`` and ``share``.
 - ``prices``: category (bucket), month, cpi_index.
 - ``index``: cc_num, month, personal_cpi.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketindex.functions.buckets import bucket_count, bucket_sum_sql, each_bucket, per_bucket
 from basketindex.functions.numbers import round_cents_sql
 from basketindex.operators.prices import bucket_prices, with_prices
-from basketindex.operators.spending import card_months
+from basketindex.operators.spending import basket_by_month, card_months
 
 
 def with_basket(months: DataFrame, key: str = "cc_num") -> DataFrame:
@@ -79,39 +79,13 @@ def cards_with_index(spending: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def basket_by_month(lines: DataFrame, *labels: str) -> DataFrame:
-    """Repeat each card's first-month lines, with their shares ``w0``, in all its active months.
-
-    ``lines`` has one row of ``spend`` per card, month and combination of ``labels``, so the list
-    gathered for a month is no longer than the category mapping.
-    """
-    history = Window.partitionBy("cc_num").orderBy("month")
-    return (
-        lines.groupBy("cc_num", "month")
-        .agg(
-            F.collect_list(F.struct(*labels, "spend")).alias("lines"),
-            F.sum("spend").alias("total"),
-        )
-        .withColumns({name: F.first(name).over(history) for name in ("lines", "total")})
-        .selectExpr("cc_num", "month", "total", "inline(lines)")
-        .selectExpr("cc_num", "month", *labels, "spend / total AS w0")
-    )
-
-
-def priced_basket(weights: DataFrame, prices: DataFrame) -> DataFrame:
+def priced_basket(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     """Every index value broken down into the contributions of its priced basket lines."""
     return (
-        basket_by_month(weights, "category", "fine_category")
+        basket_by_month(purchases)
         .join(bucket_prices(prices), ["category", "month"])
-        .selectExpr(
-            "cc_num",
-            "month",
-            "category",
-            "fine_category",
-            "w0",
-            "cpi_index",
-            "w0 * cpi_index AS contribution",
-        )
+        .select("cc_num", "month", "category", "fine_category", "w0", "cpi_index")
+        .withColumn("contribution", F.expr("w0 * cpi_index"))
     )
 
 

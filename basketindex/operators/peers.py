@@ -1,5 +1,6 @@
 """For each card, the cards whose spending mix is most like its own."""
 
+import math
 from functools import partial
 
 import pyarrow as pa
@@ -15,13 +16,13 @@ from basketindex.taxonomy import FINE_CATEGORIES
 
 def spending_profiles(purchases: DataFrame) -> DataFrame:
     """Each card's shares of all its spend: uncategorised first, then the fine categories."""
-    return fine_spend(purchases, list(FINE_CATEGORIES), "cc_num").selectExpr(
+    return fine_spend(purchases, FINE_CATEGORIES, "cc_num").selectExpr(
         "cc_num", "transform(spends, spend -> coalesce(spend, 0) / total) AS profile"
     )
 
 
 def nearest_peers(
-    profiles: DataFrame, count: int = 5, orderings: int = 8, block_size: int = 1024
+    profiles: DataFrame, count: int = 5, orderings: int | None = None, block_size: int = 1024
 ) -> DataFrame:
     """The ``count`` approximately nearest peers of every card, by Euclidean distance.
 
@@ -32,13 +33,16 @@ def nearest_peers(
 
     Every card takes part in every ordering. Blocks are cut by position, so the work is linear in
     the cards and stays even when millions of them have the same profile. Up to ``block_size``
-    cards the result is exact; beyond, more ``orderings`` buy more accuracy.
+    cards the result is exact; beyond, more ``orderings`` buy more accuracy. By default their
+    number grows slowly with the cards, so that about 99% of the peers are at most a tenth farther
+    away than the true ones.
     """
-    if count < 1 or orderings < 1 or block_size < 2 * (count + 1):
-        raise ValueError("need count >= 1, orderings >= 1 and block_size >= 2 * (count + 1)")
+    if count < 1 or block_size < 2 * (count + 1):
+        raise ValueError("count must be at least 1, and block_size at least 2 * (count + 1)")
     profiles = materialize(profiles.select("cc_num", "profile"))
     cards = max(profiles.count(), 1)
-    blocks = -(-cards // block_size)
+    blocks = math.ceil(cards / block_size)
+    orderings = orderings or 3 + math.ceil(math.log10(cards))
 
     if blocks == 1:
         blocked = profiles.withColumn("block", F.lit(0))

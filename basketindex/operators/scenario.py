@@ -4,16 +4,19 @@ A shock scales each month's index by the bucket's weight in that month, not in t
 and does not compound from month to month.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketindex.functions.buckets import bucket_rows, bucket_sum, per_bucket
+from basketindex.functions.lookups import constant_array
 from basketindex.functions.months import month_of
 from basketindex.functions.numbers import two_decimals
 from basketindex.operators.index import indexed_months
-from basketindex.operators.spending import card_months
+from basketindex.operators.spending import card_months, slot_of, slot_spends
 from basketindex.skew import fits_broadcast, salted_join, with_salt
-from basketindex.taxonomy import BUCKETS
+from basketindex.taxonomy import BUCKET_OF_FINE_CATEGORY, BUCKETS
 
 MAX_SHOCK_PCT = 50
 NO_BUCKET = "(none)"
@@ -23,31 +26,46 @@ def _scenario_cpi(shock_pct: Column) -> Column:
     return F.col("personal_cpi") * (1 + F.col("weight") * shock_pct / 100)
 
 
-def shock(weights: DataFrame, prices: DataFrame, bucket: str | None, shock_pct: int) -> DataFrame:
+def shock(
+    spending: DataFrame,
+    prices: DataFrame,
+    bucket: str | None,
+    shock_pct: int,
+    apart: Sequence[str] | None = None,
+) -> DataFrame:
     """Every card's index history with one bucket shocked. No bucket or no shock gives no rows.
 
-    An index month gives a row for each of its weight rows in the bucket, or one row with weight 0.
-    Pass ``bucket_weights`` instead of ``monthly_weights`` to get exactly one row per month.
+    An index month gives a row for each of the bucket's fine categories bought in it, or one row
+    with weight 0. ``apart`` narrows the fine categories that get a row of their own; the rest
+    share one. With none apart there is exactly one row per month.
     """
     if bucket not in (*BUCKETS, NO_BUCKET, None):
         raise ValueError(f"{bucket!r} is none of the buckets {BUCKETS}")
     if abs(shock_pct) > MAX_SHOCK_PCT:
         raise ValueError(f"a shock must lie within {MAX_SHOCK_PCT} percent, not {shock_pct}")
 
-    line = [name for name in ("fine_category", "weight") if name in weights.columns]
-    shocked = F.collect_list(F.when(F.col("category") == F.lit(bucket), F.struct(*line)))
+    if apart is None:
+        apart = [name for name, own in BUCKET_OF_FINE_CATEGORY.items() if own == bucket]
+    slot = F.when(F.col("category") == F.lit(bucket), slot_of("fine_category", apart))
     return (
-        indexed_months(card_months(weights, shocked.alias("shocked")), prices)
+        indexed_months(card_months(spending.withColumn("slot", slot), slot_spends(apart)), prices)
         .where(F.lit(bucket in BUCKETS and shock_pct != 0))
-        .selectExpr("cc_num", "month", "personal_cpi", "inline_outer(shocked)")
-        .selectExpr("cc_num", "month", *line[:-1], "personal_cpi", "coalesce(weight, 0) AS weight")
+        .selectExpr("*", "posexplode(spends) AS (slot, shocked)")
+        .where("shocked IS NOT NULL OR (slot = 0 AND array_max(spends) IS NULL)")
+        .select(
+            "cc_num",
+            "month",
+            F.get(constant_array([None, *apart]), "slot").alias("fine_category"),
+            "personal_cpi",
+            F.expr("coalesce(shocked / total_month, 0) AS weight"),
+        )
         .withColumn("scenario_cpi", _scenario_cpi(F.lit(shock_pct)))
         .withColumn("delta", F.expr("scenario_cpi - personal_cpi"))
     )
 
 
 def latest_shock(
-    weights: DataFrame, prices: DataFrame, bucket: str | None, shock_pct: int
+    spending: DataFrame, prices: DataFrame, bucket: str | None, shock_pct: int
 ) -> DataFrame:
     """Each card's last month under the shock, with the labels that the dashboard prints.
 
@@ -55,7 +73,7 @@ def latest_shock(
     """
     latest = F.max(F.struct("month", "weight", "personal_cpi", "scenario_cpi", "delta"))
     return (
-        shock(weights, prices, bucket, shock_pct)
+        shock(spending, prices, bucket, shock_pct)
         .groupBy("cc_num")
         .agg(latest.alias("latest"))
         .select("cc_num", "latest.*")

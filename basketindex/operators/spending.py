@@ -1,6 +1,6 @@
 """From transactions to purchases, monthly spending weights and fixed baskets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,18 +45,41 @@ def bucket_of_code(code: str) -> Column:
     return look_up(look_up(code, FINE_CATEGORY_OF_CODE), BUCKET_OF_FINE_CATEGORY, DEFAULT_BUCKET)
 
 
-def fine_spend(purchases: DataFrame, fine_categories: list[str], *by: Column | str) -> DataFrame:
-    """One row per group: its ``total`` and the array ``spends``, null where nothing was bought.
+def slot_of(column: str, names: Sequence[str]) -> Column:
+    """The place of a fine category among ``names``, from 1; 0 for any other and for null."""
+    return F.coalesce(F.array_position(constant_array(names), F.col(column)), F.lit(0))
 
-    Slot 0 holds the uncategorised spend, followed by ``fine_categories`` in order. One wide row
-    per group shuffles far less than a row per category, and brings the total with it.
+
+def slot_spends(names: Sequence[str]) -> Column:
+    """The aggregate ``spends``: an array of the spend per ``slot``, null where there is none.
+
+    One wide row per group shuffles far less than a row per category, and unlike a collected list
+    it stays within Spark's fast hash aggregation.
     """
-    slot = F.array_position(constant_array(fine_categories), F.col("category"))
-    sums = ", ".join(f"sum(if(slot = {at}, spend, NULL))" for at in range(len(fine_categories) + 1))
-    return (
-        purchases.withColumn("slot", F.coalesce(slot, F.lit(0)))
-        .groupBy(*by)
-        .agg(F.expr("sum(spend) AS total"), F.expr(f"array({sums}) AS spends"))
+    sums = ", ".join(f"sum(if(slot = {slot}, spend, NULL))" for slot in range(len(names) + 1))
+    return F.expr(f"array({sums}) AS spends")
+
+
+def fine_spend(purchases: DataFrame, names: Sequence[str], *by: Column | str) -> DataFrame:
+    """One row per group: its ``total``, and its ``spends`` in the slots of the fine categories."""
+    slotted = purchases.withColumn("slot", slot_of("category", names))
+    return slotted.groupBy(*by).agg(F.expr("sum(spend) AS total"), slot_spends(names))
+
+
+def _fine_months(purchases: DataFrame, buckets: Mapping[str, str]) -> DataFrame:
+    return fine_spend(purchases, list(buckets), "cc_num", month_of("trans_date").alias("month"))
+
+
+def _weight_rows(fine_months: DataFrame, buckets: Mapping[str, str]) -> DataFrame:
+    lines = fine_months.selectExpr("*", "posexplode(spends) AS (slot, spend)")
+    return lines.where("spend IS NOT NULL").select(
+        "cc_num",
+        "month",
+        F.get(constant_array([DEFAULT_BUCKET, *buckets.values()]), "slot").alias("category"),
+        F.get(constant_array([None, *buckets]), "slot").alias("fine_category"),
+        "spend",
+        F.expr("total AS total_month"),
+        F.expr("spend / total AS weight"),
     )
 
 
@@ -68,23 +91,17 @@ def monthly_weights(
     ``category`` is the price bucket, so it can repeat within a card's month. Fine categories that
     ``buckets`` does not list count as uncategorised.
     """
-    fine_categories = list(buckets)
-    return (
-        fine_spend(purchases, fine_categories, "cc_num", month_of("trans_date").alias("month"))
-        .selectExpr("cc_num", "month", "total", "posexplode(spends) AS (slot, spend)")
-        .where("spend IS NOT NULL")
-        .withColumn("fine_category", F.get(constant_array([None, *fine_categories]), "slot"))
-        .withColumn("category", F.get(constant_array([DEFAULT_BUCKET, *buckets.values()]), "slot"))
-        .selectExpr(
-            "cc_num",
-            "month",
-            "category",
-            "fine_category",
-            "spend",
-            "total AS total_month",
-            "spend / total AS weight",
-        )
-    )
+    return _weight_rows(_fine_months(purchases, buckets), buckets)
+
+
+def basket_by_month(
+    purchases: DataFrame, buckets: Mapping[str, str] = BUCKET_OF_FINE_CATEGORY
+) -> DataFrame:
+    """The lines of each card's fixed basket, repeated in every month in which it bought."""
+    history = Window.partitionBy("cc_num").orderBy("month")
+    opening = {name: F.first(name).over(history) for name in ("spends", "total")}
+    lines = _weight_rows(_fine_months(purchases, buckets).withColumns(opening), buckets)
+    return lines.selectExpr("cc_num", "month", "category", "fine_category", "weight AS w0")
 
 
 def base_month(weights: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from basketindex.functions.buckets import bucket_count, bucket_sum, per_bucket
 from basketindex.functions.lookups import look_up
 from basketindex.functions.months import month_of
 from basketindex.functions.numbers import is_positive, round_cents
-from basketindex.operators.index import basket_by_month, indexed_months, with_basket
+from basketindex.operators.index import indexed_months, with_basket
 from basketindex.operators.prices import price_board, rebase, with_prices
 from basketindex.operators.responses import in_years, latest_values
 from basketindex.operators.spending import bucket_of_code, card_months, pool_months
@@ -136,14 +136,24 @@ def remapped_index(transactions: DataFrame, prices: DataFrame, overrides: DataFr
         .withColumns({"month": month_of("trans_date"), "old_bucket": bucket_of_code("raw_code")})
         .groupBy("cc_num", "month", "old_bucket", "new_bucket")
         .agg(F.sum("amt").alias("spend"))
-        .repartition("cc_num")
     )
-    both_ways = basket_by_month(lines, "old_bucket", "new_bucket").selectExpr(
+
+    # A card's first-month lines are its basket; each takes along the list of the card's months.
+    history = Window.partitionBy("cc_num").orderBy("month")
+    all_months = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    basket = lines.withColumns(
+        {
+            "w0": F.col("spend") / F.sum("spend").over(history),
+            "base_month": F.first("month").over(history),
+            "months": F.collect_set("month").over(all_months),
+        }
+    ).where("month = base_month")
+    both_ways = basket.selectExpr(
         "cc_num",
-        "month",
+        "months",
         "w0",
         "stack(2, false, old_bucket, true, coalesce(new_bucket, old_bucket)) AS (is_new, category)",
-    )
+    ).withColumn("month", F.explode("months"))
     series = materialize(prices.select("category", "month", "cpi_index"))
     return (
         join_lookup(both_ways, series, ["category", "month"], spread_by="cc_num")

@@ -43,7 +43,7 @@ def personal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def priced_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contribution of each basket line to each index value."""
     data = Dataset(spark, data_dir)
-    return index.priced_basket(data.weights, data.prices)
+    return index.priced_basket(data.purchases, data.prices)
 
 
 def index_as_known(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketindex.operators import scenario
-from basketindex.operators.spending import bucket_weights
 from basketindex.queries.dataset import Dataset
 
 DEFAULT_SHOCKED_BUCKET = "Gas & Transport"
@@ -18,7 +17,7 @@ def scenario_shock(
 ) -> DataFrame:
     """Every card's index history with one bucket's prices shocked."""
     data = Dataset(spark, data_dir)
-    return scenario.shock(data.weights, data.prices, bucket, shock_pct)
+    return scenario.shock(data.spending, data.prices, bucket, shock_pct)
 
 
 def scenario_whole_bucket(
@@ -29,7 +28,8 @@ def scenario_whole_bucket(
 ) -> DataFrame:
     """The shock applied to the bucket's whole weight, which gives one value per card and month."""
     data = Dataset(spark, data_dir)
-    return scenario.shock(bucket_weights(data.spending), data.prices, bucket, shock_pct)
+    shocked = scenario.shock(data.spending, data.prices, bucket, shock_pct, apart=())
+    return shocked.drop("fine_category")
 
 
 def scenario_latest(
@@ -40,7 +40,7 @@ def scenario_latest(
 ) -> DataFrame:
     """Each card's latest baseline, scenario value and difference, with printed labels."""
     data = Dataset(spark, data_dir)
-    return scenario.latest_shock(data.weights, data.prices, bucket, shock_pct)
+    return scenario.latest_shock(data.spending, data.prices, bucket, shock_pct)
 
 
 def scenario_requests(spark: SparkSession, data_dir: str) -> DataFrame:

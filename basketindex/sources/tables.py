@@ -117,9 +117,10 @@ class Table:
         return self.read().join(keys, self.key, "left_semi")
 
     def changes_after(self, version: int) -> DataFrame:
-        """The rows appended or upserted after a version, each with its ``table_version``."""
+        """The rows appended or upserted after a version; after 0, also those first written."""
         commits = self.commits()
-        later = [c for c in commits if c.version > version and c.kind != _FULL]
+        changes = commits[:1] + [commit for commit in commits[1:] if commit.kind != _FULL]
+        later = [commit for commit in changes if commit.version > version]
         return self.scan(later) if later else self.scan(commits[-1:]).limit(0)
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:

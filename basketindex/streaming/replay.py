@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from basketindex.sources.inputs import read_input, stream_input
 from basketindex.sources.workspace import new_work_folder
 
+_MAX_ROWS_PER_FILE = 500_000
+
 
 def replay(spark: SparkSession, name: str, path: str, batches: int = 3) -> DataFrame:
     """All rows of the input table ``name`` at ``path``, as a stream of several batches.
@@ -19,7 +21,8 @@ def replay(spark: SparkSession, name: str, path: str, batches: int = 3) -> DataF
     files = len(rows.inputFiles())
     if files < max(2 * batches - 1, 2):
         path = new_work_folder(spark, f"{name}-replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / 2)).parquet(path)
+        rows_per_file = min(math.ceil(rows.count() / batches / 2), _MAX_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(read_input(spark, name, path).inputFiles())
     return stream_input(spark, name, path, files_per_batch=math.ceil(files / batches))
 

@@ -65,6 +65,17 @@ def test_heavy_cards_stand_out_from_more_cards_than_the_sketch_holds(spark, posi
     assert found[""].total_rows == 500_000
 
 
+def test_heavy_cards_against_exact_counts(spark, folder):
+    counts = dict(ask_duckdb(folder, "SELECT cc_num, count(*) FROM transactions_raw GROUP BY 1"))
+    total = sum(counts.values())
+    found = quality.heavy_cards(Dataset(spark, folder).transactions).collect()
+    heavy = {card for card, count in counts.items() if count >= 0.002 * total}
+    assert heavy <= {row.cc_num for row in found}
+    for card, estimate, rows in found:
+        assert rows == total and counts[card] >= 0.001 * total
+        assert abs(estimate - counts[card]) <= 0.001 * total
+
+
 def test_quantiles_are_within_a_hundredth_in_rank(spark, folder):
     select = """SELECT month, list(yoy_pct ORDER BY yoy_pct) FROM inflation_rates
                 WHERE yoy_pct IS NOT NULL GROUP BY month"""

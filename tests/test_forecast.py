@@ -175,10 +175,10 @@ def test_cards_that_grew_long_enough_since_the_fit_have_no_model_yet(spark, samp
     assert 0.9 < found.selectExpr("avg(int(own_model))").first()[0] < 1
 
 
-def test_scores_by_horizon_add_up_to_the_scores_by_card(spark, sample_dir):
+def test_scores_by_horizon_add_up_to_the_scores_by_card(spark, folder):
     totals = ["sum(scored_months)", "sum(covered)", "sum(model_mae * scored_months)"]
-    by_horizon = forecasts.forecast_accuracy_by_horizon(spark, sample_dir)
-    by_card = forecasts.forecast_backtest(spark, sample_dir)
+    by_horizon = forecasts.forecast_accuracy_by_horizon(spark, folder)
+    by_card = forecasts.forecast_backtest(spark, folder)
     assert sorted(row.horizon for row in by_horizon.collect()) == list(range(1, 13))
     assert_same_rows(by_horizon.selectExpr(totals), by_card.selectExpr(totals))
 
@@ -299,6 +299,20 @@ def test_the_likelihood_fit_is_a_maximum(spark):
             assert nearby <= row.log_likelihood + 2e-3
 
 
+def test_likelihood_bands_are_those_of_the_full_state_space_model(spark, folder):
+    series = filled_values(folder)
+    fits = forecasts.sarima_likelihood_fit(spark, folder).where("horizon = 12").collect()
+    assert sorted(row.cc_num for row in fits) == sorted(series)
+    for row in fits:
+        assert (row.method == "likelihood") == (row.n_months >= 31)
+        if row.method == "likelihood":
+            # In units of the shocks, the vague prior is equally vague for every card.
+            unit, fitted = np.sqrt(row.variance), (row.phi, row.theta, row.seasonal_theta)
+            mean, error = full_kalman_filter(series[row.cc_num] / unit, fitted, 1.0, 12)[1][-1]
+            band = unit * (mean + 1.959964 * error * np.array([0, -1, 1]))
+            assert (row.forecast, row.lower, row.upper) == pytest.approx(band, rel=1e-3)
+
+
 def test_baskets_are_valued_at_one_set_of_forecast_prices(spark, folder):
     future = forecast.price_forecast(Dataset(spark, folder).prices).collect()
     expected = {}

@@ -82,6 +82,11 @@ def late_purchase(spark, when="2018-03-01"):
     return frame(spark, "transactions_raw", [(at(when), "200", "travel", 9.0)])
 
 
+def test_the_changes_since_the_start_are_the_whole_index(store):
+    inserted = store.changes(since=0).where("change_kind = 'inserted'")
+    assert_same_rows(inserted.select("cc_num", "month", "new_cpi"), store.read())
+
+
 def test_a_batch_writes_only_the_cards_it_changes(spark, odd, store):
     before = store.version()
     store.add_transactions(late_purchase(spark), "late")

@@ -34,8 +34,10 @@ def test_lookups_see_only_complete_editions(spark, odd_dir, tmp_path, stopped_be
     assert all(rows.isEmpty() for rows in published.card("200"))
 
 
-def test_charts_hold_the_reports_but_no_card_number(spark, sample_dir, tmp_path):
-    data = Dataset(spark, sample_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_charts_hold_the_reports_but_no_card_number(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    data = Dataset(spark, folder)
     charts = Charts(spark, str(tmp_path / "new")).publish(data.purchases, data.prices)
     points = charts.side_by_side()
 
@@ -44,7 +46,7 @@ def test_charts_hold_the_reports_but_no_card_number(spark, sample_dir, tmp_path)
 
     def labelled(columns, definition):
         select = f"SELECT user_id, month, {columns} FROM {definition}"
-        return ask_duckdb(sample_dir, f"{select} JOIN user_ordinal USING (cc_num)")
+        return ask_duckdb(folder, f"{select} JOIN user_ordinal USING (cc_num)")
 
     cells = ", ".join(f"coalesce({name}, 0)" for name in BUCKET_COLUMNS)
     assert_same_rows(chart(*BUCKET_COLUMNS), labelled(cells, "weights_pivot"))
@@ -81,3 +83,10 @@ def test_the_random_card_is_repeatable_and_ignores_history_length(spark):
     drawn = Counter(pick.random_card for pick in picks)
     assert all(7 <= drawn[card] <= 23 for card in "123")
     assert reports.pick_card(index.repartition(5), 7).first() == picks[7]
+
+
+def test_only_cards_with_an_index_are_drawn(spark, odd_dir):
+    cards = {card for (card,) in ask_duckdb(odd_dir, "SELECT cc_num FROM personal_index")}
+    (pick,) = dashboard.sample_user(spark, odd_dir).collect()
+    assert (pick.cards, pick.default_card) == (len(cards), min(cards))
+    assert pick.random_card in cards

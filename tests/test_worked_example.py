@@ -140,14 +140,22 @@ def test_a_shock_gives_a_row_per_fine_category(weights, prices):
     )
 
 
-def test_a_shock_of_bucket_weights_gives_a_row_per_month(weights, prices):
-    shocked = scenario.shock(bucket_weights(weights), prices, GAS, 20)
+def test_a_shock_of_the_whole_bucket_gives_a_row_per_month(weights, prices):
+    shocked = scenario.shock(weights, prices, GAS, 20, apart=())
     assert_same_rows(
         reports.for_card(shocked, "1000").select("month", "scenario_cpi"),
         [(JAN, 110.346), (FEB, 98.8), (APR, 126.672)],
     )
 
 
+def test_uncategorised_spend_is_shocked_with_the_default_bucket(weights, prices):
+    shocked = reports.for_card(scenario.shock(weights, prices, "Other", 50), "1000")
+    assert_same_rows(
+        shocked.select("month", "fine_category", "weight"),
+        [(JAN, "Home", 0.25), (JAN, None, 0.05), (FEB, None, 0.0), (APR, None, 0.0)],
+    )
+
+
 def test_labels_of_a_negative_shock(weights, prices):
     latest = scenario.latest_shock(weights, prices, GAS, -20)
     assert_same_rows(
