@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketindex.operators import forecast, reports, responses
+from basketindex.operators import forecast, reports, responses, scenario
 from basketindex.operators.prices import rebase
 from basketindex.operators.spending import categorize, monthly_weights
 from basketindex.plans import forecasts, loads, publishing, refresh
@@ -162,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--card")
     lookup.add_argument("--seed", type=int, help="pick a random card with this seed")
     lookup.add_argument("--bucket", choices=BUCKETS, help="the bucket to shock")
-    lookup.add_argument("--shock", type=int, default=0, help="the shock in percent, -50 to 50")
+    shocks = range(-scenario.MAX_SHOCK_PCT, scenario.MAX_SHOCK_PCT + 1)
+    lookup.add_argument("--shock", type=int, choices=shocks, default=0, metavar="PERCENT")
 
     one = command(add_exports, "csv", "store")
     one.add_argument("--apply-corrections", action="store_true", help="keep one row per trans_num")
@@ -199,4 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one."""
     args = _parser().parse_args(argv)
-    args.run(get_session(), args)
+    try:
+        args.run(get_session(), args)
+    except (loads.PriceLoadError, FileNotFoundError) as error:
+        raise SystemExit(f"basketindex: {error}") from error

@@ -44,7 +44,9 @@ def load_prices(
     """
     selection = (series_ids, first_year, last_year)
     if strict and (found := responses.faults(saved, *selection).first()):
-        raise PriceLoadError(f"response {found.response_id}: {found.fault}")
+        origin = saved.where(saved.response_id == found.response_id).drop("body_text").first()
+        details = ", ".join(f"{name} {value}" for name, value in origin.asDict().items())
+        raise PriceLoadError(f"{found.fault} ({details})")
     series = responses.price_series(saved, *selection)
     return Table(saved.sparkSession, output_path).replace(series).read()
 

@@ -29,6 +29,7 @@ class _Publication:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.tables = {
             name: Table(spark, f"{path}/{name}", options=self.options) for name in self.names
         }
@@ -39,7 +40,7 @@ class _Publication:
         for edition in reversed(versions[self.names[0]]):
             if all(edition in labels for labels in versions.values()):
                 return {name: self.tables[name].read(versions[name][edition]) for name in versions}
-        raise FileNotFoundError("no complete edition has been published")
+        raise FileNotFoundError(f"no complete edition has been published to {self.path}")
 
 
 class CardView(NamedTuple):

@@ -11,7 +11,8 @@ def read_price_responses(spark: SparkSession, path: str, saved_as: str = "archiv
     """Responses in the shape of ``price_responses``.
 
     An ``archive`` is Parquet with the status and fetch time of each body. ``json`` is a folder
-    with one document per file; each counts as a success fetched at its modification time.
+    with one document per file; each counts as a success fetched at its modification time, and
+    keeps its ``file_name``.
     """
     if saved_as not in FORMATS:
         raise ValueError(f"responses are saved as one of {FORMATS}, not {saved_as!r}")
@@ -22,4 +23,5 @@ def read_price_responses(spark: SparkSession, path: str, saved_as: str = "archiv
         "convert_timezone('UTC', _metadata.file_modification_time) AS fetched_at",
         "200 AS http_status",
         "value AS body_text",
+        "_metadata.file_path AS file_name",
     )

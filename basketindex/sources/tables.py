@@ -163,12 +163,15 @@ class Table:
         return self
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        marker = f"{kind}.{'-'.join(self.key)}.{label}"
+        key = "-".join(self.key)
+        marker = f"{kind}.{key}.{label}"
         if not re.fullmatch(MARKER_NAME, marker):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         commits = self.commits()
         if label and any(commit.label == label for commit in commits):
             return
+        if commits and kind != _FULL and commits[-1].key != key:
+            raise ValueError(f"{self.path} has the key {commits[-1].key!r}, not {key!r}")
 
         version = commits[-1].version + 1 if commits else 1
         while self._folder.contains(f"{VERSION}={version}"):

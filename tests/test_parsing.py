@@ -45,6 +45,9 @@ def test_random_quotes_and_commas(spark):
     assert_same_rows(loaded.select("line_id", "cc_num", "category"), expected)
 
 
+DAMAGE = [*'{}[]",:1x\\ \n\t', "'", "'a'", "'a',", "'a': 1,", '"year": 1,', "null", "/**/"]
+
+
 def verdict_of(text):
     try:
         document = json.loads(text)
@@ -59,9 +62,9 @@ def test_randomly_damaged_json(spark):
     rng = random.Random(2)
     whole = json.dumps(json.loads(body(("A", [("2020", "M01", "1")] * 2), ("B", []))))
     texts = {whole[:length] for length in range(len(whole) + 1)}
-    while len(texts) < 6000:
+    while len(texts) < 20000:
         cut = rng.randrange(len(whole) + 1)
-        inserted = "".join(rng.choices('{}[]",:1x\\ ', k=rng.randrange(3)))
+        inserted = "".join(rng.choices(DAMAGE, k=rng.randrange(3)))
         texts.add(whole[:cut] + inserted + whole[cut + rng.choice([0, 1, 1, 2, 9]) :])
 
     saved = frame(spark, "price_responses", [(0, at("2025-01-01"), 200, text) for text in texts])

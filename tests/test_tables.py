@@ -74,6 +74,12 @@ def test_readers_need_to_know_neither_key_nor_layout(spark, tmp_path, rows):
         assert_same_rows(read_stored(spark, path), [("a", 2)])
 
 
+def test_changes_must_use_the_key_of_the_table(spark, tmp_path, rows):
+    Table(spark, str(tmp_path), key=["k"]).upsert(rows(("a", 1)))
+    with pytest.raises(ValueError, match="has the key"):
+        Table(spark, str(tmp_path)).append(rows(("a", 2)))
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark, "job"), new_work_folder(spark, "job")
     assert first != second
