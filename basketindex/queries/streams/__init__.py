@@ -34,15 +34,14 @@ def stream_personal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each card's basket and latest index value as transactions arrive."""
     data, output = Dataset(spark, data_dir), new_work_folder(spark, "latest_index")
     drain(cards.keep_index(data.stream("transactions_raw"), data.prices, output))
-    latest = Table(spark, output).read()
-    return latest.select("cc_num", "base_month", "base_spend", "month", "personal_cpi")
+    return cards.latest_index(spark, output)
 
 
 def stream_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each card's 50 most recent purchases as transactions arrive."""
     output = new_work_folder(spark, "recent_purchases")
     drain(cards.keep_recent_purchases(Dataset(spark, data_dir).stream("transactions_raw"), output))
-    return Table(spark, output).read()
+    return cards.recent_purchases(spark, output)
 
 
 def stream_scenario_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Per-card tables that follow a stream of transactions."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketindex.operators.baskets import basket_state, merge_baskets, with_latest_index
@@ -39,14 +38,37 @@ def keep_index(transactions: DataFrame, prices: DataFrame, output_path: str) ->
     return merge_batches(spending, table, basket_state, merge)
 
 
+def latest_index(spark: SparkSession, output_path: str) -> DataFrame:
+    """What :func:`keep_index` holds, without the columns that it needs only for merging."""
+    return Table(spark, output_path).read().drop("base_buckets", "active_months")
+
+
 def keep_recent_purchases(
     transactions: DataFrame, output_path: str, count: int = 50
 ) -> DataStreamWriter:
-    """Keep each card's most recent purchases, by the time of purchase and not of arrival."""
-    most_recent = partial(purchase_preview, count=count, latest=True)
+    """Keep each card's most recent purchases, by the time of purchase and not of arrival.
+
+    A card is one row with a sorted list of at most ``count`` purchases, so a batch is merged in
+    without sorting the table. :func:`recent_purchases` reads it.
+    """
+    entry = "struct(TIMESTAMP_NTZ '1970-01-01' - trans_date AS age, category, spend, trans_date)"
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        newest = purchase_preview(batch, count, latest=True)
+        return newest.groupBy("cc_num").agg(F.expr(f"collect_list({entry}) AS purchases"))
 
     def merge(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        return most_recent(arrived.unionByName(stored))
+        both = "sort_array(concat(purchases, coalesce(earlier, array())))"
+        paired = arrived.join(stored.withColumnRenamed("purchases", "earlier"), "cc_num", "left")
+        return paired.selectExpr("cc_num", f"slice({both}, 1, {count:d}) AS purchases")
 
     table = Table(transactions.sparkSession, output_path, key=["cc_num"])
-    return merge_batches(categorize(transactions), table, most_recent, merge)
+    return merge_batches(categorize(transactions), table, summarise, merge)
+
+
+def recent_purchases(spark: SparkSession, output_path: str) -> DataFrame:
+    """What :func:`keep_recent_purchases` holds, one row per purchase, numbered from the newest."""
+    listed = Table(spark, output_path).read().selectExpr("cc_num", "posexplode(purchases)")
+    return listed.selectExpr(
+        "cc_num", "pos + 1L AS seq", "col.trans_date", "col.category", "col.spend"
+    )

@@ -34,8 +34,8 @@ def merge_batches(
 ) -> DataStreamWriter:
     """Fold each batch into a keyed table exactly once, using the table itself as the state.
 
-    ``summarise`` reduces a batch to a few rows per key on the map side, which a stateful Python
-    operator could not: it would get all rows of a busy card in one task. ``merge`` then gets the
+    ``summarise`` reduces a batch to one row per key, starting on the map side. A stateful Python
+    operator would instead get all rows of a busy card in one task. ``merge`` then gets the
     summary and the stored rows of its keys, and returns the keys' new rows.
     """
 

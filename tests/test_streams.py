@@ -7,32 +7,37 @@ from pyspark.errors import StreamingQueryException
 from basketindex.queries.dataset import Dataset
 from basketindex.queries.sql import sql_for
 from basketindex.sources.inputs import input_path, stream_input
-from basketindex.sources.tables import Table
+from basketindex.sources.tables import Table, read_stored
 from basketindex.streaming import cards, loads, requests
 from basketindex.streaming.replay import drain, replay
 from tests.support import Stopped, assert_matches_sql
 
-# Per result: the input table, and how to start the job.
+# Per result: the input table, how to start the job and how to read its output.
 JOBS = {
     "stream_monthly_weights": (
         "transactions_raw",
         lambda stream, data, out: cards.keep_weights(stream, out),
+        read_stored,
     ),
     "stream_personal_index": (
         "transactions_raw",
         lambda stream, data, out: cards.keep_index(stream, data.prices, out),
+        cards.latest_index,
     ),
     "stream_recent_transactions": (
         "transactions_raw",
         lambda stream, data, out: cards.keep_recent_purchases(stream, out),
+        cards.recent_purchases,
     ),
     "stream_latest_prices": (
         "price_responses",
         lambda stream, data, out: loads.keep_latest_prices(stream, out),
+        read_stored,
     ),
     "stream_scenario_requests": (
         "shock_requests",
         lambda stream, data, out: requests.answer_requests(stream, data.weights, data.prices, out),
+        read_stored,
     ),
 }
 
@@ -50,7 +55,7 @@ def deliver(data_dir, name, landing, parts):
 def test_a_restart_loses_and_repeats_nothing(
     spark, odd_dir, tmp_path, monkeypatch, result, table_was_written
 ):
-    source, start = JOBS[result]
+    source, start, read = JOBS[result]
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     write = Table._write
 
@@ -69,12 +74,11 @@ def test_a_restart_loses_and_repeats_nothing(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(Table, "_write", dying_write)
         run(files_per_batch=1)
-    assert not Table(spark, output).read().isEmpty()
+    assert not read(spark, output).isEmpty()
 
     deliver(odd_dir, source, landing, [3, 1])
     run(files_per_batch=3)
-    final = Table(spark, output).read().drop("base_buckets", "active_months")
-    assert_matches_sql(final, sql_for(result), odd_dir)
+    assert_matches_sql(read(spark, output), sql_for(result), odd_dir)
 
 
 def test_lines_reach_the_table_or_the_quarantine_once(spark, odd_dir, tmp_path):
