@@ -1,5 +1,7 @@
 """Each stream is killed in its second batch, restarted, and later given more files."""
 
+from functools import partialmethod
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,6 +83,16 @@ def test_a_restart_loses_and_repeats_nothing(
     assert_matches_sql(read(spark, output), sql_for(result), odd_dir)
 
 
+@pytest.mark.parametrize("result", JOBS)
+def test_compaction_between_batches_changes_nothing(spark, odd_dir, tmp_path, monkeypatch, result):
+    source, start, read = JOBS[result]
+    data, output = Dataset(spark, odd_dir), str(tmp_path / "out")
+    monkeypatch.setattr(Table, "__init__", partialmethod(Table.__init__, compact_after=1))
+    drain(start(data.stream(source), data, output))
+    assert Table(spark, output).superseded()
+    assert_matches_sql(read(spark, output), sql_for(result), odd_dir)
+
+
 def test_lines_reach_the_table_or_the_quarantine_once(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
 

@@ -1,5 +1,7 @@
 """Stored tables: all-or-nothing writes, retries, upserts and compaction."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -84,3 +86,9 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark, "job"), new_work_folder(spark, "job")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_work_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
