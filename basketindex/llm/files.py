@@ -1,0 +1,10 @@
+"""Opening Spark's paths from inside a task."""
+
+import re
+
+from pyarrow import fs
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of an absolute path or URI, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))

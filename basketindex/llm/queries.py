@@ -1,16 +1,30 @@
 """The corpus operators with their production settings, as functions of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketindex.llm import exact_dedup, packing, simhash
+from basketindex.llm import (
+    embedding_dedup,
+    exact_dedup,
+    html_text,
+    language_id,
+    licenses,
+    packing,
+    passage_dedup,
+    sentence_pieces,
+    simhash,
+)
 from basketindex.llm.byte_bpe import tokenizer_file
 from basketindex.sources.inputs import input_path
 
 BPE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+PASSAGE_BYTES = 50
+MIN_COSINE = 0.98
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -32,3 +46,52 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of 1,024 tokens."""
     docs = read_table(spark, data_dir)
     return packing.pack_documents(docs, tokenizer_file(BPE_FILE), END_ID, SEQUENCE_TOKENS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when 50-byte strings of earlier documents are cut out."""
+    cut = passage_dedup.cut_repeats(read_table(spark, data_dir), PASSAGE_BYTES)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents that the language model never learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from a model that has not seen the held-out ones."""
+    docs = read_table(spark, data_dir)
+    model = language_id.train(docs.where(~is_held_out()))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice that a document contains."""
+    return licenses.license_matches(read_table(spark, data_dir))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of near duplicates of the same label, and its group."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embedding_dedup.near_duplicate_vectors(vectors, MIN_COSINE)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them restores its text."""
+    docs = read_table(spark, data_dir)
+    encoded = sentence_pieces.encode_documents(docs, tokenizer_file(PIECE_FILE))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
