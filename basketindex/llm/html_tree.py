@@ -41,6 +41,7 @@ _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -71,11 +72,12 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The block-level elements, parents first, and the text outside scripts and page furniture.
 
     Broken markup is repaired as far as it bears on blocks: omitted end tags are implied, stray
-    ones are ignored, and whatever is open at the end is closed.
+    ones are ignored, and a tag or comment that the end of the page cuts off is dropped.
     """
     reader = _Reader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html))
-    reader.close()
+    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    if not _TAG_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
 

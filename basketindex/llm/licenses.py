@@ -6,6 +6,7 @@ templates that collide are then checked, by counting their shingles in the docum
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
@@ -106,17 +107,19 @@ def _band_keys(
     a shingle once per width, and only the MinHash itself once per band.
     """
     span = WINDOW_SHINGLES + longest - 1
-    starts = F.sequence(F.lit(0), F.size("words"), F.lit(WINDOW_SHINGLES))
+    last_start = F.greatest(F.lit(0), *(F.size("words") - width for width in widths))
+    starts = F.sequence(F.lit(0), last_start, F.lit(WINDOW_SHINGLES))
     windows = rows.select("*", F.explode(starts).alias("at")).withColumns(
         {f"word{n}": F.xxhash64(F.get("words", F.col("at") + n)) for n in range(span)}
     )
 
     def shingle(first: int, width: Column) -> Column:
         words = (F.when(width > n, F.col(f"word{first + n}")) for n in range(longest))
-        return F.xxhash64(*words).alias(f"shingle{first}")
+        is_whole = F.col("at") + first + width <= F.size("words")
+        return F.when(is_whole, F.xxhash64(*words)).alias(f"shingle{first}")
 
     def min_hash(seed: Column) -> Column:
-        shingles = (F.col(f"shingle{n}") for n in range(WINDOW_SHINGLES))
+        shingles = (F.coalesce(f"shingle{n}", "shingle0") for n in range(WINDOW_SHINGLES))
         return F.least(*(F.xxhash64(hashed.bitwiseXOR(seed)) for hashed in shingles))
 
     per_width = (F.struct(*(shingle(n, width) for n in range(WINDOW_SHINGLES))) for width in widths)
@@ -125,5 +128,5 @@ def _band_keys(
     return (
         windows.select(owner, F.inline(F.array(*per_width)))
         .withColumn("seed", F.explode(seeds))
-        .select(owner, F.xxhash64(*band).alias("key"))
+        .select(owner, reduce(lambda key, row: key.bitwiseXOR(row), band).alias("key"))
     )
