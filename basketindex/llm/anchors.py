@@ -40,6 +40,10 @@ _HASHED_AT_ONCE = 1 << 15
 _BATCH_BYTES = 8 << 20
 _BUCKET_BYTES = 8 << 20
 _HELD_STRETCHES = 1 << 20
+# Most anchors are not shared, so the way back to the documents needs fewer buckets.
+_ANCHOR_BUCKETS_PER_REPLY = 4
+# An anchor this frequent in one batch is crowded in any large corpus, and never goes to its bucket.
+_BATCH_CROWD = 64
 
 
 def shared_stretches(texts: DataFrame, window: int, crowd: int) -> DataFrame:
@@ -49,7 +53,8 @@ def shared_stretches(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     ``crowd`` occurrences of an anchor share a route; beyond that all of them are `CROWDED`.
     """
     size = texts.select(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    buckets = max(4 * shuffle_partitions(texts.sparkSession), ceil(size / _BUCKET_BYTES))
+    least = _ANCHOR_BUCKETS_PER_REPLY * shuffle_partitions(texts.sparkSession)
+    buckets = max(least, ceil(size / _BUCKET_BYTES))
 
     def by_bucket(rows: DataFrame) -> DataFrame:
         return rows.repartition("bucket").sortWithinPartitions("bucket")
@@ -84,10 +89,10 @@ def _pack(name: str, keys: np.ndarray, stretches: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: keys[bounds[:-1]], "stretches": packed.cast(pa.binary())})
 
 
-def _to_documents(stretches: np.ndarray, route: np.ndarray | int, buckets: int) -> pa.RecordBatch:
-    """Give stretches their route and address them to their documents' buckets, all negative."""
-    stretches["key"] = route
-    bucket = ~(scramble(stretches["doc_id"]) % np.uint64(buckets)).astype(np.int64)
+def _to_documents(stretches: np.ndarray, anchor_buckets: int) -> pa.RecordBatch:
+    """Address routed stretches to their documents' buckets, which have negative numbers."""
+    buckets = np.uint64(anchor_buckets // _ANCHOR_BUCKETS_PER_REPLY)
+    bucket = ~(scramble(stretches["doc_id"]) % buckets).astype(np.int64)
     order = np.argsort(bucket)
     return _pack("bucket", bucket[order], stretches.take(order))
 
@@ -101,6 +106,7 @@ def _set_crowds_aside(stretches: np.ndarray, crowd: int) -> tuple[np.ndarray, np
     is_crowd[np.searchsorted(bounds, np.flatnonzero(stretches["windows"] == 0), "right") - 1] = True
     leaves = np.repeat(is_crowd, sizes)
     crowded = stretches.compress(leaves & (stretches["windows"] > 0))
+    crowded["key"] = CROWDED
     markers = bounds[:-1][is_crowd]
     stretches["windows"][markers], leaves[markers] = 0, False
     return stretches.compress(~leaves), crowded
@@ -131,33 +137,35 @@ def _anchor(
         stretches["start"] = starts - bounds[row]
         stretches["windows"] = np.diff(starts, append=total)
         stretches = stretches.compress(starts + window <= bounds[row + 1])
-        stretches, crowded = _set_crowds_aside(stretches, crowd)
+        stretches, crowded = _set_crowds_aside(stretches, min(crowd, _BATCH_CROWD))
         yield _pack("bucket", stretches["key"] >> 32, stretches)
-        yield _to_documents(crowded, CROWDED, buckets)
+        yield _to_documents(crowded, buckets)
 
 
 def _route(crowd: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Route each bucket's shared anchors. Crowds leave as they are found, so none is held whole."""
+    nothing = np.empty(0, STRETCH)
+    routed = [nothing]
     for bucket in sorted_groups(batches, "bucket"):
-        held, arrived = [np.empty(0, STRETCH)], 0
+        held = [nothing]
         for batch in bucket:
             if batch["bucket"][0].as_py() < 0:
                 yield batch
                 continue
             held.append(unpack(batch["stretches"])[0])
-            arrived += len(held[-1])
-            if arrived > _HELD_STRETCHES:
+            if sum(map(len, held[1:])) > _HELD_STRETCHES:
                 rest, crowded = _set_crowds_aside(np.concatenate(held), crowd)
-                held, arrived = [rest], 0
-                yield _to_documents(crowded, CROWDED, buckets)
-        if any(map(len, held)):
-            rest, crowded = _set_crowds_aside(np.concatenate(held), crowd)
-            yield _to_documents(crowded, CROWDED, buckets)
-            yield _to_documents(*_with_first_place(rest), buckets)
+                held, routed = [rest], [*routed, crowded]
+            if sum(map(len, routed)) > _HELD_STRETCHES:
+                yield _to_documents(np.concatenate(routed), buckets)
+                routed = [nothing]
+        rest, crowded = _set_crowds_aside(np.concatenate(held), crowd)
+        routed += [crowded, _routed_to_first_place(rest)]
+    yield _to_documents(np.concatenate(routed), buckets)
 
 
-def _with_first_place(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of stretches sorted by anchor, those whose anchor is in several documents, and routes."""
+def _routed_to_first_place(stretches: np.ndarray) -> np.ndarray:
+    """Of stretches sorted by anchor, those whose anchor is in several documents, with routes."""
     bounds = runs(stretches["key"])
     firsts, sizes, doc_id = bounds[:-1], np.diff(bounds), stretches["doc_id"].copy()
     owner = np.minimum.reduceat(doc_id, firsts)
@@ -165,7 +173,9 @@ def _with_first_place(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     in_owner = np.where(doc_id == np.repeat(owner, sizes), stretches["start"], np.iinfo("i4").max)
     place = np.minimum.reduceat(in_owner, firsts)[shared] // _ROUTE_WINDOWS
     route = scramble(scramble(owner[shared]) + place.astype(np.uint64)).view(np.int64) | 1
-    return stretches.compress(np.repeat(shared, sizes)), np.repeat(route, sizes[shared])
+    routed = stretches.compress(np.repeat(shared, sizes))
+    routed["key"] = np.repeat(route, sizes[shared])
+    return routed
 
 
 def _join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

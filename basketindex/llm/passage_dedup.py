@@ -31,7 +31,7 @@ _COLLECTION_BYTES = 2 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, crowd: int = 64) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 50, crowd: int = 2048) -> DataFrame:
     """``doc_id, spans`` for the documents that repeat something: ordered maximal byte ranges.
 
     A byte is in a span if it lies in ``window`` bytes that also occur in a document with a smaller
@@ -63,7 +63,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, crowd: int = 64) -> DataFr
     return _settle(spans)
 
 
-def cut_repeats(docs: DataFrame, window: int = 50, crowd: int = 64) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = 50, crowd: int = 2048) -> DataFrame:
     """For every row: ``doc_id, n_bytes``, its `repeated_spans` and the ``kept`` bytes.
 
     Texts are UTF-8, with U+FFFD for invalid bytes. Null counts as empty, and long texts are read
