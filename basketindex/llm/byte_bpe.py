@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from basketindex.llm.batches import boundaries, flat_bytes, limit_bytes, list_array
-from basketindex.llm.word_cache import BATCH_BYTES, encode_by_word
+from basketindex.llm.word_cache import BATCH_BYTES, WordCache
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,11 +30,13 @@ class ByteBpe:
         self._specials_as_text = specials_as_text
         settings = json.loads(self._definition)
         splitter = settings["pre_tokenizer"] or {}
+        specials = pa.array([f"\t {token['content']}" for token in settings["added_tokens"]], "str")
         if (
             any(settings[step] for step in ("normalizer", "truncation", "padding"))
             or splitter.get("type") != "ByteLevel"
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
+            or _word_starts(*flat_bytes(specials)).any()
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
@@ -42,11 +44,11 @@ class ByteBpe:
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         """Runs of rows, each with the id lists of its column ``text``. Null text has no ids."""
-        encode_words = None
+        cache = None
         for batch in limit_bytes(batches, "text", BATCH_BYTES):
-            encode_words = encode_words or self._word_encoder()
+            cache = cache or WordCache(self._word_encoder())
             data, bounds = flat_bytes(batch["text"])
-            for first, ids in encode_by_word(data, bounds, _word_starts(data), encode_words):
+            for first, ids in cache.encode(data, bounds, _word_starts(data, bounds)):
                 yield batch.slice(first, len(ids)), ids
 
     def _word_encoder(self):
@@ -71,10 +73,20 @@ class ByteBpe:
         return encode_words
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Spaces beside a visible ASCII character: the byte-level splitter always cuts before them."""
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Cuts of the byte-level splitter that ASCII bytes alone make certain.
+
+    It cuts before a space that follows a visible character or leads a letter, between a letter
+    and a punctuation mark, and around a line feed between two visible characters.
+    """
     visible = (data > 0x20) & (data < 0x7F)
-    beside = np.zeros(len(data), bool)
-    beside[1:] = visible[:-1]
-    beside[:-1] |= visible[1:]
-    return beside & (data == 0x20)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_space = data == ord(" ")
+    lone_feed = visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    cuts = np.zeros(len(data), bool)
+    cuts[:-1] = is_space[:-1] & letter[1:]
+    cuts[bounds[bounds > 0] - 1] = False
+    cuts[1:] |= (visible[:-1] & is_space[1:]) | (letter[:-1] & (data[1:] < ord("A")))
+    cuts[1:-1] |= lone_feed
+    cuts[2:] |= lone_feed
+    return cuts

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from basketindex.llm.batches import boundaries, list_array, ranges
 from basketindex.llm.bin_completion import pack
 from basketindex.llm.byte_bpe import ByteBpe
-from basketindex.skew import with_position
+from basketindex.skew import shuffle_partitions, with_position
 from basketindex.sources.workspace import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -88,7 +88,9 @@ def pack_pieces(
             ["rank", "sequence_id", "offset", "shard_optimal"],
         )
 
-    dealt = short.withColumn("shard", F.col("rank") % shards)
+    # The search costs far more than its few bytes suggest, so Spark must not merge its tasks.
+    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
+    dealt = short.withColumn("shard", F.col("rank") % shards).repartition(tasks, "shard")
     places = dealt.groupBy("shard").applyInArrow(place, _PLACES)
     return ranked.join(places, "rank", "left").select(
         *pieces.columns,

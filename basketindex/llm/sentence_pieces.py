@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a corpus, with the transducers of `piece_transducer`.
 
 Both are one pass without a shuffle. The model is read where the job is submitted and compiled in
-each task, which composes every distinct word of a batch once.
+each task, which composes each distinct word once.
 """
 
 import re
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from basketindex.llm.batches import boundaries, flat_bytes, limit_bytes
 from basketindex.llm.piece_model import BYTE, CONTROL, UNKNOWN, PieceModel, read_piece_model
 from basketindex.llm.piece_transducer import SPACE_MARK, Normalizer, Segmenter
-from basketindex.llm.word_cache import BATCH_BYTES, encode_by_word
+from basketindex.llm.word_cache import BATCH_BYTES, WordCache
 
 _UNKNOWN_TEXT = " ⁇ "
+# What a control id emits: no UTF-8, so it parts the bytes around it and is then taken out.
+_BREAK = b"\xff\xfe\xff"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _ROWS_DECODED_AT_ONCE = 256
 
@@ -35,15 +37,13 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalizer, segmenter, decoder = Normalizer(model), Segmenter(model), Decoder(model)
-
-        def encode_words(words: list[str]) -> pa.Array:
-            return pa.array([segmenter.shortest_path(word) for word in words], pa.list_(pa.int32()))
-
+        id_lists = pa.list_(pa.int32())
+        cache = WordCache(lambda words: pa.array(map(segmenter.shortest_path, words), id_lists))
         for batch in limit_bytes(batches, "text", BATCH_BYTES):
             data, bounds = flat_bytes(normalizer.apply(batch["text"]))
             is_space = data == ord(" ")
             cuts = is_space & ~np.roll(is_space, 1) & segmenter.splits_at_spaces
-            for first, ids in encode_by_word(data, bounds, cuts, encode_words):
+            for first, ids in cache.encode(data, bounds, cuts):
                 rows = batch.slice(first, len(ids))
                 restored = pc.equal(decoder.apply(ids), rows["text"])
                 yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "round_trip": restored})
@@ -76,9 +76,9 @@ class Decoder:
     """The inverse of the segmenter: a transducer with one state and one arc per id."""
 
     def __init__(self, model: PieceModel):
-        fixed = {CONTROL: "", UNKNOWN: _UNKNOWN_TEXT}
+        fixed = {CONTROL: _BREAK, UNKNOWN: _UNKNOWN_TEXT.encode()}
         outputs = [
-            bytes([int(piece[1:-1], 16)]) if kind == BYTE else fixed.get(kind, piece).encode()
+            bytes([int(piece[1:-1], 16)]) if kind == BYTE else fixed.get(kind, piece.encode())
             for piece, kind in zip(model.pieces, model.kinds)
         ]
         self._outputs = pa.array(outputs, pa.large_binary())
@@ -98,5 +98,6 @@ class Decoder:
         try:
             text = raw.decode()
         except UnicodeDecodeError:
-            text = _STRAY_BYTE.sub("�", raw.decode(errors="surrogateescape"))
+            parts = (part.decode(errors="surrogateescape") for part in raw.split(_BREAK))
+            text = _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", "".join(parts))
         return text.removeprefix(self._prefix).replace(SPACE_MARK, " ")

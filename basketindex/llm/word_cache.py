@@ -1,43 +1,60 @@
-"""Tokenising a batch of texts by encoding each of its distinct words once."""
+"""Tokenising the texts of a task by encoding each of their distinct words once."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from basketindex.llm.batches import binary_array, boundaries, list_array, runs
 
-# Text that shares one dictionary of words. More of it saves encoding and costs memory.
-BATCH_BYTES = 12 << 20
+# The text to hand to `WordCache.encode` at a time.
+BATCH_BYTES = 6 << 20
 
-_WORDS_PER_CALL = 8192
+_MAX_WORDS = 1 << 20
+_WORDS_PER_CALL = 1024
 _WORDS_PER_RESULT = 1 << 18
 
 
-def encode_by_word(
-    data: np.ndarray,
-    bounds: np.ndarray,
-    cuts: np.ndarray,
-    encode_words: Callable[[list[str]], pa.Array],
-) -> Iterator[tuple[int, pa.Array]]:
-    """The id lists of the texts between ``bounds``, in runs that each come with their first row.
+class WordCache:
+    """Remembers what ``encode_words``, which gives one list of ids per word, has returned.
 
-    ``cuts`` marks the bytes of ``data`` before which the tokenizer is sure to end a token.
-    ``encode_words`` returns one list of ids for each of the words it is given.
+    It starts afresh once it holds about a million words, so its memory is bounded.
     """
-    edges = np.append(cuts, True)
-    edges[bounds] = True
-    edges = np.flatnonzero(edges)
-    first_word = np.searchsorted(edges, bounds)
-    words = binary_array(data, edges).dictionary_encode()
-    encoded = [pa.array([], pa.list_(pa.int32()))]
-    for at in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        raw = words.dictionary.slice(at, _WORDS_PER_CALL).to_pylist()
-        encoded.append(encode_words([word.decode(errors="replace") for word in raw]))
-    ids_of_word = pa.concat_arrays(encoded)
-    for first, last in pairwise(runs(first_word[:-1] // _WORDS_PER_RESULT)):
-        starts = first_word[first : last + 1]
-        ids = ids_of_word.take(words.indices[starts[0] : starts[-1]])
-        first_id = boundaries(ids.value_lengths().to_numpy())
-        yield first, list_array(ids.flatten(), first_id[starts - starts[0]])
+
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
+        self._encode_words = encode_words
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(
+        self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
+    ) -> Iterator[tuple[int, pa.Array]]:
+        """The id lists of the texts between ``bounds``, in runs that come with their first row.
+
+        ``cuts`` marks the bytes of ``data`` before which the tokenizer is sure to end a token.
+        """
+        edges = np.append(cuts, True)
+        edges[bounds] = True
+        edges = np.flatnonzero(edges)
+        first_word = np.searchsorted(edges, bounds)
+        words = binary_array(data, edges).dictionary_encode()
+        ids_of_word = self._look_up(words.dictionary)
+        for first, last in pairwise(runs(first_word[:-1] // _WORDS_PER_RESULT)):
+            starts = first_word[first : last + 1]
+            ids = ids_of_word.take(words.indices[starts[0] : starts[-1]])
+            first_id = boundaries(ids.value_lengths().to_numpy())
+            yield first, list_array(ids.flatten(), first_id[starts - starts[0]])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > _MAX_WORDS:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        places = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().copy()
+        new, lists = words.filter(places < 0), [self._ids]
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        for at in range(0, len(new), _WORDS_PER_CALL):
+            raw = new.slice(at, _WORDS_PER_CALL).to_pylist()
+            lists.append(self._encode_words([word.decode(errors="replace") for word in raw]))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(lists)
+        return self._ids.take(places)
