@@ -7,7 +7,8 @@ import numpy as np
 Residuals = Callable[[np.ndarray], np.ndarray]
 
 _NUDGE = 1e-6
-_MAX_ITERATIONS = 80
+# A sum of squares that has no minimum falls for ever. Such a problem is reported as unconverged.
+MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-7
 
 
@@ -44,8 +45,8 @@ def damped_step(
 
 def minimise(
     residuals_of: Callable[[np.ndarray], Residuals], start: np.ndarray, bound: float = np.inf
-) -> np.ndarray:
-    """Descend from ``start`` to a local minimum of each column's sum of squares.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Descend from ``start`` to a local minimum of each column's sum of squares; and say if it did.
 
     ``residuals_of`` gives the residual function for chosen columns, so that settled problems
     drop out of the work. A step is only taken if it lowers the sum.
@@ -54,7 +55,7 @@ def minimise(
     damping = np.full(start.shape[1], 0.05)
     gram = moments(residuals_of(np.arange(start.shape[1])), coefficients)
     active = np.flatnonzero(np.isfinite(gram).all(axis=(1, 2)) & (gram[:, 0, 0] > 0))
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(MAX_ITERATIONS):
         if not active.size:
             break
         trial = damped_step(coefficients[:, active], gram[active], damping[active], bound)
@@ -72,4 +73,4 @@ def minimise(
         damping[active] = np.maximum(damping[active] * np.select([poor, good], [4, 0.25], 1), 1e-10)
         settled = (np.abs(promised) < _TOLERANCE * before) & (gained < _TOLERANCE * before)
         active = active[~settled]
-    return coefficients
+    return coefficients, ~np.isin(np.arange(start.shape[1]), active)

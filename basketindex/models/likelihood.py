@@ -1,7 +1,7 @@
 """The seasonal model fitted by state-space maximum likelihood, without bounds on coefficients.
 
 With neither stationarity nor invertibility enforced, all 27 states start diffuse, and the
-likelihood is that of the months after the first 27. From the 15th month on, ``w = (1 - phi B) z``
+likelihood is that of the months after a burn-in. From the 15th month on, ``w = (1 - phi B) z``
 no longer depends on the starting states and is a plain moving average of order 13. It is run
 through a Kalman filter whose gains follow the Chandrasekhar recursions (Morf, Sidhu and Kailath,
 1974), which need vectors where the usual filter has matrices.
@@ -15,9 +15,17 @@ from basketindex.models import sarima
 from basketindex.models.least_squares import column_sums, minimise
 
 _ORDER = sarima.LOST_MONTHS
-_UNCOUNTED_POINTS = _ORDER + 1
 
-MIN_MONTHS = sarima.MIN_MONTHS + _UNCOUNTED_POINTS
+# The usual burn-in is one month per diffuse state. The shortest leaves out only what w cannot give.
+BURN_IN = 27
+SHORTEST_BURN_IN = _ORDER + 1
+
+
+def min_months(burn_in: int = BURN_IN) -> int:
+    """The length from which the likelihood has as many terms as the model has parameters."""
+    if burn_in < SHORTEST_BURN_IN:
+        raise ValueError(f"the burn-in must be at least {SHORTEST_BURN_IN} months, not {burn_in}")
+    return burn_in + sarima.MIN_MONTHS - sarima.LOST_MONTHS
 
 
 def _advance(vector: np.ndarray) -> np.ndarray:
@@ -43,10 +51,9 @@ class _Filter:
         self.variance = self.variance * (1 - reflection * reflection)
 
 
-def _run(z: np.ndarray, points: np.ndarray, coefficients: np.ndarray):
+def _run(z: np.ndarray, points: np.ndarray, counted: np.ndarray, coefficients: np.ndarray):
     """The counted months' standardised errors and mean log variance, and the final filter."""
     w = sarima.add_lag(z, -coefficients[0], 1)[1 - points.max() :]
-    counted = points - _UNCOUNTED_POINTS
     kalman, errors, log_variance = _Filter(coefficients), [], 0.0
     for remaining, value in zip(range(len(w), 0, -1), w):
         started, counts = remaining < points, remaining <= counted
@@ -57,30 +64,31 @@ def _run(z: np.ndarray, points: np.ndarray, coefficients: np.ndarray):
     return np.array(errors), log_variance / counted, kalman
 
 
-def fit(panel: sarima.Panel) -> np.ndarray:
-    """Climb each series' likelihood from its least-squares fit.
+def fit(panel: sarima.Panel, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Climb the likelihood of each series' last ``counted`` months from its least-squares fit.
 
     With the shock variance concentrated out, the likelihood is a sum of squares again.
     """
 
-    def scaled_errors(z, points, coefficients):
-        errors, log_variance, _ = _run(z, points, coefficients)
+    def scaled_errors(z, points, counted, coefficients):
+        errors, log_variance, _ = _run(z, points, counted, coefficients)
         return errors * np.exp(log_variance / 2)
 
     def residuals_of(columns):
-        return partial(scaled_errors, panel.z.take(columns, axis=1), panel.points[columns])
+        z = panel.z.take(columns, axis=1)
+        return partial(scaled_errors, z, panel.points[columns], counted[columns])
 
     return minimise(residuals_of, sarima.fit(panel))
 
 
 def forecast(
-    panel: sarima.Panel, steps: int, given: np.ndarray | None = None
+    panel: sarima.Panel, steps: int, given: np.ndarray | None = None, burn_in: int = BURN_IN
 ) -> dict[str, np.ndarray]:
     """Fit each series, or take its ``given`` coefficients, and predict from the filter's state."""
-    counted = panel.points - _UNCOUNTED_POINTS
-    coefficients = fit(panel) if given is None else given
+    counted = panel.points + sarima.LOST_MONTHS - burn_in
+    coefficients, converged = fit(panel, counted) if given is None else (given, counted > 0)
     phi, theta, seasonal_theta = coefficients
-    errors, log_variance, kalman = _run(panel.z, panel.points, coefficients)
+    errors, log_variance, kalman = _run(panel.z, panel.points, counted, coefficients)
     variance = column_sums(errors * errors) / counted
 
     nothing = np.zeros((steps, len(counted)))
@@ -96,6 +104,15 @@ def forecast(
         "seasonal_theta": seasonal_theta,
         "variance": variance,
         "log_likelihood": -counted / 2 * (np.log(2 * np.pi * variance) + 1 + log_variance),
+        "converged": converged,
         "mean": mean,
         "error": np.sqrt(variance * spread),
     }
+
+
+def settled_forecast(
+    panel: sarima.Panel, steps: int, given: np.ndarray | None = None
+) -> dict[str, np.ndarray]:
+    """The :func:`forecast`, in which a fit that has not converged counts as failed."""
+    found = forecast(panel, steps, given)
+    return found | {"mean": np.where(found["converged"], found["mean"], np.nan)}

@@ -72,13 +72,14 @@ def residuals(z: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
 
 
 def fit(panel: Panel) -> np.ndarray:
-    """Each series' own phi, theta and seasonal_theta, as three rows."""
+    """Each series' own phi, theta and seasonal_theta, as three rows; NaN if it does not settle."""
 
     def residuals_of(columns):
         z = panel.z.take(columns, axis=1)
         return lambda coefficients: residuals(z, coefficients)
 
-    return minimise(residuals_of, np.zeros((3, len(panel.points))), BOUND)
+    coefficients, converged = minimise(residuals_of, np.zeros((3, len(panel.points))), BOUND)
+    return np.where(converged, coefficients, np.nan)
 
 
 def integrate(right_side: np.ndarray, phi: np.ndarray, panel: Panel | None = None) -> np.ndarray:

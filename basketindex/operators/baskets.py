@@ -62,6 +62,13 @@ def merge_changes(merged: DataFrame, prices: DataFrame) -> DataFrame:
     return classify_changes(rows.select("cc_num", "month", values))
 
 
+def index_from(baskets: DataFrame, prices: DataFrame) -> DataFrame:
+    """The whole personal index of the cards in ``baskets``."""
+    rows = with_prices(baskets.withColumn("month", F.explode("active_months")), prices)
+    values = rows.select("cc_num", "month", computed_once(personal_cpi=index_value("base_buckets")))
+    return values.where("personal_cpi IS NOT NULL")
+
+
 def price_changes(baskets: DataFrame, old_prices: DataFrame, new_prices: DataFrame) -> DataFrame:
     """What moving from one set of prices to another does to the index."""
     rows = baskets.withColumn("month", F.explode("active_months"))

@@ -29,20 +29,35 @@ LEVEL = 0.95
 MIN_ROUTED_MONTHS = 6
 
 COEFFICIENTS = ("phi", "theta", "seasonal_theta")
+_BAND = ("cc_num", "month", "horizon", "forecast", "lower", "upper")
 _PATHS = ("mean", "error")
+_FIELD_TYPES = {**dict.fromkeys(_PATHS, pa.list_(pa.float64())), "converged": pa.bool_()}
 
+# The ways to fit a card's model, each with the shortest history that it can fit.
+ESTIMATORS = {
+    "least_squares": (sarima.forecast, sarima.MIN_MONTHS),
+    "likelihood": (likelihood.settled_forecast, likelihood.min_months()),
+}
+DEFAULT_ESTIMATOR = "least_squares"
 
-def _model(estimator: Estimator, fields: Sequence[str], min_months: int, *inputs: str) -> Column:
-    """A struct of the estimator's ``fields``; null below ``min_months`` or for a failed fit."""
-    result = pa.struct(
-        {name: pa.list_(pa.float64()) if name in _PATHS else pa.float64() for name in fields}
-    )
+
+def _model(
+    estimator: Estimator, fields: Sequence[str], min_months: int, given: Column | None = None
+) -> Column:
+    """A struct of the estimator's ``fields``; null below ``min_months`` or for a failed fit.
+
+    With ``given`` coefficients nothing is fitted, and where they are empty the struct is null.
+    """
+    usable, inputs = F.col("n_months") >= min_months, ["series"]
+    if given is not None:
+        usable, inputs = usable & (F.size(given) > 0), ["series", given.alias("given")]
+    result = pa.struct({name: _FIELD_TYPES.get(name, pa.float64()) for name in fields})
 
     @F.arrow_udf(from_arrow_type(result))
     def seasonal_model(cards: pa.Array) -> pa.Array:
         return estimate(cards, estimator, result)
 
-    return seasonal_model(F.when(F.col("n_months") >= min_months, F.struct("series", *inputs)))
+    return seasonal_model(F.when(usable, F.struct(*inputs)))
 
 
 def _long_enough(index: DataFrame) -> DataFrame:
@@ -71,9 +86,13 @@ def _with_band(cards: DataFrame, steps: int, level: float) -> DataFrame:
     )
 
 
-def _forecast_series(cards: DataFrame, steps: int, level: float, min_months: int) -> DataFrame:
-    shortest = max(min_months, sarima.MIN_MONTHS)
-    model = _model(partial(sarima.forecast, steps=steps), _PATHS, shortest)
+def _forecast_series(
+    cards: DataFrame, steps: int, level: float, min_months: int, estimator: str = DEFAULT_ESTIMATOR
+) -> DataFrame:
+    if estimator not in ESTIMATORS:
+        raise ValueError(f"the estimator is one of {', '.join(ESTIMATORS)}, not {estimator!r}")
+    routine, shortest = ESTIMATORS[estimator]
+    model = _model(partial(routine, steps=steps), _PATHS, max(min_months, shortest))
     method = f"""CASE WHEN n_months < {min_months:d} THEN 'naive'
                       WHEN model IS NULL THEN 'naive_fallback' ELSE 'sarima' END"""
     return _with_band(cards.withColumn("model", model), steps, level).withColumn(
@@ -100,13 +119,15 @@ def seasonal_forecast(
     steps: int = HORIZON,
     level: float = LEVEL,
     min_months: int = MIN_ROUTED_MONTHS,
+    estimator: str = DEFAULT_ESTIMATOR,
 ) -> DataFrame:
-    """Forecast every card from a model fitted to that card alone.
+    """Forecast every card from a model fitted to that card alone, by one of ``ESTIMATORS``.
 
     ``method`` is ``sarima``; or ``naive`` for a flat forecast below ``min_months``; or
-    ``naive_fallback`` for a flat forecast where the fit fails or has fewer than 17 months.
+    ``naive_fallback`` for a flat forecast where the fit fails, does not converge or has too few
+    months: 17 are needed for least squares, and 31 for the likelihood.
     """
-    return _forecast_series(filled_series(index), steps, level, min_months).select(
+    return _forecast_series(filled_series(index), steps, level, min_months, estimator).select(
         "cc_num", "month", "forecast", "lower", "upper", "method", "n_months", "last_cpi"
     )
 
@@ -122,79 +143,76 @@ def fit_models(index: DataFrame) -> DataFrame:
     return _long_enough(index).withColumn("model", model).select("cc_num", "n_months", "model.*")
 
 
-def _forecast_given(cards: DataFrame, steps: int, level: float, *also: str) -> DataFrame:
-    model = _model(partial(sarima.forecast, steps=steps), _PATHS, sarima.MIN_MONTHS, "given")
-    return _with_band(cards.withColumn("model", model), steps, level).select(
-        "cc_num", "month", "horizon", "forecast", "lower", "upper", *also
-    )
+def continue_series(
+    cards: DataFrame, given: Column | Sequence[float] | None, steps: int, level: float
+) -> DataFrame:
+    """Continue each row of :func:`filled_series` with the ``given`` coefficients.
+
+    Without coefficients or with too few months, ``model`` is null and the forecast flat.
+    """
+    if not isinstance(given, Column):
+        given = constant_array(given or (), "double")
+    model = _model(partial(sarima.forecast, steps=steps), _PATHS, sarima.MIN_MONTHS, given)
+    return _with_band(cards.withColumn("model", model), steps, level)
 
 
 def forecast_with(
     index: DataFrame, coefficients: Sequence[float], steps: int = HORIZON, level: float = LEVEL
 ) -> DataFrame:
     """Forecast each card with enough history from one given phi, theta and seasonal_theta."""
-    cards = _long_enough(index).withColumn("given", constant_array(coefficients, "double"))
-    return _forecast_given(cards, steps, level)
+    return continue_series(_long_enough(index), coefficients, steps, level).select(*_BAND)
 
 
 def forecast_with_models(
     index: DataFrame,
     models: DataFrame,
-    default: Sequence[float] = (0.0, 0.0, 0.0),
+    default: Sequence[float] | None,
     steps: int = HORIZON,
     level: float = LEVEL,
 ) -> DataFrame:
-    """Forecast each card with enough history from its stored coefficients, without refitting.
+    """Forecast every card from its stored coefficients, without refitting.
 
-    ``models`` come from :func:`fit_models`. A card without one uses ``default``, such as the
-    pooled coefficients, and has ``own_model`` false.
+    ``models`` come from :func:`fit_models`, and give ``method`` ``own``. A card without one uses
+    the ``default`` coefficients, such as the pooled ones, and has ``method`` ``default``. A card
+    with neither, or with fewer than 17 months, is flat and has ``method`` ``naive_fallback``.
     """
     fitted = models.dropna(subset=COEFFICIENTS)
     stored = fitted.select("cc_num", F.array(*COEFFICIENTS).alias("own"))
-    chosen = {
-        "given": F.coalesce("own", constant_array(default, "double")),
-        "own_model": F.col("own").isNotNull(),
-    }
-    cards = _long_enough(index).join(stored, "cc_num", "left").withColumns(chosen)
-    return _forecast_given(cards, steps, level, "own_model")
+    cards = filled_series(index).join(stored, "cc_num", "left")
+    given = F.coalesce("own", constant_array(default or (), "double"))
+    method = "if(model IS NULL, 'naive_fallback', if(own IS NULL, 'default', 'own')) AS method"
+    return continue_series(cards, given, steps, level).selectExpr(*_BAND, method)
 
 
-def likelihood_forecast(index: DataFrame, steps: int = HORIZON, level: float = LEVEL) -> DataFrame:
+def likelihood_forecast(
+    index: DataFrame,
+    steps: int = HORIZON,
+    level: float = LEVEL,
+    burn_in: int = likelihood.BURN_IN,
+) -> DataFrame:
     """Forecast every card by unconstrained maximum likelihood, and show the fitted model.
 
-    That likelihood ignores the first 27 months, so ``method`` is ``likelihood`` only from 31
-    months on. Shorter histories and failed fits get ``least_squares``, and then the flat methods
-    of :func:`seasonal_forecast`. Nothing bounds the coefficients, so where ``is_stationary`` is
-    false the forecast can run away. Fitting dominates the cost, so the cards are spread out first.
+    The likelihood leaves out the first ``burn_in`` months and needs four more, one per parameter.
+    The default of 27 is the usual one for a diffuse start; 14, the least, fits every card from 18
+    months on. Shorter histories and failed fits get the flat methods of :func:`seasonal_forecast`.
+    Nothing bounds the coefficients. So the forecast can run away where ``is_stationary`` is false,
+    and a likelihood can rise for ever, which ``converged`` shows. Fitting dominates the cost, so
+    the cards are spread out first.
     """
-    shown = (*COEFFICIENTS, "variance")
-    fields = (*shown, *_PATHS)
-    rough = _model(partial(sarima.forecast, steps=steps), fields, sarima.MIN_MONTHS)
-    exact = _model(
-        partial(likelihood.forecast, steps=steps),
-        (*fields, "log_likelihood"),
-        likelihood.MIN_MONTHS,
-    )
+    shown = (*COEFFICIENTS, "variance", "log_likelihood", "converged")
+    estimator = partial(likelihood.forecast, steps=steps, burn_in=burn_in)
     cards = (
         filled_series(index)
         .repartition(shuffle_partitions(index.sparkSession), "cc_num")
-        .withColumns({"exact": exact, "rough": rough})
-        .withColumn("model", F.coalesce(F.col("exact").dropFields("log_likelihood"), "rough"))
+        .withColumn("model", _model(estimator, (*shown, *_PATHS), likelihood.min_months(burn_in)))
     )
     return _with_band(cards, steps, level).selectExpr(
-        "cc_num",
-        "month",
-        "horizon",
-        "forecast",
-        "lower",
-        "upper",
-        f"""CASE WHEN exact IS NOT NULL THEN 'likelihood'
-                 WHEN rough IS NOT NULL THEN 'least_squares'
+        *_BAND,
+        f"""CASE WHEN model IS NOT NULL THEN 'likelihood'
                  WHEN n_months < {MIN_ROUTED_MONTHS} THEN 'naive'
                  ELSE 'naive_fallback' END AS method""",
         "n_months",
         *(f"model.{name}" for name in shown),
-        "exact.log_likelihood",
         "abs(model.phi) < 1 AS is_stationary",
     )
 

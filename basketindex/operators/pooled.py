@@ -51,11 +51,11 @@ def _next_candidates(best: _Evaluation) -> np.ndarray:
     return damped_step(origins, grams, _DAMPINGS, sarima.BOUND).T
 
 
-def pooled_fit(index: DataFrame, tolerance: float = 1e-6, max_passes: int = 50) -> DataFrame:
+def pooled_fit(index: DataFrame, tolerance: float = 1e-6, max_passes: int = 1000) -> DataFrame:
     """Fit shared coefficients to all cards with enough history: one row, or none without any.
 
     The search starts at the best point of a coarse grid and ends when a pass lowers ``sse`` by
-    less than the fraction ``tolerance``.
+    less than the fraction ``tolerance``. It raises an error if ``max_passes`` are not enough.
     """
     long_enough = filled_series(index).where(F.col("n_months") >= sarima.MIN_MONTHS)
     cards = materialize(long_enough.select("n_months", "series"))
@@ -68,6 +68,8 @@ def pooled_fit(index: DataFrame, tolerance: float = 1e-6, max_passes: int = 50)
         best = min([best, *_evaluate(cards, _next_candidates(best))], key=lambda one: one.sse)
         if previous.sse - best.sse <= tolerance * previous.sse:
             break
+    else:
+        raise RuntimeError(f"the pooled fit has not converged after {max_passes} passes")
 
     fitted = {**dict(zip(COEFFICIENTS, best.coefficients)), "sse": best.sse}
     return (
@@ -76,3 +78,9 @@ def pooled_fit(index: DataFrame, tolerance: float = 1e-6, max_passes: int = 50)
         .withColumns({name: F.lit(float(value)) for name, value in fitted.items()})
         .withColumn("sse_zero", F.lit(starts[0].sse))
     )
+
+
+def pooled_coefficients(index: DataFrame) -> tuple[float, ...] | None:
+    """The phi, theta and seasonal_theta of :func:`pooled_fit`; None without a card to fit."""
+    found = pooled_fit(index).select(*COEFFICIENTS).first()
+    return found and tuple(found)

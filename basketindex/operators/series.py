@@ -28,15 +28,16 @@ def history_summary(index: DataFrame) -> DataFrame:
     )
 
 
-def filled_series(index: DataFrame) -> DataFrame:
+def filled_series(index: DataFrame, *also: str) -> DataFrame:
     """One row per card with its filled values as the array ``series``, ready for a model.
 
     The array has one value per calendar month, whatever the number of transactions behind it.
+    ``also`` names columns to keep, each of which has one value per card.
     """
     held = "sort_array(collect_list(struct(month, array_repeat(personal_cpi, held_for) AS held)))"
     return (
         index.withColumn("held_for", F.size(months_until_next_row("cc_num")))
-        .groupBy("cc_num")
+        .groupBy("cc_num", *also)
         .agg(F.expr("max(month) AS last_month"), F.expr(f"flatten({held}.held) AS series"))
         .selectExpr("*", "bigint(size(series)) AS n_months", "element_at(series, -1) AS last_cpi")
     )

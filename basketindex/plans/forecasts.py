@@ -1,7 +1,5 @@
 """Store forecasts and fitted models, and keep stored forecasts up to date."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,14 @@ from basketindex.sources.tables import Table
 from basketindex.sources.workspace import materialize
 
 
-def store_forecast(index: DataFrame, output_path: str, steps: int = forecast.HORIZON) -> DataFrame:
+def store_forecast(
+    index: DataFrame,
+    output_path: str,
+    steps: int = forecast.HORIZON,
+    estimator: str = forecast.DEFAULT_ESTIMATOR,
+) -> DataFrame:
     """Replace the table at ``output_path`` with every card's forecast for ``steps`` months."""
-    rows = forecast.seasonal_forecast(index, steps)
+    rows = forecast.seasonal_forecast(index, steps, estimator=estimator)
     return Table(index.sparkSession, output_path).replace(rows).read()
 
 
@@ -30,28 +33,39 @@ def store_price_forecast(
     return Table(prices.sparkSession, output_path).replace(rows).read()
 
 
-def refresh_forecast(store: IndexStore, path: str, steps: int = forecast.HORIZON) -> DataFrame:
+def refresh_forecast(
+    store: IndexStore,
+    path: str,
+    steps: int = forecast.HORIZON,
+    estimator: str = forecast.DEFAULT_ESTIMATOR,
+) -> DataFrame:
     """Bring the forecast at ``path`` up to the stored index, refitting only cards that changed.
 
-    The first call, or one with another horizon, fits all cards. Each row records the
+    The first call, or one with another horizon or estimator, fits all cards. Each row records the
     ``index_version`` it was made from. All changed cards are replaced in one commit, and a card
     that has lost its index loses its forecast.
     """
-    table = Table(store.spark, path, key=["cc_num"])
-    version = store.version()
-    labels = list(table.labels())
-    label = f"refresh-{len(labels) + 1}-steps-{steps}-index-{version}"
-    last_run = labels and re.search(rf"-steps-{steps}-index-(\d+)$", labels[-1])
+    store.catch_up()
+    table, version = Table(store.spark, path, key=["cc_num"]), store.version()
+    previous, settings = next(table.batches(), None), f"-{estimator}-steps-{steps}-index-"
+    label = f"after-{previous.version if previous else 0}{settings}{version}"
 
     def fitted(index: DataFrame) -> DataFrame:
-        rows = forecast.seasonal_forecast(index, steps)
+        rows = forecast.seasonal_forecast(index, steps, estimator=estimator)
         return rows.withColumn("index_version", F.lit(version).cast("bigint"))
 
-    if not last_run:
+    if not previous or settings not in previous.label:
         table.replace(fitted(store.read(version)), label)
-    elif int(last_run[1]) < version:
-        changes = store.changes(since=int(last_run[1]), until=version)
-        cards = materialize(changes.select("cc_num").distinct())
-        renewed = fitted(store.read(version).join(cards, "cc_num", "left_semi"))
+    elif (seen := forecast_basis(table)[1]) < version:
+        cards = materialize(store.changes(since=seen).select("cc_num").distinct())
+        renewed = fitted(store.read_cards(cards))
         table.upsert(cards.join(renewed, "cc_num", "left"), label, delete=F.col("month").isNull())
     return table.read()
+
+
+def forecast_basis(table: Table) -> tuple[int, int]:
+    """The last version that :func:`refresh_forecast` wrote, and the index version behind it."""
+    refresh = next(table.batches(), None)
+    if not refresh:
+        raise FileNotFoundError(f"no forecast has been published to {table.path}")
+    return refresh.version, int(refresh.label.rpartition("-")[2])

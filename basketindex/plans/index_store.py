@@ -36,11 +36,15 @@ class IndexStore:
         """The current index, or an earlier version."""
         return self.index.read(version).select("cc_num", "month", "personal_cpi")
 
-    def set_prices(self, prices: DataFrame) -> None:
-        """Use these rebased prices from now on, and restate what is already stored."""
-        self._catch_up()
-        self.prices.replace(prices.select("category", "month", "cpi_index"))
-        self._catch_up()
+    def read_cards(self, cards: DataFrame) -> DataFrame:
+        """The current index of the checkpointed ``cards``, rebuilt from one basket row each."""
+        return baskets.index_from(self.baskets.matching(cards), self.prices.read())
+
+    def set_prices(self, prices: DataFrame, release: str = "") -> None:
+        """Use these rebased prices from now on and restate the index, once per ``release`` name."""
+        self.catch_up()
+        self.prices.replace(prices.select("category", "month", "cpi_index"), release)
+        self.catch_up()
 
     def add_transactions(self, transactions: DataFrame, batch: str) -> None:
         """Take in a batch of transactions, once per ``batch`` name. Other cards stay as they are.
@@ -49,17 +53,16 @@ class IndexStore:
         """
         if not batch:
             raise ValueError("a batch needs a name, by which a retry is recognised")
-        if not self.prices.commits():
+        if not self.prices.latest():
             raise RuntimeError("set the prices before adding transactions")
-        self._catch_up()
-        known = self.baskets.labels()
-        if batch in known:
+        self.catch_up()
+        if self.baskets.labelled(batch):
             return
         arrived = baskets.basket_state(bucketize(categorize(transactions)))
-        if known:
+        if self.baskets.latest():
             arrived = materialize(arrived)
         self.baskets.upsert(baskets.merge_baskets(arrived, self.baskets.matching(arrived)), batch)
-        self._catch_up()
+        self.catch_up()
 
     def changes(self, since: int, until: int | None = None) -> DataFrame:
         """The net changes after version ``since``, read from the changed rows alone."""
@@ -73,18 +76,17 @@ class IndexStore:
             )
         )
 
-    def _catch_up(self) -> None:
+    def catch_up(self) -> None:
         """Pass on the one commit, at most, by which the baskets or prices are ahead."""
-        batches = [commit for commit in self.baskets.commits() if commit.label]
-        if not batches:
+        batch, release = next(self.baskets.batches(), None), self.prices.latest()
+        if not batch:
             return
-        batch, release = batches[-1], self.prices.latest()
         label = f"baskets-{batch.version}-prices-{release.version}"
-        done = list(self.index.labels())
-        if label in done:
+        done = next(self.index.batches(), None)
+        if done and done.label == label:
             return
 
-        seen_release = int(re.search(r"\d+$", done[-1])[0]) if done else release.version
+        seen_release = int(re.search(r"\d+$", done.label)[0]) if done else release.version
         if seen_release == release.version:
             changes = baskets.merge_changes(self.baskets.scan([batch]), self.prices.read())
         else:

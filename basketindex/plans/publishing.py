@@ -4,42 +4,48 @@ import uuid
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketindex.operators import reports, scenario, timeline
-from basketindex.operators.forecast import seasonal_forecast
+from basketindex.operators.forecast import DEFAULT_ESTIMATOR, seasonal_forecast
 from basketindex.operators.index import personal_index, valued_months
 from basketindex.operators.spending import card_months, monthly_weights
 from basketindex.plans.together import run_together
-from basketindex.skew import shuffle_partitions
+from basketindex.skew import in_order, shuffle_partitions
 from basketindex.sources.tables import Table
 from basketindex.sources.workspace import materialize
 from basketindex.taxonomy import BUCKET_COLUMNS
 
 # Spark numbers its output files with five digits; more would not sort by name.
 _MAX_ORDERED_FILES = 100_000
+_SHARD, _MAX_SHARDS = "card_shard", 4096
+
+
+def _shard_of(card: Column, shards: int) -> Column:
+    return F.pmod(F.xxhash64(card), F.lit(shards)).cast("int")
 
 
 class _Publication:
     """Tables that belong together. Readers see the last edition that reached all of them."""
 
     names: tuple[str, ...]
-    options: dict[str, str] | None = None
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.tables = {
-            name: Table(spark, f"{path}/{name}", options=self.options) for name in self.names
-        }
+        self.tables = {name: Table(spark, f"{path}/{name}") for name in self.names}
 
     def read(self) -> dict[str, DataFrame]:
         """Every table of the last complete edition, by name."""
-        versions = {name: table.labels() for name, table in self.tables.items()}
-        for edition in reversed(versions[self.names[0]]):
-            if all(edition in labels for labels in versions.values()):
-                return {name: self.tables[name].read(versions[name][edition]) for name in versions}
+        return {name: rows.drop(_SHARD) for name, rows in self._edition()[1].items()}
+
+    def _edition(self) -> tuple[str, dict[str, DataFrame]]:
+        for candidate in self.tables[self.names[0]].batches():
+            commits = {name: table.labelled(candidate.label) for name, table in self.tables.items()}
+            if all(commits.values()):
+                rows = {name: self.tables[name].read(commits[name].version) for name in commits}
+                return candidate.label, rows
         raise FileNotFoundError(f"no complete edition has been published to {self.path}")
 
 
@@ -55,32 +61,38 @@ class CardView(NamedTuple):
 class Dashboard(_Publication):
     """The five relations that the dashboard reads.
 
-    Their files carry Bloom filters of the card numbers. A lookup skips nearly all row groups by
-    them, and publishing has no need to shuffle or sort the purchases.
+    Those about cards are partitioned by a hash of the card number and sorted by card. A lookup
+    opens one partition, and skips to the card by Parquet's statistics.
     """
 
     names = ("personal_index", "cpi_norm", "monthly_weights", "personal_forecast", "transactions")
-    options = {
-        "parquet.bloom.filter.enabled#cc_num": "true",
-        "parquet.bloom.filter.adaptive.enabled": "true",
-    }
 
-    def publish(self, purchases: DataFrame, prices: DataFrame) -> "Dashboard":
+    def publish(
+        self, purchases: DataFrame, prices: DataFrame, estimator: str = DEFAULT_ESTIMATOR
+    ) -> "Dashboard":
         """Write a new edition. The index and forecast come from the stored table before each."""
-        edition = uuid.uuid4().hex
+        shards = min(shuffle_partitions(self.spark), _MAX_SHARDS)
+        edition = f"{uuid.uuid4().hex}-shards-{shards}"
 
         def store(name: str, rows: DataFrame) -> DataFrame:
-            return self.tables[name].replace(rows, edition).read()
+            sharded = rows.withColumn(_SHARD, _shard_of(F.col("cc_num"), shards))
+            if name == "transactions":
+                # Only purchases are unbounded per card. Ranges of time split a busy one.
+                arranged = in_order(sharded, [_SHARD, "cc_num", "trans_date"])
+            else:
+                arranged = sharded.hint("rebalance", _SHARD).sortWithinPartitions(_SHARD, "cc_num")
+            self.tables[name] = Table(self.spark, self.tables[name].path, partition_by=[_SHARD])
+            return self.tables[name].replace(arranged, edition).read().drop(_SHARD)
 
         def store_derived() -> None:
             weights = store("monthly_weights", monthly_weights(purchases))
             index = store("personal_index", personal_index(weights, prices))
-            store("personal_forecast", seasonal_forecast(index))
+            store("personal_forecast", seasonal_forecast(index, estimator=estimator))
 
         run_together(
             self.spark,
             store_derived,
-            partial(store, "cpi_norm", prices),
+            partial(self.tables["cpi_norm"].replace, prices, edition),
             partial(store, "transactions", purchases),
         )
         return self
@@ -91,9 +103,11 @@ class Dashboard(_Publication):
 
     def card(self, cc_num: str) -> CardView:
         """One card's rows. An unknown card gives empty results."""
+        edition, tables = self._edition()
+        in_shard = F.col(_SHARD) == _shard_of(F.lit(cc_num), int(edition.rpartition("-")[2]))
         own = {
-            name: reports.for_card(rows, cc_num)
-            for name, rows in self.read().items()
+            name: reports.for_card(rows.where(in_shard).drop(_SHARD), cc_num)
+            for name, rows in tables.items()
             if name != "cpi_norm"
         }
         return CardView(
@@ -125,25 +139,32 @@ class Charts(_Publication):
 
     names = ("comparison", "weights", "forecast")
 
-    def publish(self, purchases: DataFrame, prices: DataFrame) -> "Charts":
+    def publish(
+        self, purchases: DataFrame, prices: DataFrame, estimator: str = DEFAULT_ESTIMATOR
+    ) -> "Charts":
         """Write a new edition for every card that has an index."""
         edition = uuid.uuid4().hex
         months = card_months(monthly_weights(purchases), *reports.weight_cells())
         points = materialize(
             valued_months(months, prices).select("cc_num", "month", "personal_cpi", *BUCKET_COLUMNS)
         )
+        ordinals = reports.card_ordinals(points.where("personal_cpi IS NOT NULL"))
+        # The ordinal takes the card number's place once, and all three charts are made from that.
+        points = materialize(
+            points.join(ordinals, "cc_num").select(
+                F.col("user_id").alias("cc_num"), *points.columns[1:]
+            )
+        )
         index = points.where("personal_cpi IS NOT NULL").drop(*BUCKET_COLUMNS)
-        ordinals = reports.card_ordinals(index)
+        future = seasonal_forecast(index, estimator=estimator)
         charts = {
             "comparison": reports.versus_headline(index, prices),
             "weights": points.drop("personal_cpi").fillna(0.0),
-            "forecast": seasonal_forecast(index).drop("method", "n_months", "last_cpi"),
+            "forecast": future.drop("method", "n_months", "last_cpi"),
         }
 
         def store(name: str) -> None:
-            values = [column for column in charts[name].columns if column != "cc_num"]
-            labelled = charts[name].join(ordinals, "cc_num").select("user_id", *values)
-            self.tables[name].replace(labelled, edition)
+            self.tables[name].replace(charts[name].withColumnRenamed("cc_num", "user_id"), edition)
 
         run_together(self.spark, *(partial(store, name) for name in self.names))
         return self

@@ -20,7 +20,7 @@ def _open_run(output: Folder, last_stage: Table, arguments: tuple) -> str:
     """Resume the last run if it stopped and had these arguments; otherwise start a new one."""
     fingerprint = hashlib.sha256(repr(arguments).encode()).hexdigest()[:12]
     runs = output.markers_in(_RUNS)
-    if runs and runs[-1].endswith(fingerprint) and runs[-1] not in last_stage.labels():
+    if runs and runs[-1].endswith(fingerprint) and not last_stage.labelled(runs[-1]):
         return runs[-1]
     run = f"run-{len(runs) + 1:06d}-{fingerprint}"
     output.touch(f"{_RUNS}/{run}")
@@ -34,6 +34,7 @@ def full_refresh(
     output_path: str,
     steps: int = forecast.HORIZON,
     prices_saved_as: str = "archive",
+    estimator: str = forecast.DEFAULT_ESTIMATOR,
 ) -> DataFrame:
     """Rebuild all of ``STAGES`` under ``output_path``, define the views, and read the timeline.
 
@@ -44,23 +45,23 @@ def full_refresh(
     raw, purchases, series, index, forecasts = (
         Table(spark, f"{output_path}/{stage}") for stage in STAGES
     )
-    arguments = (csv_path, price_path, steps, prices_saved_as)
+    arguments = (csv_path, price_path, steps, prices_saved_as, estimator)
     run = _open_run(Folder(spark, output_path), forecasts, arguments)
 
     def load_purchases() -> None:
-        if run not in raw.labels():
+        if not raw.labelled(run):
             loads.load_transactions(spark, csv_path, raw.path, run)
         purchases.replace(spending.categorize(raw.read()), run)
 
     def load_prices() -> None:
-        if run not in series.labels():
+        if not series.labelled(run):
             saved = read_price_responses(spark, price_path, prices_saved_as)
             loaded = materialize(responses.price_series(saved))
-            if loaded.isEmpty():
-                raise loads.PriceLoadError(f"no response in {price_path} holds a usable price")
+            if loaded.isEmpty() and responses.judge(saved).where("verdict = 'ok'").isEmpty():
+                raise loads.PriceLoadError(f"no response in {price_path} is usable")
             series.replace(loaded, run)
 
     run_together(spark, load_purchases, load_prices)
     history = index.replace(views.define_all(purchases.read(), series.read()), run).read()
-    future = forecasts.replace(forecast.seasonal_forecast(history, steps), run).read()
-    return timeline.stack(history, future, "method")
+    future = forecast.seasonal_forecast(history, steps, estimator=estimator)
+    return timeline.stack(history, forecasts.replace(future, run).read(), "method")

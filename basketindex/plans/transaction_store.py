@@ -29,7 +29,7 @@ class _FileStore(ABC):
 
     def loaded_files(self) -> DataFrame | None:
         """The name, arrival and line count of every loaded file; None before the first."""
-        finished = self.table.labels()
+        finished = {commit.label for commit in self.table.batches()}
         loads = [commit for commit in self.files.commits() if commit.label in finished]
         return self.files.scan(loads).select("file_name", "received_at", "lines") if loads else None
 
@@ -107,7 +107,7 @@ class CurrentTransactions(_FileStore):
 
     def _store(self, lines: DataFrame, label: str) -> None:
         winners = exports.current_versions(exports.transaction_versions(lines))
-        if self.table.commits():
+        if self.table.latest():
             winners = materialize(winners)
             winners = exports.current_versions(winners.unionByName(self.table.matching(winners)))
         self.table.upsert(winners, label)

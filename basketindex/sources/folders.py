@@ -1,6 +1,7 @@
 """Empty marker files, on any storage that Spark is set up for."""
 
 import re
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,23 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path with its scheme, as every machine of the cluster would name it."""
+        return self._files.makeQualified(self._root).toString()
+
+    def fixed_depth(self) -> int:
+        """The number of leading parts of the absolute path that hold no wildcard."""
+        parts = self._files.makeQualified(self._root).toUri().getPath().strip("/").split("/")
+        return len(list(takewhile(re.compile(r"[^*?\[{]+").fullmatch, parts)))
+
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def has_subfolders(self) -> bool:
+        """Whether any folder lies in this one."""
+        return self._files.getContentSummary(self._root).getDirectoryCount() > 1
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder of this name lies in the folder."""
         return self._files.exists(self._hadoop_path(self._root, name))
@@ -25,11 +43,11 @@ class Folder:
         """The sorted names of the markers in a subfolder; none if it is missing."""
         if not self.contains(subfolder):
             return []
-        # A long-running stream has many markers, so they leave the JVM as one string.
+        # The names leave the JVM as one string, which saves a round trip for each.
         entries = self._files.listStatus(self._hadoop_path(self._root, subfolder))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(re.findall(rf"/{subfolder}/({MARKER_NAME})(?:,|}}$)", listing))
+        return sorted(re.findall(rf"/{re.escape(subfolder)}/({MARKER_NAME})(?:,|}}$)", listing))
 
     def touch(self, name: str) -> None:
         """Create a marker, and fail if it is already there."""

@@ -1,51 +1,41 @@
 """Parquet output that changes all at once or not at all.
 
 Spark's ``overwrite`` mode deletes the old table before the new one exists, and its ``append``
-mode repeats rows when a job is retried. So each write here goes to a new folder and counts only
-once an empty marker file says so::
-
-    <table>/table_version=1/*.parquet
-    <table>/table_version=2/*.parquet
-    <table>/_commits/0000000001.full.cc_num.history
-    <table>/_commits/0000000002.upsert.cc_num.load-2024-07-01
-
-A marker's name gives the version, the kind of write, the table's key and a label. A ``full``
-version replaces all earlier ones. An ``append`` or ``upsert`` holds only new or changed rows, so a
-batch costs a write of its own size. A write is skipped if the table already has its label, which
-makes retries harmless. A table has one writer at a time and any number of readers. Nothing is ever
-renamed or deleted.
+mode repeats rows when a job is retried. So each write here goes to a new folder,
+``<table>/_versions/table_version=N``, and counts only once the `commit_log` says so. Spark skips
+that folder in a plain read, which therefore fails instead of mixing versions.
+
+A ``full`` version replaces all earlier ones. An ``append`` or ``upsert`` holds only new or changed
+rows, so a batch costs a write of its own size. A write is skipped if the table already has its
+label, which makes retries harmless. A table has one writer at a time and any number of readers.
+Nothing is ever renamed or deleted.
 """
 
-import re
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
-from basketindex.skew import fits_broadcast
-from basketindex.sources.folders import MARKER_NAME, Folder
+from basketindex.skew import fits_broadcast, shuffle_partitions
+from basketindex.sources.bucketed import read_bucketed, write_bucketed
+from basketindex.sources.commit_log import APPEND, FOLDED, FULL, UPSERT, Commit, CommitLog
+from basketindex.sources.folders import Folder
 
 VERSION = "table_version"
+_VERSIONS = "_versions"
 _DELETED = "row_deleted"
-_COMMITS = "_commits"
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-
-
-class Commit(NamedTuple):
-    """One finished write."""
-
-    version: int
-    kind: str
-    key: str
-    label: str
+# A base is sorted by a 16-bit hash of the key, so Parquet's statistics can skip to a few keys.
+_SLOT, _SLOTS = "key_slot", 1 << 16
 
 
 class Table:
     """A stored table. With a ``key`` of non-null columns it also accepts upserts.
 
-    ``options`` go to the Parquet writer.
+    The last full version of a keyed table, its base, is bucketed by the key and is never shuffled.
+    More than ``compact_after`` changes are folded into fewer, and into the base only once they
+    amount to half of it. A table without a key is written in the folders of ``partition_by``.
     """
 
     def __init__(
@@ -54,93 +44,85 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         compact_after: int = 24,
-        options: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.compact_after = compact_after
-        self.options = dict(options or {})
+        self.partition_by = list(partition_by)
         self._folder = Folder(spark, self.path)
+        self._log = CommitLog(self._folder)
+        self._versions = f"{self.path}/{_VERSIONS}"
         self._schemas: dict[int, StructType] = {}
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = (name.split(".", 3) for name in self._folder.markers_in(_COMMITS))
-        return [Commit(int(version), *rest) for version, *rest in markers]
+        return list(self._log.newest_first())[::-1]
 
     def latest(self) -> Commit | None:
         """The last finished write, if there is one."""
-        return max(self.commits(), default=None)
+        return self._log.latest()
 
-    def labels(self) -> dict[str, int]:
-        """The version written under each label."""
-        return {commit.label: commit.version for commit in self.commits() if commit.label}
+    def labelled(self, label: str) -> Commit | None:
+        """The finished write that has this label, if there is one."""
+        return self._log.labelled(label)
+
+    def batches(self) -> Iterator[Commit]:
+        """The finished writes that have a label, newest first."""
+        return (commit for commit in self._log.newest_first() if commit.label)
 
     def location(self, version: int) -> str:
         """The plain Parquet folder of a version."""
-        return f"{self.path}/{VERSION}={version}"
+        return f"{self._versions}/{VERSION}={version}"
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need, for a retention job to remove."""
-        commits = self.commits()
-        replaced = commits[: len(commits) - len(_live(commits))]
-        return [self.location(commit.version) for commit in replaced]
+        live = set(self._log.live())
+        return [self.location(commit.version) for commit in self.commits() if commit not in live]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were at an earlier version."""
-        live = _live([c for c in self.commits() if version is None or c.version <= version])
+        live = self._log.live(version)
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        if all(commit.kind != _UPSERT for commit in live):
+        if not live[0].key:
             return self.scan(live).drop(VERSION, _DELETED)
-
-        # Only the changes are shuffled to find their newest rows; the base is just filtered.
-        key = next(commit.key for commit in live if commit.kind == _UPSERT).split("-")
-        base, changed = self.scan(live[:1]), self.scan(live[1:])
-        newest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*key))
-        current = changed.withColumn(_DELETED, F.col(_DELETED) | ~newest)
-        rows = current.unionByName(base.join(changed, key, "left_anti"))
-        return rows.where(f"{_DELETED} IS NOT TRUE").drop(VERSION, _DELETED)
+        return self._merged(live)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with the checkpointed ``rows``.
+        """The stored rows that share a key with ``rows``, which should be cached or checkpointed.
 
-        A small batch is broadcast, so the table is scanned but not shuffled. Before the first
-        write the result is empty and has the columns of ``rows``.
+        The base is read only where the keys' hashes lie, and only the keys are ever shuffled to
+        it. Before the first write the result is empty and has the columns of ``rows``.
         """
-        if not self.commits():
-            return rows.limit(0)
-        keys = rows.select(*self.key)
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
-        return self.read().join(keys, self.key, "left_semi")
+        live = self._log.live()
+        return self._merged(live, rows.select(*self.key)) if live else rows.limit(0)
 
     def changes_after(self, version: int) -> DataFrame:
         """The rows appended or upserted after a version; after 0, also those first written."""
-        commits = self.commits()
-        changes = commits[:1] + [commit for commit in commits[1:] if commit.kind != _FULL]
-        later = [commit for commit in changes if commit.version > version]
-        return self.scan(later) if later else self.scan(commits[-1:]).limit(0)
+        later = list(takewhile(lambda commit: commit.version > version, self._log.newest_first()))
+        changes = [commit for commit in later if commit.kind in (APPEND, UPSERT)]
+        if later and not self._log.latest(version):
+            changes.append(later[-1])
+        return self.scan(changes[::-1]) if changes else self.scan([self.latest()]).limit(0)
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """What the given writes wrote, each row with its ``table_version``."""
-        folders = [self.location(commit.version) for commit in commits]
-        newest = commits[-1].version
-        if newest not in self._schemas:
-            self._schemas[newest] = self.spark.read.parquet(folders[-1]).schema
-        columns = [field for field in self._schemas[newest] if field.name != _DELETED]
-        schema = StructType(columns).add(_DELETED, BooleanType()).add(VERSION, LongType())
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        schema = self._schema(commits[-1]).add(_DELETED, BooleanType()).add(VERSION, LongType())
+        reader = self.spark.read.schema(schema).option("basePath", self._versions)
+        return reader.parquet(*(self.location(commit.version) for commit in commits))
 
     def replace(self, rows: DataFrame, label: str = "") -> "Table":
         """Make ``rows`` the whole table."""
-        self._write(rows, _FULL, label)
+        self._write(rows, FULL, label)
         return self
 
     def append(self, rows: DataFrame, label: str = "") -> "Table":
         """Add rows. If the table has a key, the caller sees to it that theirs are new."""
-        self._write(rows, _APPEND, label)
+        if not self.latest():
+            return self.replace(rows, label)
+        self._write(rows, APPEND, label)
         return self._compact_if_due()
 
     def upsert(self, rows: DataFrame, label: str = "", delete: Column | None = None) -> "Table":
@@ -151,45 +133,96 @@ class Table:
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        if not self.commits():
+        if not self.latest():
             return self.replace(rows.where(~deleted), label)
-        self._write(rows.withColumn(_DELETED, deleted), _UPSERT, label)
+        self._write(rows.withColumn(_DELETED, deleted), UPSERT, label)
         return self._compact_if_due()
 
+    def _schema(self, commit: Commit) -> StructType:
+        if commit.version not in self._schemas:
+            stored = self.spark.read.parquet(self.location(commit.version))
+            self._schemas[commit.version] = stored.schema
+        fields = self._schemas[commit.version]
+        return StructType([field for field in fields if field.name not in (_DELETED, _SLOT)])
+
+    def _merged(self, live: list[Commit], keys: DataFrame | None = None) -> DataFrame:
+        """The base with the changes applied, for all keys or only the given ones."""
+        first, key = live[0], live[0].key.split("-")
+        schema = self._schema(first).add(_SLOT, IntegerType())
+        base = read_bucketed(self.spark, self.location(first.version), schema, key, first.buckets)
+        if keys is not None:
+            keys = keys.select(*(F.col(name).cast(schema[name].dataType) for name in key))
+            slots = keys.select(F.collect_set(_slot(key)).cast("string")).first()[0].strip("[]")
+            keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+            base = base.where(f"{_SLOT} IN ({slots or 'NULL'})").join(keys, key, "left_semi")
+        if len(live) == 1:
+            return base.select(*self._schema(first).names)
+        changed = self.scan(live[1:])
+        changed = changed if keys is None else changed.join(keys, key, "left_semi")
+        current = _newest(changed, key).where(f"{_DELETED} IS NOT TRUE")
+        columns = self._schema(live[-1]).names
+        return current.select(*columns).union(base.join(changed, key, "left_anti").select(*columns))
+
     def _compact_if_due(self) -> "Table":
-        """Fold the piled-up changes of a keyed table into a full version, to keep reads cheap."""
-        if self.key and len(_live(self.commits())) > self.compact_after:
-            self.replace(self.read().hint("rebalance").sortWithinPartitions(*self.key))
+        """Fold the newest versions into one, back to the first that is over twice their size.
+
+        A row is thus rewritten only when the data around it has grown by half.
+        """
+        live = self._log.live() if self.key else []
+        if len(live) <= self.compact_after:
+            return self
+        sizes = [Folder(self.spark, self.location(commit.version)).size() for commit in live]
+        first = (len(live) - 1) // 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._schemas.clear()
+        if first == 0:
+            return self.replace(self._merged(live))
+        folded = _newest(self.scan(live[first:]), self.key).drop(VERSION)
+        self._write(folded, FOLDED, "", live[first].replaces_from)
         return self
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        key = "-".join(self.key)
-        marker = f"{kind}.{key}.{label}"
-        if not re.fullmatch(MARKER_NAME, marker):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        commits = self.commits()
-        if label and any(commit.label == label for commit in commits):
+    def _write(self, rows: DataFrame, kind: str, label: str, replaces_from: int = 0) -> None:
+        if label and self.labelled(label):
             return
-        if commits and kind != _FULL and commits[-1].key != key:
-            raise ValueError(f"{self.path} has the key {commits[-1].key!r}, not {key!r}")
+        key, latest = "-".join(self.key), self.latest()
+        if kind != FULL and latest.key != key:
+            raise ValueError(f"{self.path} has the key {latest.key!r}, not {key!r}")
 
-        version = commits[-1].version + 1 if commits else 1
-        while self._folder.contains(f"{VERSION}={version}"):
+        version = latest.version + 1 if latest else 1
+        while self._folder.contains(f"{_VERSIONS}/{VERSION}={version}"):
             version += 1
-        rows.write.options(**self.options).mode("errorifexists").parquet(self.location(version))
-        if self.commits() != commits:
+        buckets = shuffle_partitions(self.spark) if key and kind == FULL else 0
+        if buckets:
+            slotted = rows.withColumn(_SLOT, _slot(self.key))
+            write_bucketed(slotted, self.location(version), self.key, buckets, [_SLOT, *self.key])
+        else:
+            self._write_plain(rows, self.location(version))
+        if self.latest() != latest:
             raise RuntimeError(f"another job wrote to {self.path} in the meantime")
-        self._folder.touch(f"{_COMMITS}/{version:010d}.{marker}")
+        replaces_from = 1 if kind == FULL else replaces_from or version
+        self._log.add(Commit(version, replaces_from, kind, buckets, key, label))
         self._schemas[version] = rows.schema
 
+    def _write_plain(self, rows: DataFrame, location: str) -> None:
+        rows.write.parquet(location, "errorifexists", self.partition_by)
+        if self.partition_by and not Folder(self.spark, location).has_subfolders():
+            # No rows make no partitions, and a reader needs one file to learn the columns from.
+            rows.limit(0).write.parquet(location, "append")
+
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read the :class:`Table` at ``path``, or plain Parquet if that is what lies there."""
     table = Table(spark, path)
-    return table.read() if table.commits() else spark.read.parquet(path)
+    return table.read() if table.latest() else spark.read.parquet(path)
+
+
+def _slot(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_SLOTS)).cast("int")
 
 
-def _live(commits: list[Commit]) -> list[Commit]:
-    """The last full version and the changes since."""
-    start = max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-    return commits[start:]
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of scanned changes, each key's rows from the last version that has the key."""
+    newest = F.max(VERSION).over(Window.partitionBy(*key))
+    marked = changes.withColumn(VERSION, F.when(F.col(VERSION) == newest, F.col(VERSION)))
+    return marked.where(F.col(VERSION).isNotNull())

@@ -6,6 +6,8 @@ policy does.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, to a reliable checkpoint, and continue from there."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows at hand for one short step. Lost parts are recomputed, and no file stays."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

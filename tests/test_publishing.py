@@ -8,6 +8,7 @@ import pytest
 
 from basketindex.operators import reports
 from basketindex.operators.forecast import seasonal_forecast
+from basketindex.operators.spending import categorize
 from basketindex.plans.publishing import Charts, Dashboard, export_ordered_index
 from basketindex.queries import dashboard
 from basketindex.queries.dataset import Dataset
@@ -34,6 +35,31 @@ def test_lookups_see_only_complete_editions(spark, odd_dir, tmp_path, stopped_be
     assert all(rows.isEmpty() for rows in published.card("200"))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_lookup_opens_one_partition_and_a_busy_card_is_split(spark, sample_dir, tmp_path):
+    data = Dataset(spark, sample_dir)
+    card = "if(pmod(hash(trans_date), 3) = 0, 'busy', cc_num) AS cc_num"
+    purchases = categorize(data.transactions.selectExpr("trans_date", card, "category", "amt"))
+    published = Dashboard(spark, str(tmp_path)).publish(purchases, data.prices)
+    files = list(tmp_path.glob("*/_versions/*/card_shard=*/*.parquet"))
+    own = [file for file in files if "busy" in pq.ParquetFile(file).read()["cc_num"].to_pylist()]
+    (partition,) = {file.parent.name for file in own}
+    assert sum("transactions" in file.parts for file in own) >= 3
+
+    for file in files:
+        if file.parent.name != partition:
+            file.write_text("Corrupted on purpose, so that opening it fails.")
+    view = published.card("busy")
+    assert all(rows.collect() for rows in view)
+    assert_same_rows(view.purchases, reports.for_card(purchases, "busy"))
+
+
+def test_an_empty_edition_can_be_read_by_others(spark, empty_dir, tmp_path):
+    data = Dataset(spark, empty_dir)
+    Dashboard(spark, str(tmp_path)).publish(data.purchases, data.prices)
+    assert all(rows.isEmpty() for rows in Dashboard(spark, str(tmp_path)).card("1"))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_charts_hold_the_reports_but_no_card_number(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)

@@ -1,11 +1,14 @@
 """Stored tables: all-or-nothing writes, retries, upserts and compaction."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from basketindex.sources.commit_log import FOLDED, FULL, UPSERT, Commit, CommitLog
+from basketindex.sources.folders import Folder
 from basketindex.sources.tables import Table, read_stored
 from basketindex.sources.workspace import new_work_folder
 from tests.support import assert_same_rows, frame
@@ -82,6 +85,66 @@ def test_changes_must_use_the_key_of_the_table(spark, tmp_path, rows):
         Table(spark, str(tmp_path)).append(rows(("a", 2)))
 
 
+def test_a_plain_read_cannot_mix_versions(spark, tmp_path, rows):
+    Table(spark, str(tmp_path)).replace(rows(("a", 1))).replace(rows(("a", 2)))
+    for recursive in (False, True):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(str(tmp_path), recursiveFileLookup=recursive)
+
+
+@pytest.fixture
+def large(spark, tmp_path):
+    base = spark.range(400_000).selectExpr("string(id) AS k", "int(id) AS v")
+    return Table(spark, str(tmp_path / "it's large"), key=["k"]).replace(base)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_base_is_pruned_and_never_shuffled(spark, large, rows, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "999"})
+    large.upsert(rows(("7", -7), ("new", 1)))
+    found = large.matching(rows(("7", 0), ("8", 0), ("absent", 0)))
+    assert_same_rows(found, [("7", -7), ("8", 8)])
+    for result in (large.read(), found):
+        result.explain()
+        plan = capsys.readouterr().out
+        above, scan = re.search(r"(?s).*(SortMergeJoin[^\n]*LeftAnti.*?)(FileScan[^\n]*)", plan).groups()
+        assert "Exchange" not in above and "Bucketed: true" in scan
+    assert re.search(r"PushedFilters: .*In\(key_slot", scan)
+    assert not [table for table in spark.catalog.listTables() if "basketindex" in table.name]
+
+
+def test_fifty_small_batches_never_rewrite_the_base(large, rows):
+    for batch in range(50):
+        changes = rows((str(batch), None), ("counter", batch), (f"new-{batch}", 0))
+        large.upsert(changes, delete=F.col("v").isNull())
+    kinds = [commit.kind for commit in large.commits()]
+    assert kinds.count(FULL) == 1 and FOLDED in kinds
+    assert len(kinds) - len(large.superseded()) <= large.compact_after
+    totals = large.read().selectExpr("count(*)", "sum(v)")
+    assert_same_rows(totals, [(400_001, sum(range(50, 400_000)) + 49)])
+
+
+def test_an_old_table_needs_no_more_listing_than_a_young_one(spark, tmp_path, monkeypatch):
+    log, listed, markers_in = CommitLog(Folder(spark, str(tmp_path))), [], Folder.markers_in
+
+    def touch(_, name):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+
+    def counting(folder, name):
+        listed.extend(found := markers_in(folder, name))
+        return found
+
+    monkeypatch.setattr(Folder, "touch", touch)
+    monkeypatch.setattr(Folder, "markers_in", counting)
+    log.add(Commit(1, 1, FULL, 8, "k", ""))
+    for version in range(2, 12_000):
+        log.add(Commit(version, 2 if version == 11_990 else version, UPSERT, 0, "k", f"b{version}"))
+    assert [commit.version for commit in log.live()] == [1, *range(11_990, 12_000)]
+    assert (log.labelled("b77").version, log.labelled("b0")) == (77, None)
+    assert len(listed) < 1000
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark, "job"), new_work_folder(spark, "job")
     assert first != second
