@@ -26,6 +26,10 @@ SCHEMAS = {
     "bucket_overrides": "raw_code string, new_bucket string",
 }
 
+BYTES_PER_BATCH = 64 << 30
+# By default Spark silently skips a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file or a folder of them."""
@@ -37,7 +41,12 @@ def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_input(spark: SparkSession, name: str, path: str, files_per_batch: int) -> DataFrame:
-    """Watch a folder for new Parquet files of the input table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def stream_input(
+    spark: SparkSession, name: str, path: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Watch a folder for new Parquet files of the input table ``name``.
+
+    A file counts however old its modification time is. A batch has at least one file.
+    """
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

@@ -5,26 +5,30 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from basketindex.sources.inputs import read_input, stream_input
+from basketindex.sources.folders import Folder
+from basketindex.sources.inputs import BYTES_PER_BATCH, read_input, stream_input
 from basketindex.sources.workspace import new_work_folder
 
 _MAX_ROWS_PER_FILE = 500_000
 
 
-def replay(spark: SparkSession, name: str, path: str, batches: int = 3) -> DataFrame:
-    """All rows of the input table ``name`` at ``path``, as a stream of several batches.
+def replay(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    min_batches: int = 3,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """All rows of the input table ``name`` at ``path``, in batches of at most ``bytes_per_batch``.
 
-    A table of many files is streamed where it lies. One with too few files to make ``batches``
-    batches is first cut into smaller ones in the shared folder.
+    A stream cannot split a file, so the table is first cut into small ones in the shared folder.
+    Files that are known to be small can be streamed where they lie, with ``stream_input``.
     """
-    rows = read_input(spark, name, path)
-    files = len(rows.inputFiles())
-    if files < max(2 * batches - 1, 2):
-        path = new_work_folder(spark, f"{name}-replay")
-        rows_per_file = min(math.ceil(rows.count() / batches / 2), _MAX_ROWS_PER_FILE)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(read_input(spark, name, path).inputFiles())
-    return stream_input(spark, name, path, files_per_batch=math.ceil(files / batches))
+    rows, landing = read_input(spark, name, path), new_work_folder(spark, f"{name}-replay")
+    rows_per_file = min(math.ceil(rows.count() / min_batches), _MAX_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+    share = math.ceil(Folder(spark, landing).size() / min_batches)
+    return stream_input(spark, name, landing, min(share, bytes_per_batch))
 
 
 def drain(writer: DataStreamWriter) -> None:

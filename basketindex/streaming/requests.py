@@ -5,8 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketindex.operators import scenario
 from basketindex.sources.tables import Table
-from basketindex.sources.workspace import materialize
-from basketindex.streaming.sinks import writer_for
+from basketindex.sources.workspace import cached, materialize
+from basketindex.streaming.sinks import stateful_writer_for
 
 
 def answer_requests(
@@ -14,16 +14,17 @@ def answer_requests(
 ) -> DataStreamWriter:
     """Answer each request once, from its card's last index month as of the stream's start.
 
-    The stored answers are the memory of what has been asked, so a repeat is recognised however
-    late it comes, and an answer stands even if the stream is restarted on newer data.
+    The stream's state remembers every request id, so a repeat is recognised however late it
+    comes, and no batch reads the stored answers. An answer stands after a restart on newer data.
     """
     latest = materialize(scenario.exposures(weights, prices).where("next_month IS NULL"))
     table = Table(requests.sparkSession, output_path, key=["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        asked = materialize(batch.distinct())
-        answers = scenario.answer_latest(asked, latest)
-        new = answers.join(table.matching(asked), "request_id", "left_anti")
-        table.append(new, f"batch-{batch_id}")
+        with cached(batch) as asked:
+            # The state advances only if the whole batch is read, even when its write is skipped.
+            asked.count()
+            table.append(scenario.answer_latest(asked, latest), f"batch-{batch_id}")
 
-    return writer_for(requests, output_path).foreachBatch(answer)
+    first_time = requests.dropDuplicates(["request_id"])
+    return stateful_writer_for(first_time, output_path).foreachBatch(answer)

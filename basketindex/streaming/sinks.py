@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketindex.sources.tables import Table
-from basketindex.sources.workspace import materialize
+from basketindex.sources.workspace import cached
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def writer_for(stream: DataFrame, output_path: str) -> DataStreamWriter:
@@ -14,6 +18,19 @@ def writer_for(stream: DataFrame, output_path: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{output_path}/_stream")
 
 
+def stateful_writer_for(stream: DataFrame, output_path: str) -> DataStreamWriter:
+    """A writer for a stream whose state only grows, and so has to live outside the heap.
+
+    Spark takes the state store from the session. This selects RocksDB there, with checkpoints of
+    only the changes, unless the session has made those choices itself.
+    """
+    settings = stream.sparkSession.conf
+    for name, value in {_STATE_STORE: _ROCKSDB, _CHANGELOGS: "true"}.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
+    return writer_for(stream, output_path)
+
+
 def upsert_updates(aggregate: DataFrame, table: Table) -> DataStreamWriter:
     """Mirror a streaming aggregation in a keyed table, writing only the groups that changed.
 
@@ -23,7 +40,7 @@ def upsert_updates(aggregate: DataFrame, table: Table) -> DataStreamWriter:
     def write(updates: DataFrame, _batch_id: int) -> None:
         table.upsert(updates)
 
-    return writer_for(aggregate, table.path).outputMode("update").foreachBatch(write)
+    return stateful_writer_for(aggregate, table.path).outputMode("update").foreachBatch(write)
 
 
 def merge_batches(
@@ -40,7 +57,7 @@ def merge_batches(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summary = materialize(summarise(batch))
-        table.upsert(merge(summary, table.matching(summary)), f"batch-{batch_id}")
+        with cached(summarise(batch)) as summary:
+            table.upsert(merge(summary, table.matching(summary)), f"batch-{batch_id}")
 
     return writer_for(stream, table.path).foreachBatch(write)

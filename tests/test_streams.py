@@ -1,6 +1,9 @@
-"""Each stream is killed in its second batch, restarted, and later given more files."""
+"""Each stream is killed in its second batch, restarted, and later given files dated back."""
 
+import os
+import time
 from functools import partialmethod
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,12 +47,13 @@ JOBS = {
 }
 
 
-def deliver(data_dir, name, landing, parts):
+def deliver(data_dir, name, landing, parts, days_back=0):
     """Put some of five interleaved parts of a table into the landing folder."""
     table = pq.read_table(input_path(data_dir, name))
     landing.mkdir(exist_ok=True)
     for part in parts:
         pq.write_table(table.take(list(range(part, len(table), 5))), landing / f"{part}.parquet")
+        os.utime(landing / f"{part}.parquet", (time.time() - days_back * 86_400,) * 2)
 
 
 @pytest.mark.parametrize("table_was_written", [False, True])
@@ -61,8 +65,8 @@ def test_a_restart_loses_and_repeats_nothing(
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     write = Table._write
 
-    def run(files_per_batch):
-        stream = stream_input(spark, source, str(landing), files_per_batch)
+    def run(bytes_per_batch):
+        stream = stream_input(spark, source, str(landing), bytes_per_batch)
         drain(start(stream, Dataset(spark, odd_dir), output))
 
     def dying_write(table, *arguments):
@@ -75,11 +79,11 @@ def test_a_restart_loses_and_repeats_nothing(
     deliver(odd_dir, source, landing, [4, 2, 0])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(Table, "_write", dying_write)
-        run(files_per_batch=1)
+        run(bytes_per_batch=1)
     assert not read(spark, output).isEmpty()
 
-    deliver(odd_dir, source, landing, [3, 1])
-    run(files_per_batch=3)
+    deliver(odd_dir, source, landing, [3, 1], days_back=365)
+    run(bytes_per_batch=1 << 30)
     assert_matches_sql(read(spark, output), sql_for(result), odd_dir)
 
 
@@ -97,11 +101,11 @@ def test_lines_reach_the_table_or_the_quarantine_once(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
 
     def stream():
-        return stream_input(spark, "export_lines", str(landing), files_per_batch=1)
+        return stream_input(spark, "export_lines", str(landing), bytes_per_batch=1)
 
     deliver(odd_dir, "export_lines", landing, [0, 1])
     drain(loads.load_lines(stream(), output))
-    deliver(odd_dir, "export_lines", landing, [2, 3, 4])
+    deliver(odd_dir, "export_lines", landing, [2, 3, 4], days_back=365)
     with pytest.raises(StreamingQueryException):
         drain(loads.load_lines(stream().where("assert_true(line_id != 43) IS NULL"), output))
     drain(loads.load_lines(stream(), output))
@@ -111,14 +115,40 @@ def test_lines_reach_the_table_or_the_quarantine_once(spark, odd_dir, tmp_path):
     assert_matches_sql(set_aside, sql_for("rejected_lines"), odd_dir)
 
 
-@pytest.mark.parametrize("in_parts", [False, True])
-def test_a_replay_delivers_all_rows_in_several_batches(spark, odd_dir, tmp_path, in_parts):
+def batch_sizes(stream, tmp_path):
+    sizes = []
+    writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    drain(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    return sizes
+
+
+@pytest.mark.parametrize("in_parts, batches", [(False, 3), (True, 5)])
+def test_a_replay_delivers_all_rows_in_several_batches(
+    spark, configure, odd_dir, tmp_path, in_parts, batches
+):
+    configure({"spark.sql.files.minPartitionNum": "5"})
     path = input_path(odd_dir, "shock_requests")
     if in_parts:
         deliver(odd_dir, "shock_requests", tmp_path / "parts", range(5))
         path = str(tmp_path / "parts")
-    sizes = []
-    writer = replay(spark, "shock_requests", path).writeStream
-    writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
-    drain(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
-    assert len(sizes) == 3 and sum(sizes) == 400
+    sizes = batch_sizes(replay(spark, "shock_requests", path), tmp_path)
+    assert len(sizes) == batches and sum(sizes) == 400
+
+
+def test_the_batches_of_a_replay_are_bounded_in_bytes(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketindex.streaming.replay._MAX_ROWS_PER_FILE", 40)
+    stream = replay(spark, "shock_requests", input_path(odd_dir, "shock_requests"), bytes_per_batch=1)
+    assert batch_sizes(stream, tmp_path) == [40] * 10
+
+
+@pytest.mark.parametrize("result", JOBS)
+def test_state_is_in_rocksdb_and_batches_leave_nothing_behind(spark, odd_dir, tmp_path, result):
+    source, start, _ = JOBS[result]
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    data, shared = Dataset(spark, odd_dir), Path(spark.conf.get("spark.checkpoint.dir"))
+    writer = start(data.stream(source), data, str(tmp_path))
+    before = set(shared.glob("*/*"))
+    drain(writer)
+    assert set(shared.glob("*/*")) == before
+    if (tmp_path / "_stream" / "state").exists():
+        assert "RocksDBStateStoreProvider" in (tmp_path / "_stream" / "offsets" / "0").read_text()
