@@ -22,7 +22,7 @@ def spending_profiles(purchases: DataFrame) -> DataFrame:
 
 
 def nearest_peers(
-    profiles: DataFrame, count: int = 5, orderings: int | None = None, block_size: int = 1024
+    profiles: DataFrame, count: int = 5, orderings: int = 10, block_size: int = 1024
 ) -> DataFrame:
     """The ``count`` approximately nearest peers of every card, by Euclidean distance.
 
@@ -32,28 +32,23 @@ def nearest_peers(
     Neighbours that one cut separates almost always share a block in another ordering.
 
     Every card takes part in every ordering. Blocks are cut by position, so the work is linear in
-    the cards and stays even when millions of them have the same profile. Up to ``block_size``
-    cards the result is exact; beyond, more ``orderings`` buy more accuracy. By default their
-    number grows slowly with the cards, so that about 99% of the peers are at most a tenth farther
-    away than the true ones.
+    the cards and stays even when millions of them have the same profile. More ``orderings``
+    buy more accuracy. With the default, about 99% of the peers of 50,000 cards are at most a
+    tenth farther away than the true ones.
     """
     if count < 1 or block_size < 2 * (count + 1):
         raise ValueError("count must be at least 1, and block_size at least 2 * (count + 1)")
     profiles = materialize(profiles.select("cc_num", "profile"))
     cards = max(profiles.count(), 1)
     blocks = math.ceil(cards / block_size)
-    orderings = orderings or 3 + math.ceil(math.log10(cards))
 
-    if blocks == 1:
-        blocked = profiles.withColumn("block", F.lit(0))
-    else:
-        keyed = profiles.mapInArrow(
-            partial(on_curves, orderings),
-            "cc_num string, profile array<double>, ordering long, curve_key binary",
-        )
-        placed = with_position(keyed, ["ordering", "curve_key", "cc_num"], "position")
-        block = F.expr(f"cast(position AS decimal(19, 0)) * {blocks} DIV {cards}")
-        blocked = placed.select("cc_num", "profile", block.alias("block"))
+    keyed = profiles.mapInArrow(
+        partial(on_curves, orderings),
+        "cc_num string, profile array<double>, ordering long, curve_key binary",
+    )
+    placed = with_position(keyed, ["ordering", "curve_key", "cc_num"], "position")
+    block = F.expr(f"cast(position AS decimal(19, 0)) * {blocks} DIV {cards}")
+    blocked = placed.select("cc_num", "profile", block.alias("block"))
 
     def search_block(block: pa.Table) -> pa.Table:
         return nearest_in_block(block, count)

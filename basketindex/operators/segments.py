@@ -76,12 +76,13 @@ def _splitting_centre(profiles: DataFrame, centres: Centres, widest: Row) -> lis
 
 
 def segment(
-    profiles: DataFrame, count: int = 6, tolerance: float = 0.01, max_passes: int = 100
+    profiles: DataFrame, count: int = 6, tolerance: float = 0.01, max_passes: int = 1000
 ) -> DataFrame:
     """Add each card's ``segment`` and its ``distance`` to that segment's mean profile.
 
     While there are fewer than ``count`` segments, the most scattered one is split. Passes go on
-    until at most the fraction ``tolerance`` of the cards is nearer to another segment's mean.
+    until at most the fraction ``tolerance`` of the cards is nearer to another segment's mean. It
+    raises an error if ``max_passes`` are not enough.
     """
     if count < len(BUCKET_COLUMNS):
         raise ValueError(f"there must be at least one segment per bucket, not {count} in all")
@@ -89,7 +90,9 @@ def segment(
     centres = [[float(name == own) for name in BUCKET_COLUMNS] for own in BUCKET_COLUMNS]
     groups = _summarise(profiles, centres, centres)
 
-    for _ in range(max_passes if groups else 0):
+    for _ in range(max_passes):
+        if not groups:
+            break
         means = [group.mean for group in groups]
         divisible = [group for group in groups if group.variance > _NOISE]
         growing = len(groups) < count and divisible
@@ -101,6 +104,8 @@ def segment(
         if moved <= tolerance and not growing:
             break
         centres, groups = means, regrouped
+    else:
+        raise RuntimeError(f"the segments have not settled after {max_passes} passes")
 
     means = dict(enumerate(centres)) | {group.segment: group.mean for group in groups}
     distance = F.sqrt(F.get(_squared_distances(list(means.values())), "segment"))

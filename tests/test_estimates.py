@@ -12,7 +12,7 @@ from basketindex.operators.imputation import impute_categories
 from basketindex.queries import cohorts, inflation
 from basketindex.queries.dataset import Dataset
 from basketindex.taxonomy import BUCKET_COLUMNS, FINE_CATEGORIES, FINE_CATEGORY_OF_CODE
-from tests.support import ask_duckdb, assert_same_rows, frame, rows_of
+from tests.support import ask_duckdb, assert_same_rows, at, frame, rows_of, write_tables
 
 PROFILES = "cc_num string, " + ", ".join(f"{name} double" for name in BUCKET_COLUMNS)
 LINES = "line_id bigint, merchant string, category string, amt double"
@@ -108,13 +108,35 @@ def share_of_near_peers(profiles, found, stretch):
     return np.mean(near)
 
 
-def test_peers_are_exact_for_few_cards(spark, folder):
+def profiles_in(folder):
     spend = {}
     select = "SELECT cc_num, fine_category, sum(spend) FROM purchase_facts GROUP BY ALL"
     for card, category, amount in ask_duckdb(folder, select):
         spend.setdefault(card, np.zeros(12))[[*FINE_CATEGORIES, None].index(category)] = amount
-    profiles = {card: amounts / amounts.sum() for card, amounts in spend.items()}
-    assert share_of_near_peers(profiles, cohorts.similar_baskets(spark, folder), stretch=1) == 1
+    return {card: amounts / amounts.sum() for card, amounts in spend.items()}
+
+
+def test_peers_are_exact_for_few_cards(spark, folder):
+    found = cohorts.similar_baskets(spark, folder)
+    assert share_of_near_peers(profiles_in(folder), found, stretch=1) == 1
+
+
+def test_similar_baskets_are_near_over_several_blocks(spark, tmp_path):
+    amounts = np.random.default_rng(0).exponential(size=(4200, len(FINE_CATEGORY_OF_CODE)))
+    rows = [
+        (at("2020-01-01"), str(card), code, amount)
+        for card, own in enumerate(amounts)
+        for code, amount in zip(FINE_CATEGORY_OF_CODE, own)
+    ]
+    folder = write_tables(tmp_path, transactions_raw=rows)
+    found = cohorts.similar_baskets(spark, folder)
+    assert share_of_near_peers(profiles_in(folder), found, stretch=1.1) > 0.99
+
+
+def test_segments_that_have_not_settled_are_refused(spark, sample_dir):
+    profiles = segments.bucket_profiles(Dataset(spark, sample_dir).spending)
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments.segment(profiles, max_passes=1)
 
 
 def test_peers_are_near_when_a_third_of_many_cards_are_equal(spark, configure):
