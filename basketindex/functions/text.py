@@ -17,6 +17,11 @@ _FIELD_CONTENT = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+'
 
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?+\z"
+_MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+_LOOSE_TIME = (
+    r"\A(?:(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})"
+    r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?+)?+)?+\z"
+)
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -45,3 +50,9 @@ def parse_decimal(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """A real calendar time written as ``yyyy-MM-dd``, optionally with ``HH:mm:ss``."""
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+
+
+def parse_loose_time(text: Column) -> Column:
+    """As :func:`parse_time`, but also ``M/d/yyyy``, no seconds, or a fraction cut to microseconds."""
+    iso = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
+    return F.when(text.rlike(_LOOSE_TIME), iso.try_cast("timestamp_ntz"))

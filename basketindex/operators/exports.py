@@ -1,8 +1,8 @@
 """Turn lines of CSV exports into transactions, and account for the lines that fail."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketindex.functions.evaluation import computed_once
@@ -18,32 +18,40 @@ from basketindex.taxonomy import FINE_CATEGORY_OF_CODE, MISSING_TEXT
 
 TRANSACTION_COLUMNS = ("trans_date", "cc_num", "category", "amt")
 _TIME_FIELD = "trans_date_trans_time"
+_NEEDED_FIELDS = (_TIME_FIELD, "cc_num", "category", "amt")
 _ORIGIN = ("line_id", "file_name", "received_at")
 
 
-def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame,
+    extra_fields: Sequence[str] = (),
+    also: Sequence[str] = (),
+    read_time: Callable[[Column], Column] = parse_time,
+) -> DataFrame:
     """Read every line under its own header and judge it.
 
     Adds the transaction columns, any ``extra_fields`` (null if empty or absent) and ``reason``:
     null for a good line, otherwise ``malformed``, ``bad_date`` or ``bad_amount``. Card numbers
-    and codes stay verbatim, except that an empty one becomes ``nan``.
+    and codes stay verbatim, except that an empty one becomes ``nan``. Of the input's other
+    columns, those in ``also`` are kept.
     """
+    carried = (*_ORIGIN, *also)
     line, names, fields = F.col("line_text"), F.col("names"), F.col("fields")
     split = lines.select(
-        *_ORIGIN,
+        *carried,
         line,
         split_fields(F.col("header_text")).alias("names"),
         split_fields(line).alias("fields"),
     )
-    wanted = (_TIME_FIELD, "cc_num", "category", "amt", *extra_fields)
+    wanted = (*_NEEDED_FIELDS, *extra_fields)
     picked = split.select(
-        *_ORIGIN,
+        *carried,
         line,
         (~is_well_quoted(line) | (F.size(fields) > F.size(names))).alias("malformed"),
         *(field_named(name, names, fields).alias(name) for name in wanted),
     )
     typed = picked.withColumns(
-        {"trans_date": parse_time(F.trim(_TIME_FIELD)), "amt": parse_decimal(F.trim("amt"))}
+        {"trans_date": read_time(F.trim(_TIME_FIELD)), "amt": parse_decimal(F.trim("amt"))}
     )
     reason = """CASE WHEN malformed THEN 'malformed'
                      WHEN trans_date IS NULL THEN 'bad_date'
@@ -56,7 +64,13 @@ def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
         **{name: F.nullif(F.col(name), F.lit("")) for name in extra_fields},
         reason=F.expr(reason),
     )
-    return typed.select(*_ORIGIN, line, results)
+    return typed.select(*carried, line, results)
+
+
+def incomplete_headers(headers: DataFrame) -> DataFrame:
+    """The rows whose ``header_text`` lacks a field of a transaction, with the ``missing`` names."""
+    missing = F.array_except(F.lit(list(_NEEDED_FIELDS)), split_fields(F.col("header_text")))
+    return headers.withColumn("missing", missing).where(F.size("missing") > 0)
 
 
 def good_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:

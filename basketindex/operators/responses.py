@@ -1,12 +1,14 @@
 """Validate saved answers of the price service and flatten them to monthly observations."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketindex.functions.evaluation import computed_once
 from basketindex.functions.lookups import look_up
+from basketindex.functions.months import is_before
 from basketindex.functions.text import parse_decimal
 from basketindex.sources.workspace import materialize
 from basketindex.taxonomy import BUCKET_OF_SERIES, DEFAULT_BUCKET, NATIONAL_SERIES
@@ -14,17 +16,19 @@ from basketindex.taxonomy import BUCKET_OF_SERIES, DEFAULT_BUCKET, NATIONAL_SERI
 FIRST_YEAR, LAST_YEAR = 2018, 2030
 
 _ENTRY = "struct<year: string, period: string, value: string>"
-_RESULTS = f"struct<series: array<struct<seriesID: string, data: array<{_ENTRY}>>>>"
+_SERIES = f"struct<seriesID: string, data: array<{_ENTRY}>>"
 
 # Spark's JSON readers stop after the first value and ignore what follows it. So a body is parsed
 # inside an array, followed by a seal: the seal comes second only if the body is exactly one value.
-_OPENING, _SEAL = '{"parts": [', ', {"end_of_body": true}]}'
-_PARTS = f"array<struct<Results: {_RESULTS}, end_of_body: boolean>>"
+# The seal is the body's own hash, which no body can contain.
+_PART = "struct<Results: struct<series: array<{}>>, seal: string>"
+_PARTS = f"array<{_PART.format(_SERIES)}>"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_STANDARD_SQL = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def judge(responses: DataFrame) -> DataFrame:
@@ -33,17 +37,27 @@ def judge(responses: DataFrame) -> DataFrame:
     The other verdicts are ``http_error``, ``bad_json`` and ``no_results``.
     """
     body = F.when(F.col("http_status") < 400, F.col("body_text"))
-    sealed = F.concat(F.lit(_OPENING), body, F.lit(_SEAL))
+    sealed = F.concat(F.lit('{"parts": ['), body, F.lit(', {"seal": "'), "seal", F.lit('"}]}'))
     parsed = F.from_json(sealed, f"parts {_PARTS}, misfit string", _STANDARD_JSON)
 
     # from_json does not tell bad syntax from a value of the wrong type, and drops a whole array
     # for one bad element. The few bodies it stumbles over go to the slower variant reader, which
-    # is exact, except that it refuses repeated keys.
+    # is exact, except that it refuses repeated keys. Those are read one element at a time.
+    by_element = f"""
+        transform(from_json(parsed.misfit, 'parts array<string>', {_STANDARD_SQL}).parts, text ->
+            transform(array(from_json(text, '{_PART.format("string")}')), part -> struct(
+                struct(transform(part.Results.series, one -> struct(
+                    from_json(one, 'seriesID string').seriesID AS seriesID,
+                    transform(from_json(one, 'data array<string>').data,
+                              entry -> from_json(entry, '{_ENTRY}')) AS data
+                )) AS series) AS Results,
+                part.seal AS seal))[0])"""
     parts = f"""
         if(parsed.misfit IS NULL, parsed.parts, coalesce(
             try_variant_get(try_parse_json(parsed.misfit), '$.parts', '{_PARTS}'),
-            if(json_object_keys(parsed.misfit) IS NULL, NULL, parsed.parts)))"""
-    complete = "array_size(parts) = 2 AND get(parts, 1).end_of_body"
+            if(json_object_keys(parsed.misfit) IS NULL, NULL, {by_element})
+        ))"""
+    complete = "array_size(parts) = 2 AND get(parts, 1).seal = seal"
     verdict = f"""
         CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
              WHEN ({complete}) IS NOT TRUE THEN 'bad_json'
@@ -51,7 +65,8 @@ def judge(responses: DataFrame) -> DataFrame:
              ELSE 'ok' END"""
     series = f"if({verdict} = 'ok', get(parts, 0).Results.series, NULL)"
     return (
-        responses.withColumn("parsed", parsed)
+        responses.withColumn("seal", F.md5(body))
+        .withColumn("parsed", parsed)
         .withColumn("parts", F.expr(parts))
         .select(*responses.columns, computed_once(verdict=F.expr(verdict), series=F.expr(series)))
     )
@@ -118,6 +133,22 @@ def latest_values(observed: DataFrame) -> DataFrame:
     return observed.groupBy("obs_month", "series_id", "category").agg(newest.alias("obs_value"))
 
 
+def fetched_before(responses: DataFrame, day: date | None) -> DataFrame:
+    """The responses fetched before the start of a day; without a day, all of them."""
+    return responses.where(is_before("fetched_at", day)) if day else responses
+
+
+def chosen_observations(
+    responses: DataFrame,
+    series_ids: Sequence[str] = NATIONAL_SERIES,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """The :func:`observations` of the chosen series and years."""
+    chosen = F.col("series_id").isin(list(series_ids)) & in_years(first_year, last_year)
+    return observations(responses).where(chosen)
+
+
 def price_series(
     responses: DataFrame,
     series_ids: Sequence[str] = NATIONAL_SERIES,
@@ -125,8 +156,7 @@ def price_series(
     last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """The monthly price table of the chosen series and years, in the shape of ``cpi_series``."""
-    chosen = F.col("series_id").isin(list(series_ids)) & in_years(first_year, last_year)
-    return latest_values(observations(responses).where(chosen))
+    return latest_values(chosen_observations(responses, series_ids, first_year, last_year))
 
 
 def faults(

@@ -5,28 +5,65 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from basketindex.operators import exports, prices, responses
-from basketindex.sources.export_files import read_export_files
+from basketindex.operators.recovery import recover_lines
+from basketindex.sources.export_files import read_export_files, read_export_headers
 from basketindex.sources.tables import Table
 from basketindex.sources.workspace import materialize
 from basketindex.taxonomy import NATIONAL_SERIES
 
 
+class ExportLoadError(RuntimeError):
+    """An export file lacks a column that the loader needs."""
+
+
 class PriceLoadError(RuntimeError):
     """The saved price responses are not good enough to go on."""
 
 
 def load_transactions(
-    spark: SparkSession, csv_path: str, output_path: str, label: str = ""
+    spark: SparkSession,
+    csv_path: str,
+    output_path: str,
+    label: str = "",
+    strict: bool = False,
+    recover: bool = False,
 ) -> DataFrame:
-    """Replace the table at ``output_path`` with the good lines of the CSV files at ``csv_path``."""
-    lines = exports.good_lines(read_export_files(spark, csv_path))
-    transactions = lines.select(*exports.TRANSACTION_COLUMNS)
+    """Replace the table at ``output_path`` with the good lines of the CSV files at ``csv_path``.
+
+    A column that a file lacks counts as empty. With ``strict`` it raises :class:`ExportLoadError`
+    instead, and the earlier table stays. With ``recover``, records that span lines or write their
+    time in another common way are loaded too.
+    """
+    if strict and (found := exports.incomplete_headers(read_export_headers(spark, csv_path)).first()):
+        raise ExportLoadError(f"{found.file_name} has no column {', '.join(found.missing)}")
+    lines = read_export_files(spark, csv_path)
+    transactions = exports.good_lines(lines).select(*exports.TRANSACTION_COLUMNS)
+    if recover:
+        recovered = recover_lines(lines).where("status = 'recovered'")
+        transactions = transactions.union(recovered.select(*transactions.columns))
     return Table(spark, output_path).replace(transactions, label).read()
 
 
-def quarantine_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Replace the quarantine with the export lines that the loader drops."""
-    return Table(lines.sparkSession, quarantine_path).replace(exports.rejected_lines(lines)).read()
+def quarantine_lines(lines: DataFrame, quarantine_path: str, recover: bool = False) -> DataFrame:
+    """Replace the quarantine with the export lines that the loader drops, even with ``recover``."""
+    dropped = _still_rejected(recover_lines(lines)) if recover else exports.rejected_lines(lines)
+    return Table(lines.sparkSession, quarantine_path).replace(dropped).read()
+
+
+def recover_rejected(lines: DataFrame, recovered_path: str, quarantine_path: str) -> DataFrame:
+    """Replace a table of recovered transactions and a quarantine of the lines that stay rejected.
+
+    Returns what became of every line that the loader drops.
+    """
+    outcomes, spark = materialize(recover_lines(lines)), lines.sparkSession
+    report = outcomes.drop("reason", "line_text")
+    Table(spark, recovered_path).replace(report.where("status = 'recovered'").drop("status"))
+    Table(spark, quarantine_path).replace(_still_rejected(outcomes))
+    return report
+
+
+def _still_rejected(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("status = 'rejected'").select("line_id", "file_name", "reason", "line_text")
 
 
 def load_prices(

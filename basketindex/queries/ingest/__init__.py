@@ -28,6 +28,12 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.quarantine_lines(lines, new_work_folder(spark, "quarantine"))
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the dropped lines that are ordinary CSV after all, and quarantine the rest."""
+    lines, folder = Dataset(spark, data_dir).table("export_lines"), new_work_folder(spark, "recovery")
+    return loads.recover_rejected(lines, f"{folder}/transactions", f"{folder}/quarantine")
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each export file, from arrival to the purchases that count."""
     return exports.reconcile(Dataset(spark, data_dir).table("export_lines"))

@@ -113,6 +113,24 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, first: int =
     return ranked.withColumn(name, F.get(constant_array(starts, "bigint"), partition) + local)
 
 
+def with_running_counts(rows: DataFrame, order: Sequence[str], **conditions: Column) -> DataFrame:
+    """For each named condition, add how many rows meet it up to and including this one.
+
+    As in :func:`with_position`, each range of rows is counted on its own, on top of the totals of
+    the ranges before it.
+    """
+    ranged = materialize(in_order(rows, order).withColumn("part", F.spark_partition_id()))
+    counts = [F.count_if(condition) for condition in conditions.values()]
+    totals = {part: own for part, *own in ranged.groupBy("part").agg(*counts).collect()}
+    sizes = [totals.get(part, [0] * len(counts)) for part in range(max(totals, default=0))]
+    so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {}
+    for at, (name, count) in enumerate(zip(conditions, counts)):
+        starts = constant_array(accumulate((own[at] for own in sizes), initial=0), "bigint")
+        running[name] = F.get(starts, "part") + count.over(so_far)
+    return ranged.withColumns(running).drop("part")
+
+
 def merge_lane() -> Column:
     """A ``lane`` to group sketches by before their final merge.
 

@@ -4,30 +4,29 @@ Every feed has its own column order. Spark's CSV reader applies one file's heade
 so the files are read as text and each line is paired with the header of its own file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketindex.skew import join_lookup
+from basketindex.sources.folders import Folder
+from basketindex.sources.task_files import first_line
 from basketindex.sources.workspace import materialize
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all CSV files under ``path``, in the shape of ``export_lines``.
 
-    Large files are split between tasks. ``file_name`` is the file's full path, ``received_at``
-    its modification time, and ``line_id`` is unique within one read. Lines end as the file's
-    header does, with LF or CRLF. The header, and any repeat of it, is not among the lines.
+    Large files are split between tasks. ``file_name`` is relative to the folder offered, so a file
+    keeps its name wherever that folder lies. ``received_at`` is its modification time, and
+    ``line_id`` is unique within one read and rises within a file. Lines end as the file's header
+    does, with LF or CRLF. The header, and any repeat of it, is not among the lines.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "convert_timezone('UTC', _metadata.file_modification_time) AS received_at",
-        "value AS line_text",
-    )
-    first_line = F.min_by("line_text", "line_id").alias("header_text")
-    headers = materialize(text.where("split_start = 0").groupBy("file_name").agg(first_line))
-    lines = join_lookup(text, headers, ["file_name"], spread_by="line_text")
+    lines = join_lookup(_text(spark, path), _headers(spark, path), ["file"], spread_by="line_text")
     return lines.where("line_text != header_text").select(
         "line_id",
         "file_name",
@@ -37,6 +36,45 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_export_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``header_text`` of every CSV file under ``path`` that is not empty."""
+    return _headers(spark, path).select("file_name", _without_carriage_return("header_text"))
+
+
+def _text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split_start",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS received_at",
+        "value AS line_text",
+    )
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's first line, read by tasks that share out the list of files.
+
+    Where only Spark can open the store or the compression, it takes a scan of the first splits.
+    """
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [first_line(unquote(file)) for file in batch["file"].to_pylist()]
+            yield batch.append_column("header_text", pa.array(found, pa.binary()))
+
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = listing.selectExpr("_metadata.file_path AS file")
+    headers = materialize(files.mapInArrow(read, "file string, header_text binary"))
+    if headers.where("header_text IS NULL").count():
+        first = F.min_by("line_text", "line_id").alias("header_text")
+        headers = materialize(_text(spark, path).where("split_start = 0").groupBy("file").agg(first))
+
+    # The folders of the path offered are left out. A path that names one file keeps its last part.
+    offered = rf"\A[^/]*(?://[^/]*)?+/(?:[^/]+/){{0,{Folder(spark, path).fixed_depth()}}}"
+    name = F.url_decode(F.replace(F.regexp_replace("file", offered, ""), F.lit("+"), F.lit("%2B")))
+    return headers.select("file", name.alias("file_name"), F.col("header_text").cast("string"))
+
+
 def _without_carriage_return(column: str) -> Column:
     trimmed = F.when(F.col("header_text").endswith("\r"), F.regexp_replace(column, r"\r\z", ""))
     return trimmed.otherwise(F.col(column)).alias(column)
@@ -45,23 +83,29 @@ def _without_carriage_return(column: str) -> Column:
 def write_export_files(lines: DataFrame, path: str) -> None:
     """Restore archived ``export_lines`` as CSV files in a new folder, for a reload.
 
-    The lines are written verbatim. Each input split gives one file per header layout, so a feed
-    that dominates the archive is still written by many tasks.
+    The lines are written verbatim. Each input split gives one file per header layout, so nothing
+    is shuffled, and a feed that dominates the archive is still written by many tasks.
     """
-    placed = lines.select(
-        "line_id",
-        "header_text",
-        "line_text",
-        F.md5("header_text").alias("layout"),
-        F.spark_partition_id().alias("split"),
-    )
-    opens_file = F.row_number().over(Window.partitionBy("layout", "split").orderBy("line_id")) == 1
-    text = F.concat_ws("\n", F.when(opens_file, F.col("header_text")), "line_text")
+
+    def with_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            for layout in pc.unique(batch["layout"]).to_pylist():
+                rows = batch.filter(pc.equal(batch["layout"], layout))
+                if layout not in begun:
+                    begun.add(layout)
+                    yield pa.record_batch({"layout": [layout], "text": rows["header_text"][:1]})
+                yield pa.record_batch({"layout": rows["layout"], "text": rows["line_text"]})
+
     (
-        placed.withColumn("text", text)
-        .sortWithinPartitions("layout", "split", "line_id")
-        .select("layout", "split", "text")
+        lines.withColumn("layout", F.md5("header_text"))
+        .sortWithinPartitions("layout", "line_id")
+        .select("layout", "header_text", "line_text")
+        .mapInArrow(with_headers, "layout string, text string")
+        .withColumn("place", F.monotonically_increasing_id())
+        .sortWithinPartitions("layout", "place")
+        .drop("place")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("layout", "split")
+        .partitionBy("layout")
         .text(path)
     )

@@ -1,12 +1,18 @@
 """Opening Spark's files from inside a task, for work that needs only a part of each."""
 
+import codecs
+import io
 import re
 import sys
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+# Compression formats in a framing that only Hadoop reads.
+_HADOOP_ONLY = (".deflate", ".gzip", ".lz4", ".snappy", ".zstd")
+
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of an absolute path or unescaped URI, and the path within it."""
@@ -15,5 +21,17 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
 
 
+def first_line(path: str) -> bytes | None:
+    """A text file's first line without byte order mark or line feed; None if Arrow cannot read it."""
+    if path.endswith(_HADOOP_ONLY):
+        return None
+    try:
+        store, inside = open_store(path)
+        with io.BufferedReader(store.open_input_stream(inside)) as source:
+            return source.readline().removeprefix(codecs.BOM_UTF8).removesuffix(b"\n")
+    except (OSError, pa.ArrowException):
+        return None
+
+
 # This module travels with the tasks that use it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

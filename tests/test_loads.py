@@ -1,14 +1,16 @@
 """Loading files, the named views, and the full refresh with its restarts."""
 
 import gzip
+import zlib
 
 import pytest
 
 from basketindex.operators.exports import rejected_lines
 from basketindex.plans import loads, refresh, views
+from basketindex.plans.transaction_store import CurrentTransactions, TransactionLog
 from basketindex.queries import ingest
 from basketindex.queries.sql import sql_for
-from basketindex.sources.export_files import read_export_files
+from basketindex.sources.export_files import read_export_files, read_export_headers
 from basketindex.sources.tables import Table
 from tests.odd_tables import body
 from tests.support import (
@@ -47,6 +49,45 @@ def test_each_file_is_read_under_its_own_header(spark, configure, tmp_path):
     assert_same_rows(rejected.select("reason", "line_text"), [("bad_date", "broken")])
 
 
+HEADER = "trans_date_trans_time,cc_num,category,amt"
+
+
+def test_a_header_costs_one_line_of_its_file(spark, tmp_path):
+    lines = "".join(f"2020-01-01,{number**3},home,1\n" for number in range(300_000))
+    # Cut off on purpose, so that reading the whole file would fail.
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{lines}".encode(), 1)[:-999])
+    assert_same_rows(read_export_headers(spark, str(tmp_path)), [("cut.csv.gz", HEADER)])
+
+
+def test_a_compression_that_only_spark_reads(spark, tmp_path):
+    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(f"{HEADER}\nline\n".encode()))
+    lines = read_export_files(spark, str(tmp_path)).select("header_text", "line_text")
+    assert_same_rows(lines, [(HEADER, "line")])
+
+
+@pytest.mark.parametrize("kind", [TransactionLog, CurrentTransactions])
+def test_a_file_offered_from_a_second_folder_adds_nothing(spark, tmp_path, kind):
+    names = ["east/may.csv", "west/may.csv", "a+b 100%.csv"]
+    for file in (tmp_path / folder / name for folder in ("in", "kept/in") for name in names):
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"{HEADER}\n2020-01-01,1,home,1\n")
+    store = kind(spark, str(tmp_path / "store"))
+    offers = ["in", "kept/in/", "kept/in/a+b 100%.csv", "in/*/may.csv"]
+    added = [store.add_files(read_export_files(spark, f"{tmp_path}/{path}")) for path in offers]
+    assert (added, store.read().count()) == ([3, 0, 0, 0], 3)
+    assert_same_rows(store.loaded_files().select("file_name"), zip(names))
+
+
+def test_a_strict_load_refuses_a_renamed_column(spark, tmp_path):
+    export, table = tmp_path / "export.csv", str(tmp_path / "table")
+    export.write_text(f"{HEADER}\r\n2020-01-01,1,home,1\r\n")
+    before = rows_of(loads.load_transactions(spark, str(export), table, strict=True))
+    export.write_text(HEADER.replace("amt", "amount") + "\n2020-01-01,1,home,1\n")
+    with pytest.raises(loads.ExportLoadError, match="export.csv has no column amt"):
+        loads.load_transactions(spark, str(export), table, strict=True)
+    assert rows_of(Table(spark, table).read()) == before != []
+
+
 def test_a_second_run_does_not_repeat_the_quarantine(spark, tmp_path):
     lines = frame(spark, "export_lines", [(n, "f", None, "amt", "1") for n in (1, 2)])
     for _ in range(2):
@@ -160,6 +201,11 @@ def test_a_refresh_without_usable_prices_stops_before_the_index(spark, tmp_path,
     assert writes_per_stage(spark, tmp_path) == [1, 1, 0, 0, 0]
 
 
+def test_a_usable_response_without_the_five_series_gives_no_rows(tmp_path, run_refresh):
+    (tmp_path / "answer.json").write_text(body(("UNMAPPED", [("2020", "M01", "5")])))
+    assert run_refresh().collect() == []
+
+
 def test_refresh_of_the_sample_is_the_index_of_what_the_loaders_give(spark, sample_dir, tmp_path):
     loaded = write_tables(
         tmp_path,

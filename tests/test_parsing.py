@@ -70,3 +70,18 @@ def test_randomly_damaged_json(spark):
     saved = frame(spark, "price_responses", [(0, at("2025-01-01"), 200, text) for text in texts])
     judged = responses.judge(saved).select("body_text", "verdict")
     assert_same_rows(judged, [(text, verdict_of(text)) for text in texts])
+
+
+def test_a_body_cannot_forge_its_end_or_hide_its_prices_behind_repeated_keys(spark):
+    series = '{"seriesID": "A", "data": [7, {"year": "2020", "period": "M01", "value": "1"}]}'
+    good = f'{{"Results": {{"series": [{series}]}}}}'
+    expected = [
+        (good + ',{"end_of_body":true}]} junk', "bad_json", 0, 0),
+        (good + ',{"seal":""}]} junk', "bad_json", 0, 0),
+        (f'{{"a":1,"a":2,"Results":{{"series":[1,{series}]}}}}', "ok", 2, 1),
+        ('{"a":1,"a":2,"Results":{"series":7}}', "no_results", 0, 0),
+        ('[{"a":1,"a":2}]', "no_results", 0, 0),
+    ]
+    saved = frame(spark, "price_responses", [(0, at("2025-01-01"), 200, row[0]) for row in expected])
+    counted = responses.count_deliveries(saved)
+    assert_same_rows(counted.select("body_text", "verdict", "series_count", "observations"), expected)

@@ -83,7 +83,7 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, plan_of, name):
 
 @pytest.mark.parametrize(
     "name, parser",
-    [("price_observations", "from_json("), ("load_reconciliation", "split(line_text")],
+    [("price_observations", "StructField(misfit"), ("load_reconciliation", "split(line_text")],
 )
 def test_text_is_parsed_once(spark, sample_dir, plan_of, name, parser):
     assert plan_of(all_queries()[name](spark, sample_dir)).count(parser) == 1
