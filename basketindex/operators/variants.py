@@ -1,16 +1,24 @@
 """Other ways to build the index: by household, by area, by formula and by category mapping."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketindex.functions.buckets import bucket_count, bucket_sum, per_bucket
 from basketindex.functions.lookups import look_up
-from basketindex.functions.months import month_of
+from basketindex.functions.months import is_before, month_of
 from basketindex.functions.numbers import is_positive, round_cents
-from basketindex.operators.index import indexed_months, with_basket
+from basketindex.operators.index import indexed_months, personal_index, with_basket
 from basketindex.operators.prices import price_board, rebase, with_prices
-from basketindex.operators.responses import in_years, latest_values
-from basketindex.operators.spending import bucket_of_code, card_months, pool_months
+from basketindex.operators.responses import fetched_before, in_years, latest_values, price_series
+from basketindex.operators.spending import (
+    bucket_of_code,
+    bucketize,
+    card_months,
+    categorize,
+    pool_months,
+)
 from basketindex.skew import join_lookup
 from basketindex.sources.workspace import materialize
 from basketindex.taxonomy import BUCKET_OF_SERIES, NATIONAL_AREA, SERIES_PREFIX
@@ -163,3 +171,16 @@ def remapped_index(transactions: DataFrame, prices: DataFrame, overrides: DataFr
             round_cents("sum(if(is_new, w0 * cpi_index, NULL))").alias("new_cpi"),
         )
     )
+
+
+def index_as_known(transactions: DataFrame, saved: DataFrame, day: date) -> DataFrame:
+    """The index from the transactions loaded and the price responses fetched before a day.
+
+    The stored price table does not say when its values became known, so it is not used. A day with
+    transactions, but before the archive has any price, cannot be answered and raises an error.
+    """
+    loaded = transactions.where(is_before("loaded_at", day))
+    series = materialize(price_series(fetched_before(saved, day)))
+    if series.isEmpty() and not loaded.isEmpty():
+        raise ValueError(f"the archive holds no price that was fetched before {day}")
+    return personal_index(bucketize(categorize(loaded)), rebase(series))

@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketindex.functions.months import is_before
-from basketindex.operators import index, prices, responses, spending, variants
+from basketindex.operators import index, responses, spending, variants
 from basketindex.plans import views
 from basketindex.queries.dataset import Dataset
 
@@ -49,12 +48,9 @@ def priced_basket(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_as_known(
     spark: SparkSession, data_dir: str, known_on: date = date(2025, 3, 1)
 ) -> DataFrame:
-    """The index as it stood at the start of a day: later fetches and revisions are ignored."""
+    """The index as it stood at the start of a day, from what was loaded and fetched by then."""
     data = Dataset(spark, data_dir)
-    fetched = data.table("price_responses").where(is_before("fetched_at", known_on))
-    release = responses.price_series(fetched)
-    known = prices.rebase(prices.merge_prices(data.table("cpi_series"), release))
-    return index.personal_index(data.spending, known)
+    return variants.index_as_known(data.transactions, data.table("price_responses"), known_on)
 
 
 def net_spend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
