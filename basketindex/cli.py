@@ -11,11 +11,12 @@ from basketindex.operators.prices import rebase
 from basketindex.operators.spending import categorize, monthly_weights
 from basketindex.plans import forecasts, loads, publishing, refresh
 from basketindex.plans.index_store import IndexStore
+from basketindex.plans.monthly import MonthlyStore
 from basketindex.plans.transaction_store import CurrentTransactions, TransactionLog
 from basketindex.queries.catalog import all_queries
 from basketindex.session import get_session
 from basketindex.sources.export_files import read_export_files
-from basketindex.sources.inputs import stream_input
+from basketindex.sources.inputs import BYTES_PER_BATCH, stream_input
 from basketindex.sources.price_files import FORMATS, read_price_responses
 from basketindex.sources.tables import Table, read_stored
 from basketindex.streaming import cards, requests
@@ -45,9 +46,9 @@ def _prices(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load_transactions(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports into a clean table of transactions."""
-    loads.load_transactions(spark, args.csv, args.output)
+    loads.load_transactions(spark, args.csv, args.output, strict=args.strict, recover=args.recover)
     if args.quarantine:
-        loads.quarantine_lines(read_export_files(spark, args.csv), args.quarantine)
+        loads.quarantine_lines(read_export_files(spark, args.csv), args.quarantine, args.recover)
 
 
 def load_prices(spark: SparkSession, args: Arguments) -> None:
@@ -58,22 +59,26 @@ def load_prices(spark: SparkSession, args: Arguments) -> None:
 
 def full_refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild everything from exports and price answers, or resume a stopped run."""
-    refresh.full_refresh(spark, args.csv, args.responses, args.output, args.steps, args.saved_as)
+    paths = args.csv, args.responses, args.output
+    refresh.full_refresh(spark, *paths, args.steps, args.saved_as, args.estimator)
 
 
 def forecast_index(spark: SparkSession, args: Arguments) -> None:
     """Forecast every card of a stored index."""
-    forecasts.store_forecast(read_stored(spark, args.index), args.output, args.steps)
+    index = read_stored(spark, args.index)
+    forecasts.store_forecast(index, args.output, args.steps, args.estimator)
 
 
 def publish_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Publish the relations that the dashboard reads."""
-    publishing.Dashboard(spark, args.output).publish(_purchases(spark, args), _prices(spark, args))
+    dashboard = publishing.Dashboard(spark, args.output)
+    dashboard.publish(_purchases(spark, args), _prices(spark, args), args.estimator)
 
 
 def export_charts(spark: SparkSession, args: Arguments) -> None:
     """Export the data of every card's charts, without card numbers."""
-    publishing.Charts(spark, args.output).publish(_purchases(spark, args), _prices(spark, args))
+    charts = publishing.Charts(spark, args.output)
+    charts.publish(_purchases(spark, args), _prices(spark, args), args.estimator)
 
 
 def show_card(spark: SparkSession, args: Arguments) -> None:
@@ -106,7 +111,17 @@ def update_index(spark: SparkSession, args: Arguments) -> None:
     if args.transactions:
         store.add_transactions(read_stored(spark, args.transactions), args.batch)
     if args.forecast:
-        forecasts.refresh_forecast(store, args.forecast, args.steps)
+        forecasts.refresh_forecast(store, args.forecast, args.steps, args.estimator)
+
+
+def monthly_update(spark: SparkSession, args: Arguments) -> None:
+    """Take new exports and price answers into a store, and publish index and forecast together."""
+    store = MonthlyStore(spark, args.store, args.steps, args.estimator)
+    if args.history:
+        store.start_from(*(read_stored(spark, path) for path in args.history))
+    saved = read_price_responses(spark, args.responses, args.saved_as)
+    store.update(read_export_files(spark, args.csv), saved)
+    print(f"edition {store.edition()} is published")
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -118,7 +133,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         _prices(spark, args) if name == "prices" else monthly_weights(_purchases(spark, args))
         for name in needs
     )
-    arriving = stream_input(spark, source, args.landing, args.files_per_batch)
+    arriving = stream_input(spark, source, args.landing, args.bytes_per_batch)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job(arriving, *static, args.output).trigger(**trigger).start().awaitTermination()
 
@@ -146,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
 
     one = command(load_transactions, "csv", "output")
     one.add_argument("--quarantine", help="where to store the lines that are dropped")
+    one.add_argument("--strict", action="store_true", help="stop if a file lacks a column")
+    one.add_argument("--recover", action="store_true", help="also read multi-line records")
 
     price_load = command(load_prices, "responses", "output")
     price_load.add_argument("--series", nargs="+", default=NATIONAL_SERIES)
@@ -155,8 +172,8 @@ def _parser() -> argparse.ArgumentParser:
 
     rebuild = command(full_refresh, "csv", "responses", "output")
     prediction = command(forecast_index, "index", "output")
-    command(publish_dashboard, "transactions", "prices", "output")
-    command(export_charts, "transactions", "prices", "output")
+    dashboard = command(publish_dashboard, "transactions", "prices", "output")
+    charts = command(export_charts, "transactions", "prices", "output")
 
     lookup = command(show_card, "dashboard")
     lookup.add_argument("--card")
@@ -174,11 +191,15 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--batch", help="a name for them, by which a retry is recognised")
     update.add_argument("--forecast", help="a forecast table to keep in step")
 
+    monthly = command(monthly_update, "store", "csv", "responses")
+    history = "the tables that a new store starts from"
+    monthly.add_argument("--history", nargs=2, metavar=("TRANSACTIONS", "PRICES"), help=history)
+
     one = command(stream)
     one.add_argument("job", choices=_STREAMS)
     for name in ("landing", "output", "--transactions", "--prices"):
         one.add_argument(name)
-    one.add_argument("--files-per-batch", type=int, default=1000)
+    one.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
     one.add_argument("--every", help="keep running at an interval, such as '5 minutes'")
 
     named, known = command(query), all_queries()
@@ -188,9 +209,12 @@ def _parser() -> argparse.ArgumentParser:
     named.add_argument("data_dir")
     named.add_argument("--output", help="store the result here instead of printing it")
 
-    for one in (price_load, rebuild):
+    for one in (price_load, rebuild, monthly):
         one.add_argument("--saved-as", choices=FORMATS, default="archive")
-    for one in (rebuild, prediction, update):
+    for one in (rebuild, prediction, update, monthly, dashboard, charts):
+        default = forecast.DEFAULT_ESTIMATOR
+        one.add_argument("--estimator", choices=forecast.ESTIMATORS, default=default)
+    for one in (rebuild, prediction, update, monthly):
         one.add_argument("--steps", type=int, default=forecast.HORIZON, help="months to forecast")
     for one in (lookup, named):
         one.add_argument("--rows", type=int, default=100, help="rows to print per table")
@@ -202,5 +226,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.run(get_session(), args)
-    except (loads.PriceLoadError, FileNotFoundError) as error:
+    except (loads.ExportLoadError, loads.PriceLoadError, FileNotFoundError) as error:
         raise SystemExit(f"basketindex: {error}") from error

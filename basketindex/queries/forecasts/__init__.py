@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketindex.operators import forecast, pooled, series, timeline
+from basketindex.operators import forecast, pooled, series, short_histories, timeline
 from basketindex.plans import forecasts
 from basketindex.queries.dataset import Dataset
 from basketindex.sources.workspace import new_work_folder
@@ -80,6 +80,12 @@ def pooled_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.pooled_fit(Dataset(spark, data_dir).index)
 
 
+def short_history_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seasonal forecast for cards of 6 to 27 months, from the coefficients that all share."""
+    data = Dataset(spark, data_dir)
+    return short_histories.short_history_forecast(data.spending, data.prices)
+
+
 def basket_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store forecasts of the bucket prices and value every basket at them."""
     data = Dataset(spark, data_dir)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from basketindex.functions.months import is_before
 from basketindex.operators import forecast, prices, responses
 from basketindex.operators.index import personal_index
+from basketindex.operators.pooled import pooled_coefficients
 from basketindex.operators.spending import bucketize, categorize
 from basketindex.plans.forecasts import refresh_forecast, store_models
 from basketindex.plans.index_store import IndexStore
+from basketindex.plans.monthly import MonthlyStore
 from basketindex.plans.transaction_store import CurrentTransactions, TransactionLog
 from basketindex.queries.dataset import Dataset
 from basketindex.sources.workspace import new_work_folder
@@ -89,9 +91,9 @@ def forecast_from_stored_models(
 ) -> DataFrame:
     """Store the models as of ``cutoff``, and forecast today's index with them without refitting."""
     data = Dataset(spark, data_dir)
-    early = bucketize(categorize(_early_loads(data, cutoff)))
-    models = store_models(personal_index(early, data.prices), new_work_folder(spark, "models"))
-    return forecast.forecast_with_models(data.index, models)
+    early = personal_index(bucketize(categorize(_early_loads(data, cutoff))), data.prices)
+    models = store_models(early, new_work_folder(spark, "models"))
+    return forecast.forecast_with_models(data.index, models, pooled_coefficients(early))
 
 
 def restated_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +106,15 @@ def restated_index(spark: SparkSession, data_dir: str) -> DataFrame:
     release = responses.price_series(data.table("price_responses"))
     store.set_prices(prices.rebase(prices.merge_prices(data.table("cpi_series"), release)))
     return store.changes(since=before)
+
+
+def monthly_update(
+    spark: SparkSession, data_dir: str, first_run_on: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Take new exports and price answers into the history, and publish index and forecast."""
+    data, store = Dataset(spark, data_dir), MonthlyStore(spark, new_work_folder(spark, "monthly"))
+    store.start_from(data.transactions, data.table("cpi_series"))
+    old = store.edition()
+    for arrived_before in (first_run_on, None):
+        store.update(data.table("export_lines"), data.table("price_responses"), arrived_before)
+    return store.read(compared_with=old)

@@ -8,9 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketindex.models import batches, likelihood, sarima
+from basketindex.models import batches, least_squares, likelihood, sarima
 from basketindex.operators import forecast
-from basketindex.operators.pooled import pooled_fit
+from basketindex.operators.index import personal_index
+from basketindex.operators.pooled import pooled_coefficients, pooled_fit
+from basketindex.operators.short_histories import short_history_forecast
+from basketindex.operators.spending import bucketize, categorize
+from basketindex.plans.forecasts import store_forecast
 from basketindex.queries import forecasts
 from basketindex.queries.dataset import Dataset
 from basketindex.queries.incremental import forecast_from_stored_models
@@ -162,17 +166,24 @@ def test_stored_models_reproduce_the_forecast_and_others_use_the_default(spark):
     known = index.where("cc_num != '0'")
     found = forecast.forecast_with_models(index, forecast.fit_models(known), default=TRUE)
     band = ["cc_num", "month", "forecast", "lower", "upper"]
-    own, others = (found.where(test).select(band) for test in ("own_model", "NOT own_model"))
+    own, others = (found.where(found.method == name).select(band) for name in ("own", "default"))
     assert_same_rows(own, forecast.seasonal_forecast(known).select(band))
     assert_same_rows(others, forecast.forecast_with(index.where("cc_num = '0'"), TRUE).select(band))
 
 
-def test_cards_that_grew_long_enough_since_the_fit_have_no_model_yet(spark, sample_dir):
-    found = forecast_from_stored_models(spark, sample_dir)
-    select = "SELECT cc_num, month FROM forecast_naive JOIN forecast_route USING (cc_num)"
-    expected = ask_duckdb(sample_dir, f"{select} WHERE n_months >= 17")
-    assert_same_rows(found.select("cc_num", "month"), expected)
-    assert 0.9 < found.selectExpr("avg(int(own_model))").first()[0] < 1
+def test_cards_that_grew_long_enough_since_the_fit_use_the_pooled_model(spark, sample_dir):
+    found = forecast_from_stored_models(spark, sample_dir).checkpoint()
+    select = "SELECT cc_num, month, n_months < 17 FROM forecast_naive"
+    expected = ask_duckdb(sample_dir, f"{select} JOIN forecast_route USING (cc_num)")
+    assert_same_rows(found.selectExpr("cc_num", "month", "method = 'naive_fallback'"), expected)
+    modelled = found.where("method != 'naive_fallback'")
+    assert 0.9 < modelled.selectExpr("avg(int(method = 'own'))").first()[0] < 1
+
+    data, newcomers = Dataset(spark, sample_dir), found.where("method = 'default'").drop("method")
+    early = bucketize(categorize(data.transactions.where("loaded_at < '2024-07-01'")))
+    pooled = pooled_coefficients(personal_index(early, data.prices))
+    from_pooled = forecast.forecast_with(data.index, pooled)
+    assert_same_rows(newcomers, from_pooled.join(newcomers, "cc_num", "left_semi"), tolerance=1e-6)
 
 
 def test_scores_by_horizon_add_up_to_the_scores_by_card(spark, folder):
@@ -290,7 +301,7 @@ def test_the_likelihood_fit_is_a_maximum(spark):
     fits = forecast.likelihood_forecast(index_of(spark, series)).where("horizon = 1").collect()
     assert len(fits) == 13
     for row in fits:
-        assert row.method == ("least_squares" if row.cc_num == "short" else "likelihood")
+        assert row.method == ("naive_fallback" if row.cc_num == "short" else "likelihood")
         if row.method == "likelihood":
             fitted = (row.phi, row.theta, row.seasonal_theta)
             at_point = partial(full_kalman_filter, series[row.cc_num], variance=row.variance)
@@ -313,6 +324,77 @@ def test_likelihood_bands_are_those_of_the_full_state_space_model(spark, folder)
             assert (row.forecast, row.lower, row.upper) == pytest.approx(band, rel=1e-3)
 
 
+def test_the_converged_fits_of_the_sample_are_maxima(spark, sample_dir):
+    series = filled_values(sample_dir)
+    fitted = forecasts.sarima_likelihood_fit(spark, sample_dir).where("method = 'likelihood'")
+    fits = fitted.where("horizon = 1").collect()
+    assert np.mean([row.converged for row in fits]) > 0.98
+    for row in (row for row in fits if row.converged):
+        in_units = series[row.cc_num] / np.sqrt(row.variance)
+        point = (row.phi, row.theta, row.seasonal_theta)
+        heights = [full_kalman_filter(in_units, at, 1.0)[0] for at in (point, *nudged(point, np.inf))]
+        assert max(heights) <= heights[0] + 5e-3
+
+
+def test_a_shorter_burn_in_fits_shorter_histories(spark):
+    index = index_of(spark, {str(length): simulate(1, length)["0"] for length in (17, 18, 30)})
+    found = forecast.likelihood_forecast(index, burn_in=14).select("cc_num", "method")
+    assert dict(found.collect()) == {"17": "naive_fallback", "18": "likelihood", "30": "likelihood"}
+
+
+def test_fits_that_are_cut_off_say_so(spark, monkeypatch):
+    index, y = index_of(spark, simulate(3, 60)), simulate(1, 60)["0"]
+    with pytest.raises(RuntimeError, match="not converged"):
+        pooled_fit(index, max_passes=1)
+    monkeypatch.setattr(least_squares, "MAX_ITERATIONS", 1)
+    assert {row.method for row in forecast.seasonal_forecast(index).collect()} == {"naive_fallback"}
+    monkeypatch.setattr(sarima, "fit", lambda panel: np.zeros((3, 1)))
+    assert not likelihood.forecast(sarima.difference(np.array(y), np.array([60])), 1)["converged"]
+
+
+def test_the_stored_forecast_takes_its_estimator(spark, tmp_path):
+    index, band = index_of(spark, simulate(3, 60)), ["cc_num", "month", "forecast", "lower", "upper"]
+    stored = store_forecast(index, str(tmp_path), estimator="likelihood")
+    assert_same_rows(stored.select(band), forecast.likelihood_forecast(index).select(band))
+
+
+def test_short_histories_are_lengthened_and_follow_the_pooled_model(spark, folder):
+    lengthened = ask_duckdb(
+        folder,
+        """SELECT cc_num, n_months, last_month, list((month, personal_cpi) ORDER BY month)
+        FROM (
+            SELECT cc_num, month, personal_cpi FROM personal_index
+            UNION ALL
+            SELECT cc_num, month, round(sum(basket_share * cpi_index) + 1e-9, 2)
+            FROM basket_shares JOIN cpi_norm USING (category) JOIN forecast_route USING (cc_num)
+            JOIN (SELECT cc_num, count(*) AS lines FROM basket_shares GROUP BY ALL) USING (cc_num)
+            WHERE month < first_month GROUP BY cc_num, month, lines HAVING count(*) = lines
+        ) JOIN forecast_route USING (cc_num) WHERE n_months BETWEEN 6 AND 27 GROUP BY ALL""",
+    )
+    phi, theta, _ = shared = pooled_coefficients(Dataset(spark, folder).index)
+    psi, expected = np.cumsum([1] + [(phi + theta) * phi**j for j in range(11)]), []
+    for card, n_months, last, points in lengthened:
+        known, y = {12 * day.year + day.month: value for day, value in points}, []
+        for number in range(min(known), max(known) + 1):
+            y.append(known.get(number) or y[-1])
+        model, means, reach = ("naive_fallback", None, None, None), [y[-1]] * 12, [0] * 12
+        if len(y) >= 17:
+            model, means = ("pooled", *shared), run_model(y, shared, [0] * 12)[1]
+            reach = 1.959964 * np.sqrt(sse(y, shared) / (len(y) - 13) * np.cumsum(psi**2))
+        for step, (mean, margin) in enumerate(zip(means, reach), 1):
+            band = mean, mean - margin, mean + margin
+            expected.append((card, month(str(last), step), n_months, len(y), *model, *band))
+    assert expected
+    assert_same_rows(forecasts.short_history_forecast(spark, folder), expected, tolerance=1e-6)
+
+
+def test_short_histories_stay_flat_without_any_card_to_pool(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    found = short_history_forecast(data.spending.where("year(month) = 2023"), data.prices)
+    kinds = found.selectExpr("method", "phi", "lower = upper", "model_months > 17").distinct()
+    assert_same_rows(kinds, [("naive_fallback", None, True, True)])
+
+
 def test_baskets_are_valued_at_one_set_of_forecast_prices(spark, folder):
     future = forecast.price_forecast(Dataset(spark, folder).prices).collect()
     expected = {}
