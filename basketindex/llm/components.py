@@ -1,10 +1,10 @@
 """Connected components of a graph of any size, for the near-duplicate operators."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketindex.skew import salted_join
+from basketindex.skew import join_lookup
 from basketindex.sources.workspace import materialize
 
 
@@ -32,21 +32,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after its smallest node, which itself gets no row. Each round hooks every
     node to its smallest parent, shortcuts it to its grandparent, and moves its other links up to
     the parents (Liu and Tarjan, 2019). Path lengths halve, and the loop runs until every
-    component is a star. The centre of a large star is a hot key, so that join is salted.
+    component is a star. The centre of a large star is a hot key, which `join_lookup` spreads.
     """
-    links = materialize(links.select("node", "parent").distinct())
-    while True:
-        smallest = links.groupBy("node").agg(F.min("parent").alias("hook"))
-        above = smallest.select(F.col("node").alias("parent"), F.col("hook").alias("grandparent"))
-        joined = salted_join(links.join(smallest, "node"), above, ["parent"], "node", "left")
-        is_hook = F.col("parent") == F.col("hook")
-        one = F.when(is_hook, F.col("node")).otherwise(F.col("hook"))
-        other = F.coalesce("grandparent", "parent")
-        moved = materialize(
-            joined.where(one != other)
-            .groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-            .agg(F.bool_or(~is_hook | F.col("grandparent").isNotNull()).alias("changed"))
+    is_hook = F.col("parent") == F.col("hook")
+    one = F.when(is_hook, F.col("node")).otherwise(F.col("hook"))
+    other = F.coalesce("grandparent", "parent")
+    links, changed = _with_hooks(links.select("node", "parent", F.lit(True).alias("changed")))
+    while changed:
+        above = links.where(is_hook).selectExpr("node AS parent", "hook AS grandparent")
+        moved = join_lookup(links, above, ["parent"], "node", "left").select(
+            F.greatest(one, other).alias("node"),
+            F.least(one, other).alias("parent"),
+            (~is_hook | F.col("grandparent").isNotNull()).alias("changed"),
         )
-        links = moved.drop("changed")
-        if moved.where("changed").count() == 0:
-            return links.withColumnRenamed("parent", "component_id")
+        links, changed = _with_hooks(moved.where("node != parent"))
+    return links.select("node", F.col("parent").alias("component_id"))
+
+
+def _with_hooks(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint the distinct links with each node's smallest parent, and tell if any changed."""
+    distinct = links.groupBy("node", "parent").agg(F.bool_or("changed").alias("changed"))
+    hook = F.min("parent").over(Window.partitionBy("node"))
+    hooked = materialize(distinct.withColumn("hook", hook))
+    return hooked, not hooked.where("changed").isEmpty()

@@ -127,8 +127,9 @@ def _deal(
             home[residents] = shard
         for shard, near in tree.reach(bits, max_distance):
             sent = near[home[near] <= shard]
-            rows = batch.take(sent).append_column("shard", pa.array(np.full(len(sent), shard, "i4")))
-            yield rows.append_column("visitor", pa.array(home[sent] != shard))
+            added = [np.full(len(sent), shard, np.int32), home[sent] != shard]
+            columns = [*batch.take(sent).columns, *added]
+            yield pa.record_batch(columns, [*batch.column_names, "shard", "visitor"])
 
 
 def _search_shards(
@@ -144,12 +145,13 @@ def _search_shards(
         residents = pa.Table.from_batches(held).filter(~pc.field("visitor"))
         points, nodes = _unsigned(residents), residents["node"].to_numpy()
         tree = VantageTree(points, _LEAF_SIZE)
+        star = nodes[:0], nodes[:0]
         for batch in chain(held, shard):
-            queries, askers = _unsigned(batch), batch["node"].to_numpy()
+            queries, askers, found = _unsigned(batch), batch["node"].to_numpy(), [star]
             for leaf, asking in tree.reach(queries, max_distance):
                 members = tree.leaves[leaf]
                 close = hamming(queries[asking, None], points[members]) <= max_distance
                 row, column = np.nonzero(close)
-                node, parent = spanning_links(askers[asking[row]], nodes[members[column]])
-                if len(node):
-                    yield pa.record_batch({"node": node, "parent": parent})
+                found.append(spanning_links(askers[asking[row]], nodes[members[column]]))
+            star = spanning_links(*map(np.concatenate, zip(*found)))
+        yield pa.record_batch(list(star), ["node", "parent"])
