@@ -59,7 +59,9 @@ def shared_stretches(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     def by_bucket(rows: DataFrame) -> DataFrame:
         return rows.repartition("bucket").sortWithinPartitions("bucket")
 
-    anchored = texts.mapInArrow(partial(_anchor, window, crowd, buckets), _PACKED)
+    # Batches decide what is crowded, so a repeated task must see the same ones.
+    ordered = texts.sortWithinPartitions("doc_id")
+    anchored = ordered.mapInArrow(partial(_anchor, window, crowd, buckets), _PACKED)
     routed = by_bucket(anchored).mapInArrow(partial(_route, crowd, buckets), _PACKED)
     return by_bucket(routed).mapInArrow(_join_up, "doc_id bigint, stretches binary")
 

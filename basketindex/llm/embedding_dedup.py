@@ -69,7 +69,8 @@ def near_duplicate_vectors(
 
     def join_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, dims, block, _, low, high = (part.as_py() for part in key)
-        return _join_tile(tile, _blocks(dims, blocks, min_cosine)[: block + 1], low < high, min_cosine)
+        so_far = _blocks(dims, blocks, min_cosine)[: block + 1]
+        return _join_tile(tile, so_far, low < high, min_cosine)
 
     tiles = _tiles(_placed(distinct, blocks, min_cosine, cell_rows), tile_rows)
     found = materialize(
@@ -136,7 +137,8 @@ def _place(
             for first in range(0, len(alike), _PLACED_AT_ONCE):
                 rows = alike.slice(first, _PLACED_AT_ONCE)
                 points = np.rint(_unit_vectors(rows["embedding"]) @ rotation * _SCALE)
-                rotated = list_array(points.astype(np.int16).ravel(), np.arange(len(rows) + 1) * dims)
+                bounds = np.arange(len(rows) + 1) * dims
+                rotated = list_array(points.astype(np.int16).ravel(), bounds)
                 places = _places(points, _blocks(dims, blocks, min_cosine), depth)
                 yield rows.append_column("rotated", rotated).append_column("places", places)
 
@@ -179,8 +181,8 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _within(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
-    products = 2 * left @ right.T
-    return products + radius**2 >= np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
+    squares = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
+    return squares - 2 * left @ right.T <= radius**2
 
 
 def _join_tile(
@@ -210,8 +212,8 @@ def _join_tile(
         pairs &= (share[left, None] != share[right]) == two_shares
         has_left, has_right = pairs.any(axis=1), pairs.any(axis=0)
         left, right, pairs = left[has_left], right[has_right], pairs[has_left][:, has_right]
-        for other_columns, other_radius in earlier:
-            pairs &= ~_within(points[left, other_columns], points[right, other_columns], other_radius)
+        for axes, reach in earlier:
+            pairs &= ~_within(points[left, axes], points[right, axes], reach)
         pairs &= units[left] @ units[right].T >= min_cosine
         links[left] += pairs @ copies[right]
         links[right] += copies[left] @ pairs

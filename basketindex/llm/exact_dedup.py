@@ -8,8 +8,6 @@ three, so two texts are never taken for equal on their digest alone.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketindex.skew import shuffle_partitions
-
 # Every run of ASCII white space that is not already one space.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -24,21 +22,20 @@ def digest(content: Column) -> Column:
     return F.sha2(content, 256)
 
 
-def exact_duplicates(docs: DataFrame, salts: int | None = None) -> DataFrame:
+def exact_duplicates(docs: DataFrame, partitions_per_salt: int = 8) -> DataFrame:
     """For every document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of texts that are equal once `normalized`, the one with the smallest ``doc_id`` is kept. Null
     and empty texts are equal, and long texts are compared whole. A repeated row is counted and
     returned as often as it occurs. Rows without an id are left out; no rows give no rows.
 
-    The copies of one text are spread over ``salts`` groups, by default a quarter of the shuffle
-    partitions. Their ids stay there: the global step sees one winner and one count per salt.
+    A salted group holds the copies from only ``partitions_per_salt`` input partitions, so it does
+    not grow with the corpus. Their ids stay there: the global step sees one winner per salt.
     """
-    salts = salts or max(2, shuffle_partitions(docs.sparkSession) // 4)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"),
         normalized(F.col("text")).alias("content"),
-        (F.spark_partition_id() % salts).alias("salt"),
+        F.floor(F.spark_partition_id() / partitions_per_salt).alias("salt"),
     )
     # A partition has one salt, so the map side of this aggregate sends each of its texts once.
     salted = (

@@ -60,9 +60,8 @@ class LanguageModel:
         label = posterior.argmax(axis=0)
         edges = runs(words.row, label)
         first, last = edges[:-1], edges[1:] - 1
-        spans = pa.StructArray.from_arrays(
-            [words.start[first], words.end[last], names.take(label[first])], ["start", "end", "lang"]
-        )
+        fields = [words.start[first], words.end[last], names.take(label[first])]
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
         spans = list_array(spans, np.searchsorted(words.row[first], np.arange(len(texts) + 1)))
         return pa.StructArray.from_arrays(
             [names.take(best), share, spans], ["lang_pred", "score", "spans"]
@@ -89,12 +88,12 @@ def train(
         return None
 
     # Thinning first keeps the shuffle of the sample as small as the sample.
-    step = F.create_map(
-        *(F.lit(item) for lang, size in sizes for item in (lang, size // (4 * docs_per_language) + 1))
-    )
+    steps = [(lang, size // (4 * docs_per_language) + 1) for lang, size in sizes]
+    step = F.create_map(*(F.lit(item) for pair in steps for item in pair))
     draw = F.xxhash64("doc_id")
     choices = F.greatest(F.length("text") - chars_per_doc + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod(F.xxhash64(draw), choices) + 1).cast("int"), chars_per_doc)
+    start = (F.pmod(F.xxhash64(draw), choices) + 1).cast("int")
+    excerpt = F.substring("text", start, chars_per_doc)
     thinned = rows.where((F.pmod(draw, step[F.col("lang")]) == 0) & F.col("text").rlike(r"\p{L}"))
     excerpts = thinned.select("lang", draw.alias("draw"), excerpt.cast("binary").alias("text"))
     sample = top_per_group(excerpts, "lang", ["draw", "text"], docs_per_language, "place").toArrow()

@@ -31,12 +31,15 @@ _COLLECTION_BYTES = 2 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, crowd: int = 2048) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = 50, crowd: int = 2048, index_folder: str | None = None
+) -> DataFrame:
     """``doc_id, spans`` for the documents that repeat something: ordered maximal byte ranges.
 
     A byte is in a span if it lies in ``window`` bytes that also occur in a document with a smaller
     id. The result is exact for every ``crowd``, the number of times that an anchor may occur
-    before its pieces are spread. The index files go to the shared folder.
+    before its pieces are spread. Each task keeps its short-lived index files in ``index_folder``,
+    by default a new one in the shared folder.
     """
     if not 1 <= window <= MAX_PREFIX:
         raise ValueError(f"window must be from 1 to {MAX_PREFIX} bytes, not {window}")
@@ -44,16 +47,19 @@ def repeated_spans(docs: DataFrame, window: int = 50, crowd: int = 2048) -> Data
         F.col("doc_id").cast("bigint"), _utf8(F.col("text")).alias("bytes")
     )
     stretches = _settle(shared_stretches(texts, window, crowd))
-    rows = texts.join(stretches, "doc_id").mapInArrow(partial(_cut_pieces, window), _ROWS)
+    # What a task combines depends on the order of its rows. Sorting them makes a repeated task
+    # send exactly what the lost one sent.
+    sharing = texts.join(stretches, "doc_id").sortWithinPartitions("doc_id")
+    rows = sharing.mapInArrow(partial(_cut_pieces, window), _ROWS)
 
-    folder = new_work_folder(docs.sparkSession, "suffix-array")
+    folder = index_folder or new_work_folder(docs.sparkSession, "suffix-array")
     shard = (
         F.when(F.col("piece").isNull(), F.col("doc_id"))
         .when(F.col("route") == CROWDED, F.xxhash64("piece"))
         .otherwise(F.col("route"))
     )
-    for is_last in (False, True):
-        dealt = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard")
+    for is_last, order in ((False, ["shard", "doc_id", "start"]), (True, ["shard"])):
+        dealt = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions(*order)
         rows = dealt.mapInArrow(partial(_judge, window, folder, is_last), _ROWS)
 
     by_document = rows.select("doc_id", "start", "length").repartition("doc_id")
@@ -63,7 +69,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, crowd: int = 2048) -> Data
     return _settle(spans)
 
 
-def cut_repeats(docs: DataFrame, window: int = 50, crowd: int = 2048) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = 50, **settings) -> DataFrame:
     """For every row: ``doc_id, n_bytes``, its `repeated_spans` and the ``kept`` bytes.
 
     Texts are UTF-8, with U+FFFD for invalid bytes. Null counts as empty, and long texts are read
@@ -71,7 +77,7 @@ def cut_repeats(docs: DataFrame, window: int = 50, crowd: int = 2048) -> DataFra
     stay. Rows that share an id are one document, and all lose its spans. A row without an id loses
     nothing and is no source of repeats. No rows give no rows.
     """
-    rows = _with_spans(docs, window, crowd).select(
+    rows = _with_spans(docs, window, **settings).select(
         "doc_id", _utf8(F.col("row.text")).alias("bytes"), "spans"
     )
     return rows.select(
@@ -82,7 +88,7 @@ def cut_repeats(docs: DataFrame, window: int = 50, crowd: int = 2048) -> DataFra
     )
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 50, **settings) -> DataFrame:
     """The documents without their repeats, as in `cut_repeats`, and with all their columns.
 
     A character that a span cuts through goes whole. ``n_chars`` is recounted if there is such a
@@ -97,7 +103,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         "struct<start: bigint, end: bigint>"
     )
     return (
-        _with_spans(docs, window)
+        _with_spans(docs, window, **settings)
         .where(~all_lost.eqNullSafe(True))
         .withColumn("rest", rest.cast("string"))
         .select(F.when(untouched, row).otherwise(edited).alias("row"))
@@ -109,9 +115,9 @@ def _utf8(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
 
 
-def _with_spans(docs: DataFrame, *settings: int) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int, **settings) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    joined = rows.join(repeated_spans(docs, *settings), "doc_id", "left")
+    joined = rows.join(repeated_spans(docs, window, **settings), "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 

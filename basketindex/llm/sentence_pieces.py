@@ -45,8 +45,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
             cuts = is_space & ~np.roll(is_space, 1) & segmenter.splits_at_spaces
             for first, ids in cache.encode(data, bounds, cuts):
                 rows = batch.slice(first, len(ids))
-                restored = pc.equal(decoder.apply(ids), rows["text"])
-                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "round_trip": restored})
+                same = pc.equal(decoder.apply(ids), rows["text"])
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "round_trip": same})
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text)
@@ -66,7 +66,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
                 rows = batch.slice(first, _ROWS_DECODED_AT_ONCE)
-                yield pa.record_batch({"doc_id": rows["doc_id"], "text": decoder.apply(rows["ids"])})
+                yield rows.drop_columns("ids").append_column("text", decoder.apply(rows["ids"]))
 
     lists = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<bigint>"))
     return lists.mapInArrow(decode, "doc_id bigint, text string")

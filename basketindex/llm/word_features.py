@@ -84,7 +84,8 @@ class Features:
         hashes = _word_hashes(letters, bounds)
         entry = np.searchsorted(lexicon.words, hashes)
         entry[lexicon.words[entry] != hashes] = -1
-        found += [(every, lexicon.words[entry] * _WORD), (every, lexicon.listings[entry] * _LISTING)]
+        found.append((every, lexicon.words[entry] * _WORD))
+        found.append((every, lexicon.listings[entry] * _LISTING))
 
         self._word, hashed = map(np.concatenate, zip(*found))
         self._slot = (hashed >> np.uint64(64 - SLOT_BITS)).view(np.int64)
@@ -97,8 +98,8 @@ class Features:
 
     def weight_gradient(self, score_gradient: np.ndarray) -> np.ndarray:
         """Carry a gradient of the `scores` back to the weights."""
-        per_kind = (np.bincount(self._kind, row) for row in score_gradient)
-        return np.array([np.bincount(self._slot, row[self._word], 1 << SLOT_BITS) for row in per_kind])
+        per_feature = (np.bincount(self._kind, row)[self._word] for row in score_gradient)
+        return np.array([np.bincount(self._slot, row, 1 << SLOT_BITS) for row in per_feature])
 
 
 def _letters(spelling: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -44,9 +44,9 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("salts", [1, 3, 50])
-def test_odd_rows_and_a_hot_group(spark, salts):
-    found = exact_dedup.exact_duplicates(documents(spark, ROWS, 7), salts)
+@pytest.mark.parametrize("partitions_per_salt", [1, 3, 50])
+def test_odd_rows_and_a_hot_group(spark, partitions_per_salt):
+    found = exact_dedup.exact_duplicates(documents(spark, ROWS, 7), partitions_per_salt)
     assert_same_rows(found, by_dictionary(ROWS))
 
 

@@ -21,16 +21,16 @@ LINKS = "<ul>" + f"<li><a href='/'>{NOISE}</a>" * 9 + "</ul>"
         STORY,
         f"<header>{NOISE}</header><nav>x</nav><main>{STORY}</main><footer>{NOISE}</footer>",
         f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>Imprint, contact</div>",
-        f"<div id='cookieNotice'>{NOISE}</div><div class='post'>{STORY}</div><aside>{NOISE}</aside>",
+        f"<div id='cookieNotice'>{NOISE}</div><div class='post'>{STORY}</div><aside>{NOISE}",
         f"<article>{STORY}</article><section id='comments'>{f'<article><p>{NOISE}' * 20}",
-        f"<article>{STORY}<div class='ad-slot'>{NOISE}</div><form><p>{NOISE}</form>{LINKS}</article>",
+        f"<article>{STORY}<div class='ad-slot'>{NOISE}</div><form><p>{NOISE}</form>{LINKS}",
         f"<article><section><p>{ONE}</section><section><p>{TWO}<p>{THREE}</section></article>",
         f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<br>\n<br>{THREE}<td>Weather</table>",
         f"<div class='part'><p>{ONE}<p>{TWO}</div><div>Buy</div><div class='part'><p>{THREE}</div>",
         f"<div><p>{ONE}</p><div><p>{TWO}<p>{THREE}</div></div><div><a href='/'>Home</a></div>",
         f"<body class='sidebar'><div class='has-sidebar'>{STORY}<p hidden>{NOISE}</div>",
         f"<form><div>{NOISE}</div><main>{STORY}</main></form>",
-        f"<title>x</title><style>p{{}}</style><script>'</p><p>{NOISE}'</script><!-- <p>x -->{STORY}",
+        f"<title>x</title><style>p{{}}</style><script>'</p><p>{NOISE}'</script><!--<p>x-->{STORY}",
     ],
 )
 def test_layouts(page):
@@ -57,7 +57,7 @@ def test_blocks_references_and_broken_markup(inside, text):
 
 def test_no_markup_raises():
     tags = "p a b div li td tr table main article nav br script select h1".split()
-    parts = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), *"<>&x,\"", "<![", "<!--"]
+    parts = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")] + [*'<>&x,"', "<![", "<!--"]
     for page in [*jumbles(parts, 5000), "<p>&#" + "9" * 5000]:
         assert isinstance(main_text(page), str)
 

@@ -17,8 +17,8 @@ SYLLABLES = {"ka": "ka lo mi ne su ra", "th": "the ing er on st re", "ру": "п
 
 @pytest.fixture(scope="module")
 def model():
-    pairs = [(prose(80, seed, parts), lang) for lang, parts in SYLLABLES.items() for seed in range(40)]
-    return language_id.fit(*map(list, zip(*pairs)))
+    langs = list(SYLLABLES) * 40
+    return language_id.fit([prose(80, n, SYLLABLES[lang]) for n, lang in enumerate(langs)], langs)
 
 
 def path_weights(scores, transitions):
@@ -81,11 +81,12 @@ def test_held_out_labels_and_partitioning_have_no_effect(spark, sample_dir, tmp_
 
 
 def test_a_switch_of_language_is_found_to_the_word(model):
-    parts = [prose(words, 99, SYLLABLES[lang]) for lang, words in (("ka", 30), ("ру", 6), ("th", 14))]
+    lengths = {"ka": 30, "ру": 6, "th": 14}
+    parts = [prose(words, 99, SYLLABLES[lang]) for lang, words in lengths.items()]
     text = "😀 " + ", ".join(parts).upper() + "!"
     (verdict,) = model.label([text]).to_pylist()
     spans = [(span["lang"], text[span["start"] : span["end"]].lower()) for span in verdict["spans"]]
-    assert spans == list(zip(["ka", "ру", "th"], parts))
+    assert spans == list(zip(lengths, parts))
     assert (verdict["lang_pred"], verdict["score"]) == ("ka", pytest.approx(0.6, abs=0.02))
 
 

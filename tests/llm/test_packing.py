@@ -94,7 +94,8 @@ def fewest_bins(lengths, capacity):
         options = []
         for at, length in enumerate(left):
             bins, fill = best(left[:at] + left[at + 1 :])
-            options.append((bins, fill + length) if fill + length <= capacity else (bins + 1, length))
+            fits = fill + length <= capacity
+            options.append((bins, fill + length) if fits else (bins + 1, length))
         return min(options)
 
     return best(tuple(sorted(lengths)))[0]

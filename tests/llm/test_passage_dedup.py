@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import groupby
+from itertools import groupby, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -39,7 +39,8 @@ def by_window_set(rows, window):
 def test_the_suffix_array_and_prefixes_equal_those_from_sorting(tmp_path, block_size):
     rng = random.Random(block_size)
     for _ in range(40):
-        strings = [bytes(rng.choices(b"\0ab\xfe", k=rng.randrange(11))) for _ in range(rng.randrange(8))]
+        lengths = rng.choices(range(11), k=rng.randrange(8))
+        strings = [bytes(rng.choices(b"\0ab\xfe", k=length)) for length in lengths]
         strings += strings[:2]
         bounds = boundaries([len(string) for string in strings])
         data = np.frombuffer(b"".join(strings), np.uint8)
@@ -51,7 +52,7 @@ def test_the_suffix_array_and_prefixes_equal_those_from_sorting(tmp_path, block_
         )
         suffixes = [suffix for suffix, _ in ordered]
         assert places.tolist() == [place for _, place in ordered]
-        assert prefixes.tolist() == [len(commonprefix(two)) for two in zip([b"", *suffixes], suffixes)]
+        assert prefixes.tolist() == [len(commonprefix(two)) for two in pairwise([b"", *suffixes])]
     assert list(tmp_path.iterdir()) == []
 
 
@@ -92,7 +93,7 @@ def awkward_rows():
 def test_odd_rows_and_a_passage_that_is_everywhere(spark, configure, window, crowd):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "501"})
-    found = passage_dedup.cut_repeats(documents(spark, awkward_rows()), window, crowd)
+    found = passage_dedup.cut_repeats(documents(spark, awkward_rows()), window, crowd=crowd)
     assert_same_rows(found, by_window_set(awkward_rows(), window))
 
 
@@ -107,7 +108,8 @@ def test_small_limits_on_memory_change_nothing(spark, configure, monkeypatch):
 
 def test_dropping_keeps_whole_characters_and_all_columns(spark):
     shared = "0123456789" * 3 + "abcdefghijklmnopqrstuvwxyz"
-    rows = [(1, f"<{shared}é"), (2, f"[{shared}è]"), (3, shared), (4, None), (5, ""), (None, shared)]
+    rows = [(1, f"<{shared}é"), (2, f"[{shared}è]"), (3, shared)]
+    rows += [(4, None), (5, ""), (None, shared)]
     docs = documents(spark, rows).selectExpr("*", "-1 AS n_chars")
     kept = passage_dedup.drop_repeated_passages(docs)
     expected = [(2, "[]", 2), *((*row, -1) for row in rows if row[0] not in (2, 3))]

@@ -31,7 +31,7 @@ def write_model(path, algorithm, byte_fallback, normalizer=b"", extra=()):
     pieces += [(f"<0x{byte:02X}>", 0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(word, score, piece_model.NORMAL) for word, score in zip(words, scores)]
     entries = (
-        message(1, message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        message(1, message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for text, score, kind in pieces
     )
     trainer = message(2, bytes([24, algorithm, 0x98, 0x02, byte_fallback]))
@@ -69,23 +69,25 @@ def test_other_algorithms_and_normalisers(spark, tmp_path, algorithm, byte_fallb
         add_dummy_prefix=True,
         escape_whitespaces=True,
         remove_extra_whitespaces=True,
-    )
-    path = write_model(tmp_path / "m", algorithm, byte_fallback, normalizer.serialized_model_proto())
+    ).serialized_model_proto()
+    path = write_model(tmp_path / "m", algorithm, byte_fallback, normalizer)
     assert_like_the_library(spark, list(enumerate([*ODD_TEXTS, *jumbles(PARTS, 5000)])), path)
 
 
 def test_any_ids_decode_as_in_the_library(spark):
     rng = random.Random(0)
-    lists = [[rng.randrange(rng.choice([3, 300, 32_000])) for _ in range(n % 7)] for n in range(3000)]
-    rows = frame(spark, "doc_id int, ids array<int>", [*enumerate(lists), (-1, None), (-2, [None, -1, 10**6])])
+    lists = [[*map(rng.randrange, rng.choices([3, 300, 32_000], k=n % 7))] for n in range(3000)]
+    odd = [(-1, None), (-2, [None, -1, 10**6])]
+    rows = frame(spark, "doc_id int, ids array<int>", [*enumerate(lists), *odd])
     expected = [(number, LIBRARY.decode(ids) or "") for number, ids in enumerate(lists)]
     assert_same_rows(decode_documents(rows, MODEL), [*expected, (-1, ""), (-2, " ⁇ " * 3)])
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
     extra = [("<mask>", 0, piece_model.USER_DEFINED)]
+    path = write_model(tmp_path / "m", piece_model.BPE, False, extra=extra)
     with pytest.raises(ValueError, match="user-defined"):
-        piece_model.read_piece_model(write_model(tmp_path / "m", piece_model.BPE, False, extra=extra))
+        piece_model.read_piece_model(path)
 
 
 def test_no_rows(spark):
