@@ -10,4 +10,4 @@ The layers, from the bottom up:
 - ``queries``: every report and job as a function of a session and a data folder.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

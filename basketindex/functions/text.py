@@ -53,6 +53,6 @@ def parse_time(text: Column) -> Column:
 
 
 def parse_loose_time(text: Column) -> Column:
-    """As :func:`parse_time`, but also ``M/d/yyyy``, no seconds, or a fraction cut to microseconds."""
+    """As :func:`parse_time`, but also with ``M/d/yyyy``, and with no or fractional seconds."""
     iso = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
     return F.when(text.rlike(_LOOSE_TIME), iso.try_cast("timestamp_ntz"))

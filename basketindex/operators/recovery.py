@@ -85,7 +85,7 @@ def _readable(records: DataFrame) -> DataFrame:
 
 
 def _without_overlaps(records: DataFrame) -> DataFrame:
-    """In a chain of readable records that each open on the last one's closing line, every second."""
+    """Of a chain of records that each open on the last one's closing line, every other one."""
     numbered = with_running_counts(records, ["odd_so_far"], readable_so_far=F.lit(True))
     chained = numbered.withColumn("chain", F.expr("odd_so_far - readable_so_far"))
     firsts = chained.groupBy("chain").agg(F.min("odd_so_far").alias("first"))

@@ -34,7 +34,8 @@ def load_transactions(
     instead, and the earlier table stays. With ``recover``, records that span lines or write their
     time in another common way are loaded too.
     """
-    if strict and (found := exports.incomplete_headers(read_export_headers(spark, csv_path)).first()):
+    found = strict and exports.incomplete_headers(read_export_headers(spark, csv_path)).first()
+    if found:
         raise ExportLoadError(f"{found.file_name} has no column {', '.join(found.missing)}")
     lines = read_export_files(spark, csv_path)
     transactions = exports.good_lines(lines).select(*exports.TRANSACTION_COLUMNS)
@@ -63,7 +64,8 @@ def recover_rejected(lines: DataFrame, recovered_path: str, quarantine_path: str
 
 
 def _still_rejected(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where("status = 'rejected'").select("line_id", "file_name", "reason", "line_text")
+    rejected = outcomes.where("status = 'rejected'")
+    return rejected.select("line_id", "file_name", "reason", "line_text")
 
 
 def load_prices(

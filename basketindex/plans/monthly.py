@@ -39,9 +39,9 @@ class MonthlyStore:
     def start_from(self, transactions: DataFrame, series: DataFrame) -> None:
         """Store and publish the history so far. Only the first call adds anything."""
         self.log.start_from(transactions)
-        never_fetched = "timestamp_ntz '0001-01-01' AS fetched_at", "bigint(NULL) AS response_id"
-        prices = series.selectExpr("category", "obs_month", *never_fetched, "obs_value", "series_id")
-        self.series.replace(prices, "history")
+        never_fetched = "cast(NULL AS timestamp_ntz) AS fetched_at", "bigint(NULL) AS response_id"
+        columns = "category", "obs_month", *never_fetched, "obs_value", "series_id"
+        self.series.replace(series.selectExpr(*columns), "history")
         self._publish()
 
     def update(
@@ -65,7 +65,8 @@ class MonthlyStore:
     def read(self, compared_with: int | None = None) -> DataFrame:
         """The published timeline, with the value in an earlier :meth:`edition` as ``old_cpi``."""
         forecast_version, edition = forecast_basis(self.forecast)
-        rows = timeline.stack(self.index.read(edition), self.forecast.read(forecast_version), "method")
+        future = self.forecast.read(forecast_version)
+        rows = timeline.stack(self.index.read(edition), future, "method")
         old = self.index.read(compared_with or edition).withColumnRenamed("personal_cpi", "old_cpi")
         columns = [*rows.columns[:3], "old_cpi", *rows.columns[3:]]
         return rows.join(old, ["cc_num", "month"], "left").select(*columns)

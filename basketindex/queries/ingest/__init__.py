@@ -30,7 +30,8 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the dropped lines that are ordinary CSV after all, and quarantine the rest."""
-    lines, folder = Dataset(spark, data_dir).table("export_lines"), new_work_folder(spark, "recovery")
+    lines = Dataset(spark, data_dir).table("export_lines")
+    folder = new_work_folder(spark, "recovery")
     return loads.recover_rejected(lines, f"{folder}/transactions", f"{folder}/quarantine")
 
 

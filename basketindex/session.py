@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one.
 
-    The library works in any session and changes no setting. Sizing, and the shared folder
-    ``spark.checkpoint.dir``, are left to the cluster's configuration or to ``settings``.
+    The library works in any session. Sizing, and the shared folder ``spark.checkpoint.dir``, are
+    left to the cluster's configuration or to ``settings``.
     """
     builder = SparkSession.builder.appName("basketindex").config(map=settings or {})
     return (builder.master(master) if master else builder).getOrCreate()

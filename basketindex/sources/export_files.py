@@ -66,8 +66,8 @@ def _headers(spark: SparkSession, path: str) -> DataFrame:
     files = listing.selectExpr("_metadata.file_path AS file")
     headers = materialize(files.mapInArrow(read, "file string, header_text binary"))
     if headers.where("header_text IS NULL").count():
-        first = F.min_by("line_text", "line_id").alias("header_text")
-        headers = materialize(_text(spark, path).where("split_start = 0").groupBy("file").agg(first))
+        first_splits = _text(spark, path).where("split_start = 0").groupBy("file")
+        headers = materialize(first_splits.agg(F.expr("min_by(line_text, line_id) AS header_text")))
 
     # The folders of the path offered are left out. A path that names one file keeps its last part.
     offered = rf"\A[^/]*(?://[^/]*)?+/(?:[^/]+/){{0,{Folder(spark, path).fixed_depth()}}}"

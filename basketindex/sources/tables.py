@@ -16,7 +16,7 @@ from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from basketindex.skew import fits_broadcast, shuffle_partitions
 from basketindex.sources.bucketed import read_bucketed, write_bucketed
@@ -26,8 +26,9 @@ from basketindex.sources.folders import Folder
 VERSION = "table_version"
 _VERSIONS = "_versions"
 _DELETED = "row_deleted"
-# A base is sorted by a 16-bit hash of the key, so Parquet's statistics can skip to a few keys.
-_SLOT, _SLOTS = "key_slot", 1 << 16
+# A base is sorted by its keys' bucket and hash, so Parquet's statistics can skip to a key's page.
+# Beyond this many keys, the list of them would cost more than the pages that it saves.
+_SLOT, _MAX_LISTED_SLOTS = "key_slot", 2048
 
 
 class Table:
@@ -93,7 +94,7 @@ class Table:
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``rows``, which should be cached or checkpointed.
 
-        The base is read only where the keys' hashes lie, and only the keys are ever shuffled to
+        For a small batch only the keys' pages of the base are read, and a large one is shuffled to
         it. Before the first write the result is empty and has the columns of ``rows``.
         """
         live = self._log.live()
@@ -148,13 +149,15 @@ class Table:
     def _merged(self, live: list[Commit], keys: DataFrame | None = None) -> DataFrame:
         """The base with the changes applied, for all keys or only the given ones."""
         first, key = live[0], live[0].key.split("-")
-        schema = self._schema(first).add(_SLOT, IntegerType())
+        schema = self._schema(first).add(_SLOT, LongType())
         base = read_bucketed(self.spark, self.location(first.version), schema, key, first.buckets)
         if keys is not None:
             keys = keys.select(*(F.col(name).cast(schema[name].dataType) for name in key))
-            slots = keys.select(F.collect_set(_slot(key)).cast("string")).first()[0].strip("[]")
+            slots = keys.select(_slot(key, first.buckets)).take(_MAX_LISTED_SLOTS + 1)
+            if len(slots) <= _MAX_LISTED_SLOTS:
+                base = base.where(f"{_SLOT} IN ({', '.join(f'{n}L' for (n,) in slots) or 'NULL'})")
             keys = F.broadcast(keys) if fits_broadcast(keys) else keys
-            base = base.where(f"{_SLOT} IN ({slots or 'NULL'})").join(keys, key, "left_semi")
+            base = base.join(keys, key, "left_semi")
         if len(live) == 1:
             return base.select(*self._schema(first).names)
         changed = self.scan(live[1:])
@@ -194,7 +197,7 @@ class Table:
             version += 1
         buckets = shuffle_partitions(self.spark) if key and kind == FULL else 0
         if buckets:
-            slotted = rows.withColumn(_SLOT, _slot(self.key))
+            slotted = rows.withColumn(_SLOT, _slot(self.key, buckets))
             write_bucketed(slotted, self.location(version), self.key, buckets, [_SLOT, *self.key])
         else:
             self._write_plain(rows, self.location(version))
@@ -217,12 +220,12 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.latest() else spark.read.parquet(path)
 
 
-def _slot(key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(_SLOTS)).cast("int")
+def _slot(key: Sequence[str], buckets: int) -> Column:
+    bucket = F.pmod(F.hash(*key), F.lit(buckets)).cast("bigint")
+    return F.shiftleft(bucket, 32) + F.shiftrightunsigned(F.xxhash64(*key), 32)
 
 
 def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of scanned changes, each key's rows from the last version that has the key."""
-    newest = F.max(VERSION).over(Window.partitionBy(*key))
-    marked = changes.withColumn(VERSION, F.when(F.col(VERSION) == newest, F.col(VERSION)))
-    return marked.where(F.col(VERSION).isNotNull())
+    marked = changes.withColumn("newest_version", F.max(VERSION).over(Window.partitionBy(*key)))
+    return marked.where(f"{VERSION} = newest_version").drop("newest_version")

@@ -22,7 +22,7 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def first_line(path: str) -> bytes | None:
-    """A text file's first line without byte order mark or line feed; None if Arrow cannot read it."""
+    """A file's first line without byte order mark or line feed; None if Arrow cannot read it."""
     if path.endswith(_HADOOP_ONLY):
         return None
     try:

@@ -332,7 +332,8 @@ def test_the_converged_fits_of_the_sample_are_maxima(spark, sample_dir):
     for row in (row for row in fits if row.converged):
         in_units = series[row.cc_num] / np.sqrt(row.variance)
         point = (row.phi, row.theta, row.seasonal_theta)
-        heights = [full_kalman_filter(in_units, at, 1.0)[0] for at in (point, *nudged(point, np.inf))]
+        tried = [point, *nudged(point, np.inf)]
+        heights = [full_kalman_filter(in_units, each, 1.0)[0] for each in tried]
         assert max(heights) <= heights[0] + 5e-3
 
 
@@ -353,7 +354,8 @@ def test_fits_that_are_cut_off_say_so(spark, monkeypatch):
 
 
 def test_the_stored_forecast_takes_its_estimator(spark, tmp_path):
-    index, band = index_of(spark, simulate(3, 60)), ["cc_num", "month", "forecast", "lower", "upper"]
+    index = index_of(spark, simulate(3, 60))
+    band = ["cc_num", "month", "forecast", "lower", "upper"]
     stored = store_forecast(index, str(tmp_path), estimator="likelihood")
     assert_same_rows(stored.select(band), forecast.likelihood_forecast(index).select(band))
 
@@ -376,7 +378,7 @@ def test_short_histories_are_lengthened_and_follow_the_pooled_model(spark, folde
     for card, n_months, last, points in lengthened:
         known, y = {12 * day.year + day.month: value for day, value in points}, []
         for number in range(min(known), max(known) + 1):
-            y.append(known.get(number) or y[-1])
+            y.append(known[number] if number in known else y[-1])
         model, means, reach = ("naive_fallback", None, None, None), [y[-1]] * 12, [0] * 12
         if len(y) >= 17:
             model, means = ("pooled", *shared), run_model(y, shared, [0] * 12)[1]

@@ -12,11 +12,12 @@ from tests.support import INDEX, ask_duckdb, assert_same_rows, frame, rows_of, w
 
 def rebuild(spark, folder, scratch):
     """The index by SQL over the old and new rows together, its forecast, and the old values."""
-    everything = "SELECT trans_date, cc_num, category, amt FROM transactions_raw"
+    everything = """SELECT trans_date, cc_num, category, amt FROM transactions_raw
+                    UNION ALL SELECT * FROM load_transactions"""
     prices = "SELECT obs_month, series_id, category, obs_value FROM upsert_prices"
     merged = write_tables(
         scratch / "merged",
-        transactions_raw=ask_duckdb(folder, f"{everything} UNION ALL SELECT * FROM load_transactions"),
+        transactions_raw=ask_duckdb(folder, everything),
         cpi_series=ask_duckdb(folder, prices),
     )
     index = frame(spark, INDEX, ask_duckdb(merged, "SELECT * FROM personal_index"))

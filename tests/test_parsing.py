@@ -82,6 +82,6 @@ def test_a_body_cannot_forge_its_end_or_hide_its_prices_behind_repeated_keys(spa
         ('{"a":1,"a":2,"Results":{"series":7}}', "no_results", 0, 0),
         ('[{"a":1,"a":2}]', "no_results", 0, 0),
     ]
-    saved = frame(spark, "price_responses", [(0, at("2025-01-01"), 200, row[0]) for row in expected])
-    counted = responses.count_deliveries(saved)
-    assert_same_rows(counted.select("body_text", "verdict", "series_count", "observations"), expected)
+    saved = [(0, at("2025-01-01"), 200, row[0]) for row in expected]
+    counted = responses.count_deliveries(frame(spark, "price_responses", saved))
+    assert_same_rows(counted["body_text", "verdict", "series_count", "observations"], expected)

@@ -32,8 +32,9 @@ def read_record(header, text):
     if not time or not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", amount, re.ASCII):
         return None
     parts = [*(time.group(1, 2, 3) if time[1] else time.group(6, 4, 5)), *time.group(7, 8, 9)]
+    parts.append((time[10] or "").ljust(6, "0")[:6])
     try:
-        moment = datetime(*(int(part or 0) for part in parts), int((time[10] or "").ljust(6, "0")[:6]))
+        moment = datetime(*(int(part or 0) for part in parts))
     except ValueError:
         return None
     row = moment, named.get("cc_num") or "nan", named.get("category") or "nan", float(amount)
@@ -87,7 +88,8 @@ RECOVERED = (at("2020-01-02 03:04"), "b", "two\nlines", 2.0)
 
 
 def test_a_second_run_repeats_nothing(spark, tmp_path):
-    lines = frame(spark, "export_lines", [(n, "f", None, HEADER, text) for n, text in enumerate(LINES)])
+    rows = [(number, "f", None, HEADER, text) for number, text in enumerate(LINES)]
+    lines = frame(spark, "export_lines", rows)
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
     for _ in range(2):
         assert loads.recover_rejected(lines, table, quarantine).count() == 3

@@ -137,7 +137,8 @@ def test_a_replay_delivers_all_rows_in_several_batches(
 
 def test_the_batches_of_a_replay_are_bounded_in_bytes(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("basketindex.streaming.replay._MAX_ROWS_PER_FILE", 40)
-    stream = replay(spark, "shock_requests", input_path(odd_dir, "shock_requests"), bytes_per_batch=1)
+    path = input_path(odd_dir, "shock_requests")
+    stream = replay(spark, "shock_requests", path, bytes_per_batch=1)
     assert batch_sizes(stream, tmp_path) == [40] * 10
 
 

@@ -107,7 +107,8 @@ def test_the_base_is_pruned_and_never_shuffled(spark, large, rows, configure, ca
     for result in (large.read(), found):
         result.explain()
         plan = capsys.readouterr().out
-        above, scan = re.search(r"(?s).*(SortMergeJoin[^\n]*LeftAnti.*?)(FileScan[^\n]*)", plan).groups()
+        join_and_scan = r"(?s).*(SortMergeJoin[^\n]*LeftAnti.*?)(FileScan[^\n]*)"
+        above, scan = re.search(join_and_scan, plan).groups()
         assert "Exchange" not in above and "Bucketed: true" in scan
     assert re.search(r"PushedFilters: .*In\(key_slot", scan)
     assert not [table for table in spark.catalog.listTables() if "basketindex" in table.name]
