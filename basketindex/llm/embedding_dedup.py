@@ -47,7 +47,8 @@ def near_duplicate_vectors(
     is at least ``min_cosine``. The result is exact for all settings. A component is named after
     its smallest id, which is the one kept. A vector links with nothing if its label is null, or
     if it is null, empty or zero or has a component that is null or not finite. A repeated row is
-    a vector of its own. Rows without an id are left out; no rows give no rows.
+    a vector of its own. Rows without an id are left out, other columns are ignored, and no rows
+    give no rows.
 
     Exact copies are searched once. A label's grid has about ``cell_rows`` vectors per cell, and a
     cell with more than ``tile_rows``, such as a dense cluster, is shared among tasks tile by tile.

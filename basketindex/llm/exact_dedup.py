@@ -27,7 +27,8 @@ def exact_duplicates(docs: DataFrame, partitions_per_salt: int = 8) -> DataFrame
 
     Of texts that are equal once `normalized`, the one with the smallest ``doc_id`` is kept. Null
     and empty texts are equal, and long texts are compared whole. A repeated row is counted and
-    returned as often as it occurs. Rows without an id are left out; no rows give no rows.
+    returned as often as it occurs. Rows without an id are left out, other columns are ignored, and
+    no rows give no rows.
 
     A salted group holds the copies from only ``partitions_per_salt`` input partitions, so it does
     not grow with the corpus. Their ids stay there: the global step sees one winner per salt.

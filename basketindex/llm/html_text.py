@@ -114,7 +114,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space within a block becomes one space. Null or
     empty HTML, and a page that is all furniture, give the empty text. Pages are read whole at any
-    length or depth. Null ids and repeated rows pass through; no rows give no rows.
+    length or depth. Null ids and repeated rows pass through, other columns are ignored, and no
+    rows give no rows.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

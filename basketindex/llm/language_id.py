@@ -153,7 +153,11 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id`` and `language_of` its text for every row, even if the id is null or repeated."""
+    """``doc_id`` and `language_of` its text for every row.
+
+    Rows with a null or repeated id pass through. Other columns are ignored, and no rows give no
+    rows.
+    """
     verdicts = docs.select("doc_id", language_of(F.col("text"), model).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
 

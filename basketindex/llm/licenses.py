@@ -42,7 +42,8 @@ def license_matches(
     is missed with at most ``miss_chance``, however long the text.
 
     Null and empty texts match nothing. Rows that repeat an id give one row per template, with the
-    best containment. Rows without an id are left out; no rows give no rows.
+    best containment. Rows without an id are left out, other columns are ignored, and no rows give
+    no rows.
     """
     if not 0 < min_containment <= 1:
         raise ValueError(f"min_containment must be above 0 and at most 1, not {min_containment}")

@@ -105,7 +105,9 @@ def pack_documents(
 ) -> DataFrame:
     """Every piece of every document with its place: `token_pieces`, then `pack_pieces`.
 
-    Pieces of equal length are placed in order of ``doc_id``. No rows give no rows.
+    Null and empty texts are one piece, and a text of any length is packed whole. Rows with a null
+    or repeated id are packed like any other, and ties in length go by ``doc_id``. Other columns
+    are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")

@@ -75,7 +75,7 @@ def cut_repeats(docs: DataFrame, window: int = 50, **settings) -> DataFrame:
     Texts are UTF-8, with U+FFFD for invalid bytes. Null counts as empty, and long texts are read
     whole. Windows are judged on the input and never cross documents, and repeats inside a document
     stay. Rows that share an id are one document, and all lose its spans. A row without an id loses
-    nothing and is no source of repeats. No rows give no rows.
+    nothing and is no source of repeats. Other columns are ignored, and no rows give no rows.
     """
     rows = _with_spans(docs, window, **settings).select(
         "doc_id", _utf8(F.col("row.text")).alias("bytes"), "spans"

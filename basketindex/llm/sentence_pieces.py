@@ -31,7 +31,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     ``round_trip`` tells whether decoding the ids gives back the text, which a lossy normaliser or
     a literal "▁" prevents. Null and empty texts have no ids, and long ones are encoded whole.
-    Invalid bytes are read as U+FFFD. Null ids and repeated rows pass through; no rows give no rows.
+    Invalid bytes are read as U+FFFD. Null ids and repeated rows pass through, other columns are
+    ignored, and no rows give no rows.
     """
     model = read_piece_model(model_path)
 

@@ -25,7 +25,6 @@ from basketindex.sources.workspace import materialize
 
 HASH_SEED = 42
 
-# The top of the tree is fitted on a sample. It only balances the shards and never changes a link.
 _MIN_SHARDS = 16
 _MAX_SHARDS = 16_384
 _SAMPLE_PER_SHARD = 64
@@ -69,8 +68,11 @@ def near_duplicates(
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and a component
     is named after its smallest id. Equal fingerprints are searched once, however many documents
     have them. Null and blank texts share fingerprint 0, and long texts are read whole. Rows that
-    repeat an id are each returned with their own fingerprint. Rows without an id are left out;
-    no rows give no rows.
+    repeat an id are each returned with their own fingerprint. Rows without an id are left out,
+    other columns are ignored, and no rows give no rows.
+
+    A shard has about ``shard_size`` residents. The top of the tree is fitted on a sample of 64
+    fingerprints per shard, about a million at most. It balances the shards and changes no link.
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingle_words must be positive and max_distance must not be negative")
