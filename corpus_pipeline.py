@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept.
-The filters come first, so that the costly passage search sees the least text.
+The filters come first, so that the costly passage search sees the least text. All stages read texts
+whole and give no rows for no rows, and all but the last pass extra columns of any name through.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -17,28 +18,44 @@ from basketindex.sources.workspace import new_work_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no language has most of the words."""
+    """Drop documents without letters, and those in which no language has most of the words.
+
+    Null and empty texts go. A null ``lang`` only keeps a document out of the training sample, and
+    with no label at all every text that has a letter stays.
+    """
     model = language_id.train(docs.where(~queries.is_held_out()))
     return language_id.drop_unidentified(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all documents whose texts are equal up to white space."""
+    """Keep the first of all documents whose texts are equal up to white space.
+
+    Null text counts as empty. Rows without an id go, and of rows that repeat an id one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of linked SimHash fingerprints."""
+    """Keep the first document of each group of linked SimHash fingerprints.
+
+    Null and blank texts form one group. Rows without an id go, and repeated rows share their fate.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document holds, and drop documents left empty."""
+    """Cut out the passages that an earlier document holds, and drop documents left empty.
+
+    Null and empty texts and rows without an id pass unchanged. Repeated rows lose the same bytes.
+    """
     return passage_dedup.drop_repeated_passages(docs, queries.PASSAGE_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
+    """Tokenise the documents and give each piece its place in a training sequence.
+
+    Every row is packed. A null or empty text is just the end id.
+    """
     tokenizer = tokenizer_file(queries.BPE_FILE)
     return packing.pack_documents(docs, tokenizer, queries.END_ID, queries.SEQUENCE_TOKENS)
 
@@ -56,9 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` and return the packed pieces.
 
     Each stage's result is written as Parquet to the shared folder and read again, so a lost
-    executor never repeats an earlier stage. Null and empty texts go in the first stage, and rows
-    with a null or repeated id in the second. Extra columns pass through all but the last stage,
-    and an empty table gives an empty result.
+    executor never repeats an earlier stage.
     """
     docs, folder = queries.read_table(spark, sf_dir), new_work_folder(spark, "corpus")
     for name, stage in STAGES:
