@@ -64,8 +64,11 @@ class TransactionLog(_FileStore):
 
     def start_from(self, transactions: DataFrame) -> None:
         """Copy in the transactions loaded so far. Only the first call has an effect."""
+        known = "loaded_at" if "loaded_at" in transactions.columns else "NULL"
         history = transactions.selectExpr(
-            *exports.TRANSACTION_COLUMNS, "loaded_at", "string(NULL) AS file_name"
+            *exports.TRANSACTION_COLUMNS,
+            f"cast({known} AS timestamp_ntz) AS loaded_at",
+            "string(NULL) AS file_name",
         )
         self.table.append(history, "history")
 

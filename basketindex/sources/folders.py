@@ -31,9 +31,13 @@ class Folder:
         """The bytes of all files under the folder."""
         return self._files.getContentSummary(self._root).getLength()
 
-    def has_subfolders(self) -> bool:
-        """Whether any folder lies in this one."""
-        return self._files.getContentSummary(self._root).getDirectoryCount() > 1
+    def has_data(self) -> bool:
+        """Whether the folder holds anything but the hidden files that Spark does not read."""
+        entries = self._files.listStatusIterator(self._root)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
 
     def contains(self, name: str) -> bool:
         """Whether a file or folder of this name lies in the folder."""

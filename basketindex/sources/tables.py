@@ -146,24 +146,31 @@ class Table:
         fields = self._schemas[commit.version]
         return StructType([field for field in fields if field.name not in (_DELETED, _SLOT)])
 
+    def _base(self, commit: Commit, key: list[str], keys: DataFrame | None) -> DataFrame:
+        """The base, or for a few ``keys`` just the pages that can hold them."""
+        if not commit.buckets:
+            return self.scan([commit])
+        schema = self._schema(commit).add(_SLOT, LongType())
+        base = read_bucketed(self.spark, self.location(commit.version), schema, key, commit.buckets)
+        if keys is None:
+            return base
+        typed = keys.select(*(F.col(name).cast(schema[name].dataType) for name in key))
+        slots = typed.select(_slot(key, commit.buckets)).take(_MAX_LISTED_SLOTS + 1)
+        listed = ", ".join(f"{slot}L" for (slot,) in slots) or "NULL"
+        return base.where(f"{_SLOT} IN ({listed})") if len(slots) <= _MAX_LISTED_SLOTS else base
+
     def _merged(self, live: list[Commit], keys: DataFrame | None = None) -> DataFrame:
         """The base with the changes applied, for all keys or only the given ones."""
-        first, key = live[0], live[0].key.split("-")
-        schema = self._schema(first).add(_SLOT, LongType())
-        base = read_bucketed(self.spark, self.location(first.version), schema, key, first.buckets)
+        key, columns = live[0].key.split("-"), self._schema(live[-1]).names
+        base = self._base(live[0], key, keys)
         if keys is not None:
-            keys = keys.select(*(F.col(name).cast(schema[name].dataType) for name in key))
-            slots = keys.select(_slot(key, first.buckets)).take(_MAX_LISTED_SLOTS + 1)
-            if len(slots) <= _MAX_LISTED_SLOTS:
-                base = base.where(f"{_SLOT} IN ({', '.join(f'{n}L' for (n,) in slots) or 'NULL'})")
             keys = F.broadcast(keys) if fits_broadcast(keys) else keys
             base = base.join(keys, key, "left_semi")
         if len(live) == 1:
-            return base.select(*self._schema(first).names)
+            return base.select(*columns)
         changed = self.scan(live[1:])
         changed = changed if keys is None else changed.join(keys, key, "left_semi")
         current = _newest(changed, key).where(f"{_DELETED} IS NOT TRUE")
-        columns = self._schema(live[-1]).names
         return current.select(*columns).union(base.join(changed, key, "left_anti").select(*columns))
 
     def _compact_if_due(self) -> "Table":
@@ -195,23 +202,26 @@ class Table:
         version = latest.version + 1 if latest else 1
         while self._folder.contains(f"{_VERSIONS}/{VERSION}={version}"):
             version += 1
-        buckets = shuffle_partitions(self.spark) if key and kind == FULL else 0
-        if buckets:
-            slotted = rows.withColumn(_SLOT, _slot(self.key, buckets))
-            write_bucketed(slotted, self.location(version), self.key, buckets, [_SLOT, *self.key])
-        else:
-            self._write_plain(rows, self.location(version))
+        buckets = self._write_files(rows, self.location(version), bool(key) and kind == FULL)
         if self.latest() != latest:
             raise RuntimeError(f"another job wrote to {self.path} in the meantime")
         replaces_from = 1 if kind == FULL else replaces_from or version
         self._log.add(Commit(version, replaces_from, kind, buckets, key, label))
         self._schemas[version] = rows.schema
 
-    def _write_plain(self, rows: DataFrame, location: str) -> None:
-        rows.write.parquet(location, "errorifexists", self.partition_by)
-        if self.partition_by and not Folder(self.spark, location).has_subfolders():
-            # No rows make no partitions, and a reader needs one file to learn the columns from.
+    def _write_files(self, rows: DataFrame, location: str, is_base: bool) -> int:
+        """Write one version's folder, and return its number of buckets, or 0 if it has none."""
+        buckets = shuffle_partitions(self.spark) if is_base else 0
+        if is_base:
+            slotted = rows.withColumn(_SLOT, _slot(self.key, buckets))
+            write_bucketed(slotted, location, self.key, buckets, [_SLOT, *self.key])
+        else:
+            rows.write.parquet(location, "errorifexists", self.partition_by)
+        if (is_base or self.partition_by) and not Folder(self.spark, location).has_data():
+            # No rows make no buckets or partitions, but a reader needs a file to learn the columns.
             rows.limit(0).write.parquet(location, "append")
+            return 0
+        return buckets
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -85,6 +85,13 @@ def test_changes_must_use_the_key_of_the_table(spark, tmp_path, rows):
         Table(spark, str(tmp_path)).append(rows(("a", 2)))
 
 
+def test_a_keyed_table_can_start_empty(spark, tmp_path, rows):
+    Table(spark, str(tmp_path), key=["k"]).upsert(rows())
+    table = Table(spark, str(tmp_path), key=["k"])
+    assert table.matching(rows(("a", 0))).collect() == []
+    assert_same_rows(table.upsert(rows(("a", 1))).matching(rows(("a", 0))), [("a", 1)])
+
+
 def test_a_plain_read_cannot_mix_versions(spark, tmp_path, rows):
     Table(spark, str(tmp_path)).replace(rows(("a", 1))).replace(rows(("a", 2)))
     for recursive in (False, True):
