@@ -82,13 +82,15 @@ class Stock:
         if others >> room & 1:
             yield longest, room
             return
+        yield from self._filled_by_two(longest, room, others)
         # Each entry is a bin so far, its room, the lengths outside it, and the longest to try next.
         pending = [((longest,), room, others, room)]
         while pending and self.steps_left > 0:
             self.steps_left -= 1
             items, room, others, limit = pending.pop()
             if not _up_to(others, room):
-                if room <= spare and not _dominated(items[1:], room, others):
+                is_new = room > 0 or len(items) != 3
+                if is_new and room <= spare and not _dominated(items[1:], room, others):
                     yield items
             elif fitting := _up_to(others, limit):
                 length = fitting.bit_length() - 1
@@ -96,6 +98,14 @@ class Stock:
                 pending.append((items, room, others, length - 1))
                 pending.append((fuller, left, self._without(others, fuller), min(length, left)))
 
+    def _filled_by_two(self, longest: int, room: int, others: int) -> Iterator[Bin]:
+        """The most even pairs first, which saves the short items for the last, awkward bins."""
+        short = room // 2 + 1
+        while (short := _up_to(others, short - 1).bit_length() - 1) > 0:
+            self.steps_left -= 1
+            if self._without(others, (longest, short)) >> (room - short) & 1:
+                yield longest, room - short, short
+
     def _without(self, present: int, items: Bin) -> int:
         used_up = items.count(items[-1]) == self.counts[items[-1]]
         return present ^ (used_up << items[-1])
