@@ -46,13 +46,12 @@ _ANCHOR_BUCKETS_PER_REPLY = 4
 _BATCH_CROWD = 64
 
 
-def shared_stretches(texts: DataFrame, window: int, crowd: int) -> DataFrame:
+def shared_stretches(texts: DataFrame, size: int, window: int, crowd: int) -> DataFrame:
     """``doc_id, stretches``: the windows that may occur in another document, as `STRETCH` records.
 
-    ``texts`` has ``doc_id`` and the binary ``bytes``. Equal windows get equal routes. At most
-    ``crowd`` occurrences of an anchor share a route; beyond that all of them are `CROWDED`.
+    ``texts`` has ``doc_id`` and the binary ``bytes``, at most ``size`` in all. Equal windows get
+    equal routes. An anchor that occurs more than ``crowd`` times gets the route `CROWDED`.
     """
-    size = texts.select(F.sum(F.octet_length("bytes"))).first()[0] or 0
     least = _ANCHOR_BUCKETS_PER_REPLY * shuffle_partitions(texts.sparkSession)
     buckets = max(least, ceil(size / _BUCKET_BYTES))
 

@@ -1,9 +1,10 @@
 """The suffix array and common prefixes of a collection of strings, built column by column.
 
-This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Round ``j`` inserts the suffix
-of length ``j`` of every string into the Burrows-Wheeler transform of the shorter suffixes. The
-transform and its common prefix lengths lie in a file. A round reads that file once from front to
-back, one block at a time, and writes its successor. No two suffixes are ever compared.
+This is the construction of Bauer, Cox, Rosone and Sciortino (2012). The strings are the rows of a
+table, whose columns are taken from the last to the first. Each inserts one symbol per string into
+the Burrows-Wheeler transform of the suffixes so far. The transform and its common prefix lengths
+lie in a file, which every column reads once from front to back, a block at a time, while writing
+its successor. No two suffixes are ever compared.
 """
 
 import uuid
@@ -41,10 +42,9 @@ class _Scan:
         self._next_place = first_place
         # Per symbol, the shortest common prefix since its last occurrence; -1 before the first.
         self._shortest = np.full(_START, -1, np.int16)
-        self._found: list[_Edits] = []
 
-    def read(self, entries: np.ndarray, is_new: np.ndarray, string_at: np.ndarray) -> None:
-        """Take in the next block.
+    def read(self, entries: np.ndarray, is_new: np.ndarray, string_at: np.ndarray) -> _Edits:
+        """Take in the next block, and return the changes that its new entries lead to.
 
         The k-th occurrence of a symbol extends to the k-th suffix that starts with it. That one
         shares with its predecessor the symbol, and the shortest prefix between both occurrences.
@@ -66,24 +66,20 @@ class _Scan:
         after_previous[first] = 0
         shortest = _range_minima(prefixes, after_previous, here).astype(np.int16)
         shortest[first] = np.minimum(shortest[first], self._shortest[present])
-        self._found.append(
-            _Edits(
-                symbol,
-                ranks + np.repeat(self._next_place - group[:_START], np.diff(per_symbol)),
-                np.minimum(shortest + 1, MAX_PREFIX).astype(np.uint8),
-                np.where(new[ranks], string_at[here], -1),
-            )
-        )
+        places = ranks + np.repeat(self._next_place - group[:_START], np.diff(per_symbol))
 
         self._next_place += np.diff(group)
         self._shortest = np.minimum(self._shortest, prefixes.min())
         self._shortest[present] = _tail_minima(prefixes, order[group[present + 1] - 1] + 1)
+        extended = np.minimum(shortest + 1, MAX_PREFIX).astype(np.uint8)
+        return _Edits(symbol, places, extended, np.where(new[ranks], string_at[here], -1))
 
-    def edits(self) -> _Edits:
-        """The changes found, in order of place."""
-        found = _Edits(*map(np.concatenate, zip(*self._found)))
-        order = np.argsort(found.symbol, kind="stable")
-        return _Edits(*(column[order] for column in found))
+
+def _in_order(parts: list[_Edits]) -> _Edits:
+    """The changes from all blocks, by place. Those of one symbol are already in order."""
+    edits = _Edits(*map(np.concatenate, zip(*parts)))
+    order = np.argsort(edits.symbol, kind="stable")
+    return _Edits(*(column[order] for column in edits))
 
 
 def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -136,31 +132,35 @@ def transform(
     stem = f"{root}/{uuid.uuid4().hex}"
     store.open_output_stream(f"{stem}-0").close()
 
-    lengths, count = np.diff(bounds), len(bounds) - 1
-    rounds = int(lengths.max(initial=-1)) + 1
-    zeros, strings = np.zeros(count, np.uint8), np.arange(count)
-    edits = _Edits(zeros, strings, zeros, strings)
-    totals, size = np.zeros(_START, np.int64), 0
-    for depth in range(rounds):
-        longer = lengths > depth
-        column = np.full(count, _START, np.uint8)
-        column[longer] = data[bounds[1:][longer] - depth - 1]
-        totals += np.bincount(column[longer], minlength=_START)
-        size += np.count_nonzero(lengths >= depth)
-        scan = _Scan(count + boundaries(totals)[:-1])
+    lengths = np.diff(bounds)
+    passes = int(lengths.max(initial=-1)) + 1
+    totals, size, extensions = np.zeros(_START, np.int64), 0, []
+    for done, offset in enumerate(reversed(range(passes))):
+        # A string joins, with its empty suffix, when the columns reach its end.
+        active = np.flatnonzero(lengths >= offset)
+        joining = np.flatnonzero(lengths[active] == offset)
+        zeros = np.zeros(len(joining), np.uint8)
+        edits = _in_order([_Edits(zeros, joining, zeros, active[joining]), *extensions])
+
+        column = np.full(len(lengths), _START, np.uint8)
+        if offset:
+            column[active] = data[bounds[active] + offset - 1]
+            totals += np.bincount(column[active], minlength=_START)
+        size += len(active)
+        scan = _Scan(np.count_nonzero(lengths >= offset - 1) + boundaries(totals)[:-1])
         with (
-            store.open_input_stream(f"{stem}-{depth}") as source,
-            store.open_output_stream(f"{stem}-{depth + 1}") as sink,
+            store.open_input_stream(f"{stem}-{done}") as source,
+            store.open_output_stream(f"{stem}-{done + 1}") as sink,
         ):
+            extensions = []
             for entries, is_new, string_at in _merge(source, edits, column, size, block_size):
                 sink.write(entries)
-                scan.read(entries, is_new, string_at)
-        store.delete_file(f"{stem}-{depth}")
-        edits = scan.edits()
+                extensions.append(scan.read(entries, is_new, string_at))
+        store.delete_file(f"{stem}-{done}")
 
-    with store.open_input_stream(f"{stem}-{rounds}") as source:
+    with store.open_input_stream(f"{stem}-{passes}") as source:
         entries = np.frombuffer(source.read(), np.uint8)
-    store.delete_file(f"{stem}-{rounds}")
+    store.delete_file(f"{stem}-{passes}")
     return entries[0::2], entries[1::2]
 
 

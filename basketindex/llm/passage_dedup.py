@@ -4,9 +4,9 @@
 builds the suffix array of its routes' pieces with `collection_bwt`. There, suffixes with a common
 prefix of a whole window are neighbours, and all but the first document lose that window.
 
-Two steps keep a passage that is everywhere out of any one task. Identical pieces are combined on
-both sides of the shuffle, so only the first document's is inserted. And pieces with a crowded
-anchor are spread by their content, and those that stay meet window by window in a second pass.
+Two steps keep text that is everywhere out of any one task. Identical documents are inserted only
+once. And a route takes a bounded number of occurrences. The pieces beyond that are combined with
+their equals on both sides of the shuffle, and those left meet window by window in a second pass.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from basketindex.llm.anchors import CROWDED, shared_stretches, unpack
 from basketindex.llm.batches import binary_array, boundaries, flat_bytes, limit_bytes, ranges, runs
 from basketindex.llm.collection_bwt import MAX_PREFIX, suffix_array
+from basketindex.skew import fits_broadcast, salted_join
 from basketindex.sources.workspace import materialize, new_work_folder
 
 # A row with a piece is still to be judged. A row without one is a span of bytes to remove.
@@ -46,7 +47,14 @@ def repeated_spans(
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"), _utf8(F.col("text")).alias("bytes")
     )
-    stretches = _settle(shared_stretches(texts, window, crowd))
+    described = "unhex(sha2(bytes, 256)) AS digest", "bigint(octet_length(bytes)) AS length"
+    digests = materialize(texts.selectExpr("doc_id", *described))
+    copies = _settle(_later_copies(digests.where(F.col("length") >= window)))
+    known = F.broadcast(copies) if fits_broadcast(copies) else copies
+    texts = texts.join(known, "doc_id", "left_anti")
+    size = digests.select(F.sum("length")).first()[0] or 0
+    stretches = _settle(shared_stretches(texts, size, window, crowd))
+
     # What a task combines depends on the order of its rows. Sorting them makes a repeated task
     # send exactly what the lost one sent.
     sharing = texts.join(stretches, "doc_id").sortWithinPartitions("doc_id")
@@ -62,7 +70,7 @@ def repeated_spans(
         dealt = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions(*order)
         rows = dealt.mapInArrow(partial(_judge, window, folder, is_last), _ROWS)
 
-    by_document = rows.select("doc_id", "start", "length").repartition("doc_id")
+    by_document = rows.select(*copies.columns).union(copies).repartition("doc_id")
     spans = by_document.sortWithinPartitions("doc_id", "start").mapInArrow(
         _gather_spans, f"doc_id bigint, spans {_SPANS}"
     )
@@ -115,6 +123,13 @@ def _utf8(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
 
 
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """A whole span for each document whose text an earlier one has too."""
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    placed = salted_join(digests, groups.where("n > 1"), ["digest"], "doc_id")
+    return placed.where("doc_id > first").selectExpr("doc_id", "0L AS start", "length")
+
+
 def _with_spans(docs: DataFrame, window: int, **settings) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     joined = rows.join(repeated_spans(docs, window, **settings), "doc_id", "left")
@@ -161,12 +176,12 @@ def _places(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _combine(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """Of identical pieces, the first document's rows, and spans for those of the others."""
+    """The pieces less the crowded ones that an earlier document has too, and spans for those."""
     doc_id, start, length = _places(pieces)
     content = pieces["piece"].dictionary_encode().indices.to_numpy()
     first = np.full(len(pieces), np.iinfo(np.int64).max)
     np.minimum.at(first, content, doc_id)
-    later = doc_id > first[content]
+    later = (doc_id > first[content]) & (pieces["route"].to_numpy() == CROWDED)
     return pieces.filter(~later), _span_rows(doc_id[later], start[later], length[later])
 
 

@@ -128,3 +128,13 @@ def test_invalid_bytes_and_different_texts_under_one_id(spark):
 
 def test_no_rows(spark):
     assert passage_dedup.drop_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_it_is_the_common_prefixes_that_find_a_passage(spark, monkeypatch):
+    def without_prefixes(data, bounds, folder):
+        return np.arange(len(data)), np.zeros(len(data), np.uint8)
+
+    docs = documents(spark, [(number, f"{prose(99, 0)} {number}") for number in range(9)])
+    assert passage_dedup.repeated_spans(docs).count() == 8
+    monkeypatch.setattr(passage_dedup, "suffix_array", without_prefixes)
+    assert passage_dedup.repeated_spans(docs).count() == 0
