@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach. Only a local session may leave it unset."""
@@ -44,3 +46,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, and have Spark free the large shuffles behind the rows at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # Spark reads the setting when a DataFrame is made, hence the new one.
+        return materialize(rows.select("*"))
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
