@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from basketindex.llm.batches import (
     binary_array,
     flat_bytes,
+    in_small_batches,
     limit_bytes,
     ranges,
     runs,
@@ -34,16 +35,16 @@ CROWDED = 0
 
 _PACKED = "bucket bigint, stretches binary"
 _ANCHOR_SHARE = 0.56
-_ROUTE_WINDOWS = 48
-_MAX_WINDOWS = 72
+_ROUTE_WINDOWS = 72
+_MAX_WINDOWS = 96
 _HASHED_AT_ONCE = 1 << 15
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _BUCKET_BYTES = 8 << 20
 _HELD_STRETCHES = 1 << 20
 # Most anchors are not shared, so the way back to the documents needs fewer buckets.
 _ANCHOR_BUCKETS_PER_REPLY = 4
 # An anchor this frequent in one batch is crowded in any large corpus, and never goes to its bucket.
-_BATCH_CROWD = 64
+_BATCH_CROWD = 32
 
 
 def shared_stretches(texts: DataFrame, size: int, window: int, crowd: int) -> DataFrame:
@@ -59,7 +60,7 @@ def shared_stretches(texts: DataFrame, size: int, window: int, crowd: int) -> Da
         return rows.repartition("bucket").sortWithinPartitions("bucket")
 
     # Batches decide what is crowded, so a repeated task must see the same ones.
-    ordered = texts.sortWithinPartitions("doc_id")
+    ordered = in_small_batches(texts).sortWithinPartitions("doc_id")
     anchored = ordered.mapInArrow(partial(_anchor, window, crowd, buckets), _PACKED)
     routed = by_bucket(anchored).mapInArrow(partial(_route, crowd, buckets), _PACKED)
     return by_bucket(routed).mapInArrow(_join_up, "doc_id bigint, stretches binary")

@@ -7,6 +7,21 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+_BATCH_SETTING, _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands Python 8 MB at a time unless it has set a limit.
+
+    With Spark's default of 64 MB, the copies of a batch of texts on both sides outweigh all else
+    that a task holds outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_LIMIT)
+    return rows
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,18 +22,17 @@ from basketindex.llm.anchors import CROWDED, shared_stretches, unpack
 from basketindex.llm.batches import binary_array, boundaries, flat_bytes, limit_bytes, ranges, runs
 from basketindex.llm.collection_bwt import MAX_PREFIX, suffix_array
 from basketindex.skew import fits_broadcast, salted_join
-from basketindex.sources.workspace import materialize, new_work_folder
+from basketindex.sources.workspace import materialize, new_work_folder, settle
 
 # A row with a piece is still to be judged. A row without one is a span of bytes to remove.
 _ROWS = "route bigint, doc_id bigint, start bigint, length bigint, piece binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _BATCH_BYTES = 1 << 20
 _COLLECTION_BYTES = 2 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def repeated_spans(
-    docs: DataFrame, window: int = 50, crowd: int = 2048, index_folder: str | None = None
+    docs: DataFrame, window: int = 50, crowd: int = 1024, index_folder: str | None = None
 ) -> DataFrame:
     """``doc_id, spans`` for the documents that repeat something: ordered maximal byte ranges.
 
@@ -49,11 +48,11 @@ def repeated_spans(
     )
     described = "unhex(sha2(bytes, 256)) AS digest", "bigint(octet_length(bytes)) AS length"
     digests = materialize(texts.selectExpr("doc_id", *described))
-    copies = _settle(_later_copies(digests.where(F.col("length") >= window)))
+    copies = settle(_later_copies(digests.where(F.col("length") >= window)))
     known = F.broadcast(copies) if fits_broadcast(copies) else copies
     texts = texts.join(known, "doc_id", "left_anti")
     size = digests.select(F.sum("length")).first()[0] or 0
-    stretches = _settle(shared_stretches(texts, size, window, crowd))
+    stretches = settle(shared_stretches(texts, size, window, crowd))
 
     # What a task combines depends on the order of its rows. Sorting them makes a repeated task
     # send exactly what the lost one sent.
@@ -74,7 +73,7 @@ def repeated_spans(
     spans = by_document.sortWithinPartitions("doc_id", "start").mapInArrow(
         _gather_spans, f"doc_id bigint, spans {_SPANS}"
     )
-    return _settle(spans)
+    return settle(spans)
 
 
 def cut_repeats(docs: DataFrame, window: int = 50, **settings) -> DataFrame:
@@ -136,17 +135,6 @@ def _with_spans(docs: DataFrame, window: int, **settings) -> DataFrame:
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
-def _settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint a small result, and have Spark free the large shuffles behind it at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-
-
 def _piece_rows(route, doc_id, start, length, data: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     piece = binary_array(data[ranges(at, length)], boundaries(length)).cast(pa.binary())
     numbers = [np.array(column, np.int64) for column in (route, doc_id, start, length)]
@@ -224,14 +212,15 @@ def _judge(
 
 
 def _single_windows(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """Each window of the pieces as a piece of its own."""
+    """Each window of the pieces as a piece of its own, combined with its equals."""
     for part in limit_bytes([pieces], "piece", _COLLECTION_BYTES // window):
         data, bounds = flat_bytes(part["piece"])
         doc_id, start, length = _places(part)
         counts = np.maximum(length - window + 1, 0)
         row, shift = np.repeat(np.arange(len(part)), counts), ranges(0, counts)
         route, whole = np.full(len(row), CROWDED), np.full(len(row), window)
-        yield _piece_rows(route, doc_id[row], start[row] + shift, whole, data, bounds[row] + shift)
+        at = bounds[row] + shift
+        yield from _combine(_piece_rows(route, doc_id[row], start[row] + shift, whole, data, at))
 
 
 def _repeats_in(pieces: pa.RecordBatch, window: int, folder: str) -> pa.RecordBatch:
