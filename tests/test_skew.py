@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketindex.skew import join_lookup, salted_join, top_per_group, with_position
+from basketindex.skew import (
+    join_lookup,
+    salted_join,
+    top_per_group,
+    with_position,
+    with_running_counts,
+)
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -57,3 +63,9 @@ def test_positions_are_gapless_and_a_huge_tie_spans_partitions(skewed):
     keys = sorted(-1 if row.k is None else row.k for row in skewed.collect())
     assert [tuple(row) for row in numbered.collect()] == [(k, n) for n, k in enumerate(keys, 1)]
     assert largest_share(numbered) < 0.3
+
+
+def test_running_counts_carry_across_partitions(spark):
+    rows = spark.range(1000).repartition(5)
+    counted = with_running_counts(rows, ["id"], thirds=F.expr("id % 3 = 0"), every=F.lit(True))
+    assert_same_rows(counted, [(number, number // 3 + 1, number + 1) for number in range(1000)])
