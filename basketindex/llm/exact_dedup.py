@@ -8,6 +8,8 @@ three, so two texts are never taken for equal on their digest alone.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketindex.sources.workspace import settle
+
 # Every run of ASCII white space that is not already one space.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -63,7 +65,7 @@ def exact_duplicates(docs: DataFrame, partitions_per_salt: int = 8) -> DataFrame
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The unchanged rows that `exact_duplicates` keeps. Of rows that repeat an id, one stays."""
-    keepers = exact_duplicates(docs).where("kept").select("doc_id")
+    keepers = settle(exact_duplicates(docs).where("kept").select("doc_id"))
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     other_columns = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", other_columns))
