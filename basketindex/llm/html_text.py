@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketindex.llm.batches import limit_bytes
+from basketindex.llm.batches import in_small_batches, limit_bytes
 from basketindex.llm.html_tree import CONTAINERS, Block, Element, read_blocks
 
 _BATCH_BYTES = 4 << 20
@@ -126,5 +126,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     keys = pages.select("page_id", "url").schema.toDDL()
     rows = pages.select("page_id", "url", F.col("html").cast("binary"))
-    extracted = rows.mapInArrow(extract, f"{keys}, text string")
+    extracted = in_small_batches(rows).mapInArrow(extract, f"{keys}, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketindex.llm.batches import limit_bytes, list_array, ranges, runs
+from basketindex.llm.batches import in_small_batches, limit_bytes, list_array, ranges, runs
 from basketindex.llm.crf import forward_backward, gradients
 from basketindex.llm.word_features import SLOT_BITS, Features, Lexicon, build_lexicon, split_words
 from basketindex.skew import top_per_group
 
 UNDETERMINED = "und"
 
-_VERDICT = (
+_LANGUAGE = (
     "struct<lang_pred: string, score: double, "
     "spans: array<struct<start: bigint, end: bigint, lang: string>>>"
 )
@@ -142,9 +142,9 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     without letters, and any text without a model is ``und`` with score 0.
     """
     if model is None:
-        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_VERDICT)
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_LANGUAGE)
 
-    @F.arrow_udf(_VERDICT)
+    @F.arrow_udf(_LANGUAGE)
     def label(texts: pa.Array) -> pa.Array:
         parts = limit_bytes([pa.record_batch({"text": texts})], "text", _BATCH_BYTES)
         return pa.concat_arrays([model.label(_decoded(part["text"])) for part in parts])
@@ -158,8 +158,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     Rows with a null or repeated id pass through. Other columns are ignored, and no rows give no
     rows.
     """
-    verdicts = docs.select("doc_id", language_of(F.col("text"), model).alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    language = language_of(F.col("text"), model).alias("language")
+    return in_small_batches(docs).select("doc_id", language).select("doc_id", "language.*")
 
 
 def drop_unidentified(
@@ -171,7 +171,7 @@ def drop_unidentified(
     """
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(F.col("text"), model)["score"] > min_score)
+    return in_small_batches(docs).where(language_of(F.col("text"), model)["score"] > min_score)
 
 
 def _decoded(texts: pa.Array) -> list[str]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketindex.llm.batches import boundaries, list_array, ranges
+from basketindex.llm.batches import boundaries, in_small_batches, list_array, ranges
 from basketindex.llm.bin_completion import pack
 from basketindex.llm.byte_bpe import ByteBpe
 from basketindex.skew import shuffle_partitions, with_position
@@ -56,7 +56,8 @@ def token_pieces(
             yield pa.record_batch(columns | ({"ids": list_array(ids, bounds)} if with_ids else {}))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(cut, _PIECES + (", ids array<int>" if with_ids else ""))
+    schema = _PIECES + (", ids array<int>" if with_ids else "")
+    return in_small_batches(texts).mapInArrow(cut, schema)
 
 
 def pack_pieces(

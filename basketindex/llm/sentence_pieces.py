@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketindex.llm.batches import boundaries, flat_bytes, limit_bytes
+from basketindex.llm.batches import boundaries, flat_bytes, in_small_batches, limit_bytes
 from basketindex.llm.piece_model import BYTE, CONTROL, UNKNOWN, PieceModel, read_piece_model
 from basketindex.llm.piece_transducer import SPACE_MARK, Normalizer, Segmenter
 from basketindex.llm.word_cache import BATCH_BYTES, WordCache
@@ -50,7 +50,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "round_trip": same})
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text)
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), text)
     return texts.mapInArrow(encode, "doc_id bigint, ids array<int>, round_trip boolean")
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketindex.llm.batches import sorted_groups
+from basketindex.llm.batches import in_small_batches, sorted_groups
 from basketindex.llm.components import connected_components, spanning_links
 from basketindex.llm.vantage_tree import VantageTree, hamming
 from basketindex.skew import fits_broadcast, salted_join
@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "bits": bits})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    return texts.mapInArrow(compute, "doc_id bigint, bits bigint")
+    return in_small_batches(texts).mapInArrow(compute, "doc_id bigint, bits bigint")
 
 
 def near_duplicates(

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from basketindex.llm.batches import binary_array, boundaries, list_array, runs
 
 # The text to hand to `WordCache.encode` at a time.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 
 _MAX_WORDS = 1 << 20
 _WORDS_PER_CALL = 1024
