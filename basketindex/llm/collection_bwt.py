@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from basketindex.llm.batches import boundaries
+from basketindex.llm.batches import binary_array, boundaries, ranges
 from basketindex.sources.task_files import open_store
 
 # Common prefix lengths take one byte each and stop growing here.
@@ -165,12 +165,42 @@ def transform(
 
 
 def suffix_array(
-    data: np.ndarray, bounds: np.ndarray, folder: str, block_size: int = 1 << 17
+    data: np.ndarray, bounds: np.ndarray, folder: str, block_size: int = 1 << 17, shortest: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where in ``data`` the sorted non-empty suffixes start, and their common prefix lengths.
 
-    The places are read off the `transform` by walking all strings backwards at once.
+    Equal strings would take the same steps in every column, so they go through the `transform` as
+    one. Each of its suffixes then stands for a run of equal ones, one from every copy. Suffixes of
+    fewer than ``shortest`` symbols are left out of the result.
     """
+    content = binary_array(data, bounds).dictionary_encode().indices.to_numpy()
+    _, firsts, copies = np.unique(content, return_index=True, return_counts=True)
+    sizes = np.diff(bounds)[firsts]
+    distinct, edges = data[ranges(bounds[firsts], sizes)], boundaries(sizes)
+    starts, prefixes = _sorted_suffixes(distinct, edges, folder, block_size)
+
+    string = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[starts]
+    length = edges[1:][string] - starts
+    wanted = np.flatnonzero(length >= shortest)
+    after = np.append(0, wanted + 1)
+    prefixes = np.minimum.reduceat(prefixes[: after[-1]], after[:-1])
+    string, length = string[wanted], length[wanted]
+
+    times = copies[string]
+    ends = bounds[1:][np.argsort(content, kind="stable")]
+    # Equal suffixes share the high half of a key, so sorting only orders them by their places.
+    keys = np.repeat((np.cumsum(prefixes < length) << 32) - length, times)
+    keys += ends[ranges(boundaries(copies)[string], times)]
+    keys.sort(kind="stable")
+    common = np.repeat(np.minimum(length, MAX_PREFIX).astype(np.uint8), times)
+    common[boundaries(times)[:-1]] = prefixes
+    return keys.astype(np.int32), common
+
+
+def _sorted_suffixes(
+    data: np.ndarray, bounds: np.ndarray, folder: str, block_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Read the suffixes' places off the `transform` by walking all strings backwards at once."""
     symbols, prefixes = transform(data, bounds, folder, block_size)
     count = len(bounds) - 1
     extension = np.empty(len(symbols), np.int32)

@@ -232,7 +232,7 @@ def _repeats_in(pieces: pa.RecordBatch, window: int, folder: str) -> pa.RecordBa
     data, bounds = flat_bytes(pieces["piece"])
     doc_id, start, length = _places(pieces)
     piece_at = np.repeat(np.arange(len(pieces), dtype=np.int32), length)
-    suffixes, prefixes = suffix_array(data, bounds, folder)
+    suffixes, prefixes = suffix_array(data, bounds, folder, shortest=window)
 
     as_before = prefixes >= window
     has_equal = as_before | np.roll(as_before, -1)

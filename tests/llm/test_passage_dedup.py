@@ -56,6 +56,22 @@ def test_the_suffix_array_and_prefixes_equal_those_from_sorting(tmp_path, block_
     assert list(tmp_path.iterdir()) == []
 
 
+@pytest.mark.parametrize("shortest", [2, 5, 9])
+def test_short_suffixes_can_be_left_out(tmp_path, shortest):
+    strings = [b"abab", b"bababab", b"", b"abab", b"aababbab", b"bababab", b"abab"]
+    bounds = boundaries([len(string) for string in strings])
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    places, prefixes = suffix_array(data, bounds, str(tmp_path), shortest=shortest)
+    ordered = sorted(
+        (string[at:], first + at)
+        for string, first in zip(strings, bounds)
+        for at in range(len(string) - shortest + 1)
+    )
+    suffixes = [suffix for suffix, _ in ordered]
+    assert places.tolist() == [place for _, place in ordered]
+    assert prefixes.tolist() == [len(commonprefix(two)) for two in pairwise([b"", *suffixes])]
+
+
 def test_long_common_prefixes_stop_at_one_byte(tmp_path):
     _, prefixes = suffix_array(np.full(300, 97, np.uint8), np.array([0, 300]), str(tmp_path))
     assert prefixes.tolist() == [min(length, 255) for length in range(300)]
@@ -131,7 +147,7 @@ def test_no_rows(spark):
 
 
 def test_it_is_the_common_prefixes_that_find_a_passage(spark, monkeypatch):
-    def without_prefixes(data, bounds, folder):
+    def without_prefixes(data, bounds, folder, shortest):
         return np.arange(len(data)), np.zeros(len(data), np.uint8)
 
     docs = documents(spark, [(number, f"{prose(99, 0)} {number}") for number in range(9)])
