@@ -35,6 +35,8 @@ CROWDED = 0
 
 _PACKED = "bucket bigint, stretches binary"
 _ANCHOR_SHARE = 0.56
+# Longer anchors agree by chance far less often, but there are too many of them to shuffle.
+_LONG_ANCHOR_SHARE = 0.84
 _ROUTE_WINDOWS = 72
 _MAX_WINDOWS = 96
 _HASHED_AT_ONCE = 1 << 15
@@ -72,9 +74,9 @@ def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(STRETCH), np.diff(bounds) // STRETCH.itemsize
 
 
-def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
+def window_anchors(data: np.ndarray, window: int, share: float = _ANCHOR_SHARE) -> np.ndarray:
     """The anchor of every window of ``data``. Hashes and minima are both built by doubling."""
-    values, covered, gram = data.astype(np.uint64), 1, ceil(window * _ANCHOR_SHARE)
+    values, covered, gram = data.astype(np.uint64), 1, ceil(window * share)
     while covered < gram:
         step = min(covered, gram - covered)
         left, right = scramble(np.array([covered, -covered])) | np.uint64(1)
@@ -85,6 +87,32 @@ def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
+def narrowed(
+    data: np.ndarray, bounds: np.ndarray, doc_id: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The part of each piece that may be in another document's: piece, place in ``data``, length.
+
+    Now that the pieces are in one task, a longer anchor rules out more windows at their ends, and
+    all of a piece that only has a common phrase from the others.
+    """
+    anchors = np.empty(len(data), np.uint64)
+    for low in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
+        part = data[low : low + _HASHED_AT_ONCE + window - 1]
+        found = window_anchors(part, window, _LONG_ANCHOR_SHARE)
+        anchors[low : low + len(found)] = found
+    counts = np.maximum(np.diff(bounds) - window + 1, 0)
+    at, row = ranges(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    edges = runs(anchors[at], row)
+    keys = anchors[at[edges[:-1]]]
+    order = np.argsort(keys)
+    equal, holder = runs(keys[order]), doc_id[row[edges[order]]]
+    shared = np.minimum.reduceat(holder, equal[:-1]) < np.maximum.reduceat(holder, equal[:-1])
+    stays = np.sort(order[np.repeat(shared, np.diff(equal))])
+    by_piece = runs(row[edges[stays]])
+    first, last = edges[stays[by_piece[:-1]]], edges[stays[by_piece[1:] - 1] + 1]
+    return row[first], at[first], last - first + window - 1
+
+
 def _pack(name: str, keys: np.ndarray, stretches: np.ndarray) -> pa.RecordBatch:
     bounds = runs(keys)
     packed = binary_array(stretches.view(np.uint8), bounds * STRETCH.itemsize)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketindex.llm.anchors import CROWDED, shared_stretches, unpack
+from basketindex.llm.anchors import CROWDED, narrowed, shared_stretches, unpack
 from basketindex.llm.batches import binary_array, boundaries, flat_bytes, limit_bytes, ranges, runs
 from basketindex.llm.collection_bwt import MAX_PREFIX, suffix_array
 from basketindex.skew import fits_broadcast, salted_join
@@ -230,8 +230,11 @@ def _repeats_in(pieces: pa.RecordBatch, window: int, folder: str) -> pa.RecordBa
     pieces = pieces.filter(np.repeat(contested, np.diff(shards)))
 
     data, bounds = flat_bytes(pieces["piece"])
-    doc_id, start, length = _places(pieces)
-    piece_at = np.repeat(np.arange(len(pieces), dtype=np.int32), length)
+    doc_id, start, _ = _places(pieces)
+    row, at, length = narrowed(data, bounds, doc_id, window)
+    doc_id, start = doc_id[row], start[row] + at - bounds[row]
+    data, bounds = data[ranges(at, length)], boundaries(length)
+    piece_at = np.repeat(np.arange(len(row), dtype=np.int32), length)
     suffixes, prefixes = suffix_array(data, bounds, folder, shortest=window)
 
     as_before = prefixes >= window

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from basketindex.llm import passage_dedup, queries
-from basketindex.llm.anchors import window_anchors
+from basketindex.llm.anchors import narrowed, window_anchors
 from basketindex.llm.batches import boundaries
 from basketindex.llm.collection_bwt import suffix_array
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows
@@ -84,6 +84,22 @@ def test_an_anchor_depends_on_its_window_alone(window):
     assert np.array_equal(np.concatenate(alone), window_anchors(data, window))
 
 
+@pytest.mark.parametrize("window", [1, 7, 50])
+def test_narrowing_keeps_every_window_that_another_document_has(window):
+    passage = prose(30, 0)
+    texts = [prose(9, seed) + passage[seed : 9 * seed] + prose(9, 50 + seed) for seed in range(20)]
+    pieces = [text.encode() for text in ["", *texts, "#" * 80]]
+    joined, bounds = b"".join(pieces), boundaries([len(piece) for piece in pieces])
+    doc_id = np.arange(len(pieces)) // 2
+    rows, places, lengths = narrowed(np.frombuffer(joined, np.uint8), bounds, doc_id, window)
+    left = {at for low, size in zip(places, lengths) for at in range(low, low + size - window + 1)}
+    for row, (low, high) in enumerate(pairwise(bounds)):
+        others = [piece for piece, holder in zip(pieces, doc_id) if holder != doc_id[row]]
+        for at in range(low, high - window + 1):
+            assert at in left or not any(joined[at : at + window] in piece for piece in others)
+    assert len(pieces) - 1 not in rows
+
+
 def test_the_sample(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
