@@ -50,10 +50,11 @@ _BATCH_CROWD = 32
 
 
 def shared_stretches(texts: DataFrame, size: int, window: int, crowd: int) -> DataFrame:
-    """``doc_id, stretches``: the windows that may occur in another document, as `STRETCH` records.
+    """``doc_id, stretches, crowded``: the windows that may be in another document, as `STRETCH`es.
 
     ``texts`` has ``doc_id`` and the binary ``bytes``, at most ``size`` in all. Equal windows get
-    equal routes. An anchor that occurs more than ``crowd`` times gets the route `CROWDED`.
+    equal routes. An anchor that occurs more than ``crowd`` times gets the route `CROWDED`, and
+    ``crowded`` counts a document's windows on that route.
     """
     least = _ANCHOR_BUCKETS_PER_REPLY * shuffle_partitions(texts.sparkSession)
     buckets = max(least, ceil(size / _BUCKET_BYTES))
@@ -65,7 +66,7 @@ def shared_stretches(texts: DataFrame, size: int, window: int, crowd: int) -> Da
     ordered = in_small_batches(texts).sortWithinPartitions("doc_id")
     anchored = ordered.mapInArrow(partial(_anchor, window, crowd, buckets), _PACKED)
     routed = by_bucket(anchored).mapInArrow(partial(_route, crowd, buckets), _PACKED)
-    return by_bucket(routed).mapInArrow(_join_up, "doc_id bigint, stretches binary")
+    return by_bucket(routed).mapInArrow(_join_up, "doc_id bigint, stretches binary, crowded bigint")
 
 
 def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -222,4 +223,6 @@ def _join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined, before = stretches.take(np.repeat(firsts, parts)), ranges(0, parts) * _MAX_WINDOWS
         joined["start"] += before
         joined["windows"] = np.minimum(np.repeat(totals, parts) - before, _MAX_WINDOWS)
-        yield _pack("doc_id", joined["doc_id"].copy(), joined)
+        doc_id, in_crowds = joined["doc_id"].copy(), joined["windows"] * (joined["key"] == CROWDED)
+        crowded = np.add.reduceat(in_crowds, runs(doc_id)[:-1], dtype=np.int64)
+        yield _pack("doc_id", doc_id, joined).append_column("crowded", pa.array(crowded))

@@ -15,13 +15,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketindex.llm.anchors import CROWDED, narrowed, shared_stretches, unpack
-from basketindex.llm.batches import binary_array, boundaries, flat_bytes, limit_bytes, ranges, runs
+from basketindex.llm.anchors import CROWDED, narrowed, shared_stretches, unpack, window_anchors
+from basketindex.llm.batches import (
+    binary_array,
+    boundaries,
+    flat_bytes,
+    limit_bytes,
+    ranges,
+    runs,
+    scramble,
+    sorted_groups,
+)
 from basketindex.llm.collection_bwt import MAX_PREFIX, suffix_array
-from basketindex.skew import fits_broadcast, salted_join
+from basketindex.skew import fits_broadcast, salted_join, shuffle_partitions
 from basketindex.sources.workspace import materialize, new_work_folder, settle
 
 # A row with a piece is still to be judged. A row without one is a span of bytes to remove.
@@ -29,6 +39,7 @@ _ROWS = "route bigint, doc_id bigint, start bigint, length bigint, piece binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _BATCH_BYTES = 1 << 20
 _COLLECTION_BYTES = 2 << 20
+_BUCKET_WINDOWS = 1 << 18
 
 
 def repeated_spans(
@@ -65,9 +76,18 @@ def repeated_spans(
         .when(F.col("route") == CROWDED, F.xxhash64("piece"))
         .otherwise(F.col("route"))
     )
-    for is_last, order in ((False, ["shard", "doc_id", "start"]), (True, ["shard"])):
-        dealt = rows.withColumn("shard", shard).repartition("shard").sortWithinPartitions(*order)
-        rows = dealt.mapInArrow(partial(_judge, window, folder, is_last), _ROWS)
+    crowded = stretches.select(F.sum("crowded")).first()[0] or 0
+    buckets = shuffle_partitions(docs.sparkSession) + crowded // _BUCKET_WINDOWS
+    rows = (
+        rows.withColumn("shard", shard)
+        .repartition("shard")
+        .sortWithinPartitions("shard", "doc_id", "start")
+        .mapInArrow(partial(_judge, window, folder, buckets), _ROWS)
+        .repartition("route")
+        .withColumn("bucket", F.when(F.col("piece").isNull(), -1).otherwise(F.col("route")))
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(_judge_crowds, window), _ROWS)
+    )
 
     by_document = rows.select(*copies.columns).union(copies).repartition("doc_id")
     spans = by_document.sortWithinPartitions("doc_id", "start").mapInArrow(
@@ -163,13 +183,18 @@ def _places(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return tuple(rows[name].to_numpy() for name in ("doc_id", "start", "length"))
 
 
+def _has_earlier(texts: pa.Array, doc_id: np.ndarray) -> np.ndarray:
+    """Which of the texts also occur under a smaller id."""
+    content = texts.dictionary_encode().indices.to_numpy()
+    first = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(first, content, doc_id)
+    return doc_id > first[content]
+
+
 def _combine(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The pieces less the crowded ones that an earlier document has too, and spans for those."""
     doc_id, start, length = _places(pieces)
-    content = pieces["piece"].dictionary_encode().indices.to_numpy()
-    first = np.full(len(pieces), np.iinfo(np.int64).max)
-    np.minimum.at(first, content, doc_id)
-    later = (doc_id > first[content]) & (pieces["route"].to_numpy() == CROWDED)
+    later = _has_earlier(pieces["piece"], doc_id) & (pieces["route"].to_numpy() == CROWDED)
     return pieces.filter(~later), _span_rows(doc_id[later], start[later], length[later])
 
 
@@ -189,7 +214,7 @@ def _cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _judge(
-    window: int, folder: str, is_last: bool, batches: Iterable[pa.RecordBatch]
+    window: int, folder: str, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Index a partition's pieces in collections of bounded size that never split a shard."""
     held = None
@@ -198,10 +223,9 @@ def _judge(
         yield batch.filter(is_span).drop_columns("shard")
         pieces, spans = _combine(batch.filter(pc.invert(is_span)))
         yield spans
-        if not is_last:
-            crowded = pieces["route"].to_numpy() == CROWDED
-            yield from _single_windows(pieces.filter(crowded), window)
-            pieces = pieces.filter(~crowded)
+        crowded = pieces["route"].to_numpy() == CROWDED
+        yield from _single_windows(pieces.filter(crowded), window, buckets)
+        pieces = pieces.filter(~crowded)
         held = pa.concat_batches([held, pieces]) if held else pieces
         if held["piece"].nbytes >= _COLLECTION_BYTES:
             unfinished = runs(held["shard"].to_numpy())[-2]
@@ -211,16 +235,62 @@ def _judge(
         yield _repeats_in(held, window, folder)
 
 
-def _single_windows(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """Each window of the pieces as a piece of its own, combined with its equals."""
-    for part in limit_bytes([pieces], "piece", _COLLECTION_BYTES // window):
+def _window_record(window: int) -> np.dtype:
+    return np.dtype([("text", f"V{window}"), ("doc_id", "<i8"), ("start", "<i4")])
+
+
+def _combine_windows(records: np.ndarray, window: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The numbers of the records that no earlier document shares, and spans for the others."""
+    doc_id, length = records["doc_id"].copy(), np.full(len(records), window)
+    texts = binary_array(records["text"].copy().view(np.uint8), boundaries(length))
+    later = _has_earlier(texts, doc_id)
+    start = records["start"][later].astype(np.int64)
+    return np.flatnonzero(~later), _span_rows(doc_id[later], start, length[later])
+
+
+def _single_windows(pieces: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Combine the pieces' windows, and route those left to buckets by their content.
+
+    All window records for one bucket leave as the piece of a single row.
+    """
+    for part in limit_bytes([pieces], "piece", _BUCKET_WINDOWS):
         data, bounds = flat_bytes(part["piece"])
         doc_id, start, length = _places(part)
         counts = np.maximum(length - window + 1, 0)
-        row, shift = np.repeat(np.arange(len(part)), counts), ranges(0, counts)
-        route, whole = np.full(len(row), CROWDED), np.full(len(row), window)
-        at = bounds[row] + shift
-        yield from _combine(_piece_rows(route, doc_id[row], start[row] + shift, whole, data, at))
+        if not counts.any():
+            continue
+        at = ranges(bounds[:-1], counts)
+        records = np.empty(len(at), _window_record(window))
+        records["text"] = sliding_window_view(data, window)[at].view(f"V{window}").ravel()
+        records["doc_id"], records["start"] = np.repeat(doc_id, counts), ranges(start, counts)
+        left, spans = _combine_windows(records, window)
+        yield spans
+
+        bucket = scramble(window_anchors(data, window, share=1)[at[left]]) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        edges = runs(bucket[order])
+        route = bucket[order[edges[:-1]]].astype(np.int64)
+        packed = binary_array(records.take(left[order]).view(np.uint8), edges * records.itemsize)
+        unused = np.zeros_like(route)
+        yield pa.record_batch([route, unused, unused, unused, packed], schema=spans.schema)
+
+
+def _judge_crowds(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine each bucket's windows as they arrive, so that copies of one never pile up."""
+    record = _window_record(window)
+    for bucket in sorted_groups(batches, "bucket"):
+        held = [np.empty(0, record)]
+        for batch in bucket:
+            if batch["piece"].null_count:
+                yield batch.drop_columns("bucket")
+                continue
+            held.append(flat_bytes(batch["piece"])[0].view(record))
+            if sum(map(len, held[1:])) > _BUCKET_WINDOWS:
+                records = np.concatenate(held)
+                left, spans = _combine_windows(records, window)
+                held = [records.take(left)]
+                yield spans
+        yield _combine_windows(np.concatenate(held), window)[1]
 
 
 def _repeats_in(pieces: pa.RecordBatch, window: int, folder: str) -> pa.RecordBatch:
