@@ -28,6 +28,7 @@ class ByteBpe:
     def __init__(self, path: str, specials_as_text: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._specials_as_text = specials_as_text
+        self._cache = None
         settings = json.loads(self._definition)
         splitter = settings["pre_tokenizer"] or {}
         specials = pa.array([f"\t {token['content']}" for token in settings["added_tokens"]], "str")
@@ -44,11 +45,10 @@ class ByteBpe:
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         """Runs of rows, each with the id lists of its column ``text``. Null text has no ids."""
-        cache = None
         for batch in limit_bytes(batches, "text", BATCH_BYTES):
-            cache = cache or WordCache(self._word_encoder())
+            self._cache = self._cache or WordCache(self._word_encoder())
             data, bounds = flat_bytes(batch["text"])
-            for first, ids in cache.encode(data, bounds, _word_starts(data, bounds)):
+            for first, ids in self._cache.encode(data, bounds, _word_starts(data, bounds)):
                 yield batch.slice(first, len(ids)), ids
 
     def _word_encoder(self):
@@ -74,17 +74,19 @@ class ByteBpe:
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cuts of the byte-level splitter that ASCII bytes alone make certain.
+    """Cuts of the byte-level splitter that neighbouring bytes alone make certain.
 
-    It cuts before a space that follows a visible character or leads a letter, between a letter
-    and a punctuation mark, and around a line feed between two visible characters.
+    It cuts before a space that follows visible ASCII or leads a word of any script, between an
+    ASCII letter and a punctuation mark, and around a line feed within visible ASCII.
     """
     visible = (data > 0x20) & (data < 0x7F)
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # White space beyond ASCII starts with the byte C2, E1, E2 or E3.
+    wide = (data > 0xC2) & ((data < 0xE1) | (data > 0xE3))
     is_space = data == ord(" ")
     lone_feed = visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
     cuts = np.zeros(len(data), bool)
-    cuts[:-1] = is_space[:-1] & letter[1:]
+    cuts[:-1] = is_space[:-1] & (letter | wide)[1:]
     cuts[bounds[bounds > 0] - 1] = False
     cuts[1:] |= (visible[:-1] & is_space[1:]) | (letter[:-1] & (data[1:] < ord("A")))
     cuts[1:-1] |= lone_feed

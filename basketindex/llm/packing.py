@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from basketindex.llm.batches import boundaries, in_small_batches, list_array, ranges
 from basketindex.llm.bin_completion import pack
 from basketindex.llm.byte_bpe import ByteBpe
+from basketindex.llm.word_cache import per_worker
 from basketindex.skew import shuffle_partitions, with_position
 from basketindex.sources.workspace import materialize
 
@@ -36,10 +37,11 @@ def token_pieces(
     first piece can be short. The checksum is over little-endian 32-bit ids. Null and empty texts
     are just the end id. Every row is a document, even if its id is null or repeated.
     """
-    tokenizer = ByteBpe(tokenizer_path)
+    fresh = ByteBpe(tokenizer_path)
+    tokenizer = per_worker(docs.sparkSession, lambda: fresh)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, encoded in tokenizer.encode(batches):
+        for rows, encoded in tokenizer().encode(batches):
             sizes = encoded.value_lengths().to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id).astype("<i4")
             counts = sizes // capacity + 1

@@ -1,11 +1,13 @@
-"""Tokenising the texts of a task by encoding each of their distinct words once."""
+"""Tokenising the texts of a worker by encoding each of their distinct words once."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from basketindex.llm.batches import binary_array, boundaries, list_array, runs
 
@@ -16,11 +18,30 @@ _MAX_WORDS = 1 << 20
 _WORDS_PER_CALL = 1024
 _WORDS_PER_RESULT = 1 << 18
 
+Kept = TypeVar("Kept")
+
+
+def per_worker(spark: SparkSession, make: Callable[[], Kept]) -> Callable[[], Kept]:
+    """A function that gives the successive tasks of a Python worker one result of ``make``.
+
+    A worker holds on to a broadcast value while its tasks use it, so an empty list can carry a
+    cache from one to the next. A new worker just makes its own.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def kept() -> Kept:
+        if not slot.value:
+            slot.value.append(make())
+        return slot.value[0]
+
+    return kept
+
 
 class WordCache:
     """Remembers what ``encode_words``, which gives one list of ids per word, has returned.
 
-    It starts afresh once it holds about a million words, so its memory is bounded.
+    At about a million words it forgets the later half, which holds the rarer ones, so its memory
+    is bounded.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
@@ -49,8 +70,11 @@ class WordCache:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _MAX_WORDS:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        places = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().copy()
+            self._words, self._ids = self._words[: _MAX_WORDS // 2], self._ids[: _MAX_WORDS // 2]
+        # The hash table is built on the batch's words, which are far fewer than the known ones.
+        asked = pc.fill_null(pc.index_in(self._words, words), -1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new, lists = words.filter(places < 0), [self._ids]
         places[places < 0] = len(self._words) + np.arange(len(new))
         for at in range(0, len(new), _WORDS_PER_CALL):

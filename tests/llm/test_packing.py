@@ -80,6 +80,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
     assert [ids for _, lists in encoded for ids in lists.to_pylist()] == [*map(library_ids, texts)]
 
 
+def test_other_scripts_and_a_cache_that_keeps_overflowing(monkeypatch):
+    monkeypatch.setattr("basketindex.llm.word_cache._MAX_WORDS", 40)
+    texts = jumbles([*"   aяΩ漢क×\n\x85\xa0\u1680\u2003\u3000\ufeff"], 5000)
+    encoded = ByteBpe(BPE).encode(pa.table({"text": texts}).to_batches(50))
+    assert [ids for _, lists in encoded for ids in lists.to_pylist()] == [*map(library_ids, texts)]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe(tokenizer_file("word_bpe_49k.json"))
