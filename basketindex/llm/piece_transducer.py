@@ -24,6 +24,7 @@ from basketindex.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 # How pieces spell a space. The transducers use a plain space instead.
 SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
+_MAX_WEIGHTS = 1 << 21
 
 
 class _Lazy(dict):
@@ -104,6 +105,7 @@ class Segmenter:
         self._merges = _Lazy(self._merge_history)
         # A state maps a character to [next state, piece emitted or None, weight by previous piece].
         self._start: dict[str, list] = {}
+        self._weights: list[_Lazy] = []
         for piece in self._scores:
             self._add_path(piece)
         # Whether every path passes the start state before each run of spaces.
@@ -139,11 +141,18 @@ class Segmenter:
             end -= len(last[end])
         return ids[::-1]
 
+    def bound_memory(self) -> None:
+        """Forget the arc weights worked out so far, once there are about two million."""
+        if sum(map(len, self._weights)) > _MAX_WEIGHTS:
+            for weights in self._weights:
+                weights.clear()
+
     def _add_path(self, piece: str) -> None:
         arc = [self._start]
         for character in piece:
             arc = arc[0].setdefault(character, [{}, None, None])
         arc[1:] = piece, _Lazy(partial(self._weigh, piece))
+        self._weights.append(arc[2])
 
     def _add_fallback(self, character: str) -> None:
         """An arc that emits the character's UTF-8 bytes, or else the unknown id once per run."""

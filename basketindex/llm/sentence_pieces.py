@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a corpus, with the transducers of `piece_transducer`.
 
 Both are one pass without a shuffle. The model is read where the job is submitted and compiled in
-each task, which composes each distinct word once.
+each worker, which composes each distinct word once.
 """
 
 import re
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketindex.llm.batches import boundaries, flat_bytes, in_small_batches, limit_bytes
 from basketindex.llm.piece_model import BYTE, CONTROL, UNKNOWN, PieceModel, read_piece_model
 from basketindex.llm.piece_transducer import SPACE_MARK, Normalizer, Segmenter
-from basketindex.llm.word_cache import BATCH_BYTES, WordCache
+from basketindex.llm.word_cache import BATCH_BYTES, WordCache, per_worker
 
 _UNKNOWN_TEXT = " ⁇ "
 # What a control id emits: no UTF-8, so it parts the bytes around it and is then taken out.
@@ -36,11 +36,17 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """
     model = read_piece_model(model_path)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normalizer, segmenter, decoder = Normalizer(model), Segmenter(model), Decoder(model)
-        id_lists = pa.list_(pa.int32())
+    def compile_model() -> tuple[Normalizer, Segmenter, Decoder, WordCache]:
+        segmenter, id_lists = Segmenter(model), pa.list_(pa.int32())
         cache = WordCache(lambda words: pa.array(map(segmenter.shortest_path, words), id_lists))
+        return Normalizer(model), segmenter, Decoder(model), cache
+
+    compiled = per_worker(docs.sparkSession, compile_model)
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normalizer, segmenter, decoder, cache = compiled()
         for batch in limit_bytes(batches, "text", BATCH_BYTES):
+            segmenter.bound_memory()
             data, bounds = flat_bytes(normalizer.apply(batch["text"]))
             is_space = data == ord(" ")
             cuts = is_space & ~np.roll(is_space, 1) & segmenter.splits_at_spaces
