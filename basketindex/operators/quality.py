@@ -11,7 +11,7 @@ from basketindex.functions.months import calendar_window
 from basketindex.functions.numbers import is_positive
 from basketindex.operators.index import indexed_months, valued_months, with_basket
 from basketindex.operators.spending import card_months
-from basketindex.skew import merge_lane
+from basketindex.skew import group_nearly_unique, merge_lane
 from basketindex.taxonomy import FINE_CATEGORY_OF_CODE
 
 
@@ -122,8 +122,9 @@ def repeated_transactions(transactions: DataFrame) -> DataFrame:
     """Transactions stored more than once, with the spend that the extra copies add."""
     excess = F.when(is_positive("amt"), F.expr("(copies - 1) * amt")).otherwise(0.0)
     return (
-        transactions.groupBy("trans_date", "cc_num", "category", "amt")
-        .agg(
+        group_nearly_unique(
+            transactions,
+            ["trans_date", "cc_num", "category", "amt"],
             F.expr("count(*) AS copies"),
             F.expr("min(loaded_at) AS first_loaded"),
             F.expr("max(loaded_at) AS last_loaded"),

@@ -1,5 +1,6 @@
-"""Joins, rankings and numbering that stay parallel when one key holds most of the rows."""
+"""Joins, groupings, rankings and numbering that stay parallel when one key holds most rows."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -11,10 +12,13 @@ from basketindex.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.basketindex.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+TASK_ROWS_SETTING = "spark.basketindex.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 # monotonically_increasing_id keeps the partition above this bit and the row number below it.
 _ROW_BITS = 33
 _MERGE_LANES = 256
+_KEY_SLOTS = 16_384
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,6 +72,37 @@ def join_lookup(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def group_nearly_unique(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by keys that few rows share, in tasks whose size does not grow with the input.
+
+    Combining such rows before the shuffle saves nothing, and holds a whole input split in a hash
+    table. So they are shuffled first, to as many tasks as their number calls for. An extra scan
+    counts them per hash slot of the keys. Only the slots in which large groups would overload a
+    task are combined before their shuffle.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if limit < 1:
+        raise ValueError(f"{TASK_ROWS_SETTING} must be at least 1, not {limit}")
+    hashed = F.xxhash64(*keys)
+    slot = F.pmod(hashed, F.lit(_KEY_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    tasks = max(shuffle_partitions(spark), math.ceil(total / limit))
+    overload = total / _KEY_SLOTS + total / tasks
+    crowded = slot.isin([at for at, size in sizes.items() if size > overload])
+    # Grouping by the task too keeps this to one shuffle: Spark redoes one by floating-point keys.
+    spread = (
+        rows.where(~crowded)
+        .withColumn("task", F.pmod(hashed, F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *keys)
+        .agg(*aggregates)
+        .drop("task")
+    )
+    return spread.union(rows.where(crowded).groupBy(*keys).agg(*aggregates))
+
+
 def top_per_group(
     rows: DataFrame, key: str, order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketindex.skew import (
+    group_nearly_unique,
     join_lookup,
     salted_join,
     top_per_group,
@@ -45,6 +46,21 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, configure, skewed, limit,
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 
+def test_a_huge_group_is_combined_before_it_is_shuffled(skewed, monkeypatch):
+    repartition, shuffled = type(skewed).repartitionById, []
+
+    def recording(rows, *layout):
+        shuffled.append(repartition(rows, *layout))
+        return shuffled[-1]
+
+    monkeypatch.setattr(type(skewed), "repartitionById", recording)
+    aggregates = F.count("*"), F.min("id")
+    grouped = group_nearly_unique(skewed, ["k"], *aggregates)
+    assert_same_rows(grouped, skewed.groupBy("k").agg(*aggregates))
+    (uncombined,) = shuffled
+    assert largest_share(uncombined) < 0.3
+
+
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_per_group(skewed, count):
     groups = {}
