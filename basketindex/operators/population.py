spend_rollup: shuffle one row per card and month

Symptom: spend_rollup wrote and read 302 MB of shuffle for 80 MB of input (7 million transactions).
Evidence: A row per card, month and fine category, each repeating the card number and both category names, was shuffled twice: 4.3 million rows (155 MB) to be summed and 4.1 million (146 MB) to be sorted by card.
Fix: A first scan counts the purchases and finds the categories that occur. A card's month then travels as one row with a sum per category, and is unpacked only after the last shuffle by card. Results are the same, and nothing is broadcast.
Effect: at 1 GB of input CPU 504 -> 446 s, shuffle 3.11 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.51 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 2187 -> 1711 s, shuffle 19.05 -> 7.90 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 9.03 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 503 -> 269 MB; with hot keys, at 1 GB of input CPU 498 -> 358 s, shuffle 2.71 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.50 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -5,10 +5,11 @@ A month holds a row for most cards, so nothing here gathers or sorts a whole mon
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketindex.functions.buckets import bucket_count, bucket_rows, per_bucket
+from basketindex.functions.lookups import constant_array
 from basketindex.functions.months import calendar_window
 from basketindex.functions.numbers import round_cents
 from basketindex.operators.index import indexed_months
@@ -16,6 +17,7 @@ from basketindex.operators.inflation import with_rates
 from basketindex.operators.prices import with_headline
 from basketindex.operators.spending import card_months
 from basketindex.skew import merge_lane, top_per_group, with_position
+from basketindex.sources.workspace import materialize
 
 
 def population_index(spending: DataFrame, prices: DataFrame) -> DataFrame:
@@ -99,26 +101,36 @@ def inflation_quantiles(
 def spend_rollup(spending: DataFrame) -> DataFrame:
     """Purchases, spend and exact card counts per fine category, bucket, month and in total.
 
-    Each card's lines are sorted once and the first line of each group is flagged. Distinct cards
-    are then plain sums of flags, so the rollup shuffles no card numbers.
+    A first scan counts the purchases without regard to cards, and finds the categories that occur.
+    Then each card's first line of each group is flagged. Distinct cards are plain sums of flags,
+    so the rollup shuffles no card numbers.
     """
     levels = ("month", "category", "fine_category")
-    in_card = Window.partitionBy("cc_num").orderBy(*levels)
-    lines = (
-        spending.groupBy("cc_num", *levels)
-        .agg(F.expr("count(*) AS purchases"), F.expr("sum(spend) AS spend"))
-        .withColumns({f"previous_{level}": F.lag(level).over(in_card) for level in levels[:2]})
+    counts = materialize(
+        spending.groupBy(*levels).agg(
+            F.expr("count(*) AS purchases"), F.expr("count(spend) AS amounts")
+        )
     )
-    totals = lines.rollup(*levels).agg(
-        F.expr("int(grouping(month) + grouping(category) + grouping(fine_category)) AS depth"),
-        F.expr("sum(purchases) AS purchases"),
-        F.expr("sum(spend) AS spend"),
-        F.expr(
-            """array(count(*),
-                     count_if(NOT (previous_month <=> month AND previous_category <=> category)),
-                     count_if(NOT previous_month <=> month),
-                     count_if(previous_month IS NULL)) AS cards"""
-        ),
+    categories = counts.agg(F.sort_array(F.collect_set(F.struct(*levels[1:])))).first()[0]
+    lines = _card_lines(spending, categories).selectExpr(
+        *levels,
+        "spend",
+        "NOT (previous_month <=> month AND previous_category <=> category) AS opens_bucket",
+        "NOT previous_month <=> month AS opens_month",
+        "previous_month IS NULL AS opens_card",
+    )
+    totals = (
+        lines.unionByName(counts, allowMissingColumns=True)
+        .rollup(*levels)
+        .agg(
+            F.expr("int(grouping(month) + grouping(category) + grouping(fine_category)) AS depth"),
+            F.expr("sum(purchases) AS purchases"),
+            F.expr("if(sum(amounts) > 0, sum(spend), NULL) AS spend"),
+            F.expr(
+                """array(count(spend), count_if(opens_bucket), count_if(opens_month),
+                         count_if(opens_card)) AS cards"""
+            ),
+        )
     )
     return totals.where("purchases > 0").selectExpr(
         "array('fine', 'bucket', 'month', 'total')[depth] AS grain",
@@ -129,6 +141,41 @@ def spend_rollup(spending: DataFrame) -> DataFrame:
     )
 
 
+def _card_lines(spending: DataFrame, categories: Sequence[Row]) -> DataFrame:
+    """Each card's spend per month and fine category, with the month and bucket of the line before.
+
+    ``categories`` are the sorted pairs of bucket and fine category. A card's month is shuffled as
+    one row with a slot for each, and becomes lines only once the card's months are together.
+    """
+    pairs = (
+        F.col("category").eqNullSafe(bucket) & F.col("fine_category").eqNullSafe(fine)
+        for bucket, fine in categories
+    )
+    spends = F.array(*(F.sum(F.when(pair, F.expr("coalesce(spend, 0D)"))) for pair in pairs))
+    buckets = constant_array(bucket for bucket, _ in categories)
+    fine_categories = constant_array(fine for _, fine in categories)
+    filled = "filter(sequence(0, size(spends) - 1), slot -> spends[slot] IS NOT NULL)"
+    return (
+        spending.groupBy("cc_num", "month")
+        .agg(spends.alias("spends"))
+        .selectExpr(
+            "month",
+            "spends",
+            "lag(month) OVER (PARTITION BY cc_num ORDER BY month) AS previous_month",
+        )
+        .withColumn("slots", F.expr(filled))
+        .selectExpr("*", "posexplode_outer(slots) AS (place, slot)")
+        .select(
+            "month",
+            F.get(buckets, "slot").alias("category"),
+            F.get(fine_categories, "slot").alias("fine_category"),
+            F.expr("spends[slot] AS spend"),
+            F.expr("if(place = 0, previous_month, month) AS previous_month"),
+            F.get(buckets, F.expr("get(slots, place - 1)")).alias("previous_category"),
+        )
+    )
+
+
 def active_cards(spending: DataFrame, sketch_bits: int = 13) -> DataFrame:
     """Estimated buyers per month and bucket (and ``All``), in the month and its trailing year.
 
